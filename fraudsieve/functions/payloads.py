@@ -6,39 +6,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.decisions import prediction_name, reported
-from fraudsieve.functions.vectors import finite_elements
 
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 
-# Elements are read as text, because a number may also arrive as a string.
-SINGLE_FIELDS = "features: array<string>"
-BATCH_FIELDS = f"transactions: array<struct<{SINGLE_FIELDS}>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def parse_object(payload: Column, *fields: str) -> Column:
+    """The given ``name: type`` fields of a payload; null unless it is exactly one JSON object that fits them.
 
-def parse_sealed(payload: Column, fields: str) -> Column:
-    """Parse a payload together with a seal placed after it; ``unsealed`` takes the result apart.
-
-    ``from_json`` stops after the first value and ignores whatever follows. Parsing
-    ``[<payload>, <seal>]`` reaches the seal only if the payload is exactly one JSON value.
+    ``from_json`` stops after the first value and ignores whatever follows. So the payload is parsed
+    as ``[<payload>, <seal>]``, where the seal is reached intact only after exactly one value.
     """
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
-    return F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON)
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    schema = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, fault string"
+
+    def opened(parsed: Column) -> Column:
+        items = parsed["items"]
+        intact = parsed["fault"].isNull() & (F.array_size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+        return F.when(intact, F.get(items, 0))
+
+    # Going through an array of one element names the parsed value, so that it is computed once.
+    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), opened)[0]
 
 
-def unsealed(parsed: Column, payload: Column) -> Column:
-    """The fields of a payload that is one JSON object; otherwise null."""
-    intact = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == F.xxhash64(payload))
-    return F.when(intact, F.get(parsed, 0))
+def feature_arrays(payload: Column, is_single: Column, element: str) -> Column:
+    """Each transaction's ``features``, read as arrays of the ``element`` type; null where they are not there."""
+    features = f"features: array<{element}>"
+    single = parse_object(payload, features)["features"]
+    batch = parse_object(payload, f"transactions: array<struct<{features}>>")["transactions"]["features"]
+    return F.when(is_single, F.array(single)).otherwise(batch)
 
 
-def all_finite_numbers(texts: Column, values: Column) -> Column:
-    """Whether arrays of texts, cast to ``values``, were all plain finite numbers; never null."""
+def to_numbers(texts: Column) -> Column:
+    """Arrays of texts as arrays of doubles; null, or with null elements, unless each text is a plain number."""
     # The cast alone would also let Java's spellings through, such as 1d and 0x1p3.
     plain = ~F.array_join(F.flatten(texts), "").rlike(r"[^0-9eE.+\-\s]")
-    return finite_elements(F.flatten(values)) & plain
+    return F.when(plain, texts.try_cast("array<array<double>>"))
 
 
 def json_object(**members: Column) -> Column:

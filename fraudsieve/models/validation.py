@@ -6,13 +6,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.hashing import fold_number
-from fraudsieve.models.logistic import LogisticTrainer
+from fraudsieve.functions.sqltext import total
+from fraudsieve.kernels.dense import Layers
+from fraudsieve.kernels.newton import logistic_sums
+from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.scorer import Scorer
+from fraudsieve.models.shards import Shards
 from fraudsieve.models.training import Trainer, TrainingSet
 from fraudsieve.operators.metrics import class_aggregates, roc_auc
 from fraudsieve.operators.records import with_scores
@@ -20,6 +26,9 @@ from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import cached, concurrently, local_frame
 
 FOLDS = 4
+MAX_NEWTON_PASSES = 100
+# Newton's method converges quadratically, so a step this small leaves an error far below it.
+LAST_STEP = 1e-5
 
 
 @dataclass(frozen=True)
@@ -61,29 +70,59 @@ def out_of_fold_scores(folds: Folds, trainer: Trainer) -> DataFrame:
     return reduce(DataFrame.unionByName, scored).drop("features")
 
 
+def fit_logistic_grid(folds: Folds, trials: Sequence[tuple[float, int]]) -> list[DenseModel]:
+    """For each C and fold, the optimum that ``LogisticTrainer`` seeks on the other folds.
+
+    Spark ML would pass over the data some twenty times for each model. Here all models share each
+    pass, and Newton's method needs about ten. A pass sends a square of the width per model, so this
+    suits up to a few hundred features. A step that raises a model's loss is halved.
+    """
+    terms = folds.width + 1
+    c = np.array([c_value for c_value, _ in trials])
+    left_out = np.array([fold_no for _, fold_no in trials])
+    class_weights = np.array([folds.rest(fold_no).balanced() for fold_no in left_out])
+    penalized = np.append(np.ones(folds.width), 0)
+
+    best, step, best_loss = np.zeros((len(trials), terms)), np.zeros((len(trials), terms)), np.full(len(trials), np.inf)
+    rows = sum(balance.rows for balance in folds.held_out)
+    with Shards.of(folds.examples, rows, folds.width, F.lit(1), F.col("label"), F.col("fold_no")) as shards:
+        for _ in range(MAX_NEWTON_PASSES):
+            tried = best + step
+            sums = shards.total(partial(logistic_sums, tried, class_weights, left_out)).reshape(len(trials), -1)
+            loss = c * sums[:, 0] + (penalized * tried**2).sum(axis=1) / 2
+            gradient = c[:, None] * sums[:, 1 : 1 + terms] + penalized * tried
+            hessian = c[:, None, None] * sums[:, 1 + terms :].reshape(-1, terms, terms) + np.diag(penalized)
+
+            better = loss <= best_loss * (1 + 1e-12)
+            best[better], best_loss[better] = tried[better], loss[better]
+            step[better] = -np.linalg.solve(hessian[better], gradient[better, :, None])[..., 0]
+            step[~better] /= 2
+            if np.abs(step).max() < LAST_STEP:
+                return [DenseModel(Layers((folds.width, 1), values)) for values in best + step]
+    raise RuntimeError(f"The logistic models did not converge in {MAX_NEWTON_PASSES} passes")
+
+
 def search_regularization(folds: Folds, c_values: Sequence[float]) -> DataFrame:
     """The logistic model's ROC-AUC for each C on each fold; null where the fold or the others lack a class."""
-    spark = folds.examples.sparkSession
-    numbers = range(len(folds.held_out))
-    judged = [no for no in numbers if folds.held_out[no].has_both and folds.rest(no).has_both]
-    trials = [(c, fold_no) for c in c_values for fold_no in judged]
-    fits = [partial(folds.fit_without, fold_no, LogisticTrainer(c=c)) for c, fold_no in trials]
-    models = dict(zip(trials, concurrently(spark, fits), strict=True))
-
-    def scores_of(fold_no: int) -> DataFrame:
-        per_c = [
-            F.struct(F.lit(float(c)).alias("c_value"), models[c, fold_no].probability("features").alias("score"))
-            for c in c_values
-        ]
-        return folds.fold(fold_no).select("fold_no", "label", F.inline(F.array(*per_c)))
-
-    auc = {}
-    if trials:
-        scored = reduce(DataFrame.unionByName, map(scores_of, judged))
-        auc = {(row.c_value, row.fold_no): row.roc_auc for row in roc_auc(scored, ["c_value", "fold_no"]).collect()}
-    rows = [
-        (float(c), no, folds.held_out[no].rows, folds.held_out[no].frauds, auc.get((c, no)))
-        for c in c_values
-        for no in numbers
-    ]
-    return local_frame(spark, rows, "c_value double, fold_no int, fold_rows bigint, fold_frauds bigint, roc_auc double")
+    grid = list(product(map(float, c_values), range(len(folds.held_out))))
+    trials = [(c, no) for c, no in grid if folds.held_out[no].has_both and folds.rest(no).has_both]
+    auc = _held_out_auc(folds, trials, fit_logistic_grid(folds, trials)) if trials else {}
+    return local_frame(
+        folds.examples.sparkSession,
+        [(c, no, folds.held_out[no].rows, folds.held_out[no].frauds, auc.get((c, no))) for c, no in grid],
+        "c_value double, fold_no int, fold_rows bigint, fold_frauds bigint, roc_auc double",
+    )
+
+
+def _held_out_auc(
+    folds: Folds, trials: Sequence[tuple[float, int]], models: Sequence[DenseModel]
+) -> dict[tuple[float, int], float]:
+    """Give each row the coefficients of the models that left its fold out, and rank it by their margins."""
+    coefficients = local_frame(
+        folds.examples.sparkSession,
+        [(*trial, model.layers.values.tolist()) for trial, model in zip(trials, models, strict=True)],
+        "c_value double, fold_no int, coefficients array<double>",
+    )
+    margin = total([f"features[{index}] * coefficients[{index}]" for index in range(folds.width)])
+    scored = folds.examples.join(F.broadcast(coefficients), "fold_no").withColumn("score", F.expr(margin))
+    return {(row.c_value, row.fold_no): row.roc_auc for row in roc_auc(scored, ["c_value", "fold_no"]).collect()}

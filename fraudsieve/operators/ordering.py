@@ -35,7 +35,8 @@ def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     """Add ``range_no``, which never falls as the column rises."""
     splits = [-math.inf, *(cuts or [0.0]), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(rows)
-    return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
+    # Declared never null, or a join on it would push a null check, and so the search, down to every input row.
+    return ranged.withColumn(RANGE, F.coalesce(F.col(RANGE).cast("int"), F.lit(0)))
 
 
 def running_totals(
@@ -48,8 +49,8 @@ def running_totals(
 ) -> DataFrame:
     """Add up ``amounts`` along ``order``, which must be unique within a group.
 
-    Adds ``<amount>_so_far`` (this row included), ``<amount>_in_all`` and ``next_<order>``. Totals
-    are null for rows with a null group key.
+    Adds ``<amount>_so_far`` (this row included), ``<amount>_in_all`` and ``next_<order>``. Rows
+    with a null group key belong to no group and are left out.
     """
     direction = F.desc if descending else F.asc
     ranged = with_range(rows, order, cuts)
@@ -77,7 +78,7 @@ def running_totals(
         F.lead(order).over(within).alias("next_within"),
         *(F.sum(name).over(up_to_here).alias(f"{name}_within") for name in amounts),
     )
-    return local.join(carried, place, "left").select(
+    return local.join(carried, place).select(
         *rows.columns,
         F.coalesce("next_within", "next_opening").alias(f"next_{order}"),
         *((F.col(f"{name}_carried") + F.col(f"{name}_within")).alias(f"{name}_so_far") for name in amounts),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.layout import Layout
 from fraudsieve.operators.scaling import Scaling
-from fraudsieve.operators.splitting import SEED, TRAIN_SHARE, Split, exact_split, train_size
+from fraudsieve.operators.splitting import SEED, TRAIN_SHARE, Split, exact_split
+from fraudsieve.operators.weights import ClassBalance
 
 NOT_FINITE = "a feature is null, NaN or infinite"
 NOT_LABELLED = "class is not 0 or 1"
@@ -18,11 +19,12 @@ NOT_LABELLED = "class is not 0 or 1"
 
 @dataclass(frozen=True)
 class Splits:
-    """What training needs: examples as ``row_id``, ``features`` and ``label``, and the scaling behind them."""
+    """What training needs: examples as ``row_id``, ``features`` and ``label``, their scaling and class counts."""
 
     train: DataFrame
     test: DataFrame
     scaling: Scaling
+    train_balance: ClassBalance
 
 
 def usable_rows(table: DataFrame, layout: Layout) -> DataFrame:
@@ -50,8 +52,8 @@ class Preparation:
     layout: Layout
     scaling: Scaling
     split: Split
-    train_rows: int
-    test_rows: int
+    train_balance: ClassBalance
+    row_count: int
 
     @classmethod
     def fit(
@@ -63,17 +65,12 @@ class Preparation:
         seed: int = SEED,
     ) -> Preparation:
         """Scale on all usable rows, or with ``scale_on_train`` so that nothing leaks from the holdout."""
-        rows, key = usable_rows(table, layout), layout.key_column()
-        if scale_on_train:
-            row_count = rows.count()
-            split = exact_split(rows, key, row_count, share, seed)
-            scaling = Scaling.fit(rows.where(split.is_train(key)), layout.features)
-        else:
-            scaling = Scaling.fit(rows, layout.features)
-            row_count = scaling.row_count
-            split = exact_split(rows, key, row_count, share, seed)
-        train_rows = train_size(row_count, share)
-        return cls(rows, layout, scaling, split, train_rows, row_count - train_rows)
+        rows, key, label = usable_rows(table, layout), layout.key_column(), layout.label_column()
+        scaling = None if scale_on_train else Scaling.fit(rows, layout.features)
+        row_count = scaling.row_count if scaling else rows.count()
+        split, train_balance = exact_split(rows, key, label, row_count, share, seed)
+        scaling = scaling or Scaling.fit(rows.where(split.is_train(key)), layout.features)
+        return cls(rows, layout, scaling, split, train_balance, row_count)
 
     def side(self) -> Column:
         return self.split.side(self.layout.key_column()).alias("split")
@@ -96,7 +93,7 @@ class Preparation:
     def splits(self) -> Splits:
         vector = self.scaling.vector()
         train, test = (examples(self.raw(train), self.layout, vector) for train in (True, False))
-        return Splits(train, test, self.scaling)
+        return Splits(train, test, self.scaling, self.train_balance)
 
 
 def first_example(rows: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ def valid_records(records: DataFrame, width: int) -> DataFrame:
 
 def number_in_batch(records: DataFrame) -> DataFrame:
     """Each record's position from 1 in its batch, by ``record_id``; 1 for a record sent alone."""
-    ones = records.select("record_id", "batch_id", F.lit(1).alias("records"))
-    counted = running_totals(ones, ["batch_id"], "record_id", ["records"], range_cuts(records, "record_id"))
-    position = F.when(F.col("batch_id").isNull(), 1).otherwise(F.col("records_so_far"))
-    return counted.select("record_id", "batch_id", position.alias("transaction_id"))
+    ids = records.select("record_id", "batch_id", F.lit(1).cast("bigint").alias("position"))
+    counted = running_totals(ids, ["batch_id"], "record_id", ["position"], range_cuts(records, "record_id"))
+    in_batches = counted.select("record_id", "batch_id", F.col("position_so_far").alias("position"))
+    return in_batches.unionByName(ids.where(F.col("batch_id").isNull())).withColumnRenamed("position", "transaction_id")
 
 
 def with_scores(rows: DataFrame, model: Scorer, vector: Column | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions import payloads
 from fraudsieve.functions.decisions import decision_columns
 from fraudsieve.functions.payloads import BATCH_ENDPOINT, SINGLE_ENDPOINT
-from fraudsieve.functions.vectors import length_message
+from fraudsieve.functions.vectors import finite_elements, length_message
 from fraudsieve.models.scorer import Scorer
 
 ENDPOINTS = (SINGLE_ENDPOINT, BATCH_ENDPOINT)
@@ -31,29 +31,29 @@ def once_each(requests: DataFrame) -> DataFrame:
 
 
 def decode(requests: DataFrame) -> DataFrame:
-    """Add ``transactions``, an array of vectors of any length; or null and a ``reason`` if the request is malformed."""
-    payload, single = F.col("payload"), F.col("endpoint") == SINGLE_ENDPOINT
-    parsed = requests.withColumns(
-        {
-            "as_single": F.when(single, payloads.parse_sealed(payload, payloads.SINGLE_FIELDS)),
-            "as_batch": F.when(~single, payloads.parse_sealed(payload, payloads.BATCH_FIELDS)),
-        }
-    )
-    one, many = (payloads.unsealed(F.col(name), payload) for name in ("as_single", "as_batch"))
-    texts = F.when(single, F.array(one["features"])).otherwise(many["transactions"]["features"])
-    typed = parsed.withColumns({"is_object": one.isNotNull() | many.isNotNull(), "texts": texts}).withColumn(
-        "values", F.col("texts").try_cast("array<array<double>>")
+    """Add ``transactions``, an array of vectors of any length; or null and a ``reason`` if the request is malformed.
+
+    Features are read straight as doubles. Only where that fails are they read again as texts,
+    since a number may also arrive as a string.
+    """
+    payload, is_single = F.col("payload"), F.col("endpoint") == SINGLE_ENDPOINT
+    quick, texts, values = F.col("quick"), F.col("texts"), F.col("values")
+    failed = ~finite_elements(F.flatten(quick))
+    parsed = (
+        requests.withColumn("quick", payloads.feature_arrays(payload, is_single, "double"))
+        .withColumn("texts", F.when(failed, payloads.feature_arrays(payload, is_single, "string")))
+        .withColumn("values", F.when(texts.isNull(), quick).otherwise(payloads.to_numbers(texts)))
+        .withColumn("well_formed", finite_elements(F.flatten(values)))
     )
-    reason = (
+    fault = (
         F.when(payload.isNull() | (payload == ""), "empty payload")
-        .when(~F.col("is_object"), "payload is not a JSON object")
-        .when(F.col("texts").isNull(), "transactions is not an array of objects")
-        .when(F.flatten("texts").isNull(), "features is not an array")
-        .when(~payloads.all_finite_numbers(F.col("texts"), F.col("values")), "a feature is not a finite number")
-    )
-    return typed.withColumn("reason", reason).select(
-        *requests.columns, "reason", F.when(F.col("reason").isNull(), F.col("values")).alias("transactions")
+        .when(F.flatten(texts).isNotNull(), "a feature is not a finite number")
+        .when(payloads.parse_object(payload).isNull(), "payload is not a JSON object")
+        .when(texts.isNull(), "transactions is not an array of objects with features")
+        .otherwise("features is not an array")
     )
+    reason, vectors = F.when(~F.col("well_formed"), fault), F.when(F.col("well_formed"), values)
+    return parsed.select(*requests.columns, reason.alias("reason"), vectors.alias("transactions"))
 
 
 def _position() -> Column:

@@ -10,19 +10,23 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.hashing import HASH_DIGITS, draw
+from fraudsieve.operators.weights import ClassBalance
 
 TRAIN_SHARE = 0.8
 SEED = 42
 
-_HASHES = 16**HASH_DIGITS
-_PAST_ALL = "g"
-MAX_CELLS = 1 << 19
+MAX_CELLS = 1 << 22
 SEARCH_SIGMAS = 6
 
+_HASHES = 16**HASH_DIGITS
+_BEFORE_ALL, _PAST_ALL = "", "g"
+
 
 def _spell(position: int) -> str:
     return f"{position:0{HASH_DIGITS}x}" if position < _HASHES else _PAST_ALL
@@ -54,53 +58,61 @@ def stable_split(share: float = TRAIN_SHARE, seed: int = SEED) -> Split:
 
 
 def exact_split(
-    rows: DataFrame, key: Column, row_count: int | None = None, share: float = TRAIN_SHARE, seed: int = SEED
-) -> Split:
-    """Exactly ``train_size`` of the rows, whose keys must be unique. Passing ``row_count`` saves a pass.
+    rows: DataFrame,
+    key: Column,
+    label: Column,
+    row_count: int | None = None,
+    share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    max_cells: int = MAX_CELLS,
+) -> tuple[Split, ClassBalance]:
+    """Split off exactly ``train_size`` rows, and count their classes. Keys must be unique.
 
     Hashes are uniform, so the cut lies close to ``share`` of their range. One pass counts the rows
-    in fine cells around that point, and the cut is the end of the cell where the count is reached.
-    If it is reached inside a cell, or outside the cells, the search goes on there.
+    in fine cells around that point, and the cut is the end of the cell where the size is reached.
+    If it is reached inside a cell, the search goes on there. The label plays no part in the draw.
+    Passing ``row_count`` saves a pass.
     """
     row_count = rows.count() if row_count is None else row_count
     wanted = train_size(row_count, share)
-    if wanted in (0, row_count):
-        return Split(_PAST_ALL if wanted else "", seed)
+    if not wanted:
+        return Split(_BEFORE_ALL, seed), ClassBalance(0, 0)
 
-    hashes = rows.select(draw(key, seed).alias("hash"))
+    hashes = rows.select(draw(key, seed).alias("hash"), label.alias("label"))
     margin = SEARCH_SIGMAS * math.sqrt(share * (1 - share) / row_count)
     low, high = int(max(share - margin, 0) * _HASHES), int(min(share + margin, 1) * _HASHES)
     while True:
-        counted = 0
-        for start, end, count in _count_cells(hashes, low, high):
-            counted += count
-            if counted == wanted or (counted > wanted and end - start == 1):
-                return Split(_spell(end), seed)
-            if counted > wanted:
-                low, high = start, end
-                break
-        else:
-            raise RuntimeError(f"Expected {row_count} rows but found {counted}; the input changed while being split")
-
-
-def _count_cells(hashes: DataFrame, low: int, high: int) -> list[tuple[int, int, int]]:
-    """``(start, end, rows)`` in hash order: one cell below ``low``, at most MAX_CELLS between, one from ``high``."""
-    dropped = next(digits for digits in range(HASH_DIGITS) if (high - low) // 16**digits < MAX_CELLS)
+        unused_digits = next(digits for digits in range(HASH_DIGITS) if (high - low) // 16**digits < max_cells)
+        cells = _count_cells(hashes, low, high, HASH_DIGITS - unused_digits)
+        counted = np.cumsum(cells["rows"].to_numpy())
+        if not len(counted) or counted[-1] != row_count:
+            raise RuntimeError(f"The input no longer has {row_count} rows; it changed while being split")
+        reached = int(np.searchsorted(counted, wanted))
+        low, high = _cell_bounds(cells["cell"][reached].as_py(), low, high)
+        if counted[reached] == wanted or high - low == 1:
+            frauds = int(cells["frauds"].to_numpy()[: reached + 1].sum())
+            return Split(_spell(high), seed), ClassBalance(int(counted[reached]) - frauds, frauds)
+
+
+def _count_cells(hashes: DataFrame, low: int, high: int, digits: int) -> pa.Table:
+    """Rows and frauds in hash order: one cell below ``low``, one per hash prefix, and one from ``high``."""
     value = F.col("hash")
     cell = (
-        F.when(value < _spell(low), "")
+        F.when(value < _spell(low), _BEFORE_ALL)
         .when(value >= _spell(high), _PAST_ALL)
-        .otherwise(F.substring(value, 1, HASH_DIGITS - dropped))
+        .otherwise(F.substring(value, 1, digits))
     )
+    frauds = F.count_if(F.col("label") == 1).alias("frauds")
+    return hashes.groupBy(cell.alias("cell")).agg(F.count("*").alias("rows"), frauds).toArrow().sort_by("cell")
 
-    def bounds(prefix: str) -> tuple[int, int]:
-        if prefix in ("", _PAST_ALL):
-            return (high, _HASHES) if prefix else (0, low)
-        start = int(prefix, 16) * 16**dropped
-        return max(start, low), min(start + 16**dropped, high)
 
-    counts = hashes.groupBy(cell.alias("cell")).count().toArrow().to_pydict()
-    return [(*bounds(prefix), count) for prefix, count in sorted(zip(counts["cell"], counts["count"], strict=True))]
+def _cell_bounds(cell: str, low: int, high: int) -> tuple[int, int]:
+    if cell == _BEFORE_ALL:
+        return 0, low
+    if cell == _PAST_ALL:
+        return high, _HASHES
+    width = 16 ** (HASH_DIGITS - len(cell))
+    return max(int(cell, 16) * width, low), min((int(cell, 16) + 1) * width, high)
 
 
 def complement(rows: DataFrame, sampled: DataFrame, key: str) -> DataFrame:

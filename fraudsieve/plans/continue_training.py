@@ -13,7 +13,6 @@ from fraudsieve.kernels.dense import Adam, Layers, Loss, measure_shard
 from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.shards import Shards
 from fraudsieve.operators.preparation import Preparation
-from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import local_frame
 from fraudsieve.sources.model_store import SavedModel, publish_model
 from fraudsieve.sources.versions import VersionedFolder
@@ -52,13 +51,13 @@ def continue_training(
     output goes on from there. The updated network is published at ``<output>/model``.
     """
     spark = preparation.rows.sparkSession
-    balance = ClassBalance.of(preparation.splits().train).require_both()
+    balance = preparation.train_balance.require_both()
     loss, sizes = Loss(balance.positive_only()[1]), network.layers.sizes
     folder = VersionedFolder(spark, f"{output}/progress")
     progress = _Progress.resume(folder)
 
-    rows, tags = preparation.train_rows + preparation.test_rows, (F.col("label"), F.col("split") == "test")
-    with Shards.of(preparation.examples(), rows, network.width, *tags) as shards:
+    tags = (F.col("label"), F.col("split") == "test")
+    with Shards.of(preparation.examples(), preparation.row_count, network.width, *tags) as shards:
         while progress is None or len(progress.losses) <= updates:
             if progress is None:
                 state, losses = Adam.starting_at(network.layers.values), []

@@ -41,16 +41,17 @@ def load_scaling(spark: SparkSession, location: str) -> Scaling:
     return Scaling(**folder.files.read_json(f"{folder.latest().path}/scaling.json"))
 
 
-def store_sample(rows: DataFrame, key: str, output: str) -> DataFrame:
+def store_sample(rows: DataFrame, layout: Layout, output: str) -> DataFrame:
     """Draw the exact training sample and store its keys."""
-    drawn = rows.where(exact_split(rows, F.col(key)).is_train(F.col(key))).select(key)
+    split, _ = exact_split(rows, layout.key_column(), layout.label_column())
+    drawn = rows.where(split.is_train(layout.key_column())).select(layout.key_column())
     with VersionedFolder(rows.sparkSession, output).new_version() as version:
         return write_parquet(drawn, f"{version.path}/sample")
 
 
-def holdout_of(rows: DataFrame, key: str, sample_dir: str) -> DataFrame:
+def holdout_of(rows: DataFrame, layout: Layout, sample_dir: str) -> DataFrame:
     """The rows whose key is not in the stored sample."""
-    return complement(rows, VersionedFolder(rows.sparkSession, sample_dir).read_latest("sample"), key)
+    return complement(rows, VersionedFolder(rows.sparkSession, sample_dir).read_latest("sample"), layout.key)
 
 
 def merge_days(new_days: DataFrame, layout: Layout, day: Column, output: str) -> DataFrame:

@@ -81,14 +81,16 @@ def comparison_report(comparison: Sequence[Row]) -> str:
     return "\n".join([line("model", COMPARED_METRICS), *(line(row.model, figures(row)) for row in comparison)])
 
 
-def fit_models(splits: Splits, trainers: Sequence[Trainer]) -> tuple[TrainingSet, list[Fit]]:
+def fit_models(splits: Splits, trainers: Sequence[Trainer]) -> list[Fit]:
     """Fit the models side by side on the training split, which must hold both classes."""
-    train = TrainingSet.of(splits.train, len(splits.scaling.features))
-    return train, concurrently(splits.train.sparkSession, [partial(trainer.fit, train) for trainer in trainers])
+    train = TrainingSet(splits.train, len(splits.scaling.features), splits.train_balance)
+    return concurrently(splits.train.sparkSession, [partial(trainer.fit, train) for trainer in trainers])
 
 
-def for_saving(fit: Fit, trainer: Trainer, train: TrainingSet, splits: Splits) -> SavedModel:
-    notes = {"settings": asdict(trainer), "train_rows": train.balance.rows, "train_frauds": train.balance.frauds}
+def for_saving(fit: Fit, trainer: Trainer, splits: Splits) -> SavedModel:
+    """A fitted model with its scaling, and notes on its settings and training rows."""
+    balance = splits.train_balance
+    notes = {"settings": asdict(trainer), "train_rows": balance.rows, "train_frauds": balance.frauds}
     return SavedModel(fit.model, splits.scaling, notes)
 
 
@@ -101,7 +103,7 @@ def run_experiment(
     if len(set(names)) < len(names):
         raise ValueError(f"Runs that are recorded together need different names, not {names}")
     with ExperimentRecord(spark, record_dir).new_entry(experiment) as entry:
-        train, fits = fit_models(splits, trainers)
+        fits = fit_models(splits, trainers)
 
         def judge() -> Outcome:
             scored = score_with_each(splits.test, {name: fit.model for name, fit in zip(names, fits, strict=True)})
@@ -109,7 +111,7 @@ def run_experiment(
             return Outcome(predictions, compare(predictions, names))
 
         saves = [
-            partial(_store_model, splits, for_saving(fit, trainer, train, splits), entry.run_folder(trainer.name))
+            partial(_store_model, splits, for_saving(fit, trainer, splits), entry.run_folder(trainer.name))
             for trainer, fit in zip(trainers, fits, strict=True)
         ]
         outcome = concurrently(spark, [judge, *saves])[0]
@@ -158,7 +160,7 @@ def fit_and_publish(
 ) -> Version:
     """Fit a model on the prepared train files alone, and publish it with its scaling and feature order."""
     splits = prepared.splits()
-    train, (fit,) = fit_models(splits, [trainer])
-    version = publish_model(prepared.spark, for_saving(fit, trainer, train, splits), model_dir, tag)
+    (fit,) = fit_models(splits, [trainer])
+    version = publish_model(prepared.spark, for_saving(fit, trainer, splits), model_dir, tag)
     log.info("Published %s as %s", trainer.name, version.path)
     return version

@@ -36,9 +36,10 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(transactions(spark, data_dir), TRANSACTIONS).withColumn("label", F.col("fraud_class"))
 
 
-def _unscaled_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unscaled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClassBalance]:
     rows, key = _usable(spark, data_dir), F.col("txn_id")
-    return rows.where(exact_split(rows, key).is_train(key))
+    split, balance = exact_split(rows, key, F.col("label"))
+    return rows.where(split.is_train(key)), balance
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gini_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's best exact class-weighted split of the unscaled training rows."""
-    train = spread(_unscaled_train(spark, data_dir), "txn_id")
-    return profiling.best_gini_splits(examples(train, TRANSACTIONS, TRANSACTIONS.vector()))
+    train, _ = _unscaled_train(spark, data_dir)
+    return profiling.best_gini_splits(examples(spread(train, "txn_id"), TRANSACTIONS, TRANSACTIONS.vector()))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +105,15 @@ def standardize_any_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable training sample: exactly 80% of the usable transactions."""
-    return _unscaled_train(spark, data_dir).select("txn_id", "label")
+    train, _ = _unscaled_train(spark, data_dir)
+    return train.select("txn_id", "label")
 
 
 def holdout_complement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training sample's ids, and recover the holdout as the usable transactions not among them."""
     rows, location = _usable(spark, data_dir), scratch_dir(spark, "sample")
-    maintain.store_sample(rows, "txn_id", location)
-    return maintain.holdout_of(rows, "txn_id", location).select("txn_id", "label", "elapsed_s", "amount")
+    maintain.store_sample(rows, TRANSACTIONS, location)
+    return maintain.holdout_of(rows, TRANSACTIONS, location).select("txn_id", "label", "elapsed_s", "amount")
 
 
 def approx_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +123,7 @@ def approx_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's weights: balanced for the linear model and the forest, positive-only for the network."""
-    train = _unscaled_train(spark, data_dir)
-    balance = ClassBalance.of(train)
+    train, balance = _unscaled_train(spark, data_dir)
     return train.select(
         "txn_id",
         "label",

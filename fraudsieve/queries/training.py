@@ -93,7 +93,7 @@ def raw_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one standard deviation of each feature does to the odds of fraud, at the logistic model's optimum."""
-    _, (fit,) = train.fit_models(prepared(spark, data_dir).splits(), [LogisticTrainer()])
+    (fit,) = train.fit_models(prepared(spark, data_dir).splits(), [LogisticTrainer()])
     *weights, intercept = fit.model.layers.values.tolist()
     terms = enumerate(zip(("intercept", *FEATURES), (intercept, *weights), strict=True))
     return local_frame(
@@ -105,7 +105,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and rank the features by how much of its Gini decrease they bring."""
-    _, (fit,) = train.fit_models(prepared(spark, data_dir).splits(), [ForestTrainer()])
+    (fit,) = train.fit_models(prepared(spark, data_dir).splits(), [ForestTrainer()])
     shares = fit.model.importances().tolist()
     ranked = sorted(range(len(FEATURES)), key=lambda index: -shares[index])
     return local_frame(
@@ -134,10 +134,10 @@ def models_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the holdout with each fitted model, and from the raw rows with that model saved and loaded back."""
     preparation, output = prepared(spark, data_dir), scratch_dir(spark, "models")
     splits = preparation.splits()
-    training_set, fits = train.fit_models(splits, train.ALL_TRAINERS)
+    fits = train.fit_models(splits, train.ALL_TRAINERS)
 
     def save_and_load(trainer: Trainer, fit: Fit) -> SavedModel:
-        publish_model(spark, train.for_saving(fit, trainer, training_set, splits), f"{output}/{trainer.name}")
+        publish_model(spark, train.for_saving(fit, trainer, splits), f"{output}/{trainer.name}")
         return load_model(spark, f"{output}/{trainer.name}")
 
     pairs = list(zip(train.ALL_TRAINERS, fits, strict=True))

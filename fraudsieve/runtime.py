@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fraudsieve.sources.files import Files
 
 # An input of at most this size per core is cheap to shuffle, and may hold too few row groups to split.
-SMALL_INPUT_BYTES_PER_CORE = 64 << 20
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 MIN_BYTES_PER_TASK = 256 << 10
 
 

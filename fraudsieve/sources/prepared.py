@@ -2,12 +2,15 @@
 
 Each preparation is one version of the output folder:
 
-    splits/split=train/   splits/split=test/   quarantine/   scaling.json   report.json
+    splits/split=train/   splits/split=test/   quarantine/   splits.json   report.json
+
+``splits.json`` holds the feature order, means and deviations.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from fraudsieve.functions.vectors import pack
 from fraudsieve.layout import scaled_names
 from fraudsieve.operators.preparation import Preparation, Splits
 from fraudsieve.operators.scaling import Scaling
+from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.versions import VersionedFolder
 
@@ -34,8 +38,13 @@ def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
         table.drop(key).write.partitionBy("split").csv(f"{path}/splits", header=True)
     else:
         table.write.partitionBy("split").parquet(f"{path}/splits")
-    description = {"format": file_format, "key": table.schema[key].jsonValue(), **asdict(preparation.scaling)}
-    Files(table.sparkSession).write_json(f"{path}/scaling.json", description)
+    description = {
+        "format": file_format,
+        "key": table.schema[key].jsonValue(),
+        "scaling": asdict(preparation.scaling),
+        "train_balance": asdict(preparation.train_balance),
+    }
+    Files(table.sparkSession).write_json(f"{path}/splits.json", description)
 
 
 @dataclass(frozen=True)
@@ -58,24 +67,29 @@ class PreparedFiles:
 
     def table(self) -> DataFrame:
         """Both splits as written: the key (in Parquet), ``split``, the scaled features and ``label``."""
-        return self._read()[0]
+        description = self._description
+        key_fields = [description["key"]] if description["format"] == "parquet" else []
+        schema = StructType.fromJson({"fields": key_fields}).add("split", StringType())
+        for name in scaled_names(description["scaling"]["features"]):
+            schema.add(name, DoubleType())
+        reader = self.spark.read.format(description["format"]).schema(schema.add("label", IntegerType()))
+        if description["format"] == "csv":
+            reader = reader.options(header=True, mode="FAILFAST")
+        return reader.load(f"{self.path}/splits").selectExpr(*map(quoted, schema.names))
 
     def splits(self) -> Splits:
-        """The examples of each split. Using one of them reads none of the other's files."""
-        table, scaling = self._read()
-        row_id = F.monotonically_increasing_id() if table.columns[0] == "split" else F.col(quoted(table.columns[0]))
+        """The examples of each split. Using one of them reads none of the other's files.
+
+        Rows of CSV files are numbered as they are read, so a seeded fit on them repeats only
+        while the cluster cuts the files the same way.
+        """
+        description, table = self._description, self.table()
+        scaling, has_key = Scaling(**description["scaling"]), description["format"] == "parquet"
+        row_id = F.col(quoted(description["key"]["name"])) if has_key else F.monotonically_increasing_id()
         columns = [row_id.alias("row_id"), pack(scaled_names(scaling.features)).alias("features"), "label"]
         train, test = (table.where(F.col("split") == name).select(*columns) for name in ("train", "test"))
-        return Splits(train, test, scaling)
-
-    def _read(self) -> tuple[DataFrame, Scaling]:
-        description = Files(self.spark).read_json(f"{self.path}/scaling.json")
-        file_format, key = description.pop("format"), description.pop("key")
-        scaling = Scaling(**description)
-        schema = StructType.fromJson({"fields": [] if file_format == "csv" else [key]}).add("split", StringType())
-        for name in scaled_names(scaling.features):
-            schema.add(name, DoubleType())
-        reader = self.spark.read.format(file_format).schema(schema.add("label", IntegerType()))
-        if file_format == "csv":
-            reader = reader.options(header=True, mode="FAILFAST")
-        return reader.load(f"{self.path}/splits").select(*map(quoted, schema.names)), scaling
+        return Splits(train, test, scaling, ClassBalance(**description["train_balance"]))
+
+    @cached_property
+    def _description(self) -> dict[str, Any]:
+        return Files(self.spark).read_json(f"{self.path}/splits.json")
