@@ -12,13 +12,12 @@ from fraudsieve.runtime import pinned
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str = "row_id") -> DataFrame:
     """Read well-formed CSV files with any columns, inferring their types unless a schema is given.
 
-    The rows get a unique ``key`` and are kept as Parquet in scratch space, so that the key is given
-    once and later passes do not parse the text again.
+    The rows get a unique ``key`` unless they have that column. They are kept as Parquet in scratch
+    space, so that the key is given once and later passes do not parse the text again.
     """
     table = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, mode="FAILFAST")
-    if key in table.columns:
-        raise ValueError(f"The files already have a column '{key}'")
-    return pinned(table.select(F.monotonically_increasing_id().alias(key), "*"), "csv")
+    keyed = table if key in table.columns else table.select(F.monotonically_increasing_id().alias(key), "*")
+    return pinned(keyed, "csv")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
