@@ -49,8 +49,7 @@ class Folds:
 
     def rest(self, fold_no: int) -> ClassBalance:
         """The class counts of all other folds."""
-        others = [balance for number, balance in enumerate(self.held_out) if number != fold_no]
-        return ClassBalance(sum(other.normals for other in others), sum(other.frauds for other in others))
+        return sum((balance for number, balance in enumerate(self.held_out) if number != fold_no), ClassBalance(0, 0))
 
     def fit_without(self, fold_no: int, trainer: Trainer) -> Scorer:
         others = self.examples.where(F.col("fold_no") != fold_no)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.runtime import collect_if_small
+from fraudsieve.runtime import collect_if_small, pinned
 
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 32
@@ -24,11 +24,12 @@ def look_up(
     """Join ``rows`` to a table of narrow rows without sending a hot key to one task.
 
     The table is broadcast if it proves small. Otherwise each key is split by the hash of
-    ``salt_by``, a column of ``rows`` with many values. ``how`` may not keep unmatched table rows.
+    ``salt_by``, a column of ``rows`` with many values. Either way the table is fixed first, so all
+    tasks and retries see the same one. ``how`` may not keep unmatched table rows.
     """
     small = collect_if_small(table, max_broadcast_rows)
     if small is not None:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(small, table.schema)), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = pinned(table, "look-up").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

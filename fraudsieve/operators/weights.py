@@ -34,6 +34,9 @@ class ClassBalance:
             raise ValueError(f"Labels must be 0 or 1, but {counts.other_cases} rows have another or none")
         return cls(counts.normal_cases, counts.fraud_cases)
 
+    def __add__(self, other: ClassBalance) -> ClassBalance:
+        return ClassBalance(self.normals + other.normals, self.frauds + other.frauds)
+
     @property
     def rows(self) -> int:
         return self.normals + self.frauds

@@ -16,6 +16,7 @@ from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.training import Fit, Trainer, TrainingSet
+from fraudsieve.models.validation import Folds, out_of_fold_scores
 from fraudsieve.operators.metrics import COUNTS, METRICS, evaluate
 from fraudsieve.operators.preparation import Splits, first_example
 from fraudsieve.operators.run_log import COMPARED_METRICS, LOSS_EVERY, LOSS_METRIC
@@ -24,7 +25,7 @@ from fraudsieve.sources.experiments import Entry, ExperimentRecord
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import SavedModel, publish_model, save_model
 from fraudsieve.sources.prepared import PreparedFiles
-from fraudsieve.sources.versions import Version
+from fraudsieve.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +117,9 @@ def run_experiment(
         ]
         outcome = concurrently(spark, [judge, *saves])[0]
         _record(spark, entry, trainers, fits, outcome.comparison)
-    log.info("Recorded %s\n%s", entry.path, comparison_report(outcome.comparison))
+        report = comparison_report(outcome.comparison)
+        Files(spark).write_bytes(f"{entry.path}/comparison.txt", f"{report}\n".encode())
+    log.info("Recorded %s\n%s", entry.path, report)
     return outcome
 
 
@@ -155,6 +158,22 @@ def train_and_compare(
     return run_experiment(PreparedFiles.latest(spark, prepared_dir).splits(), trainers, record_dir, experiment)
 
 
+def cross_validate(splits: Splits, trainer: Trainer, output: str) -> tuple[DataFrame, list[Row]]:
+    """Score each training row by a model that did not see its fold; the holdout is not touched.
+
+    Writes and returns those ``scores`` and each fold's counts and five metrics, ``folds.json``.
+    """
+    folder = VersionedFolder(splits.train.sparkSession, output)
+    with folder.new_version() as version:
+        with Folds.of(splits.train, len(splits.scaling.features)) as folds:
+            scores = write_parquet(out_of_fold_scores(folds, trainer), f"{version.path}/scores")
+        per_fold = sorted(evaluate(scores, ["fold_no"]).collect())
+        folder.files.write_json(f"{version.path}/folds.json", [fold.asDict() for fold in per_fold])
+    for fold in per_fold:
+        log.info("Fold %d: %s", fold.fold_no, {name: fold[name] for name in METRICS})
+    return scores, per_fold
+
+
 def fit_and_publish(
     prepared: PreparedFiles, model_dir: str, trainer: Trainer = ForestTrainer(), tag: str = ""
 ) -> Version:

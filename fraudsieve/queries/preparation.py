@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.layout import FEATURES, TRANSACTIONS, Layout, scaled_names
+from fraudsieve.layout import FEATURES, LOADED_LINES, TRANSACTIONS, scaled_names
 from fraudsieve.operators import csv_lines, estimates, profiling
 from fraudsieve.operators.preparation import Preparation, examples, first_example, summarize_splits, usable_rows
 from fraudsieve.operators.scaling import feature_values, standardize_elements
@@ -20,8 +20,6 @@ from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.line_store import LineStore
 from fraudsieve.sources.tables import read_table, table_path
 
-LOADED_LINES = Layout("line_id", "fraud_class", FEATURES)
-
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions")

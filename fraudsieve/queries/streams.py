@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.layout import TRANSACTIONS
-from fraudsieve.queries.preparation import LOADED_LINES
+from fraudsieve.layout import LOADED_LINES, TRANSACTIONS
 from fraudsieve.runtime import scratch_dir
 from fraudsieve.sources.tables import stream_table, table_path
 from fraudsieve.streaming import monitors, service

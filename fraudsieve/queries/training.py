@@ -5,7 +5,6 @@ Every fit stops with a ``ValueError`` unless its rows hold both classes.
 
 from __future__ import annotations
 
-import logging
 import math
 from functools import partial
 
@@ -17,8 +16,8 @@ from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
 from fraudsieve.models.training import Fit, Trainer
-from fraudsieve.models.validation import Folds, out_of_fold_scores, search_regularization
-from fraudsieve.operators.metrics import COUNTS, METRICS, evaluate, weighted_losses
+from fraudsieve.models.validation import Folds, search_regularization
+from fraudsieve.operators.metrics import COUNTS, weighted_losses
 from fraudsieve.operators.preparation import examples
 from fraudsieve.operators.run_log import COMPARED_METRICS
 from fraudsieve.plans import train
@@ -26,12 +25,10 @@ from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_table
 from fraudsieve.queries.preparation import prepared, transactions
-from fraudsieve.runtime import cached, concurrently, local_frame, pinned, scratch_dir, spread
+from fraudsieve.runtime import cached, concurrently, local_frame, scratch_dir, spread
 from fraudsieve.sources.model_store import SavedModel, load_dense, load_forest, load_model, publish_model
 from fraudsieve.sources.tables import table_path
 
-log = logging.getLogger(__name__)
-
 C_VALUES = (0.001, 0.01, 0.1, 1.0)
 
 
@@ -122,11 +119,8 @@ def logistic_c_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each training row with a forest that did not see its fold, and log each fold's five metrics."""
-    with Folds.of(prepared(spark, data_dir).splits().train, TRANSACTIONS.width) as folds:
-        scored = pinned(out_of_fold_scores(folds, ForestTrainer()), "cross-validation")
-    for fold in sorted(evaluate(scored, ["fold_no"]).collect()):
-        log.info("Fold %d: %s", fold.fold_no, {name: fold[name] for name in METRICS})
+    """Score each training row with a forest that did not see its fold, and report each fold's five metrics."""
+    scored, _ = train.cross_validate(prepared(spark, data_dir).splits(), ForestTrainer(), scratch_dir(spark, "folds"))
     return scored.select(F.col("row_id").alias("txn_id"), "fold_no", "label", F.col("score").alias("fraud_probability"))
 
 

@@ -54,22 +54,34 @@ def publish_model(spark: SparkSession, saved: SavedModel, location: str, tag: st
     return version
 
 
-def load_model(spark: SparkSession, location: str) -> SavedModel:
-    """Load the model published or saved at a location, or the forest whose bare node table lies there."""
+def _described(spark: SparkSession, location: str) -> tuple[str, dict[str, Any] | None]:
+    """The folder of the current model at a location, and its description if it has one."""
     files = Files(spark)
     if files.exists(f"{location}/{MARKERS}"):
         location = VersionedFolder(spark, location).latest().path
-    if not files.exists(f"{location}/{DESCRIPTION}"):
-        return SavedModel(load_forest(spark, location))
-    description = files.read_json(f"{location}/{DESCRIPTION}")
+    description = f"{location}/{DESCRIPTION}"
+    return location, files.read_json(description) if files.exists(description) else None
+
+
+def load_model(spark: SparkSession, location: str) -> SavedModel:
+    """Load the model published or saved at a location, or the forest whose bare node table lies there."""
+    path, description = _described(spark, location)
+    if description is None:
+        return SavedModel(load_forest(spark, path))
     if description["kind"] == Forest.kind:
-        model = load_forest(spark, f"{location}/parameters", description["width"])
+        model = load_forest(spark, f"{path}/parameters", description["width"])
     else:
-        model = load_dense(spark, f"{location}/parameters", description["kind"])
+        model = load_dense(spark, f"{path}/parameters", description["kind"])
     scaling = Scaling(**description["scaling"]) if description["scaling"] else None
     return SavedModel(model, scaling, description["notes"])
 
 
+def load_notes(spark: SparkSession, location: str) -> dict[str, Any]:
+    """The notes of the current model at a location, without loading it; none if there is no model."""
+    _, description = _described(spark, location)
+    return description["notes"] if description else {}
+
+
 def load_forest(spark: SparkSession, path: str, width: int = len(FEATURES)) -> Forest:
     """Load a forest from a table of nodes."""
     return Forest(_collect(_read(spark, path, "forest_nodes"), MAX_NODES, f"forest at {path}"), width)

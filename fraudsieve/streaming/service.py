@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from fraudsieve.operators import requests
 from fraudsieve.operators.preparation import examples, usable_rows
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import cached, concurrently
-from fraudsieve.sources.model_store import SavedModel, load_model, publish_model
+from fraudsieve.runtime import cached, concurrently, write_parquet
+from fraudsieve.sources.model_store import SavedModel, load_model, load_notes, publish_model
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming.runner import start
 
@@ -116,34 +117,38 @@ def refit_on_arrivals(
     output: str,
     every: str | None = None,
     trainer: Trainer = ForestTrainer(),
-    min_growth: float = 0.25,
+    min_growth: float = 0.5,
 ) -> StreamingQuery:
     """Collect labelled transactions under ``output``, and refit and publish whenever they have grown enough.
 
     Refitting only after growth by ``min_growth`` keeps the total cost within a few times that of the
-    last fit. Once a published model has a scaling it is kept, since callers standardize by it.
+    last fit; other micro-batches touch only their own rows. Once a published model has a scaling
+    it is kept, since callers standardize their requests by it.
     """
     spark = transactions.sparkSession
-    history, published = VersionedFolder(spark, output), VersionedFolder(spark, model_dir)
-    columns = map(quoted, (layout.key, *layout.features, layout.label))
-    arrivals = usable_rows(transactions, layout).select(*columns)
+    history = VersionedFolder(spark, output)
+    arrivals = usable_rows(transactions, layout).select(*map(quoted, (layout.key, *layout.features, layout.label)))
 
-    def write(new_rows: DataFrame, tag: str) -> None:
+    def collect(new_rows: DataFrame, tag: str) -> None:
+        earlier = history.versions()
         with history.new_version(tag) as version:
-            new_rows.write.parquet(f"{version.path}/transactions")
-            paths = [f"{stored.path}/transactions" for stored in (*history.versions(), version)]
-            refit_if_due(spark.read.schema(arrivals.schema).parquet(*paths))
-
-    def refit_if_due(rows: DataFrame) -> None:
-        current = load_model(spark, model_dir) if published.versions() else None
-        balance = ClassBalance.of(rows.select(layout.label_column().alias("label")))
-        fitted_on = current.notes.get("streamed_rows", 0) if current else 0
-        if not balance.has_both or balance.rows <= fitted_on * (1 + min_growth):
-            return
-        scaling = (current and current.scaling) or Scaling.fit(rows, layout.features)
+            stored = write_parquet(new_rows, f"{version.path}/transactions")
+            balance = ClassBalance.of(stored.select(layout.label_column().alias("label")))
+            if earlier:
+                balance += ClassBalance(**history.files.read_json(f"{earlier[-1].path}/classes_so_far.json"))
+            history.files.write_json(f"{version.path}/classes_so_far.json", asdict(balance))
+
+            fitted_on = load_notes(spark, model_dir).get("streamed_rows", 0)
+            if balance.has_both and balance.rows > fitted_on * (1 + min_growth):
+                paths = [f"{load.path}/transactions" for load in (*earlier, version)]
+                refit(spark.read.schema(arrivals.schema).parquet(*paths), balance)
+
+    def refit(rows: DataFrame, balance: ClassBalance) -> None:
+        kept = load_model(spark, model_dir).scaling if VersionedFolder(spark, model_dir).versions() else None
+        scaling = kept or Scaling.fit(rows, layout.features)
         fit = trainer.fit(TrainingSet(examples(rows, layout, scaling.vector()), layout.width, balance))
         notes = {"streamed_rows": balance.rows, "train_rows": balance.rows, "train_frauds": balance.frauds}
         version = publish_model(spark, SavedModel(fit.model, scaling, notes), model_dir)
         log.info("Published version %d, fitted on %d transactions", version.number, balance.rows)
 
-    return start(arrivals, history, write, every=every)
+    return start(arrivals, history, collect, every=every)

@@ -4,10 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fraudsieve.layout import TRANSACTIONS
+from fraudsieve.layout import LOADED_LINES, TRANSACTIONS
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.queries import scoring_sql, streams_sql
-from fraudsieve.queries.preparation import LOADED_LINES
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import load_model, publish_model
 from fraudsieve.sources.tables import stream_table, table_path

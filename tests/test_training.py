@@ -74,6 +74,14 @@ def test_cross_validation_scores_every_training_row(spark, data_dir, expected):
     assert brute_force.auc(scored.label, scored.fraud_probability) >= 0.92
 
 
+def test_cross_validation_reports_each_fold(spark, odd_dir, tmp_path):
+    scores, per_fold = train.cross_validate(prepared(spark, odd_dir).splits(), SMALL_FOREST, str(tmp_path))
+    (report,) = tmp_path.glob("*/folds.json")
+    assert json.loads(report.read_text()) == [fold.asDict() for fold in per_fold]
+    by_fold = [brute_force.auc(fold.label, fold.score) for _, fold in scores.toPandas().groupby("fold_no")]
+    assert [fold.roc_auc for fold in per_fold] == pytest.approx(by_fold)
+
+
 def test_importance_goes_to_the_features_that_separate_the_classes(spark, data_dir, expected):
     _, rows, labels, is_train = expected
     gaps = np.abs(rows[is_train & (labels == 1)].mean(axis=0) - rows[is_train & (labels == 0)].mean(axis=0))
