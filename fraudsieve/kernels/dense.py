@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -88,9 +88,9 @@ class Loss:
                 active *= generator.random(active.shape, np.float32) >= dropout
                 active *= boost
             inputs.append(active)
-        loss, slope = self.with_slope((inputs[-1] @ last_weights + last_bias)[:, 0], is_fraud)
+        loss, slope = self.with_slope((inputs[-1] @ last_weights + last_bias)[:, 0].astype(float), is_fraud)
 
-        pieces, error = [], slope[:, None]
+        pieces, error = [], slope[:, None].astype(rows.dtype)
         for number in reversed(range(len(parameters))):
             pieces[:0] = [(inputs[number].T @ error).ravel(), error.sum(axis=0)]
             if number:
@@ -126,6 +126,11 @@ class Adam:
         return Adam(self.values - rate * direction, first, second, steps)
 
 
+def in_pieces(blocks: Iterable[np.ndarray], rows: int = 1024) -> Iterator[np.ndarray]:
+    """The same rows in pieces whose working arrays stay in the CPU's cache."""
+    return (block[start : start + rows] for block in blocks for start in range(0, len(block), rows))
+
+
 def train_epoch(
     state: Adam,
     sizes: Sequence[int],
@@ -135,30 +140,27 @@ def train_epoch(
     batch_size: int,
     seed: Sequence[int],
     shard_no: int,
-    shard: np.ndarray,
+    blocks: Iterable[np.ndarray],
 ) -> np.ndarray:
     """Take a shard's rows (features, then label) once, in shuffled batches.
 
     Returns sums for adding across shards: batch losses, batches, rows, then the final state times the rows.
     """
     generator = np.random.default_rng([*seed, shard_no])
-    order = generator.permutation(len(shard))
-    batch_losses = []
-    for start in range(0, len(order), batch_size):
-        batch = shard[order[start : start + batch_size]]
-        layers = Layers(sizes, state.values)
-        summed, gradient = loss.with_gradient(layers, batch[:, :-1], batch[:, -1] == 1, dropout, generator)
-        state = state.step(gradient / len(batch), rate)
-        batch_losses.append(summed / len(batch))
-    return np.concatenate([[sum(batch_losses), len(batch_losses), len(shard)], len(shard) * state.to_vector()])
-
-
-def measure_shard(layers: Layers, loss: Loss, shard_no: int, shard: np.ndarray, block_rows: int = 2048) -> np.ndarray:
+    summed_loss, batches, rows = 0.0, 0, 0
+    for batch in in_pieces((block[generator.permutation(len(block))] for block in blocks), batch_size):
+        layers = Layers(sizes, state.values.astype(batch.dtype))
+        batch_loss, gradient = loss.with_gradient(layers, batch[:, :-1], batch[:, -1] == 1, dropout, generator)
+        state = state.step(gradient.astype(float) / len(batch), rate)
+        summed_loss, batches, rows = summed_loss + batch_loss / len(batch), batches + 1, rows + len(batch)
+    return np.concatenate([[summed_loss, batches, rows], rows * state.to_vector()])
+
+
+def measure_shard(layers: Layers, loss: Loss, shard_no: int, blocks: Iterable[np.ndarray]) -> np.ndarray:
     """Sums over a shard's rows (features, label, 1 if held out): train loss, test loss, test rows, train gradient."""
     sums = np.zeros(3 + len(layers.values))
-    for start in range(0, len(shard), block_rows):
-        block = shard[start : start + block_rows]
-        train, test = block[block[:, -1] == 0], block[block[:, -1] == 1]
+    for piece in in_pieces(blocks):
+        train, test = piece[piece[:, -1] == 0], piece[piece[:, -1] == 1]
         train_loss, gradient = loss.with_gradient(layers, train[:, :-2], train[:, -2] == 1)
         test_loss, _ = loss.with_slope(layers.margin(test[:, :-2]), test[:, -2] == 1)
         sums += np.concatenate([[train_loss, test_loss, len(test)], gradient])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
-from fraudsieve.kernels.dense import sigmoid
+from fraudsieve.kernels.dense import in_pieces, sigmoid
 
 
 def logistic_sums(
@@ -12,8 +14,7 @@ def logistic_sums(
     class_weights: np.ndarray,
     left_out: np.ndarray,
     shard_no: int,
-    shard: np.ndarray,
-    block_rows: int = 2048,
+    blocks: Iterable[np.ndarray],
 ) -> np.ndarray:
     """Per model: the weighted log loss of a shard's rows, its gradient and its Hessian, laid end to end.
 
@@ -22,9 +23,8 @@ def logistic_sums(
     """
     models, terms = coefficients.shape
     sums = np.zeros((models, 1 + terms + terms * terms))
-    for start in range(0, len(shard), block_rows):
-        block = shard[start : start + block_rows]
-        rows, label, fold = np.ascontiguousarray(block[:, :-2]), block[:, -2], block[:, -1]
+    for piece in in_pieces(blocks):
+        rows, label, fold = np.ascontiguousarray(piece[:, :-2]), piece[:, -2], piece[:, -1]
         weight = class_weights[:, label.astype(int)] * (fold != left_out[:, None])
         margin = coefficients @ rows.T
         probability = sigmoid(margin)

@@ -21,7 +21,8 @@ from fraudsieve.runtime import collect_if_small, scratch_dir
 
 # A forest is sent to every scoring task. 100 full trees of depth 10 have a twentieth of this.
 MAX_NODES = 4_000_000
-MAX_SHARD_ROWS = 2_000_000
+# Spark ML caches about a kilobyte per row while it fits 100 trees.
+MAX_PARTITION_ROWS = 2_000_000
 
 
 class Forest(Scorer):
@@ -125,7 +126,10 @@ class ForestTrainer:
             cacheNodeIds=True,
             checkpointInterval=-1,
         )
-        ordered = in_fixed_order(train.examples, shard_count(train.balance.rows, MAX_SHARD_ROWS))
+        # Single precision hides the last digits of the scaling, which vary with the order of its sums.
+        examples = train.examples.withColumn("features", F.col("features").cast("array<float>"))
+        rows = train.balance.rows
+        ordered = in_fixed_order(examples, max(shard_count(rows), math.ceil(rows / MAX_PARTITION_ROWS)))
         fitted = estimator.fit(for_estimator(ordered, _exactly_summable_weights(train.balance)))
         return Fit(Forest(_node_table(ordered.sparkSession, fitted), train.width))
 

@@ -40,7 +40,7 @@ class NetworkTrainer:
         loss = Loss(train.balance.positive_only()[1], self.loss_on_probability)
         state = Adam.starting_at(Layers.random(sizes, self.seed).values)
         epoch_losses = []
-        with Shards.of(train.examples, train.balance.rows, train.width, F.col("label")) as shards:
+        with Shards.of(train.examples, train.balance.rows, train.width, F.col("label"), element="float") as shards:
             for epoch in range(self.epochs):
                 settings = (sizes, loss, self.learning_rate, self.dropout, self.batch_size, (self.seed, epoch))
                 sums = shards.total(partial(train_epoch, state, *settings))

@@ -6,74 +6,99 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.models.training import in_fixed_order, shard_count
 from fraudsieve.runtime import cached
 
-MAX_SHARD_VALUES = 8 << 20
+BLOCK_ROWS = 1 << 16
 FAN_IN = 256
 
-_SCHEMA = "shard_no int, numbers binary"
+_SUM_SCHEMA = "shard_no int, sums binary"
+_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
+ShardFunction = Callable[[int, Iterator[np.ndarray]], np.ndarray]
 
-def _row(shard_no: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([shard_no], pa.int32()), pa.array([numbers.tobytes()])], ["shard_no", "numbers"])
 
+def _pack(block_values: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a shard into blocks of equal size, whatever the size of the batches it comes in."""
+    pending = None
+    for batch in batches:
+        numbers = batch["numbers"].flatten().to_numpy()
+        pending = numbers if pending is None else np.concatenate([pending, numbers])
+        while len(pending) > block_values:
+            yield pa.record_batch({"block": [pending[:block_values].tobytes()]})
+            pending = pending[block_values:]
+    if pending is not None:
+        yield pa.record_batch({"block": [pending.tobytes()]})
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = [batch for batch in batches if batch.num_rows]
-    if shard:
-        numbers = np.concatenate([batch["numbers"].flatten().to_numpy() for batch in shard])
-        yield _row(shard[0]["shard_no"][0].as_py(), numbers)
+
+def _sum_row(shard_no: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard_no": pa.array([shard_no], pa.int32()), "sums": [sums.astype(float).tobytes()]})
 
 
 def _add_in_order(parts: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("shard_no")["numbers"])
+    return sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("shard_no")["sums"])
+
+
+def _add_group(parts: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_sum_row(parts["group_no"][0].as_py(), _add_in_order(parts))])
 
 
 @dataclass(frozen=True)
 class Shards:
-    """A cached DataFrame with one row, holding one matrix of at most 64 MB, per partition."""
+    """A cached DataFrame in which each partition is a shard, and each row a block of that shard's matrix.
+
+    Shards and blocks are pseudo-random samples of the examples. A task takes its blocks one after
+    another, so a shard need not fit in memory.
+    """
 
     blocks: DataFrame
     count: int
     columns: int
+    element: str
 
     @classmethod
     @contextmanager
-    def of(cls, examples: DataFrame, rows: int, width: int, *tags: Column) -> Iterator[Shards]:
+    def of(
+        cls,
+        examples: DataFrame,
+        rows: int,
+        width: int,
+        *tags: Column,
+        element: str = "double",
+        block_rows: int = BLOCK_ROWS,
+    ) -> Iterator[Shards]:
         """Deal out ``rows`` examples by their id. A matrix row is the features followed by the tags."""
-        columns = width + len(tags)
-        count = shard_count(rows, MAX_SHARD_VALUES // columns)
-        numbers = F.concat("features", F.array(*(tag.cast("double") for tag in tags))).alias("numbers")
-        ordered = in_fixed_order(examples.select("row_id", numbers), count)
-        packed = ordered.select(F.spark_partition_id().alias("shard_no"), "numbers").mapInArrow(_pack, _SCHEMA)
+        count, columns = shard_count(rows), width + len(tags)
+        numbers = F.concat("features", F.array(*(tag.cast("double") for tag in tags))).cast(f"array<{element}>")
+        ordered = in_fixed_order(examples.select("row_id", numbers.alias("numbers")), count)
+        packed = ordered.select("numbers").mapInArrow(partial(_pack, block_rows * columns), "block binary")
         with cached(packed) as blocks:
-            yield cls(blocks, count, columns)
+            yield cls(blocks, count, columns, element)
 
-    def total(self, function: Callable[[int, np.ndarray], np.ndarray], fan_in: int = FAN_IN) -> np.ndarray:
-        """The sum of ``function(shard_no, matrix)`` over all shards.
+    def total(self, function: ShardFunction, fan_in: int = FAN_IN) -> np.ndarray:
+        """The sum of ``function(shard_no, blocks)`` over all shards.
 
         Results are added in a tree, so no process holds more than ``fan_in`` of them, and in shard
         order, so the sum is the same to the last digit on every run.
         """
-        columns = self.columns
+        columns, dtype = self.columns, _NUMPY_TYPES[self.element]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard_no, block in zip(batch["shard_no"].to_pylist(), batch["numbers"], strict=True):
-                    yield _row(shard_no, function(shard_no, np.frombuffer(block.as_buffer()).reshape(-1, columns)))
-
-        def add(parts: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_row(parts["group_no"][0].as_py(), _add_in_order(parts))])
+            shard_no = TaskContext.get().partitionId()
+            stored = (block.as_buffer() for batch in batches for block in batch["block"])
+            blocks = (np.frombuffer(block, dtype).reshape(-1, columns) for block in stored)
+            yield _sum_row(shard_no, function(shard_no, blocks))
 
-        parts, count = self.blocks.mapInArrow(apply, _SCHEMA), self.count
+        parts, count = self.blocks.mapInArrow(apply, _SUM_SCHEMA), self.count
         while count > fan_in:
             grouped = parts.withColumn("group_no", F.expr(f"shard_no div {fan_in}")).groupBy("group_no")
-            parts, count = grouped.applyInArrow(add, _SCHEMA), math.ceil(count / fan_in)
+            parts, count = grouped.applyInArrow(_add_group, _SUM_SCHEMA), math.ceil(count / fan_in)
         return _add_in_order(parts.toArrow())

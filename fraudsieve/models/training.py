@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.operators.weights import ClassBalance, weight_by_class
@@ -31,18 +32,18 @@ class TrainingSet:
         return cls(examples, width, ClassBalance.of(examples))
 
 
-def shard_count(rows: int, max_rows: int) -> int:
+def shard_count(rows: int) -> int:
     """Into how many shards to deal the rows. It depends on them alone, so any cluster fits the same model.
 
-    Each shard costs a model-sized message per pass, so their number grows only with the root of
-    the rows, until shards reach ``max_rows``.
+    Each shard costs a model-sized message per pass, so their number and their size both grow with
+    the root of the rows: 7 shards for 80,000 rows, and 7,000 for 100 billion.
     """
-    return max(math.ceil(math.sqrt(rows / ROWS_FOR_ONE_SHARD)), math.ceil(rows / max_rows), 1)
+    return max(math.ceil(math.sqrt(rows / ROWS_FOR_ONE_SHARD)), 1)
 
 
 def in_fixed_order(examples: DataFrame, partitions: int) -> DataFrame:
-    """Place and order rows by their id alone, so that seeded draws repeat on any layout and after a lost task."""
-    return examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    """Place and shuffle rows by their id alone, so that seeded draws repeat on any layout and after a lost task."""
+    return examples.repartition(partitions, "row_id").sortWithinPartitions(F.xxhash64("row_id"), "row_id")
 
 
 def for_estimator(examples: DataFrame, weights: tuple[float, float]) -> DataFrame:

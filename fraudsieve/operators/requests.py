@@ -7,6 +7,10 @@ payload it came from.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +31,17 @@ def addressed_to(requests: DataFrame, *endpoints: str) -> DataFrame:
 
 def once_each(requests: DataFrame) -> DataFrame:
     """Drop redeliveries. On a table, do this after scoring, when the payloads no longer weigh on the shuffle."""
+    if requests.isStreaming:
+        # On a table Spark drops copies before the shuffle too. On a stream, a flood of them would reach one task.
+        requests = requests.mapInArrow(_without_copies, requests.schema)
     return requests.dropDuplicates(["request_id"])
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+
 def decode(requests: DataFrame) -> DataFrame:
     """Add ``transactions``, an array of vectors of any length; or null and a ``reason`` if the request is malformed.
 

@@ -23,7 +23,7 @@ from fraudsieve.sources.versions import VersionedFolder
 
 def read_requests(spark: SparkSession, path: str, endpoints: Sequence[str] = requests.ENDPOINTS) -> DataFrame:
     """The logged requests to those endpoints, redeliveries included."""
-    return requests.addressed_to(spread(read_at(spark, path, "scoring_requests"), "request_id"), *endpoints)
+    return requests.addressed_to(spread(read_at(spark, path, "scoring_requests")), *endpoints)
 
 
 def write_responses(answers: DataFrame, width: int, path: str) -> None:
@@ -85,7 +85,7 @@ def score_transactions(table: DataFrame, layout: Layout, saved: SavedModel, only
     """
     scaling = saved.scaling or Scaling.fit(usable_rows(table, layout), layout.features)
     rows = table if only is None else table.where(only)
-    return score_raw_rows(spread(rows, layout.key), layout, scaling, saved.model)
+    return score_raw_rows(spread(rows), layout, scaling, saved.model)
 
 
 def backfill_decisions(table: DataFrame, layout: Layout, model_dir: str, output: str) -> DataFrame:

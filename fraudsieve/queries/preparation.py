@@ -43,13 +43,13 @@ def _unscaled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Clas
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV lines into a typed table and a quarantine, and list what became of every line."""
     store = LineStore(spark, scratch_dir(spark, "lines"), LOADED_LINES)
-    store.load_new_files(spread(read_table(spark, data_dir, "transaction_lines"), "line_id"))
+    store.load_new_files(spread(read_table(spark, data_dir, "transaction_lines")))
     return store.lines().select("line_id", "status", "reason", *FEATURES, "fraud_class")
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, to find deliveries whose features are not numeric."""
-    return csv_lines.infer_column_types(spread(read_table(spark, data_dir, "transaction_lines"), "line_id"))
+    return csv_lines.infer_column_types(spread(read_table(spark, data_dir, "transaction_lines")))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,13 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """31 approximate equal-frequency cuts of every feature, as candidate thresholds for trees."""
-    return estimates.feature_quantiles(spread(transactions(spark, data_dir), "txn_id"), TRANSACTIONS.vector())
+    return estimates.feature_quantiles(spread(transactions(spark, data_dir)), TRANSACTIONS.vector())
 
 
 def gini_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's best exact class-weighted split of the unscaled training rows."""
     train, _ = _unscaled_train(spark, data_dir)
-    return profiling.best_gini_splits(examples(spread(train, "txn_id"), TRANSACTIONS, TRANSACTIONS.vector()))
+    return profiling.best_gini_splits(examples(spread(train), TRANSACTIONS, TRANSACTIONS.vector()))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def prepare_train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_files_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared splits as CSV, read each back as training does, and report what it holds."""
-    table = spread(transactions(spark, data_dir), "txn_id")
+    table = spread(transactions(spark, data_dir))
     return summarize_splits(prepare_table(table, TRANSACTIONS, scratch_dir(spark, "prepared"), "csv").splits())
 
 

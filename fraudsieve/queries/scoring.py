@@ -111,7 +111,7 @@ def score_records_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored, fraudulent, legitimate and rejected records per batch."""
-    batches = records.summarize_batches(spread(_records(spark, data_dir), "record_id"), _forest(spark, data_dir))
+    batches = records.summarize_batches(spread(_records(spark, data_dir)), _forest(spark, data_dir))
     return batches.drop("last_received_at")
 
 

@@ -162,7 +162,7 @@ def network_continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's class-weighted loss on each split, as it is trained and as usual log loss."""
     network = load_dense(spark, table_path(data_dir, "dense_units"), "network")
-    rows = spread(prepared(spark, data_dir).examples(), "row_id")
+    rows = spread(prepared(spark, data_dir).examples())
     return weighted_losses(rows.select("split", "label", network.margin("features").alias("margin")))
 
 
@@ -174,7 +174,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         ForestTrainer.name: load_forest(spark, table_path(data_dir, "forest_nodes")),
         NetworkTrainer.name: load_dense(spark, units, "network"),
     }
-    holdout = spread(prepared(spark, data_dir).splits().test, "row_id")
+    holdout = spread(prepared(spark, data_dir).splits().test)
     with cached(train.score_with_each(holdout, models).drop("row_id")) as predictions:
         comparison = train.compare(predictions, list(models))
     return local_frame(spark, comparison, train.COMPARISON_SCHEMA).select(

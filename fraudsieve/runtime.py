@@ -68,7 +68,7 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Share out an input of a few small files before costly work on each row. Larger inputs are left as they are."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -79,7 +79,7 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
     if tasks < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:
         return table
-    return table.repartition(tasks, key)
+    return table.repartition(tasks)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -12,8 +12,8 @@ class Files:
     """Hadoop's file system API, for markers and metadata that do not merit a Spark job."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._uri_class = spark._jvm.java.net.URI
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri_class = getattr(spark._jvm, "java.net.URI")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: Any) -> tuple[Any, Any]:

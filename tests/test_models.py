@@ -8,10 +8,11 @@ from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.forest import Forest, ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
-from fraudsieve.models.shards import MAX_SHARD_VALUES, Shards
+from fraudsieve.models.shards import Shards
 from fraudsieve.models.training import TrainingSet, shard_count
 from fraudsieve.models.validation import Folds, fit_logistic_grid, out_of_fold_scores
 from fraudsieve.operators.preparation import Preparation
+from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import local_frame
 from fraudsieve.sources.tables import read_table
 from tests import brute_force, samples
@@ -52,19 +53,26 @@ def test_adam_corrects_the_bias_of_its_first_steps():
     assert state.values == pytest.approx([-0.3, 0.3], rel=1e-5)
 
 
-def test_shards_stay_bounded_as_rows_grow():
-    max_rows = MAX_SHARD_VALUES // 31
-    assert [shard_count(rows, max_rows) for rows in (0, 1, 8_000, 80_000)] == [1, 1, 2, 7]
-    assert 10**12 / shard_count(10**12, max_rows) <= max_rows
+def test_shards_grow_with_the_root_of_the_rows():
+    assert [shard_count(rows) for rows in (0, 1, 8_000, 80_000, 10**11)] == [1, 1, 2, 7, 6988]
 
 
-def test_every_row_is_in_one_shard_and_tree_sums_are_whole(spark, points):
+def test_every_row_is_in_one_bounded_block_and_tree_sums_are_whole(spark, points):
+    def tally(_, blocks):
+        return sum((np.append(block.sum(axis=0), [len(block), len(block) > 100]) for block in blocks), np.zeros(7))
+
     rows, labels = points
-    with Shards.of(examples_of(spark, rows, labels), 100_000, 4, F.col("label")) as shards:
-        sums = [shards.total(lambda _, matrix: np.append(matrix.sum(axis=0), len(matrix)), fan) for fan in (256, 2)]
+    with Shards.of(examples_of(spark, rows, labels), 100_000, 4, F.col("label"), block_rows=100) as shards:
+        sums = [shards.total(tally, fan_in) for fan_in in (256, 2)]
     assert shards.count == 7
     for found in sums:
-        assert found == pytest.approx([*rows.sum(axis=0), labels.sum(), len(rows)])
+        assert found == pytest.approx([*rows.sum(axis=0), labels.sum(), len(rows), 0])
+
+
+def test_empty_shards_do_no_harm(spark, points):
+    examples = examples_of(spark, points[0][:3], np.array([0, 1, 0]))
+    claimed = TrainingSet(examples, 4, ClassBalance(normals=100_000, frauds=1))
+    assert np.isfinite(SMALL_TRAINERS[2].fit(claimed).model.layers.values).all()
 
 
 @pytest.mark.parametrize("trainer", SMALL_TRAINERS, ids=lambda trainer: trainer.name)
