@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.layout import Layout
 from fraudsieve.operators.scaling import Scaling
-from fraudsieve.operators.splitting import SEED, TRAIN_SHARE, Split, exact_split
+from fraudsieve.operators.splitting import SEED, TRAIN_SHARE, ExactSplit, exact_split
 from fraudsieve.operators.weights import ClassBalance
+from fraudsieve.runtime import concurrently
 
 NOT_FINITE = "a feature is null, NaN or infinite"
 NOT_LABELLED = "class is not 0 or 1"
@@ -38,6 +40,12 @@ def unusable_rows(table: DataFrame, layout: Layout) -> DataFrame:
     return table.where(~layout.usable().eqNullSafe(True)).withColumn("reason", reason)
 
 
+def split_usable(table: DataFrame, layout: Layout, share: float = TRAIN_SHARE, seed: int = SEED) -> ExactSplit:
+    """Split the usable rows exactly. The search starts from the table's size, which Parquet knows without a scan."""
+    rows = usable_rows(table, layout)
+    return exact_split(rows, layout.key_column(), layout.label_column(), table.count(), share, seed)
+
+
 def examples(rows: DataFrame, layout: Layout, vector: Column, *keep: str | Column) -> DataFrame:
     """Rows in the shape that models are fitted on."""
     label = layout.label_column().cast("int")
@@ -51,9 +59,7 @@ class Preparation:
     rows: DataFrame
     layout: Layout
     scaling: Scaling
-    split: Split
-    train_balance: ClassBalance
-    row_count: int
+    split: ExactSplit
 
     @classmethod
     def fit(
@@ -65,12 +71,13 @@ class Preparation:
         seed: int = SEED,
     ) -> Preparation:
         """Scale on all usable rows, or with ``scale_on_train`` so that nothing leaks from the holdout."""
-        rows, key, label = usable_rows(table, layout), layout.key_column(), layout.label_column()
-        scaling = None if scale_on_train else Scaling.fit(rows, layout.features)
-        row_count = scaling.row_count if scaling else rows.count()
-        split, train_balance = exact_split(rows, key, label, row_count, share, seed)
-        scaling = scaling or Scaling.fit(rows.where(split.is_train(key)), layout.features)
-        return cls(rows, layout, scaling, split, train_balance, row_count)
+        rows, draw = usable_rows(table, layout), partial(split_usable, table, layout, share, seed)
+        if scale_on_train:
+            split = draw()
+            scaling = Scaling.fit(rows.where(split.is_train(layout.key_column())), layout.features)
+        else:
+            split, scaling = concurrently(table.sparkSession, [draw, partial(Scaling.fit, rows, layout.features)])
+        return cls(rows, layout, scaling, split)
 
     def side(self) -> Column:
         return self.split.side(self.layout.key_column()).alias("split")
@@ -93,7 +100,7 @@ class Preparation:
     def splits(self) -> Splits:
         vector = self.scaling.vector()
         train, test = (examples(self.raw(train), self.layout, vector) for train in (True, False))
-        return Splits(train, test, self.scaling, self.train_balance)
+        return Splits(train, test, self.scaling, self.split.train_balance)
 
 
 def first_example(rows: DataFrame) -> DataFrame:

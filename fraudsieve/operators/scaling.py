@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from fraudsieve.layout import scaled_names
 from fraudsieve.operators.lookups import look_up
 from fraudsieve.runtime import local_frame
 
+# Sums around a point this many deviations from the mean cost the variance three of its sixteen digits.
+OUTLIER_DEVIATIONS = 32
+
 
 def feature_values(rows: DataFrame, vector: Column, *keep: str | Column) -> DataFrame:
     """One row per element of a vector: ``feature_pos`` (from 1), ``value`` and the columns to keep."""
@@ -93,12 +97,30 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
-        """Fit on rows whose features are all finite."""
-        found = sorted(feature_statistics(rows, pack(features)).collect())
-        if not found:
+        """Fit on rows whose features are all finite.
+
+        Each value's offset from one row, and its square, are added up. Such plain sums keep pace with the
+        scan, and are exactly 0 for a constant. If that row proves an outlier, they are taken again around the means.
+        """
+        first = rows.select(pack(features)).first()
+        if first is None:
             return cls(list(features), 0, [None] * len(features), [None] * len(features))
-        means, deviations = [row.mean_value for row in found], [row.std_value for row in found]
-        return cls(list(features), found[0].row_count, means, deviations)
+        scaling = cls._fit_around(first[0], rows, features)
+        statistics = zip(first[0], scaling.means, scaling.deviations, strict=True)
+        if any(abs(origin - mean) > OUTLIER_DEVIATIONS * deviation for origin, mean, deviation in statistics):
+            return cls._fit_around(scaling.means, rows, features)
+        return scaling
+
+    @classmethod
+    def _fit_around(cls, origin: Sequence[float], rows: DataFrame, features: Sequence[str]) -> Scaling:
+        offsets = [f"({as_double(name)} - {literal(value)})" for name, value in zip(features, origin, strict=True)]
+        terms = [*offsets, *(f"{offset} * {offset}" for offset in offsets)]
+        count, sums = rows.selectExpr("count(*)", f"array({', '.join(f'sum({term})' for term in terms)})").first()
+        means, deviations = [], []
+        for value, summed, squared in zip(origin, sums[: len(features)], sums[len(features) :], strict=True):
+            means.append(value + summed / count)
+            deviations.append(math.sqrt(max(0.0, squared - summed / count * summed) / max(count - 1, 1)))
+        return cls(list(features), count, means, deviations)
 
     def _standardized(self, inputs: Sequence[str]) -> list[str]:
         return [

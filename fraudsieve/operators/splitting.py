@@ -37,7 +37,7 @@ class Split:
     """Rows whose hash is below ``cut`` are for training."""
 
     cut: str
-    seed: int = SEED
+    seed: int
 
     def is_train(self, key: Column) -> Column:
         return draw(key, self.seed) < self.cut
@@ -47,6 +47,14 @@ class Split:
         return F.when(self.is_train(key), "train").otherwise("test")
 
 
+@dataclass(frozen=True)
+class ExactSplit(Split):
+    """A split of known rows: how many there are, and the classes of those drawn for training."""
+
+    row_count: int
+    train_balance: ClassBalance
+
+
 def train_size(row_count: int, share: float = TRAIN_SHARE) -> int:
     """The whole number nearest to ``share`` of the rows."""
     return round(Fraction(str(share)) * row_count)
@@ -61,37 +69,37 @@ def exact_split(
     rows: DataFrame,
     key: Column,
     label: Column,
-    row_count: int | None = None,
+    about_rows: int | None = None,
     share: float = TRAIN_SHARE,
     seed: int = SEED,
     max_cells: int = MAX_CELLS,
-) -> tuple[Split, ClassBalance]:
+) -> ExactSplit:
     """Split off exactly ``train_size`` rows, and count their classes. Keys must be unique.
 
     Hashes are uniform, so the cut lies close to ``share`` of their range. One pass counts the rows
     in fine cells around that point, and the cut is the end of the cell where the size is reached.
     If it is reached inside a cell, the search goes on there. The label plays no part in the draw.
-    Passing ``row_count`` saves a pass.
+    ``about_rows`` saves counting the rows first; a poor guess costs passes, never exactness.
     """
-    row_count = rows.count() if row_count is None else row_count
-    wanted = train_size(row_count, share)
-    if not wanted:
-        return Split(_BEFORE_ALL, seed), ClassBalance(0, 0)
-
     hashes = rows.select(draw(key, seed).alias("hash"), label.alias("label"))
-    margin = SEARCH_SIGMAS * math.sqrt(share * (1 - share) / row_count)
+    margin = SEARCH_SIGMAS * math.sqrt(share * (1 - share) / max(rows.count() if about_rows is None else about_rows, 1))
     low, high = int(max(share - margin, 0) * _HASHES), int(min(share + margin, 1) * _HASHES)
+    row_count = None
     while True:
         unused_digits = next(digits for digits in range(HASH_DIGITS) if (high - low) // 16**digits < max_cells)
         cells = _count_cells(hashes, low, high, HASH_DIGITS - unused_digits)
-        counted = np.cumsum(cells["rows"].to_numpy())
-        if not len(counted) or counted[-1] != row_count:
+        sizes = cells["rows"].to_numpy()
+        if row_count not in (None, sizes.sum()):
             raise RuntimeError(f"The input no longer has {row_count} rows; it changed while being split")
+        row_count, counted = int(sizes.sum()), np.cumsum(sizes)
+        wanted = train_size(row_count, share)
+        if not wanted:
+            return ExactSplit(_BEFORE_ALL, seed, row_count, ClassBalance(0, 0))
         reached = int(np.searchsorted(counted, wanted))
         low, high = _cell_bounds(cells["cell"][reached].as_py(), low, high)
         if counted[reached] == wanted or high - low == 1:
             frauds = int(cells["frauds"].to_numpy()[: reached + 1].sum())
-            return Split(_spell(high), seed), ClassBalance(int(counted[reached]) - frauds, frauds)
+            return ExactSplit(_spell(high), seed, row_count, ClassBalance(int(counted[reached]) - frauds, frauds))
 
 
 def _count_cells(hashes: DataFrame, low: int, high: int, digits: int) -> pa.Table:

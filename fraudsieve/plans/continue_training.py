@@ -51,13 +51,13 @@ def continue_training(
     output goes on from there. The updated network is published at ``<output>/model``.
     """
     spark = preparation.rows.sparkSession
-    balance = preparation.train_balance.require_both()
+    balance = preparation.split.train_balance.require_both()
     loss, sizes = Loss(balance.positive_only()[1]), network.layers.sizes
     folder = VersionedFolder(spark, f"{output}/progress")
     progress = _Progress.resume(folder)
 
     tags = (F.col("label"), F.col("split") == "test")
-    with Shards.of(preparation.examples(), preparation.row_count, network.width, *tags) as shards:
+    with Shards.of(preparation.examples(), preparation.split.row_count, network.width, *tags) as shards:
         while progress is None or len(progress.losses) <= updates:
             if progress is None:
                 state, losses = Adam.starting_at(network.layers.values), []

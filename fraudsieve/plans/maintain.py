@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fraudsieve.layout import Layout
 from fraudsieve.operators import score_log
 from fraudsieve.operators.metrics import METRICS, evaluate
-from fraudsieve.operators.preparation import usable_rows
+from fraudsieve.operators.preparation import split_usable, usable_rows
 from fraudsieve.operators.run_log import LOSS_METRIC, METRIC_KEYS, current_metrics, epoch_losses
 from fraudsieve.operators.scaling import Scaling, feature_values, moment_aggregates, running_moments
-from fraudsieve.operators.splitting import complement, exact_split
+from fraudsieve.operators.splitting import complement
 from fraudsieve.runtime import cached, write_parquet
 from fraudsieve.sources.experiments import ExperimentRecord
 from fraudsieve.sources.upserts import UpsertTable
@@ -41,17 +41,18 @@ def load_scaling(spark: SparkSession, location: str) -> Scaling:
     return Scaling(**folder.files.read_json(f"{folder.latest().path}/scaling.json"))
 
 
-def store_sample(rows: DataFrame, layout: Layout, output: str) -> DataFrame:
-    """Draw the exact training sample and store its keys."""
-    split, _ = exact_split(rows, layout.key_column(), layout.label_column())
-    drawn = rows.where(split.is_train(layout.key_column())).select(layout.key_column())
-    with VersionedFolder(rows.sparkSession, output).new_version() as version:
+def store_sample(table: DataFrame, layout: Layout, output: str) -> DataFrame:
+    """Draw the exact training sample from the usable rows, and store its keys."""
+    key = layout.key_column()
+    drawn = usable_rows(table, layout).where(split_usable(table, layout).is_train(key)).select(key)
+    with VersionedFolder(table.sparkSession, output).new_version() as version:
         return write_parquet(drawn, f"{version.path}/sample")
 
 
-def holdout_of(rows: DataFrame, layout: Layout, sample_dir: str) -> DataFrame:
-    """The rows whose key is not in the stored sample."""
-    return complement(rows, VersionedFolder(rows.sparkSession, sample_dir).read_latest("sample"), layout.key)
+def holdout_of(table: DataFrame, layout: Layout, sample_dir: str) -> DataFrame:
+    """The usable rows whose key is not in the stored sample."""
+    sampled = VersionedFolder(table.sparkSession, sample_dir).read_latest("sample")
+    return complement(usable_rows(table, layout), sampled, layout.key)
 
 
 def merge_days(new_days: DataFrame, layout: Layout, day: Column, output: str) -> DataFrame:

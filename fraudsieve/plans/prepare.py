@@ -77,8 +77,8 @@ def _prepare(
 
         counting = count_classes(table, layout.label_column()).first
         preparation, quarantined, classes = concurrently(spark, [fit_and_write, set_aside, counting])
-        train_rows = preparation.train_balance.rows
-        sizes = {"quarantined": quarantined, "train_rows": train_rows, "test_rows": preparation.row_count - train_rows}
+        usable, train_rows = preparation.split.row_count, preparation.split.train_balance.rows
+        sizes = {"quarantined": quarantined, "train_rows": train_rows, "test_rows": usable - train_rows}
         report = {**classes.asDict(), **sizes}
         folder.files.write_json(f"{version.path}/report.json", report)
     log.info("Prepared %s: %s", version.path, report)

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from fraudsieve.layout import FEATURES, LOADED_LINES, TRANSACTIONS, scaled_names
 from fraudsieve.operators import csv_lines, estimates, profiling
-from fraudsieve.operators.preparation import Preparation, examples, first_example, summarize_splits, usable_rows
+from fraudsieve.operators.preparation import (
+    Preparation,
+    examples,
+    first_example,
+    split_usable,
+    summarize_splits,
+    usable_rows,
+)
 from fraudsieve.operators.scaling import feature_values, standardize_elements
-from fraudsieve.operators.splitting import exact_split, stable_split
+from fraudsieve.operators.splitting import stable_split
 from fraudsieve.operators.weights import ClassBalance, count_classes, weight_by_class
 from fraudsieve.plans import maintain
 from fraudsieve.plans.prepare import prepare_csv, prepare_table
@@ -35,9 +42,8 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unscaled_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClassBalance]:
-    rows, key = _usable(spark, data_dir), F.col("txn_id")
-    split, balance = exact_split(rows, key, F.col("label"))
-    return rows.where(split.is_train(key)), balance
+    split = split_usable(transactions(spark, data_dir), TRANSACTIONS)
+    return _usable(spark, data_dir).where(split.is_train(F.col("txn_id"))), split.train_balance
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +115,10 @@ def train_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_complement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training sample's ids, and recover the holdout as the usable transactions not among them."""
-    rows, location = _usable(spark, data_dir), scratch_dir(spark, "sample")
-    maintain.store_sample(rows, TRANSACTIONS, location)
-    return maintain.holdout_of(rows, TRANSACTIONS, location).select("txn_id", "label", "elapsed_s", "amount")
+    table, location = transactions(spark, data_dir), scratch_dir(spark, "sample")
+    maintain.store_sample(table, TRANSACTIONS, location)
+    holdout = maintain.holdout_of(table, TRANSACTIONS, location)
+    return holdout.select("txn_id", F.col("fraud_class").alias("label"), "elapsed_s", "amount")
 
 
 def approx_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudsieve.sources.files import Files
+from fraudsieve.sources.files import Files, input_size
 
 # An input of at most this size per core is cheap to shuffle, and may hold too few row groups to split.
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
@@ -70,16 +70,11 @@ def task_slots(spark: SparkSession) -> int:
 
 def spread(table: DataFrame) -> DataFrame:
     """Share out an input of a few small files before costly work on each row. Larger inputs are left as they are."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = table.inputFiles()
-    if len(paths) >= cores:
-        return table
-    size = sum(map(Files(spark).size, paths))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files, size = input_size(table)
     tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
-    if tasks < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:
-        return table
-    return table.repartition(tasks)
+    is_small = files < cores and size <= cores * SMALL_INPUT_BYTES_PER_CORE
+    return table.repartition(tasks) if is_small and tasks > 1 else table
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

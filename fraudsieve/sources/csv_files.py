@@ -23,16 +23,18 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
-    A large file is read in blocks by many tasks. One pass counts the lines of each block, which
-    tells every block where its numbers start. ``line_id`` is a hash of the file and line number,
-    so it does not depend on how the files were cut.
+    A large file is read in blocks by many tasks. Counting the lines of each block tells every block
+    where its numbers start. ``line_id`` is a hash of the file and line number, so it does not depend
+    on how the files were cut.
     """
-    text = spark.read.text(path).select(
+    as_read = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line_text"),
     )
+    # Spark sizes its blocks by the executors it has, so a second reading could be cut differently.
+    text = pinned(as_read, "text")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = text.groupBy("file_name", "block").agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))

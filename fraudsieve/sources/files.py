@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_size(table: DataFrame) -> tuple[int, int]:
+    """The number of files and about the bytes that a table reads, from the listing that Spark has made of them."""
+    return len(table._jdf.inputFiles()), table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 class Files:
     """Hadoop's file system API, for markers and metadata that do not merit a Spark job."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._uri_class = getattr(spark._jvm, "java.net.URI")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: Any) -> tuple[Any, Any]:
@@ -28,17 +34,15 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def size(self, uri: str) -> int:
-        """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-        system, location = self._locate(self._uri_class(uri))
-        return system.getFileStatus(location).getLen()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        # Joined in the JVM, since a long-running stream leaves too many names to fetch one by one.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
     def make_temporary_folder(self, parent: str, name: str) -> str:
         """Make a folder that did not exist, to be removed when the application ends."""

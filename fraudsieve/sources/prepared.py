@@ -42,7 +42,7 @@ def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
         "format": file_format,
         "key": table.schema[key].jsonValue(),
         "scaling": asdict(preparation.scaling),
-        "train_balance": asdict(preparation.train_balance),
+        "train_balance": asdict(preparation.split.train_balance),
     }
     Files(table.sparkSession).write_json(f"{path}/splits.json", description)
 

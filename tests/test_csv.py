@@ -79,6 +79,18 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert [(row.line_no, row.line_text) for row in ordered] == [*enumerate(texts["a"], 1), *enumerate(texts["b c"], 1)]
 
 
+def test_line_numbers_hold_when_the_cluster_changes_size_midway(spark, tmp_path):
+    texts = [f"line {number}" for number in range(1, 2001)]
+    (tmp_path / "lines.csv").write_text("\n".join(texts))
+    lines = read_lines(spark, str(tmp_path))
+    # Smaller blocks stand in for a cluster that has grown.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        assert sorted(lines.select("line_no", "line_text").collect()) == list(enumerate(texts, 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_files_are_prepared_from_end_to_end(spark, tmp_path):
     source = tmp_path / "deliveries"
     source.mkdir()

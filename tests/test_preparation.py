@@ -34,31 +34,45 @@ def test_train_size_is_the_nearest_whole_number():
     assert [train_size(rows) for rows in (0, 1, 2, 3, 7, 10, 500, 284_807)] == [0, 1, 2, 2, 6, 8, 400, 227_846]
 
 
-@pytest.mark.parametrize("count", [1, 2, 3, 7, 500])
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 500])
 def test_split_is_exact_and_counts_its_classes(spark, count):
     rows = spark.range(count, numPartitions=3)
-    split, balance = split_ids(rows)
+    split = split_ids(rows)
     expected = brute_force.train_ids(range(count))
     assert drawn(rows, split) == expected
-    assert (balance.rows, balance.frauds) == (len(expected), sum(key % 7 == 0 for key in expected))
+    assert (split.row_count, split.train_balance.rows) == (count, len(expected))
+    assert split.train_balance.frauds == sum(key % 7 == 0 for key in expected)
 
 
 def test_split_narrows_down_when_cells_are_coarse(spark):
     rows = spark.range(20_000, numPartitions=8)
-    split, _ = split_ids(rows, max_cells=17)
+    split = split_ids(rows, max_cells=17)
     assert drawn(rows, split) == brute_force.train_ids(range(20_000))
 
 
 @pytest.mark.parametrize("side", [True, False])
 def test_split_is_exact_when_hashes_are_not_uniform(spark, side):
     rows = spark.range(5_000).where(stable_split().is_train(F.col("id")) == side)
-    split, _ = split_ids(rows)
+    split = split_ids(rows)
     assert drawn(rows, split) == brute_force.train_ids(row.id for row in rows.collect())
 
 
-def test_split_refuses_a_wrong_row_count(spark):
+@pytest.mark.parametrize("guess", [0, 90, 10**15])
+def test_split_is_exact_whatever_the_guessed_size(spark, guess):
+    rows = spark.range(1_000)
+    assert drawn(rows, split_ids(rows, about_rows=guess)) == brute_force.train_ids(range(1_000))
+
+
+def test_split_refuses_an_input_that_changes_between_passes(spark, tmp_path):
+    @F.udf("array<bigint>")
+    def more_on_each_reading():
+        readings = len(list(tmp_path.iterdir())) + 1
+        (tmp_path / f"reading {readings}").touch()
+        return list(range(1_000 * readings))
+
+    rows = spark.range(1, numPartitions=1).select(F.explode(more_on_each_reading.asNondeterministic()()).alias("id"))
     with pytest.raises(RuntimeError, match="changed while being split"):
-        split_ids(spark.range(100), row_count=90)
+        split_ids(rows, about_rows=1_000, max_cells=17)
 
 
 def test_stable_split_is_near_its_share_in_every_class(spark, data_dir):
@@ -77,6 +91,19 @@ def test_scaling_of_constant_shifted_and_oddly_named_columns(spark):
     assert first.asDict() == pytest.approx(dict(zip(scaled_names(table.columns), [-1 / deviation, 0, -1 / deviation])))
 
 
+def test_scaling_keeps_its_digits_when_the_first_row_is_an_outlier(spark):
+    values = [1e9 / 3, *np.random.default_rng(0).normal(size=200_000).tolist()]
+    scaling = Scaling.fit(local_frame(spark, zip(values), "x double").coalesce(1), ["x"])
+    assert scaling.deviations[0] == pytest.approx(statistics.stdev(values), rel=1e-11)
+    assert scaling.means[0] == pytest.approx(statistics.fmean(values), rel=1e-11)
+
+
+def test_a_wide_table_is_scaled(spark):
+    table = spark.range(4).selectExpr(*(f"id * {factor} AS x{factor}" for factor in range(300)))
+    expected = [factor * statistics.stdev(range(4)) for factor in range(300)]
+    assert Scaling.fit(table, table.columns).deviations == pytest.approx(expected)
+
+
 def test_one_row_scales_to_zero(spark):
     table = local_frame(spark, [(5, 3.0, 1)], "id bigint, x double, y int")
     assert Preparation.fit(table, Layout.of(table, "id", "y")).table().collect() == [(5, "train", 0.0, 1)]
