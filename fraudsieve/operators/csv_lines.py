@@ -13,9 +13,11 @@ from fraudsieve.functions import csv_fields
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.functions.vectors import finite_elements, unpack
 from fraudsieve.layout import Layout
+from fraudsieve.operators.lookups import look_up
 
 HEADER, ACCEPTED, QUARANTINED = "header", "accepted", "quarantined"
 ORIGIN = ("line_id", "file_name", "line_no")
+MAX_BROADCAST_HEADERS = 20_000
 
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -51,11 +53,12 @@ def count_per_file(judged: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEADERS) -> DataFrame:
     """The type of each column of each file, from all its lines that have the header's number of fields.
 
-    Lines are first counted by the kinds of their fields, and only those counts meet the headers,
-    so no line is shuffled. A line without a number keeps its fields, as it may repeat the header.
+    Lines are first counted by their shape, the kinds of their fields, and only those counts meet the
+    headers. A line without a number keeps its fields, as it may repeat the header. The header's
+    own shape counts no line, but keeps a file that has nothing else in the result.
     """
     split = lines.select("file_name", "line_no", csv_fields.fields(F.col("line_text")).alias("fields"))
     headers = split.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("names"))
@@ -63,16 +66,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     kinds = F.col("kinds")
     has_number = F.arrays_overlap(kinds, F.lit([csv_fields.INTEGER, csv_fields.DOUBLE]))
     shapes = (
-        split.where(F.col("line_no") != 1)
-        .withColumn("kinds", F.transform("fields", csv_fields.field_kind))
+        split.withColumn("kinds", F.transform("fields", csv_fields.field_kind))
         .groupBy("file_name", "kinds", F.when(~has_number, F.col("fields")).alias("words"))
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count_if(F.col("line_no") != 1).alias("lines"))
     )
 
-    counts = (F.array_size(kinds) == F.array_size("names")) & ~F.col("words").eqNullSafe(F.col("names"))
-    cells = headers.join(shapes, "file_name", "left").select(
-        "file_name", F.when(counts, kinds).alias("kinds"), "lines", F.posexplode("names").alias("index", "column_name")
-    )
+    shape = F.struct("kinds", "words")
+    named = look_up(shapes, headers, ["file_name"], salt_by=shape, max_broadcast_rows=max_broadcast_headers)
+    fits = (F.array_size(kinds) == F.array_size("names")) & ~F.col("words").eqNullSafe(F.col("names"))
+    counted = F.when(fits & (F.col("lines") > 0), kinds).alias("kinds")
+    cells = named.select("file_name", counted, "lines", F.posexplode("names").alias("index", "column_name"))
     kind = F.get("kinds", "index")
 
     def values(case: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.runtime import collect_if_small, pinned
@@ -17,7 +17,7 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    salt_by: str,
+    salt_by: str | Column,
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.layout import CSV_DELIVERY, Layout
 from fraudsieve.operators.preparation import Preparation, unusable_rows
 from fraudsieve.operators.weights import count_classes
-from fraudsieve.runtime import concurrently, scratch_dir, write_parquet
+from fraudsieve.runtime import concurrently, scratch_dir, spread, write_parquet
 from fraudsieve.sources.csv_files import read_lines
 from fraudsieve.sources.line_store import LineStore
 from fraudsieve.sources.prepared import PreparedFiles, write_splits
@@ -49,7 +49,7 @@ def prepare_csv(
     """
     lines = read_at(spark, source, "transaction_lines") if source_is_line_table else read_lines(spark, source)
     store = LineStore(spark, scratch_dir(spark, "lines"), layout)
-    store.append(lines)
+    store.append(spread(lines))
     table = store.transactions()
     return _prepare(table, layout, partial(Preparation.fit, table, layout), store.quarantine(), output, file_format)
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def input_size(table: DataFrame) -> tuple[int, int]:
-    """The number of files and about the bytes that a table reads, from the listing that Spark has made of them."""
-    return len(table._jdf.inputFiles()), table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    """The number of files that a table reads and their bytes, from the listing that Spark has made of them."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return len(table._jdf.inputFiles()), size
 
 
 class Files:

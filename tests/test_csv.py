@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.layout import CSV_DELIVERY, Layout
@@ -34,7 +35,8 @@ def test_only_fitting_lines_are_accepted(spark):
     }
 
 
-def test_types_are_inferred_from_every_fitting_line(spark):
+@pytest.mark.parametrize("max_broadcast_headers", [0, 1], ids=["salted", "broadcast"])
+def test_types_are_inferred_from_every_fitting_line(spark, max_broadcast_headers):
     lines = lines_of(
         spark,
         'n, "x, y" ,"say ""hi""",none,word',
@@ -44,7 +46,8 @@ def test_types_are_inferred_from_every_fitting_line(spark):
         "too,short",
         'n,"x, y","say ""hi""","none",word',
     )
-    assert [tuple(row)[1:] for row in infer_column_types(lines).orderBy("column_pos").collect()] == [
+    types = infer_column_types(lines, max_broadcast_headers)
+    assert [tuple(row)[1:] for row in types.orderBy("column_pos").collect()] == [
         (1, "n", "integer", 2, 1),
         (2, "x, y", "string", 3, 0),
         (3, 'say "hi"', "double", 3, 0),

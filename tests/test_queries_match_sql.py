@@ -15,6 +15,7 @@ from fraudsieve.queries import (
     training_sql,
 )
 from tests.comparing import HALFWAY, assert_matches_sql
+from tests.plans import assert_plan_scales
 
 TWINS = {
     preparation.csv_ingest: preparation_sql.TYPED_LINES,
@@ -86,4 +87,6 @@ SLACK = {evaluation.format_decisions: HALFWAY}
 @pytest.mark.parametrize("query", TWINS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), TWINS[query], folder, FREE_COLUMNS.get(query, ()), SLACK.get(query))
+    result = query(spark, folder)
+    assert_plan_scales(result)
+    assert_matches_sql(result, TWINS[query], folder, FREE_COLUMNS.get(query, ()), SLACK.get(query))
