@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.layout import Layout
-from fraudsieve.plans import score, train
+from fraudsieve.layout import LOADED_LINES, TRANSACTIONS, Layout
+from fraudsieve.models.forest import ForestTrainer
+from fraudsieve.models.logistic import LogisticTrainer
+from fraudsieve.models.network import NetworkTrainer
+from fraudsieve.plans import maintain, score, train
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_csv, prepare_table
+from fraudsieve.queries import evaluation, preparation, scoring, streams, training
 from fraudsieve.sources.csv_files import read_csv
 from fraudsieve.sources.prepared import FORMATS, PreparedFiles
-from fraudsieve.sources.tables import stream_at
-from fraudsieve.streaming.service import serve
+from fraudsieve.sources.tables import read_at, stream_at
+from fraudsieve.streaming import monitors
+from fraudsieve.streaming.service import refit_on_arrivals, serve
+
+TRAINERS = {"forest": ForestTrainer(), "logistic": LogisticTrainer(), "network": NetworkTrainer()}
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (preparation, training, scoring, evaluation, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _labelled_table(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Layout]:
@@ -42,9 +60,22 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     print(train.comparison_report(outcome.comparison))
 
 
+def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate a model on the prepared training split, and report each fold."""
+    splits = PreparedFiles.latest(spark, args.prepared).splits()
+    _, folds = train.cross_validate(splits, TRAINERS[args.kind], args.output)
+    print(*(json.dumps(fold.asDict()) for fold in folds), sep="\n")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit the forest on the prepared training split and publish it for scoring."""
-    print(train.fit_and_publish(PreparedFiles.latest(spark, args.prepared), args.model).path)
+    """Fit a model on the prepared training split and publish it for scoring."""
+    print(train.fit_and_publish(PreparedFiles.latest(spark, args.prepared), args.model, TRAINERS[args.kind]).path)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record a run with five metrics for each model in a log of scores."""
+    values = maintain.record_evaluations(read_at(spark, args.scores, "score_log"), args.record, args.experiment)
+    values.orderBy("run_id", "metric_name").show(args.rows, truncate=False)
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,6 +91,27 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files of 30 features and a class as they land, into typed rows and a quarantine."""
+    query, _ = monitors.ingest_files(spark, args.files, LOADED_LINES, args.output, args.every)
+    query.awaitTermination()
+
+
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit and republish a model whenever the labelled transactions in a folder have grown by half."""
+    arrivals = stream_at(spark, args.transactions, "card_transactions")
+    query = refit_on_arrivals(arrivals, TRANSACTIONS, args.model, args.output, args.every, TRAINERS[args.kind])
+    query.awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep hourly counts of requests, rejects and detected fraud while request files land."""
+    arrivals = stream_at(spark, args.requests, "scoring_requests")
+    query, hours = monitors.track_hourly_decisions(arrivals, args.model, args.output, args.every)
+    query.awaitTermination()
+    hours.read().orderBy("hour_start", ascending=False).show(args.rows)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decide every row of a raw table."""
     decisions = score.backfill_decisions(*_labelled_table(spark, args), args.model, args.output)
@@ -72,35 +124,60 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     decisions.groupBy("label", "prediction").count().show()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    rows = args.query(spark, args.tables)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows)
+
+
 def _parser() -> argparse.ArgumentParser:
+    table, kind, stream, shown, recorded = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    table.add_argument("--csv", action="store_true", help="the table is headered CSV, not Parquet")
+    table.add_argument("--label", default="Class", help="the class column (default: %(default)s)")
+    table.add_argument("--key", default="row_id", help="the unique key; CSV rows get one if they lack it")
+    table.add_argument("--ignore", nargs="*", default=[], help="further columns that are not features")
+    kind.add_argument("--kind", choices=TRAINERS, default="forest", help="the model to fit (default: %(default)s)")
+    stream.add_argument("--every", help='keep running with this trigger, such as "10 seconds", once caught up')
+    shown.add_argument("--rows", type=int, default=40, help="how many rows to print (default: %(default)s)")
+    recorded.add_argument("--experiment", default=train.DEFAULT_EXPERIMENT, help="the name to record the runs under")
+
     parser = argparse.ArgumentParser(prog="fraudsieve", description="Fraud classification jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run, *locations: str) -> argparse.ArgumentParser:
-        options = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def job(name: str, run: Callable, locations: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         options.set_defaults(run=run)
-        for location in locations:
+        for location in locations.split():
             options.add_argument(location)
-        if "table" in locations:
-            options.add_argument("--csv", action="store_true", help="the table is headered CSV, not Parquet")
-            options.add_argument("--label", default="Class", help="the class column (default: %(default)s)")
-            options.add_argument("--key", default="row_id", help="the unique key; CSV rows get one if they lack it")
-            options.add_argument("--ignore", nargs="*", default=[], help="further columns that are not features")
         return options
 
-    preparing = job("prepare", _prepare, "table", "output")
+    preparing = job("prepare", _prepare, "table output", table)
     preparing.add_argument("--format", choices=FORMATS, default="parquet")
     preparing.add_argument("--scale-on-train", action="store_true", help="keep the holdout out of the scaling")
-    deliveries = job("prepare-deliveries", _prepare_deliveries, "files", "output")
+    deliveries = job("prepare-deliveries", _prepare_deliveries, "files output")
     deliveries.add_argument("--format", choices=FORMATS, default="csv")
-    job("train", _train, "prepared", "record").add_argument("--experiment", default=train.DEFAULT_EXPERIMENT)
-    job("publish", _publish, "prepared", "model")
-    job("answer", _answer, "requests", "model", "output")
-    serving = job("serve", _serve, "requests", "model", "output")
-    serving.add_argument("--every", help='keep running with this trigger, such as "10 seconds"')
+    job("train", _train, "prepared record", recorded)
+    job("cross-validate", _cross_validate, "prepared output", kind)
+    job("publish", _publish, "prepared model", kind)
+    job("evaluate", _evaluate, "scores record", recorded, shown)
+    job("answer", _answer, "requests model output")
+    job("backfill", _backfill, "table model output", table)
+    job("run", _run, "table output", table).add_argument("--run-id", required=True)
+    serving = job("serve", _serve, "requests model output", stream)
     serving.add_argument("--follow-model", action="store_true", help="switch to newly published models")
-    job("backfill", _backfill, "table", "model", "output")
-    job("run", _run, "table", "output").add_argument("--run-id", required=True)
+    job("monitor", _monitor, "requests model output", stream, shown)
+    job("ingest", _ingest, "files output", stream)
+    job("refit", _refit, "transactions model output", stream, kind)
+
+    queries = job("query", _query, "").add_subparsers(required=True, metavar="name")
+    for name, query in ready_made_queries().items():
+        options = queries.add_parser(name, help=query.__doc__.replace("%", "%%"), parents=[shown])
+        options.set_defaults(query=query)
+        options.add_argument("tables")
+        options.add_argument("--output", help="write all rows as Parquet to this new folder instead of printing")
     return parser
 
 

@@ -10,33 +10,18 @@ from pyspark.sql import functions as F
 
 from fraudsieve.layout import FEATURES, LOADED_LINES, TRANSACTIONS, scaled_names
 from fraudsieve.operators import csv_lines, estimates, profiling
-from fraudsieve.operators.preparation import (
-    Preparation,
-    examples,
-    first_example,
-    split_usable,
-    summarize_splits,
-    usable_rows,
-)
+from fraudsieve.operators.preparation import examples, first_example, split_usable, summarize_splits, usable_rows
 from fraudsieve.operators.scaling import feature_values, standardize_elements
 from fraudsieve.operators.splitting import stable_split
 from fraudsieve.operators.weights import ClassBalance, count_classes, weight_by_class
 from fraudsieve.plans import maintain
 from fraudsieve.plans.prepare import prepare_csv, prepare_table
+from fraudsieve.queries.inputs import prepared, transactions
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.line_store import LineStore
 from fraudsieve.sources.tables import read_table, table_path
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "card_transactions")
-
-
-def prepared(spark: SparkSession, data_dir: str) -> Preparation:
-    """The usable transactions, standardized over all of them and split exactly 80/20."""
-    return Preparation.fit(transactions(spark, data_dir), TRANSACTIONS)
-
-
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(transactions(spark, data_dir), TRANSACTIONS).withColumn("label", F.col("fraud_class"))
 
@@ -161,8 +146,8 @@ def prepare_train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_files_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared splits as CSV, read each back as training does, and report what it holds."""
-    table = spread(transactions(spark, data_dir))
-    return summarize_splits(prepare_table(table, TRANSACTIONS, scratch_dir(spark, "prepared"), "csv").splits())
+    files = prepare_table(transactions(spark, data_dir), TRANSACTIONS, scratch_dir(spark, "prepared"), "csv")
+    return summarize_splits(files.splits())
 
 
 def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from fraudsieve.operators.ordering import first_per_key
 from fraudsieve.operators.preparation import usable_rows
 from fraudsieve.operators.profiling import compare_with_prepared
 from fraudsieve.plans import score
-from fraudsieve.queries.preparation import transactions
+from fraudsieve.queries.inputs import transactions
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.model_store import SavedModel, load_dense, load_forest
 from fraudsieve.sources.tables import read_table, table_path

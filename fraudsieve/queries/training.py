@@ -24,7 +24,7 @@ from fraudsieve.plans import train
 from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_table
-from fraudsieve.queries.preparation import prepared, transactions
+from fraudsieve.queries.inputs import prepared, transactions
 from fraudsieve.runtime import cached, concurrently, local_frame, scratch_dir, spread
 from fraudsieve.sources.model_store import SavedModel, load_dense, load_forest, load_model, publish_model
 from fraudsieve.sources.tables import table_path

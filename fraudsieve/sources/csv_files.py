@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.lookups import look_up
 from fraudsieve.runtime import pinned
+from fraudsieve.sources.tables import MAX_BYTES_PER_TRIGGER
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str = "row_id") -> DataFrame:
@@ -21,20 +22,40 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
+    as_read = _with_read_no(_in_blocks(spark.read.text(path)))
+    # Spark sizes its blocks by the executors it has, so a second reading could be cut differently.
+    return _numbered(pinned(as_read, "text"))
 
-    A large file is read in blocks by many tasks. Counting the lines of each block tells every block
-    where its numbers start. ``line_id`` is a hash of the file and line number, so it does not depend
-    on how the files were cut.
-    """
-    as_read = spark.read.text(path).select(
+
+def stream_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as they land. ``lines_of_batch`` turns each micro-batch into numbered lines."""
+    return _in_blocks(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).text(path))
+
+
+def lines_of_batch(text: DataFrame) -> DataFrame:
+    """A micro-batch holds whole files and keeps its blocks however often it is read, so it needs no copy."""
+    return _numbered(_with_read_no(text))
+
+
+def _in_blocks(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line_text"),
     )
-    # Spark sizes its blocks by the executors it has, so a second reading could be cut differently.
-    text = pinned(as_read, "text")
+
+
+def _with_read_no(text: DataFrame) -> DataFrame:
+    return text.withColumn("read_no", F.monotonically_increasing_id())
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of files that many tasks have read in blocks.
+
+    Counting the lines of each block tells every block where its numbers start. ``line_id`` is a
+    hash of the file and line number, so it does not depend on how the files were cut.
+    """
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = text.groupBy("file_name", "block").agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))

@@ -9,7 +9,7 @@ Each preparation is one version of the output folder:
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -23,6 +23,7 @@ from fraudsieve.layout import scaled_names
 from fraudsieve.operators.preparation import Preparation, Splits
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
+from fraudsieve.runtime import spread
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.versions import VersionedFolder
 
@@ -33,7 +34,7 @@ def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
     """Write both splits in one pass. CSV files have a header, and only the scaled features and the label."""
     if file_format not in FORMATS:
         raise ValueError(f"Splits are written as one of {FORMATS}, not '{file_format}'")
-    table, key = preparation.table(), preparation.layout.key
+    table, key = replace(preparation, rows=spread(preparation.rows)).table(), preparation.layout.key
     if file_format == "csv":
         table.drop(key).write.partitionBy("split").csv(f"{path}/splits", header=True)
     else:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.layout import FEATURES
 from fraudsieve.sources.files import Files
 
+MAX_BYTES_PER_TRIGGER = 64 << 30
+
 _FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
 
 SCHEMAS = {
@@ -53,12 +55,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_at(spark, table_path(data_dir, name), name)
 
 
-def stream_at(spark: SparkSession, path: str, name: str, max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
+def stream_at(spark: SparkSession, path: str, name: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """Read Parquet files as they land, in micro-batches of bounded size."""
     if Files(spark).is_file(path):
         # The file source wants a folder or a pattern, so name the one file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

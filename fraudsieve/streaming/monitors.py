@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from fraudsieve.operators.preparation import usable_rows
 from fraudsieve.operators.records import summarize_batches
 from fraudsieve.operators.scaling import feature_values, mean_and_deviation, moment_aggregates
 from fraudsieve.operators.score_log import labelled_scores
+from fraudsieve.sources.csv_files import lines_of_batch, stream_text
 from fraudsieve.sources.line_store import LineStore
 from fraudsieve.sources.model_store import load_model
 from fraudsieve.sources.upserts import UpsertTable
@@ -64,3 +65,15 @@ def ingest_lines(
     """Load CSV lines as they land, in any order, into typed rows, a quarantine and per-file counts."""
     store = LineStore(lines.sparkSession, output, layout)
     return start(lines, store.folder, store.append, every=every), store
+
+
+def ingest_files(
+    spark: SparkSession, landing: str, layout: Layout, output: str, every: str | None = None
+) -> tuple[StreamingQuery, LineStore]:
+    """Load the headered CSV files that land in a folder, each once, in the same way."""
+    store = LineStore(spark, output, layout)
+
+    def load(text: DataFrame, tag: str) -> None:
+        store.append(lines_of_batch(text), tag)
+
+    return start(stream_text(spark, landing), store.folder, load, every=every), store

@@ -2,8 +2,11 @@ import json
 
 import pytest
 
-from fraudsieve.cli import main
-from fraudsieve.sources.model_store import ModelNotFoundError
+from fraudsieve.cli import main, ready_made_queries
+from fraudsieve.layout import LOADED_LINES
+from fraudsieve.sources.experiments import ExperimentRecord
+from fraudsieve.sources.line_store import LineStore
+from fraudsieve.sources.model_store import ModelNotFoundError, load_model
 from fraudsieve.sources.tables import table_path
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming.service import Answers
@@ -49,3 +52,39 @@ def test_deliveries_and_all_stages(spark, odd_dir, csv_file, tmp_path, capsys):
     columns = ["--key", "txn_id", "--label", "fraud_class", "--ignore", "merchant_id", "arrived_at"]
     main(["run", table_path(odd_dir, "card_transactions"), f"{tmp_path}/all", "--run-id", "today", *columns])
     assert VersionedFolder(spark, f"{tmp_path}/all/decisions").read_latest("decisions").count() == 32
+
+
+def test_another_kind_of_model_is_cross_validated_and_published(spark, csv_file, tmp_path, capsys):
+    main(["prepare", csv_file, f"{tmp_path}/prepared", "--csv"])
+    main(["cross-validate", f"{tmp_path}/prepared", f"{tmp_path}/folds", "--kind", "logistic"])
+    folds = [json.loads(line) for line in capsys.readouterr().out.splitlines()[-4:]]
+    assert sum(fold["frauds"] + fold["normals"] for fold in folds) == 80
+
+    main(["publish", f"{tmp_path}/prepared", f"{tmp_path}/model", "--kind", "logistic"])
+    assert load_model(spark, f"{tmp_path}/model").model.kind == "logistic"
+
+
+def test_streams_stop_when_they_have_caught_up(spark, odd_dir, csv_file, tmp_path, capsys):
+    main(["ingest", csv_file.replace("cards", "*"), f"{tmp_path}/lines"])
+    assert LineStore(spark, f"{tmp_path}/lines", LOADED_LINES).transactions().count() == 100
+
+    model = f"{tmp_path}/model"
+    main(["refit", table_path(odd_dir, "card_transactions"), model, f"{tmp_path}/seen", "--kind", "logistic"])
+    main(["monitor", table_path(odd_dir, "scoring_requests"), model, f"{tmp_path}/hours"])
+    assert "2025-03-03 00:00:00" in capsys.readouterr().out
+
+
+def test_logged_scores_are_evaluated(spark, odd_dir, tmp_path):
+    main(["evaluate", table_path(odd_dir, "score_log"), str(tmp_path), "--experiment", "review"])
+    assert ExperimentRecord(spark, str(tmp_path)).runs().where("experiment = 'review'").count() == 6
+
+
+def test_queries_are_listed_printed_and_written(spark, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(ready_made_queries()) <= set(capsys.readouterr().out.split())
+
+    main(["query", "class_counts", odd_dir])
+    assert "total_records" in capsys.readouterr().out
+    main(["query", "class_counts", odd_dir, "--output", f"{tmp_path}/counts"])
+    assert spark.read.parquet(f"{tmp_path}/counts").first().total_records == 153

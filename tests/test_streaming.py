@@ -85,6 +85,32 @@ def test_arrival_order_and_stops_change_nothing(spark, odd_dir, tmp_path, monkey
     assert_matches_sql(stored(catch_up()), sql, odd_dir)
 
 
+def test_csv_files_are_loaded_once_each_with_their_line_numbers(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = {"first.csv": samples.GOOD_LINES * 20 + ["oops"], "second.csv": ["", *samples.GOOD_LINES], "third.csv": []}
+
+    def land_and_catch_up(name: str):
+        (landing / name).write_text("\ufeff" + "\r\n".join([samples.HEADER, *files[name]]) + "\r\n")
+        query, store = monitors.ingest_files(spark, str(landing), LOADED_LINES, f"{tmp_path}/output")
+        query.awaitTermination()
+        return store
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        for name, after_writing in [("first.csv", False), ("second.csv", True)]:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patch.setattr(Files, "write_bytes", stopping_at_the_marker(after_writing))
+                land_and_catch_up(name)
+        store = land_and_catch_up("third.csv")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    counts = {row.file_name.rsplit("/")[-1]: row.total_records for row in store.file_counts().collect()}
+    assert counts == {"first.csv": 140, "second.csv": 7, "third.csv": 0}
+    assert sorted(store.quarantine().select("line_no", "line_text").collect()) == [(2, ""), (142, "oops")]
+
+
 def test_the_service_writes_batch_counts_and_a_quarantine(spark, odd_dir, tmp_path):
     arrivals = stream_table(spark, odd_dir, "scoring_requests")
     query, answers = service.serve(arrivals, table_path(odd_dir, "forest_nodes"), str(tmp_path))

@@ -16,7 +16,7 @@ from fraudsieve.plans import end_to_end, train
 from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.prepare import prepare_table
 from fraudsieve.queries import training
-from fraudsieve.queries.preparation import prepared, transactions
+from fraudsieve.queries.inputs import prepared, transactions
 from fraudsieve.sources import model_store
 from fraudsieve.sources.experiments import ExperimentRecord
 from fraudsieve.sources.files import Files
