@@ -87,7 +87,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer request files as they land in a folder."""
     arrivals = stream_at(spark, args.requests, "scoring_requests")
-    query, _ = serve(arrivals, args.model, args.output, args.every, args.follow_model)
+    query, _ = serve(arrivals, args.model, args.output, args.every, args.follow_model, args.remember)
     query.awaitTermination()
 
 
@@ -107,7 +107,7 @@ def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep hourly counts of requests, rejects and detected fraud while request files land."""
     arrivals = stream_at(spark, args.requests, "scoring_requests")
-    query, hours = monitors.track_hourly_decisions(arrivals, args.model, args.output, args.every)
+    query, hours = monitors.track_hourly_decisions(arrivals, args.model, args.output, args.every, args.remember)
     query.awaitTermination()
     hours.read().orderBy("hour_start", ascending=False).show(args.rows)
 
@@ -134,13 +134,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    table, kind, stream, shown, recorded = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    table, kind, stream, forgetting, shown, recorded = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     table.add_argument("--csv", action="store_true", help="the table is headered CSV, not Parquet")
     table.add_argument("--label", default="Class", help="the class column (default: %(default)s)")
     table.add_argument("--key", default="row_id", help="the unique key; CSV rows get one if they lack it")
     table.add_argument("--ignore", nargs="*", default=[], help="further columns that are not features")
     kind.add_argument("--kind", choices=TRAINERS, default="forest", help="the model to fit (default: %(default)s)")
     stream.add_argument("--every", help='keep running with this trigger, such as "10 seconds", once caught up')
+    forgetting.add_argument("--remember", help='recognize redelivered requests only this long, such as "7 days"')
     shown.add_argument("--rows", type=int, default=40, help="how many rows to print (default: %(default)s)")
     recorded.add_argument("--experiment", default=train.DEFAULT_EXPERIMENT, help="the name to record the runs under")
 
@@ -166,9 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     job("answer", _answer, "requests model output")
     job("backfill", _backfill, "table model output", table)
     job("run", _run, "table output", table).add_argument("--run-id", required=True)
-    serving = job("serve", _serve, "requests model output", stream)
+    serving = job("serve", _serve, "requests model output", stream, forgetting)
     serving.add_argument("--follow-model", action="store_true", help="switch to newly published models")
-    job("monitor", _monitor, "requests model output", stream, shown)
+    job("monitor", _monitor, "requests model output", stream, forgetting, shown)
     job("ingest", _ingest, "files output", stream)
     job("refit", _refit, "transactions model output", stream, kind)
 

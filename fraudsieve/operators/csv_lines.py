@@ -1,7 +1,7 @@
 """Turning the lines of headered CSV files into typed rows.
 
 Lines have ``line_id``, ``file_name``, ``line_no`` (1 for the header) and ``line_text``. Each is
-judged on its own, so a bad line never affects another and a file may be split across tasks.
+checked on its own, so a bad line never affects another and a file may be split across tasks.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ ORIGIN = ("line_id", "file_name", "line_no")
 MAX_BROADCAST_HEADERS = 20_000
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Give each line a ``status``: typed columns if it is accepted, its text and a ``reason`` if quarantined."""
     text, numbers, status = F.col("line_text"), F.col("numbers"), F.col("status")
     is_data = (F.col("line_no") != 1) & csv_fields.is_labelled_numbers(text, layout.width)
-    judged = lines.withColumn("numbers", F.when(is_data, csv_fields.numbers(text))).withColumn(
+    classified = lines.withColumn("numbers", F.when(is_data, csv_fields.numbers(text))).withColumn(
         "status", F.when(F.col("line_no") == 1, HEADER).when(finite_elements(numbers), ACCEPTED).otherwise(QUARANTINED)
     )
-    return judged.select(
+    return classified.select(
         *ORIGIN,
         "status",
         F.when(status == QUARANTINED, csv_fields.misfit_reason(text, layout.width)).alias("reason"),
@@ -43,9 +43,9 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def count_per_file(judged: DataFrame, layout: Layout) -> DataFrame:
+def count_per_file(classified: DataFrame, layout: Layout) -> DataFrame:
     """Accepted lines, those of each class and quarantined lines, per file."""
-    return judged.groupBy("file_name").agg(
+    return classified.groupBy("file_name").agg(
         F.count_if(F.col("status") == ACCEPTED).alias("total_records"),
         F.count_if(layout.label_column() == 1).alias("fraud_cases"),
         F.count_if(layout.label_column() == 0).alias("normal_cases"),

@@ -30,13 +30,24 @@ def addressed_to(requests: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def once_each(requests: DataFrame) -> DataFrame:
-    """Drop redeliveries. On a table, do this after scoring, when the payloads no longer weigh on the shuffle."""
-    if requests.isStreaming:
-        # On a table Spark drops copies before the shuffle too. On a stream, a flood of them would reach one task.
-        requests = requests.mapInArrow(_without_copies, requests.schema)
+    """Drop redeliveries from a table. Do this after scoring, when the payloads no longer weigh on the shuffle."""
     return requests.dropDuplicates(["request_id"])
 
 
+def first_deliveries(arrivals: DataFrame, remember: str | None = None) -> DataFrame:
+    """Drop redeliveries from a stream.
+
+    Ids are kept for ever, or at least for ``remember``, such as ``"7 days"``, which bounds the state.
+    That time runs from when the stream first meets a request, so no request is ever dropped as late.
+    """
+    # On a table Spark drops copies before the shuffle too. On a stream, a flood of them would reach one task.
+    thinned = arrivals.mapInArrow(_without_copies, arrivals.schema)
+    if remember is None:
+        return once_each(thinned)
+    timed = thinned.withColumn("met_at", F.current_timestamp()).withWatermark("met_at", remember)
+    return timed.dropDuplicatesWithinWatermark(["request_id"]).drop("met_at")
+
+
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])

@@ -106,7 +106,7 @@ def run_experiment(
     with ExperimentRecord(spark, record_dir).new_entry(experiment) as entry:
         fits = fit_models(splits, trainers)
 
-        def judge() -> Outcome:
+        def score_holdout() -> Outcome:
             scored = score_with_each(splits.test, {name: fit.model for name, fit in zip(names, fits, strict=True)})
             predictions = write_parquet(scored, f"{entry.path}/predictions")
             return Outcome(predictions, compare(predictions, names))
@@ -115,7 +115,7 @@ def run_experiment(
             partial(_store_model, splits, for_saving(fit, trainer, splits), entry.run_folder(trainer.name))
             for trainer, fit in zip(trainers, fits, strict=True)
         ]
-        outcome = concurrently(spark, [judge, *saves])[0]
+        outcome = concurrently(spark, [score_holdout, *saves])[0]
         _record(spark, entry, trainers, fits, outcome.comparison)
         report = comparison_report(outcome.comparison)
         Files(spark).write_bytes(f"{entry.path}/comparison.txt", f"{report}\n".encode())

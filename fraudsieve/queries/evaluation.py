@@ -1,4 +1,4 @@
-"""Judging models by their logged scores, and training runs by their logged metrics.
+"""Rating models by their logged scores, and training runs by their logged metrics.
 
 A logged score counts towards a metric if it lies from 0 to 1 and its true class is 0 or 1.
 """

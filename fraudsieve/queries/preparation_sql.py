@@ -2,11 +2,11 @@
 
 from fraudsieve.layout import CSV_DELIVERY, FEATURES
 from fraudsieve.queries.shared_sql import (
+    CLASSIFIED_LINES,
     DECIMAL_NUMBER,
     DEVIATION,
     FEATURE_LIST,
     FEATURE_NAMES,
-    JUDGED_LINES,
     KEPT,
     PREPARED,
     SCALED,
@@ -21,9 +21,9 @@ _TRAIN = f"{KEPT}, {SIDED}, train AS (SELECT * FROM sided WHERE split = 'train')
 _TYPED_FIELDS = ", ".join(f"x[{pos}] AS {name}" for pos, name in enumerate(FEATURES, 1))
 
 TYPED_LINES = f"""
-WITH {JUDGED_LINES}
+WITH {CLASSIFIED_LINES}
 SELECT line_id, status, {_TYPED_FIELDS}, x[31]::INT AS fraud_class
-FROM (SELECT *, CASE WHEN status = 'accepted' THEN f::DOUBLE[] END AS x FROM judged)
+FROM (SELECT *, CASE WHEN status = 'accepted' THEN f::DOUBLE[] END AS x FROM classified)
 """
 
 COLUMN_TYPES = f"""
@@ -148,8 +148,8 @@ FROM (VALUES ('train'), ('test')) AS sides (split) LEFT JOIN scaled USING (split
 """
 
 PREPARED_LINES = f"""
-WITH {JUDGED_LINES},
-kept AS (SELECT line_id AS id, f[1:30]::DOUBLE[] AS x, f[31]::INT AS label FROM judged WHERE status = 'accepted'),
+WITH {CLASSIFIED_LINES},
+kept AS (SELECT line_id AS id, f[1:30]::DOUBLE[] AS x, f[31]::INT AS label FROM classified WHERE status = 'accepted'),
 {SIDED}, {statistics('kept')}, {SCALED}
 SELECT id AS line_id, split, {scaled_columns('z', CSV_DELIVERY.features)}, label FROM scaled
 """

@@ -81,11 +81,11 @@ def decision(flagged: str = "p > 0.5", probability: str = "p") -> str:
 
 DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-JUDGED_LINES = f"""split_lines AS (
+CLASSIFIED_LINES = f"""split_lines AS (
     SELECT *, list_transform(string_split(line_text, ','),
                              lambda f: trim(regexp_replace(trim(f, ' '), '^"(.*)"$', '\\1'), ' ')) AS f
     FROM transaction_lines),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN line_no = 1 THEN 'header'
                    WHEN len(f) = 31 AND f[31] IN ('0', '1') AND len(list_filter(f, lambda v:
                         regexp_full_match(v, '{DECIMAL_NUMBER}') AND isfinite(try_cast(v AS DOUBLE)))) = 31

@@ -3,10 +3,10 @@
 from fraudsieve.queries.shared_sql import (
     ACCURACY,
     ANSWERED,
+    CLASSIFIED_LINES,
     CONFUSION,
     COUNTED_SCORES,
     F1,
-    JUDGED_LINES,
     KEPT,
     PRECISION,
     RECALL,
@@ -15,12 +15,12 @@ from fraudsieve.queries.shared_sql import (
 )
 
 FILE_COUNTS = f"""
-WITH {JUDGED_LINES}
+WITH {CLASSIFIED_LINES}
 SELECT file_name, count(*) FILTER (status = 'accepted') AS total_records,
        count(*) FILTER (status = 'accepted' AND f[31] = '1') AS fraud_cases,
        count(*) FILTER (status = 'accepted' AND f[31] = '0') AS normal_cases,
        count(*) FILTER (status = 'quarantined') AS quarantined_lines
-FROM judged GROUP BY file_name
+FROM classified GROUP BY file_name
 """
 
 CURRENT_SCALING = f"""

@@ -1,4 +1,4 @@
-"""The queries that judge saved models, in DuckDB's SQL. Fitting is tested against NumPy and on held-out rows."""
+"""The queries that rate saved models, in DuckDB's SQL. Fitting is tested against NumPy and on held-out rows."""
 
 from fraudsieve.queries.shared_sql import CONFUSION, F1, PREPARED, RECALL, dense_scores, forest_scores, rank_sum_auc
 

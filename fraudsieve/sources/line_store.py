@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.layout import Layout
-from fraudsieve.operators.csv_lines import ACCEPTED, ORIGIN, QUARANTINED, count_per_file, judge_lines
+from fraudsieve.operators.csv_lines import ACCEPTED, ORIGIN, QUARANTINED, count_per_file, classify_lines
 from fraudsieve.operators.lookups import look_up
 from fraudsieve.operators.metrics import sums
 from fraudsieve.runtime import write_parquet
@@ -28,9 +28,9 @@ class LineStore:
         self._layout = layout
 
     def append(self, lines: DataFrame, load_id: str = "") -> None:
-        judged = judge_lines(lines, self._layout).withColumn("line_no", F.col("line_no").cast("bigint"))
+        classified = classify_lines(lines, self._layout).withColumn("line_no", F.col("line_no").cast("bigint"))
         with self.folder.new_version(load_id) as version:
-            judged.withColumn("kind", F.col("status")).write.partitionBy("kind").parquet(f"{version.path}/lines")
+            classified.withColumn("kind", F.col("status")).write.partitionBy("kind").parquet(f"{version.path}/lines")
             write_parquet(count_per_file(self._read([version.path]), self._layout), f"{version.path}/files")
 
     def load_new_files(self, lines: DataFrame) -> None:

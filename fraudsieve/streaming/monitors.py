@@ -52,10 +52,12 @@ def track_batches(records: DataFrame, model_dir: str, output: str, every: str |
     return _monitor(summarize_batches(records, model), ["batch_id"], output, every, large_state=True)
 
 
-def track_hourly_decisions(request_log: DataFrame, model_dir: str, output: str, every: str | None = None) -> Monitor:
-    """Requests, rejects and detected fraud per hour. A redelivered request counts once."""
+def track_hourly_decisions(
+    request_log: DataFrame, model_dir: str, output: str, every: str | None = None, remember: str | None = None
+) -> Monitor:
+    """Requests, rejects and detected fraud per hour. A redelivered request counts once, within ``remember`` if set."""
     model = load_model(request_log.sparkSession, model_dir).model
-    answers = requests.answer(requests.once_each(requests.addressed_to(request_log)), model)
+    answers = requests.answer(requests.first_deliveries(requests.addressed_to(request_log), remember), model)
     return _monitor(requests.count_per_hour(answers), ["hour_start"], output, every, large_state=True)
 
 

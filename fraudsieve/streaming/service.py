@@ -92,12 +92,18 @@ def _model_source(spark: SparkSession, model_dir: str, follow: bool) -> Callable
 
 
 def serve(
-    request_log: DataFrame, model_dir: str, output: str, every: str | None = None, follow_model: bool = False
+    request_log: DataFrame,
+    model_dir: str,
+    output: str,
+    every: str | None = None,
+    follow_model: bool = False,
+    remember: str | None = None,
 ) -> tuple[StreamingQuery, Answers]:
     """Answer single and batch requests as they arrive, each once however often it is delivered.
 
     The model is loaded before the stream starts. With ``follow_model``, each micro-batch is answered
-    by the version published last, which is loaded once and recorded with the decisions.
+    by the version published last, which is loaded once and recorded with the decisions. With
+    ``remember``, such as ``"7 days"``, a request that comes again after that time may be answered again.
     """
     spark = request_log.sparkSession
     current_model = _model_source(spark, model_dir, follow_model)
@@ -106,7 +112,7 @@ def serve(
     def write(new_requests: DataFrame, tag: str) -> None:
         answers.append(new_requests, *current_model(), tag)
 
-    new_requests = requests.once_each(requests.addressed_to(request_log))
+    new_requests = requests.first_deliveries(requests.addressed_to(request_log), remember)
     return start(new_requests, answers.folder, write, every=every, large_state=True), answers
 
 

@@ -30,10 +30,22 @@ _COLUMNS = {
     "scoring_requests": dict(request_id=_LONG, caller_id=_LONG, endpoint=_TEXT, received_at=_TIME, payload=_TEXT),
     "feature_records": dict(record_id=_LONG, batch_id=_LONG, received_at=_TIME, features=pa.list_(_DOUBLE)),
     "score_log": dict(
-        score_id=_LONG, txn_id=_LONG, model_name=_TEXT, model_kind=_TEXT, scored_at=_TIME, score=_DOUBLE, true_class=_INT
+        score_id=_LONG,
+        txn_id=_LONG,
+        model_name=_TEXT,
+        model_kind=_TEXT,
+        scored_at=_TIME,
+        score=_DOUBLE,
+        true_class=_INT,
     ),
     "training_runs": dict(
-        run_id=_LONG, experiment=_TEXT, run_name=_TEXT, run_status=_TEXT, started_at=_TIME, ended_at=_TIME, params=_PARAMS
+        run_id=_LONG,
+        experiment=_TEXT,
+        run_name=_TEXT,
+        run_status=_TEXT,
+        started_at=_TIME,
+        ended_at=_TIME,
+        params=_PARAMS,
     ),
     "run_metric_log": dict(run_id=_LONG, metric_name=_TEXT, step_no=_INT, metric_value=_DOUBLE, logged_at=_TIME),
     "batch_losses": dict(run_id=_LONG, epoch_no=_INT, batch_no=_INT, batch_rows=_INT, loss=_DOUBLE, logged_at=_TIME),
@@ -92,8 +104,9 @@ def transactions(count: int, seed: int = 1, fraud_share: float = 0.15) -> list[t
     return rows
 
 
-def _odd_transactions() -> list[tuple]:
-    rows = [list(row) for row in transactions(150)]
+def odd_transactions(count: int = 150) -> list[tuple]:
+    """With a constant and a shifted feature, broken values and classes, an outlier, and twins of one row."""
+    rows = [list(row) for row in transactions(count)]
     for row in rows:
         row[3 + 10] = 0.1
         row[3 + 11] += 1e6
@@ -235,8 +248,8 @@ def _odd_runs() -> dict[str, list[tuple]]:
     draws = random.Random(6)
     settings = [None, [], [("b", "2"), ("a", "9"), ("a", "10"), ("a", "9"), (None, "x"), ("c", None), None, ("a!", "")]]
     runs = [
-        (run_id, draws.choice(["x", "x", "X", "x "]), draws.choice(["A", None]), status, START, None, settings[run_id % 3])
-        for run_id, status in enumerate(["FINISHED"] * 40 + ["finished", "FAILED"])
+        (key, draws.choice(["x", "x", "X", "x "]), draws.choice(["A", None]), status, START, None, settings[key % 3])
+        for key, status in enumerate(["FINISHED"] * 40 + ["finished", "FAILED"])
     ]
 
     def value() -> float | None:
@@ -260,7 +273,8 @@ def forest_nodes() -> list[tuple]:
             nodes.append((tree_no, node_no, 0, 0.0, -1, -1, draws.choice([0.0, 1.0, 3.7]), draws.choice([0.1, 2.9])))
             return
         left, right = 3 * node_no + 2, 3 * node_no + 1
-        nodes.append((tree_no, node_no, draws.choice([1, 2, 3, 30]), draws.choice([0.0, 0.5, 1.0]), left, right, 5.0, 5.0))
+        feature_pos, split_at = draws.choice([1, 2, 3, 30]), draws.choice([0.0, 0.5, 1.0])
+        nodes.append((tree_no, node_no, feature_pos, split_at, left, right, 5.0, 5.0))
         grow(tree_no, left, depth - 1)
         grow(tree_no, right, draws.randrange(depth) // 2)
 
@@ -284,7 +298,7 @@ def dense_units() -> list[tuple]:
 def odd_tables() -> dict[str, list[tuple]]:
     arrays = [[1, 5, 0.1], [2, 5, 0.2], [4, 5, 0.4], [1, None, 3], [1, 2, NAN], *[[1, 2, 3, 4]] * 5, *[[]] * 6, None]
     return {
-        "card_transactions": _odd_transactions(),
+        "card_transactions": odd_transactions(),
         "transaction_lines": _odd_lines(),
         "scoring_requests": _odd_requests(),
         "feature_records": _odd_records(),

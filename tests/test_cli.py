@@ -42,7 +42,8 @@ def test_from_a_csv_file_to_answered_requests(spark, odd_dir, csv_file, tmp_path
     assert set(Answers(spark, f"{tmp_path}/served").decisions().select(columns).collect()) == set(answered.collect())
 
     main(["backfill", csv_file, model, f"{tmp_path}/backfilled", "--csv"])
-    assert VersionedFolder(spark, f"{tmp_path}/backfilled").read_latest("decisions").where("status = 'ok'").count() == 100
+    backfilled = VersionedFolder(spark, f"{tmp_path}/backfilled").read_latest("decisions")
+    assert backfilled.where("status = 'ok'").count() == 100
 
 
 def test_deliveries_and_all_stages(spark, odd_dir, csv_file, tmp_path, capsys):

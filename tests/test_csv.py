@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.layout import CSV_DELIVERY, Layout
-from fraudsieve.operators.csv_lines import infer_column_types, judge_lines
+from fraudsieve.operators.csv_lines import infer_column_types, classify_lines
 from fraudsieve.plans.prepare import prepare_csv
 from fraudsieve.sources.csv_files import read_csv, read_lines
 from fraudsieve.sources.line_store import LineStore
@@ -17,7 +17,7 @@ def lines_of(spark, *texts: str):
 
 def test_only_fitting_lines_are_accepted(spark):
     lines = lines_of(spark, samples.HEADER, *samples.GOOD_LINES, *samples.BAD_LINES)
-    header, *rows = judge_lines(lines, CSV_DELIVERY).orderBy("line_no").collect()
+    header, *rows = classify_lines(lines, CSV_DELIVERY).orderBy("line_no").collect()
     good, bad = rows[: len(samples.GOOD_LINES)], rows[len(samples.GOOD_LINES) :]
 
     assert (header.status, header.reason, header.time) == ("header", None, None)

@@ -68,7 +68,8 @@ def test_auc_matches_counting_all_pairs(spark, crowded, operator, error):
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_approximate_auc_is_near_the_exact_one(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(evaluation.approx_roc_auc(spark, folder), evaluation_sql.ROC_AUC, folder, slack={"roc_auc": 1e-3})
+    estimated = evaluation.approx_roc_auc(spark, folder)
+    assert_matches_sql(estimated, evaluation_sql.ROC_AUC, folder, slack={"roc_auc": 1e-3})
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -138,7 +139,8 @@ def test_decisions_catch_up_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
 def test_merging_losses_again_changes_nothing(spark, odd_dir, tmp_path):
     tables = [read_table(spark, odd_dir, name) for name in ("run_metric_log", "batch_losses")]
     maintain.merge_losses_into_log(*tables, str(tmp_path))
-    assert_matches_sql(maintain.merge_losses_into_log(*tables, str(tmp_path)), evaluation_sql.MERGED_METRIC_LOG, odd_dir)
+    merged_again = maintain.merge_losses_into_log(*tables, str(tmp_path))
+    assert_matches_sql(merged_again, evaluation_sql.MERGED_METRIC_LOG, odd_dir)
 
 
 def test_evaluation_runs_are_appended(spark, odd_dir, tmp_path):

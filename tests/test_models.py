@@ -39,7 +39,8 @@ def test_gradient_matches_finite_differences(points, on_probability, dropout):
 
     def at(values):
         same_masks = np.random.default_rng(0)
-        return loss.with_gradient(Layers(layers.sizes, values), points[0][:60], points[1][:60] == 1, dropout, same_masks)
+        rows, is_fraud = points[0][:60], points[1][:60] == 1
+        return loss.with_gradient(Layers(layers.sizes, values), rows, is_fraud, dropout, same_masks)
 
     nudges = np.eye(len(layers.values)) * 1e-6
     slopes = [(at(layers.values + nudge)[0] - at(layers.values - nudge)[0]) / 2e-6 for nudge in nudges]
@@ -83,7 +84,9 @@ def test_a_fit_does_not_depend_on_row_order_or_partitions(spark, points, trainer
     assert first == pytest.approx(second, abs=1e-6 if isinstance(trainer, LogisticTrainer) else 0)
 
 
-@pytest.mark.parametrize(("labels", "message"), [([0, 0], "both classes"), ([1], "both"), ([0, 1, 2], "must be 0 or 1")])
+@pytest.mark.parametrize(
+    ("labels", "message"), [([0, 0], "both classes"), ([1], "both"), ([0, 1, 2], "must be 0 or 1")]
+)
 def test_training_needs_exactly_the_two_classes(spark, labels, message):
     with pytest.raises(ValueError, match=message):
         TrainingSet.of(examples_of(spark, np.zeros((len(labels), 2)), np.array(labels)), 2)

@@ -143,7 +143,8 @@ def test_forest_scores_match_a_plain_walk(spark, odd_dir):
     on_thresholds = [(-1000 - number, None, samples.START, [value] * 30) for number, value in enumerate([0.5, 1.0])]
     rows = samples.table("feature_records", samples.odd_tables()["feature_records"] + on_thresholds)
     for row in records.score_records(spark.createDataFrame(rows), forest).collect():
-        valid = row.features and len(row.features) == 30 and all(v is not None and math.isfinite(v) for v in row.features)
+        vector = row.features or []
+        valid = len(vector) == 30 and all(value is not None and math.isfinite(value) for value in vector)
         assert row.score == (pytest.approx(brute_force.forest_probability(nodes, row.features)) if valid else None)
 
 
@@ -159,7 +160,8 @@ def test_only_a_network_flags_exactly_one_half(spark, odd_dir):
     half = F.lit(0.5)
     models = [load_dense(spark, table_path(odd_dir, "dense_units"), name) for name in ("logistic", "network")]
     decisions = [F.struct(*decision_columns(half, model.flags(half))) for model in (*models, FirstFeature())]
-    assert [row.prediction for row in spark.range(1).select(*decisions).first()] == ["LEGITIMATE", "FRAUD", "LEGITIMATE"]
+    decided = spark.range(1).select(*decisions).first()
+    assert [row.prediction for row in decided] == ["LEGITIMATE", "FRAUD", "LEGITIMATE"]
 
 
 def test_raw_vectors_are_scaled_when_a_scaling_is_given(spark):

@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,6 +126,22 @@ def test_the_service_writes_batch_counts_and_a_quarantine(spark, odd_dir, tmp_pa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(("remember", "times"), [("1 day", 1), ("1 millisecond", 2)])
+def test_a_request_is_forgotten_in_time_but_never_dropped_as_late(spark, odd_dir, tmp_path, remember, times):
+    model_dir, payload = table_path(odd_dir, "forest_nodes"), samples.single([0.1] * 30)
+    for request_ids in ([1, 1], [2], [1]):
+        received = [samples.START - timedelta(days=400 * request_id) for request_id in request_ids]
+        rows = [(key, None, "/predict", moment, payload) for key, moment in zip(request_ids, received, strict=True)]
+        samples.land(tmp_path, "scoring_requests", rows)
+        arrivals = stream_table(spark, str(tmp_path), "scoring_requests")
+        serving, answers = service.serve(arrivals, model_dir, f"{tmp_path}/answers", remember=remember)
+        counting, hours = monitors.track_hourly_decisions(arrivals, model_dir, f"{tmp_path}/hours", remember=remember)
+        serving.awaitTermination()
+        counting.awaitTermination()
+    assert dict(answers.decisions().groupBy("request_id").count().collect()) == {1: times, 2: 1}
+    assert [row.requests for row in hours.read().orderBy("hour_start").collect()] == [1, times]
+
+
 def test_a_running_service_follows_the_refitted_model(spark, odd_dir, tmp_path):
     model_dir, features = f"{tmp_path}/model", samples.vector(random.Random(0), 1)
     publish_model(spark, load_model(spark, table_path(odd_dir, "forest_nodes")), model_dir)

@@ -12,6 +12,7 @@ from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
 from fraudsieve.operators import run_log
 from fraudsieve.operators.metrics import METRICS
+from fraudsieve.operators.preparation import Preparation
 from fraudsieve.plans import end_to_end, train
 from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.prepare import prepare_table
@@ -27,29 +28,37 @@ from tests import brute_force, samples
 SMALL_FOREST = ForestTrainer(trees=3, max_depth=3)
 
 
+@pytest.fixture(scope="module", params=["given rows", "odd rows"])
+def learnable_dir(request, tmp_path_factory) -> str:
+    """Transactions that are enough to learn from."""
+    if request.param == "given rows":
+        return request.getfixturevalue("data_dir")
+    return samples.write_tables(tmp_path_factory.mktemp("many"), {"card_transactions": samples.odd_transactions(6000)})
+
+
 @pytest.fixture(scope="module")
-def expected(data_dir):
-    return brute_force.prepared(data_dir)
+def expected(learnable_dir):
+    return brute_force.prepared(learnable_dir)
 
 
-def test_logistic_coefficients_and_holdout_scores_are_the_optimum_s(spark, data_dir, expected):
+def test_logistic_coefficients_and_holdout_scores_are_the_optimum_s(spark, learnable_dir, expected):
     ids, rows, labels, is_train = expected
     *weights, intercept = brute_force.logistic_optimum(rows[is_train], labels[is_train], 0.1)
-    terms = training.logistic_coefficients(spark, data_dir).orderBy("feature_pos").toPandas()
+    terms = training.logistic_coefficients(spark, learnable_dir).orderBy("feature_pos").toPandas()
     assert terms.term.tolist() == ["intercept", *FEATURES]
     assert terms.coefficient.tolist() == pytest.approx([intercept, *weights], abs=1e-4)
     assert terms.odds_ratio.tolist() == pytest.approx(np.exp(terms.coefficient))
 
-    scored = training.train_logistic_run(spark, data_dir).toPandas().set_index("txn_id").loc[ids[~is_train]]
+    scored = training.train_logistic_run(spark, learnable_dir).toPandas().set_index("txn_id").loc[ids[~is_train]]
     optimum = brute_force.sigmoid(rows[~is_train] @ weights + intercept)
     assert scored.fraud_probability.tolist() == pytest.approx(optimum, abs=1e-4)
     assert (scored.predicted_class == (scored.fraud_probability > 0.5)).all()
 
 
-def test_regularization_search_matches_numpy(spark, data_dir, expected):
+def test_regularization_search_matches_numpy(spark, learnable_dir, expected):
     ids, rows, labels, is_train = expected
     folds = np.array([int(brute_force.md5(f"fold:{key}")[0], 16) % 4 for key in ids])
-    found = training.logistic_c_search(spark, data_dir).collect()
+    found = training.logistic_c_search(spark, learnable_dir).collect()
     assert len(found) == 16
     for row in found:
         held, used = is_train & (folds == row.fold_no), is_train & (folds != row.fold_no)
@@ -58,18 +67,28 @@ def test_regularization_search_matches_numpy(spark, data_dir, expected):
 
 
 @pytest.mark.parametrize("query", [training.train_forest_run, training.train_network_run], ids=["forest", "network"])
-def test_a_run_finds_fraud_in_the_holdout(spark, data_dir, expected, query):
+def test_a_run_finds_fraud_in_the_holdout(spark, learnable_dir, expected, query):
     ids, _, _, is_train = expected
-    scored = query(spark, data_dir).toPandas()
+    scored = query(spark, learnable_dir).toPandas()
     assert sorted(scored.txn_id) == sorted(ids[~is_train])
     assert brute_force.auc(scored.label, scored.fraud_probability) >= 0.95
     assert scored.predicted_class[scored.label == 0].mean() <= 0.1
     assert scored.predicted_class[scored.label == 1].mean() >= (0.55 if query is training.train_network_run else 0.3)
 
 
-def test_cross_validation_scores_every_training_row(spark, data_dir, expected):
+def test_a_holdout_label_does_not_reach_any_model(spark, odd_dir):
+    table = transactions(spark, odd_dir)
+    ids, _, _, is_train = brute_force.prepared(odd_dir)
+    held_out, label = F.col("txn_id").isin(ids[~is_train].tolist()), F.col("fraud_class")
+    flipped = table.withColumn("fraud_class", F.when(held_out, 1 - label).otherwise(label))
+    trainers = [LogisticTrainer(), SMALL_FOREST, NetworkTrainer(epochs=2)]
+    fits = [train.fit_models(Preparation.fit(rows, TRANSACTIONS).splits(), trainers) for rows in (table, flipped)]
+    assert [fit.model.to_table() for fit in fits[0]] == [fit.model.to_table() for fit in fits[1]]
+
+
+def test_cross_validation_scores_every_training_row(spark, learnable_dir, expected):
     ids, _, _, is_train = expected
-    scored = training.forest_cross_validation(spark, data_dir).toPandas()
+    scored = training.forest_cross_validation(spark, learnable_dir).toPandas()
     assert sorted(scored.txn_id) == sorted(ids[is_train]) and set(scored.fold_no) == {0, 1, 2, 3}
     assert brute_force.auc(scored.label, scored.fraud_probability) >= 0.92
 
@@ -82,10 +101,10 @@ def test_cross_validation_reports_each_fold(spark, odd_dir, tmp_path):
     assert [fold.roc_auc for fold in per_fold] == pytest.approx(by_fold)
 
 
-def test_importance_goes_to_the_features_that_separate_the_classes(spark, data_dir, expected):
+def test_importance_goes_to_the_features_that_separate_the_classes(spark, learnable_dir, expected):
     _, rows, labels, is_train = expected
     gaps = np.abs(rows[is_train & (labels == 1)].mean(axis=0) - rows[is_train & (labels == 0)].mean(axis=0))
-    found = training.forest_feature_importance(spark, data_dir).orderBy("feature_pos").toPandas()
+    found = training.forest_feature_importance(spark, learnable_dir).orderBy("feature_pos").toPandas()
     assert found.importance.sum() == pytest.approx(1) and found.importance[np.argsort(gaps)[-8:]].sum() >= 0.55
     assert found.sort_values("importance_rank").importance.is_monotonic_decreasing
 
@@ -105,8 +124,8 @@ def test_reloaded_models_score_raw_rows_the_same(spark, odd_dir):
     assert scored.probability_before.between(0, 1).all() and scored.probability_before.equals(scored.probability_after)
 
 
-def test_all_three_models_are_compared(spark, data_dir):
-    found = training.train_and_compare(spark, data_dir).collect()
+def test_all_three_models_are_compared(spark, learnable_dir):
+    found = training.train_and_compare(spark, learnable_dir).collect()
     assert [tuple(row)[:2] for row in found] == [(1, "LogisticRegression"), (2, "RandomForest"), (3, "NeuralNetwork")]
     for row in found:
         assert (row.test_rows, row.test_frauds) == (row.tp + row.fp + row.fn + row.tn, row.tp + row.fn)
@@ -218,3 +237,8 @@ def test_the_holdout_and_the_unlabelled_rows_are_decided(spark, odd_dir):
     assert sorted(decided.txn_id[decided.label.isna()]) == [5, 6, 7]
     assert sorted(decided.txn_id[decided.label.notna()]) == sorted(ids[~is_train])
     assert (decided.is_fraud == (decided.prediction == "FRAUD")).all()
+
+
+def test_the_decisions_of_all_stages_find_fraud(spark, learnable_dir):
+    decided = training.raw_to_decisions(spark, learnable_dir).toPandas().dropna()
+    assert brute_force.auc(decided.label, decided.fraud_probability) >= 0.95
