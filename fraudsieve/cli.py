@@ -26,6 +26,9 @@ from fraudsieve.streaming.service import refit_on_arrivals, serve
 
 TRAINERS = {"forest": ForestTrainer(), "logistic": LogisticTrainer(), "network": NetworkTrainer()}
 
+# The JVM only interprets longer methods, which a few terms per feature can add up to. Spark then uses shorter ones.
+METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
@@ -38,7 +41,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _labelled_table(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Layout]:
-    table = read_csv(spark, args.table, key=args.key) if args.csv else spark.read.parquet(args.table)
+    table = read_csv(spark, args.table, args.schema, args.key) if args.csv else spark.read.parquet(args.table)
     return table, Layout.of(table, args.key, args.label, args.ignore)
 
 
@@ -136,8 +139,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     table, kind, stream, forgetting, shown, recorded = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     table.add_argument("--csv", action="store_true", help="the table is headered CSV, not Parquet")
+    table.add_argument("--schema", help='the CSV columns, such as "a double, Class int"; saves a pass to infer them')
     table.add_argument("--label", default="Class", help="the class column (default: %(default)s)")
-    table.add_argument("--key", default="row_id", help="the unique key; CSV rows get one if they lack it")
+    table.add_argument("--key", default="row_id", help="the unique key; CSV rows without it get their position")
     table.add_argument("--ignore", nargs="*", default=[], help="further columns that are not features")
     kind.add_argument("--kind", choices=TRAINERS, default="forest", help="the model to fit (default: %(default)s)")
     stream.add_argument("--every", help='keep running with this trigger, such as "10 seconds", once caught up')
@@ -186,4 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fraudsieve").setLevel(logging.INFO)
-    args.run(SparkSession.builder.getOrCreate(), args)
+    spark = SparkSession.builder.getOrCreate()
+    if spark.conf.get(METHOD_LIMIT[0], None) is None:
+        spark.conf.set(*METHOD_LIMIT)
+    args.run(spark, args)

@@ -82,7 +82,8 @@ def exact_split(
     ``about_rows`` saves counting the rows first; a poor guess costs passes, never exactness.
     """
     hashes = rows.select(draw(key, seed).alias("hash"), label.alias("label"))
-    margin = SEARCH_SIGMAS * math.sqrt(share * (1 - share) / max(rows.count() if about_rows is None else about_rows, 1))
+    about_rows = rows.count() if about_rows is None else about_rows
+    margin = SEARCH_SIGMAS * math.sqrt(share * (1 - share) / max(about_rows, 1))
     low, high = int(max(share - margin, 0) * _HASHES), int(min(share + margin, 1) * _HASHES)
     row_count = None
     while True:

@@ -15,7 +15,7 @@ from fraudsieve.operators import requests
 from fraudsieve.operators.preparation import usable_rows
 from fraudsieve.operators.records import check_records, score_raw_rows
 from fraudsieve.operators.scaling import Scaling
-from fraudsieve.runtime import cached, concurrently, spread, write_parquet
+from fraudsieve.runtime import sharing_cache, spread, write_parquet
 from fraudsieve.sources.model_store import SavedModel, load_model
 from fraudsieve.sources.tables import read_at
 from fraudsieve.sources.versions import VersionedFolder
@@ -47,14 +47,14 @@ def answer_requests(
     """
     model = load_model(spark, model_dir).model
     answers = requests.once_each(requests.answer(read_requests(spark, source, endpoints), model))
-    with VersionedFolder(spark, output).new_version() as version, cached(answers):
+    with VersionedFolder(spark, output).new_version() as version:
         decisions = requests.decisions(answers, model.width, "endpoint", *requests.OUTCOME_COUNTS)
         writes = [
             partial(write_parquet, decisions, f"{version.path}/decisions"),
             partial(write_parquet, requests.rejects(answers, model.width), f"{version.path}/quarantine"),
             partial(write_responses, answers, model.width, f"{version.path}/responses"),
         ]
-        written = concurrently(spark, writes)[0]
+        written = sharing_cache(answers, writes)[0]
     return written, read_responses(spark, f"{version.path}/responses")
 
 

@@ -119,7 +119,7 @@ def run_experiment(
         _record(spark, entry, trainers, fits, outcome.comparison)
         report = comparison_report(outcome.comparison)
         Files(spark).write_bytes(f"{entry.path}/comparison.txt", f"{report}\n".encode())
-    log.info("Recorded %s\n%s", entry.path, report)
+    log.info("Recorded %s", entry.path)
     return outcome
 
 

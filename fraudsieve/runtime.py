@@ -6,7 +6,7 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -64,6 +64,12 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_onc
         return [future.result() for future in futures]
 
 
+def sharing_cache(rows: DataFrame, steps: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run steps that all read ``rows``. The first fills the cache alone, or each might compute them for itself."""
+    with cached(rows):
+        return [steps[0](), *concurrently(rows.sparkSession, steps[1:])]
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a wide stage should have, going by the cluster and the session's settings."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,67 +1,82 @@
-"""Reading headered CSV files."""
+"""Reading headered CSV files.
+
+Many tasks read a large file, each a block of it. Counting the rows of each block tells every block
+where its numbers start, so row numbers do not depend on how the files were cut.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.sqltext import quoted
 from fraudsieve.operators.lookups import look_up
 from fraudsieve.runtime import pinned
 from fraudsieve.sources.tables import MAX_BYTES_PER_TRIGGER
 
+# A block takes three numbers. At Spark's usual 128 MB each, this many cover 256 TB.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str = "row_id") -> DataFrame:
     """Read well-formed CSV files with any columns, inferring their types unless a schema is given.
 
-    The rows get a unique ``key`` unless they have that column. They are kept as Parquet in scratch
-    space, so that the key is given once and later passes do not parse the text again.
+    Unless the rows have the column ``key``, it numbers them from 1, taking the files by name. They
+    are kept as Parquet in scratch space, so that later passes do not parse the text again.
     """
     table = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, mode="FAILFAST")
-    keyed = table if key in table.columns else table.select(F.monotonically_increasing_id().alias(key), "*")
-    return pinned(keyed, "csv")
+    if key in table.columns:
+        return pinned(table, "csv")
+    numbered = _numbered(_read_once(table), per_file=False)
+    return numbered.select(F.col("_number").alias(key), *map(quoted, table.columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
-    as_read = _with_read_no(_in_blocks(spark.read.text(path)))
-    # Spark sizes its blocks by the executors it has, so a second reading could be cut differently.
-    return _numbered(pinned(as_read, "text"))
+    return _lines(_read_once(spark.read.text(path)))
 
 
 def stream_text(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as they land. ``lines_of_batch`` turns each micro-batch into numbered lines."""
-    return _in_blocks(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).text(path))
+    return _with_block(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).text(path))
 
 
 def lines_of_batch(text: DataFrame) -> DataFrame:
     """A micro-batch holds whole files and keeps its blocks however often it is read, so it needs no copy."""
-    return _numbered(_with_read_no(text))
+    return _lines(_with_read_no(text))
 
 
-def _in_blocks(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")})
 
 
-def _with_read_no(text: DataFrame) -> DataFrame:
-    return text.withColumn("read_no", F.monotonically_increasing_id())
+def _with_read_no(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_read_no", F.monotonically_increasing_id())
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Number the lines of files that many tasks have read in blocks.
+def _read_once(rows: DataFrame) -> DataFrame:
+    """Spark sizes its blocks by the executors it has, so a second reading could be cut differently."""
+    return pinned(_with_read_no(_with_block(rows)), "csv")
 
-    Counting the lines of each block tells every block where its numbers start. ``line_id`` is a
-    hash of the file and line number, so it does not depend on how the files were cut.
-    """
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = text.groupBy("file_name", "block").agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
-    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    shifts = blocks.select("file_name", "block", (lines_before + 1 - F.col("first")).alias("shift"))
-    numbered = look_up(text, shifts, ["file_name", "block"], salt_by="read_no")
-    line_no = F.col("read_no") + F.col("shift")
-    return numbered.select(
-        F.xxhash64("file_name", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), "line_text"
+
+def _numbered(rows: DataFrame, per_file: bool) -> DataFrame:
+    """Add ``_number``, from 1 in each file or through all of them. Only one row per block is put in order."""
+    blocks = rows.groupBy("_file", "_block").agg(F.min("_read_no").alias("first"), F.count("*").alias("rows"))
+    in_order = Window.partitionBy("_file").orderBy("_block") if per_file else Window.orderBy("_file", "_block")
+    rows_before = F.sum("rows").over(in_order) - F.col("rows")
+    file_id = F.xxhash64("_file").alias("_file_id")
+    shifts = blocks.select(file_id, "_block", (rows_before + 1 - F.col("first")).alias("_shift"))
+    shifted = look_up(
+        rows.select("*", file_id), shifts, ["_file_id", "_block"], "_read_no", max_broadcast_rows=MAX_BROADCAST_BLOCKS
+    )
+    return shifted.withColumn("_number", F.col("_read_no") + F.col("_shift"))
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    """``line_id`` is a hash of the file and line number, so that it also differs from those of other loads."""
+    return _numbered(text, per_file=True).select(
+        F.xxhash64("_file", "_number").alias("line_id"),
+        F.col("_file").alias("file_name"),
+        F.col("_number").alias("line_no"),
+        F.col("value").alias("line_text"),
     )

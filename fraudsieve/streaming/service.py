@@ -21,7 +21,7 @@ from fraudsieve.operators import requests
 from fraudsieve.operators.preparation import examples, usable_rows
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import cached, concurrently, write_parquet
+from fraudsieve.runtime import sharing_cache, write_parquet
 from fraudsieve.sources.model_store import SavedModel, load_model, load_notes, publish_model
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming.runner import start
@@ -47,16 +47,17 @@ class Answers:
         self.folder = VersionedFolder(spark, root)
 
     def append(self, new_requests: DataFrame, model: Scorer, model_version: int | None, tag: str) -> None:
-        with self.folder.new_version(tag) as version, cached(requests.answer(new_requests, model)) as answers:
-            decisions = requests.decisions(answers, model.width, "endpoint")
-            batches = answers.where((F.col("endpoint") == BATCH_ENDPOINT) & F.col("reason").isNull())
-            tables = {
-                "decisions": decisions.withColumn("model_version", F.lit(model_version).cast("int")),
-                "batch_counts": batches.select("request_id", *requests.OUTCOME_COUNTS),
-                "quarantine": requests.rejects(answers, model.width),
-            }
+        answers = requests.answer(new_requests, model)
+        decisions = requests.decisions(answers, model.width, "endpoint")
+        batches = answers.where((F.col("endpoint") == BATCH_ENDPOINT) & F.col("reason").isNull())
+        tables = {
+            "decisions": decisions.withColumn("model_version", F.lit(model_version).cast("int")),
+            "batch_counts": batches.select("request_id", *requests.OUTCOME_COUNTS),
+            "quarantine": requests.rejects(answers, model.width),
+        }
+        with self.folder.new_version(tag) as version:
             writes = [partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in tables.items()]
-            concurrently(new_requests.sparkSession, writes)
+            sharing_cache(answers, writes)
 
     def decisions(self) -> DataFrame:
         return self._read("decisions")

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from fraudsieve.cli import main, ready_made_queries
+from fraudsieve.cli import METHOD_LIMIT, main, ready_made_queries
 from fraudsieve.layout import LOADED_LINES
 from fraudsieve.sources.experiments import ExperimentRecord
 from fraudsieve.sources.line_store import LineStore
@@ -13,6 +13,12 @@ from fraudsieve.streaming.service import Answers
 from tests import samples
 
 
+@pytest.fixture(autouse=True)
+def settings_restored(spark):
+    yield
+    spark.conf.unset(METHOD_LIMIT[0])
+
+
 @pytest.fixture
 def csv_file(tmp_path) -> str:
     lines = [",".join(map(str, row[3:])) for row in samples.transactions(100)]
@@ -56,7 +62,8 @@ def test_deliveries_and_all_stages(spark, odd_dir, csv_file, tmp_path, capsys):
 
 
 def test_another_kind_of_model_is_cross_validated_and_published(spark, csv_file, tmp_path, capsys):
-    main(["prepare", csv_file, f"{tmp_path}/prepared", "--csv"])
+    schema = ", ".join(f"{name} double" for name in samples.HEADER.split(","))
+    main(["prepare", csv_file, f"{tmp_path}/prepared", "--csv", "--schema", schema])
     main(["cross-validate", f"{tmp_path}/prepared", f"{tmp_path}/folds", "--kind", "logistic"])
     folds = [json.loads(line) for line in capsys.readouterr().out.splitlines()[-4:]]
     assert sum(fold["frauds"] + fold["normals"] for fold in folds) == 80

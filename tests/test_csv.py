@@ -114,3 +114,15 @@ def test_any_columns_are_read_with_inferred_types(spark, tmp_path):
     assert table.dtypes == [("row_id", "bigint"), ("Class", "int"), ("count", "int"), ("size.cm", "double")]
     assert Layout.of(table, "row_id", "Class").features == ("count", "size.cm")
     assert table.select("row_id").distinct().count() == 3
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 27, 1000])
+def test_rows_without_a_key_are_numbered_by_their_position(spark, tmp_path, block_bytes):
+    for name, positions in {"b.csv": range(4, 1001), "a.csv": range(1, 4), "header only.csv": []}.items():
+        (tmp_path / name).write_text("".join(["position,Class\n", *(f"{position},0\n" for position in positions)]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        rows = read_csv(spark, str(tmp_path)).select("row_id", "position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(rows) == [(position, position) for position in range(1, 1001)]
