@@ -94,9 +94,10 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces with about ``size`` bytes in a text column. A longer text stays whole."""
+    """Cut batches into pieces with about ``size`` bytes, or list elements, in a column. A longer value stays whole."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 16, dtype=np.int64)
+        length = pc.list_value_length if hasattr(batch[column], "value_lengths") else pc.binary_length
+        ends = np.cumsum(length(batch[column]).fill_null(0).to_numpy() + 1, dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
         for start, stop in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)

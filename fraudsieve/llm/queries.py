@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.llm import class_model, sharding, substrings, warc
+from fraudsieve.llm import (
+    class_model,
+    decontamination,
+    embedding_dedup,
+    order_minhash,
+    pieces,
+    quality,
+    sharding,
+    substrings,
+    warc,
+    wrappers,
+)
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.tables import table_path
 
@@ -39,6 +50,23 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def fit_quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """A classifier of quality, learned from the labels of three quarters of the documents."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4))
+    return quality.QualityTrainer().fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document, and say which ones the classifier was not allowed to learn from."""
+    scored = fit_quality_model(spark, data_dir).score(_texts(spark, data_dir))
+    return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the template of its host."""
+    return wrappers.extract_main_text(spread(read_table(spark, data_dir, "pages")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages, where they lie, and a digest of the words left."""
     cut = substrings.remove_repeats(_texts(spark, data_dir))
@@ -47,6 +75,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed_spans")
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with whether they decode to its text."""
+    return pieces.encode_texts(_texts(spark, data_dir), pieces.PieceCodec.load(spark))
+
+
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a class bigram model of nine tenths of them, beside a unigram baseline."""
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(0, 10))
@@ -55,8 +88,24 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, as they are or with other values, and which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.mark_contaminated(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return order_minhash.near_duplicate_classes(_texts(spark, data_dir))
+
+
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 64 shards, and list where each one was found on reading them back."""
     docs, shards = read_table(spark, data_dir, "documents"), sharding.shard_names(TRAINING_SHARDS)
     written = sharding.write_shards(docs, f"{scratch_dir(spark, 'shards')}/documents", shards)
     return written.select("doc_id", "shard", "slot", F.octet_length("text").cast("long").alias("text_bytes"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to nearly equal ones with its label, its component, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))

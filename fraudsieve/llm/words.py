@@ -16,6 +16,16 @@ def as_bytes(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.large_binary()).fill_null(b"")
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Texts as Python strings, with null as the empty text and broken UTF-8 replaced."""
+    return [text.decode(errors="replace") for text in as_bytes(texts).to_pylist()]
+
+
+def code_points(texts: list[str]) -> np.ndarray:
+    """The characters of texts, one text after another."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
 def surrounded(texts: pa.Array, before: bytes, after: bytes) -> pa.Array:
     before, after, nothing = (pa.scalar(part, pa.large_binary()) for part in (before, after, b""))
     return pc.binary_join_element_wise(before, as_bytes(texts), after, nothing)
