@@ -106,7 +106,9 @@ class ClassModel:
     def word_classes(self) -> DataFrame:
         """Every word of the vocabulary with its count and ``word_class``."""
         units, classes = self.tables.units, self.tables.classes
-        classed = add_by_chunk(self.vocabulary, lambda chunk: [classes[units.of(chunk["word"])]], "word_class int", "word")
+        classed = add_by_chunk(
+            self.vocabulary, lambda chunk: [classes[units.of(chunk["word"])]], "word_class int", "word"
+        )
         return classed.withColumn("word", F.col("word").cast("string"))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:

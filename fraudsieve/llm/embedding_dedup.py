@@ -41,7 +41,7 @@ class ProjectionPasses:
     seed: int = 0
 
     def prefix_and_passes(self, vectors: int) -> tuple[int, int]:
-        """A prefix so long that unrelated vectors seldom fill a window, and the passes that ``miss_rate`` then needs."""
+        """A prefix so long that unrelated vectors seldom fill a window, and the passes that ``miss_rate`` needs."""
         bits = max(math.ceil(math.log2(4 * vectors / self.window + 1)), SECTION_BITS + 3)
         shared = min((1 - math.acos(self.threshold) / math.pi) ** bits, 1 - self.miss_rate)
         return bits, max(math.ceil(math.log(self.miss_rate) / math.log1p(-shared)), 1)
@@ -129,11 +129,12 @@ def _findings(distinct: DataFrame, settings: ProjectionPasses) -> DataFrame:
     def crowded_prefix(key: Column, number: Column) -> Column:
         return F.when(F.col("tiling")[number].isNull(), UNCROWDED).otherwise(F.shiftright(key, KEY_BITS - bits))
 
-    entries = keyed.select("*", F.transform("keys", crowded_prefix).alias("crowded"), F.posexplode("keys").alias("pass", "key"))
-    blocks = F.col("tiling")[F.col("pass")]
+    entries = keyed.withColumn("crowded", F.transform("keys", crowded_prefix))
+    entries = entries.select("*", F.posexplode("keys").alias("pass", "key"))
+    blocks, section = F.col("tiling")[F.col("pass")], F.shiftright("key", KEY_BITS - bits + SECTION_BITS)
     entries = entries.withColumns(
         {
-            "stretch": F.coalesce(F.when(blocks.isNull(), F.shiftright("key", KEY_BITS - bits + SECTION_BITS)), F.get("crowded", "pass")),
+            "stretch": F.when(blocks.isNull(), section).otherwise(F.get("crowded", "pass")),
             "block": F.coalesce(F.pmod(F.xxhash64("node"), blocks), F.lit(UNCROWDED)),
         }
     ).withColumn("partner", F.explode_outer(F.sequence(F.lit(0), blocks - 1)))
@@ -176,7 +177,8 @@ def near_duplicate_vectors(
 
     findings = _findings(distinct, settings)
     pairs = findings.where("is_pair").distinct()
-    gains = findings.where("NOT is_pair").union(pairs).select("node", "links").union(pairs.select("other", "other_links"))
+    gains = findings.where("NOT is_pair").union(pairs).select("node", "links")
+    gains = gains.union(pairs.select("other", "other_links"))
     links = gains.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(findings.select("node", "other"))
 

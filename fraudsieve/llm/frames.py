@@ -104,7 +104,11 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, column: str = "text", size: int = CHUNK_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    column: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that ``work`` makes of each chunk of texts."""
     make = batch_maker(schema)

@@ -10,16 +10,23 @@ MAX_DEPTH = 100
 
 # Elements by how HTML treats them: blocks, those without content, and those whose content is not markup or not text.
 BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPAQUE = frozenset("iframe noembed noframes noscript script select style svg template textarea title".split())
 # Siblings that a template fills any number of times; a run of them is one slot.
 REPEATING = frozenset("dd dt li p".split())
 # The open elements that a start tag ends without an end tag, besides a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, and words in class, id and role, that name the furniture around an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
@@ -34,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MAY_HIDE = re.compile("class|hidden|none")
 _NAME_WORDS = re.compile(r"[a-z]+")
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in OPAQUE}
 
@@ -80,7 +88,8 @@ def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
         return tag, tag in FURNITURE_TAGS, tag == "header", tag in ("article", "main")
     named = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split()
-    words = {word for name in names if not name.startswith(("has-", "no-", "with-")) for word in _NAME_WORDS.findall(name)}
+    own_names = [name for name in names if not name.startswith(("has-", "no-", "with-"))]
+    words = set(_NAME_WORDS.findall(" ".join(own_names)))
     is_main = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articlebody"
     is_hidden = "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style", "")))
     # An article's classes often list its topics, so only the plainest hint counts against it.
@@ -115,8 +124,8 @@ class _Builder:
                 self.end_block()
         elif tag not in ("html", "head", "body"):
             self.in_link |= tag == "a"
-            may_be_furniture = tag in FURNITURE_TAGS or "class" in attributes or "hidden" in attributes or "none" in attributes
-            if self.muted_by[-1:] == [tag] or may_be_furniture and not self.muted_by and _marks(tag, attributes)[1]:
+            may_be_furniture = not self.muted_by and (tag in FURNITURE_TAGS or _MAY_HIDE.search(attributes))
+            if self.muted_by[-1:] == [tag] or (may_be_furniture and _marks(tag, attributes)[1]):
                 self.muted_by.append(tag)
 
     def _start_block(self, tag: str, attributes: str) -> None:
@@ -132,7 +141,8 @@ class _Builder:
         is_furniture |= is_header and not any(nodes[number].is_main for number in open_nodes)
         parent = nodes[open_nodes[-1]]
         elder = nodes[parent.last_child]
-        if not (tag in REPEATING and parent.last_child > 0 and (elder.label, elder.is_furniture) == (label, is_furniture)):
+        is_like_elder = parent.last_child > 0 and (elder.label, elder.is_furniture) == (label, is_furniture)
+        if not (tag in REPEATING and is_like_elder):
             parent.last_child = len(nodes)
             nodes.append(Node(tag, label, open_nodes[-1], is_furniture, is_main))
         open_nodes.append(parent.last_child)

@@ -120,7 +120,8 @@ def _link_block(
         is_close = distances <= alignment.max_differences(lengths[one] + lengths[others], threshold)
         others = others[is_close][np.argsort(distances[is_close])]
         for other in others[(earlier[others] != earlier[one]).all(axis=1)]:
-            if components[other] != components[one] and alignment.is_similar(sequences[one], sequences[other], threshold):
+            is_apart = components[other] != components[one]
+            if is_apart and alignment.is_similar(sequences[one], sequences[other], threshold):
                 components[components == components[other]] = components[one]
                 links.append((one, other))
     return links
@@ -135,7 +136,8 @@ def _links(members: DataFrame, block: list[str], settings: OrderMinHash) -> Data
         found = []
         for start, stop in itertools.pairwise(groups):
             at = slice(start, stop)
-            pairs = _link_block(sequences[at], sketches[at, : numbers[start]], sides[at], components[at], settings.threshold)
+            earlier = sketches[at, : numbers[start]]
+            pairs = _link_block(sequences[at], earlier, sides[at], components[at], settings.threshold)
             found += [(start + one, start + other) for one, other in pairs]
         return list(nodes[np.array(found, np.int64).reshape(-1, 2).T])
 
@@ -151,16 +153,17 @@ def _candidates(texts: DataFrame, distinct: DataFrame, settings: OrderMinHash) -
     """The distinct texts that share a sketch, with their shingles and ``buckets``. No other text is hashed again."""
     entries = distinct.select("node", "shingles", F.posexplode("sketch").alias("number", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(_weight()).alias("weight"))
-    shared = sizes.where("members > 1").select("bucket", F.ceil(F.col("weight") / settings.block_shingles).alias("blocks"))
+    blocks = F.ceil(F.col("weight") / settings.block_shingles).alias("blocks")
+    shared = sizes.where("members > 1").select("bucket", blocks)
     entries = join_salted(entries.drop("shingles"), shared, ["bucket"], ["node"])
     buckets = entries.groupBy("node").agg(F.collect_list(F.struct("number", "bucket", "blocks")).alias("buckets"))
-    wanted = stored(distinct.join(buckets, "node").select("doc", "digest", "node", "shingles", "sketch", "buckets"), "buckets")
+    wanted = stored(distinct.drop("doc_id", "row", "members").join(buckets, "node"), "buckets")
 
     found = texts.select("doc", "digest", "text").join(wanted, ["doc", "digest"]).dropDuplicates(["doc", "digest"])
     with_sequences = add_by_chunk(
-        found, lambda chunk: settings.sequences(chunk["text"]), "sequence binary", "text", drop=["doc", "digest", "text"]
+        found, lambda chunk: settings.sequences(chunk["text"]), "sequence binary", "text", drop=["text"]
     )
-    return stored(with_sequences, "candidates")
+    return stored(with_sequences.drop("doc", "digest"), "candidates")
 
 
 def _links_across_blocks(members: DataFrame, settings: OrderMinHash) -> DataFrame:
@@ -217,9 +220,8 @@ def _classes(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
 
     placed = with_component(rows.select("row", "node", "doc_id", "doc", "digest"), components, "row")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "row")
-    return with_leader(placed, ["component"], rank, ["row"]).withColumns(
-        {"class_id": F.col("leader.doc_id"), "class_size": F.col("members"), "kept": F.col("leader.row") == F.col("row")}
-    )
+    led = with_leader(placed, ["component"], rank, ["row"]).withColumnRenamed("members", "class_size")
+    return led.withColumns({"class_id": F.col("leader.doc_id"), "kept": F.col("leader.row") == F.col("row")})
 
 
 def near_duplicate_classes(

@@ -115,7 +115,7 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def score(self, docs: DataFrame, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """Replace the text by ``score``, the probability of label 1, and ``predicted``, whether it reaches the threshold.
+        """Replace the text by ``score``, the probability of label 1, and ``predicted``: 1 from the threshold on.
 
         The score depends on the whole text and nothing else; null counts as empty. Columns with those two
         names are replaced and the others kept.
@@ -172,7 +172,8 @@ class QualityTrainer:
         shared = Shared(examples.sparkSession, model)
 
         def train(batch: pa.RecordBatch, groups: np.ndarray) -> list:
-            fitted = (self._run_shard(shared.value, batch[start:stop], round_no) for start, stop in itertools.pairwise(groups))
+            own_rows = (batch[start:stop] for start, stop in itertools.pairwise(groups))
+            fitted = (self._run_shard(shared.value, rows, round_no) for rows in own_rows)
             packed = [pickle.dumps((shard.vectors, shard.output, shard.bias)) for shard in fitted]
             return [batch["shard"].take(groups[:-1]), np.diff(groups), packed]
 
@@ -186,7 +187,12 @@ class QualityTrainer:
         return QualityModel(self.features, *means, total) if total else model
 
     def fit(
-        self, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        label_col: str = "quality",
     ) -> QualityModel:
         """Learn from the documents that ``labels`` marks 0 or 1. The result does not depend on the partitioning.
 

@@ -85,7 +85,8 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(0, 10))
     model = class_model.fit_class_model(docs.where(~F.col("held_out")))
     scored = model.score(docs).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ MAX_LINKED_SHARE = 0.5
 
 def host_of(url: Column) -> Column:
     """The host in lower case; null if the URL names none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
 
 
 def _fingerprint(texts: Iterable[str]) -> int:
@@ -102,7 +103,8 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).dropna()
     schema = "shape string, story long, slots array<struct<node: int, value: long>>"
-    skeletons = stored(add_by_chunk(hosted, lambda chunk: _skeletons(chunk["html"]), schema, "html", drop=["html"]), "skeletons")
+    skeletons = add_by_chunk(hosted, lambda chunk: _skeletons(chunk["html"]), schema, "html", drop=["html"])
+    skeletons = stored(skeletons, "skeletons")
 
     layouts = skeletons.where(F.length("shape") <= MAX_REFERENCE_CHARS).groupBy("host", "shape").count()
     commonest = F.max(F.struct("count", F.length("shape"), "shape"))["shape"].alias("reference")
@@ -110,8 +112,9 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
 
     paired = join_salted(skeletons, references, ["host"], ["slots"])
     filled = map_chunks(paired, _aligned_slots, "host string, story long, slot int, value long", "reference")
-    variety = filled.groupBy("host", "slot").agg((F.count_distinct("value") / F.count_distinct("story")).alias("variety"))
-    templates = variety.where(F.col("variety") <= MAX_TEMPLATE_VARIETY).groupBy("host")
+    variety = (F.count_distinct("value") / F.count_distinct("story")).alias("variety")
+    slots = filled.groupBy("host", "slot").agg(variety)
+    templates = slots.where(F.col("variety") <= MAX_TEMPLATE_VARIETY).groupBy("host")
     return references.join(templates.agg(F.sort_array(F.collect_list("slot")).alias("template")), "host")
 
 
