@@ -31,7 +31,8 @@ class TemplateMatching:
     """A document is contaminated if consistent windows cover ``min_tokens`` of an item, or all of a shorter one.
 
     A window with more than ``max_slots`` slots says too little to count. An occurrence is consistent
-    if at most the share ``max_conflicts`` of its slots contradict the others.
+    if at most the share ``max_conflicts`` of its changed slots contradict the others. Of one that is
+    not, only the windows that match word for word count.
     """
 
     window: int = 8
@@ -121,8 +122,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -
     offsets = F.sequence(F.lit(0), F.lit(settings.window - 1))
     fillings = F.transform(F.filter(offsets, lambda offset: F.get("item_slots", offset)), filling)
     pair = "doc", "check", "id", "item"
+    covered = F.sequence("item_start", F.col("item_start") + settings.window - 1)
     occurrences = matches.groupBy(*pair, (F.col("start") - F.col("item_start")).alias("offset")).agg(
-        _distinct_of(F.sequence("item_start", F.col("item_start") + settings.window - 1)).alias("covered"),
+        _distinct_of(covered).alias("covered"),
+        _distinct_of(F.when(F.col("values") == F.col("item_values"), covered)).alias("covered_literally"),
         _distinct_of(fillings).alias("slots"),
     )
 
@@ -131,10 +134,12 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -
 
     # A one-to-one substitution has as many distinct pairs as it has distinct values on either side.
     conflicts = variety(F.arrays_zip("slots.was", "slots.now")) - F.least(variety("slots.was"), variety("slots.now"))
-    consistent = occurrences.where(conflicts <= settings.max_conflicts * F.size("slots"))
     changed = F.filter("slots", lambda slot: slot["was"] != slot["now"])["at"]
-    leaks = consistent.groupBy(*pair).agg(
-        F.size(_distinct_of("covered")).alias("matched_tokens"), F.size(_distinct_of(changed)).alias("changed_slots")
+    is_consistent = conflicts <= settings.max_conflicts * F.size(changed)
+    counted = F.when(is_consistent, F.col("covered")).otherwise(F.col("covered_literally"))
+    leaks = occurrences.groupBy(*pair).agg(
+        F.size(_distinct_of(counted)).alias("matched_tokens"),
+        F.size(_distinct_of(F.when(is_consistent, changed))).alias("changed_slots"),
     )
     leaks = leaks.withColumns({"item_id": F.col("item.id"), "item_tokens": F.col("item.tokens")})
     return leaks.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(settings.min_tokens)))
