@@ -8,9 +8,8 @@ gradient descent side by side and are averaged after each round. Scoring is one
 from __future__ import annotations
 
 import itertools
-import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,9 @@ from fraudsieve.llm.words import Words, as_strings, code_points
 
 THRESHOLD = 0.7
 CHUNK_BYTES = 1 << 18
-MAX_PARAMETERS = 1 << 25
+MAX_PARAMETERS = 1 << 24
+AVERAGED_BLOCKS = 32
+_BLOCKS = "block int, shard int, rows long, values binary"
 # Stand-ins for the hash of the end of a text, and for that of any pair of two equal words.
 _END, _SAME_WORD_TWICE = np.uint64(1), np.uint64(2)
 
@@ -84,6 +85,14 @@ class QualityModel:
     bias: np.ndarray
     examples: int = 0
 
+    def parameters(self) -> np.ndarray:
+        return np.concatenate([self.vectors.ravel(), self.output.ravel(), self.bias])
+
+    def with_parameters(self, parameters: np.ndarray, examples: int) -> QualityModel:
+        vectors, output, bias = np.split(parameters, [self.vectors.size, -len(self.bias)])
+        shaped = vectors.reshape(self.vectors.shape), output.reshape(self.output.shape)
+        return QualityModel(self.features, *shaped, bias, examples)
+
     def learn(self, bag: Bag, label: int, rate: float) -> None:
         """One step of gradient descent on the cross-entropy, in place."""
         buckets, shares = bag
@@ -133,6 +142,16 @@ class QualityModel:
         return table.restore(self._scored(table, text_col, threshold, []).where("predicted = 1"))
 
 
+def _average(batch: pa.RecordBatch, groups: np.ndarray) -> list:
+    """The mean of each block of parameters over the shards, weighted by their rows and added in shard order."""
+    rows, values, means = batch["rows"].to_pylist(), batch["values"], []
+    for start, stop in itertools.pairwise(groups):
+        total = sum(rows[start:stop])
+        mean = sum(np.frombuffer(values[at].as_buffer(), np.float32) * (rows[at] / total) for at in range(start, stop))
+        means.append((batch["block"][start].as_py(), None, total, mean.tobytes()))
+    return list(zip(*means))
+
+
 @dataclass(frozen=True)
 class QualityTrainer:
     """The settings. At most ``max_examples`` labelled rows are used: those whose ids have the least hashes.
@@ -159,7 +178,7 @@ class QualityTrainer:
         return stored(examples.withColumn("shard", F.pmod("rank", F.lit(self.shards))), "examples")
 
     def _run_shard(self, model: QualityModel, examples: pa.RecordBatch, round_no: int) -> QualityModel:
-        model = replace(model, vectors=model.vectors.copy(), output=model.output.copy(), bias=model.bias.copy())
+        model = model.with_parameters(model.parameters(), model.examples)
         bags = [bag for chunk in chunks([examples], "text", CHUNK_BYTES) for bag in self.features.bags(chunk["text"])]
         labels, steps = examples["label"].to_pylist(), max(self.max_examples // self.shards, len(bags))
         random = np.random.default_rng([self.seed, round_no, examples["shard"][0].as_py()])
@@ -172,19 +191,20 @@ class QualityTrainer:
         shared = Shared(examples.sparkSession, model)
 
         def train(batch: pa.RecordBatch, groups: np.ndarray) -> list:
-            own_rows = (batch[start:stop] for start, stop in itertools.pairwise(groups))
-            fitted = (self._run_shard(shared.value, rows, round_no) for rows in own_rows)
-            packed = [pickle.dumps((shard.vectors, shard.output, shard.bias)) for shard in fitted]
-            return [batch["shard"].take(groups[:-1]), np.diff(groups), packed]
-
-        shards = map_groups(examples, ["shard"], train, "shard int, rows long, fitted binary", order=["rank"])
-        shards = sorted(shards.collect())
-        total = sum(shard.rows for shard in shards)
-        means = [np.zeros_like(part) for part in (model.vectors, model.output, model.bias)]
-        for shard in shards:
-            for mean, part in zip(means, pickle.loads(shard.fitted)):
-                mean += part * (shard.rows / total)
-        return QualityModel(self.features, *means, total) if total else model
+            parts = []
+            for start, stop in itertools.pairwise(groups):
+                fitted = self._run_shard(shared.value, batch[start:stop], round_no)
+                blocks = enumerate(np.array_split(fitted.parameters(), AVERAGED_BLOCKS))
+                shard = batch["shard"][start].as_py()
+                parts += [(number, shard, stop - start, block.tobytes()) for number, block in blocks]
+            return list(zip(*parts))
+
+        trained = map_groups(examples, ["shard"], train, _BLOCKS, order=["rank"])
+        means = map_groups(trained, ["block"], _average, _BLOCKS, order=["shard"]).toArrow().sort_by("block")
+        if not means.num_rows:
+            return model
+        parameters = np.frombuffer(b"".join(means["values"].to_pylist()), np.float32)
+        return model.with_parameters(parameters, means["rows"][0].as_py())
 
     def fit(
         self,
@@ -200,8 +220,8 @@ class QualityTrainer:
         repeated rows count once, and of several texts under one id the least is used. Without examples
         every score is 0.5.
         """
-        if self.shards * self.dimensions << self.features.bits > MAX_PARAMETERS:
-            raise ValueError(f"The shards' models may hold {MAX_PARAMETERS} numbers together")
+        if self.dimensions << self.features.bits > MAX_PARAMETERS:
+            raise ValueError(f"A model is sent to every task, so it may hold at most {MAX_PARAMETERS} numbers")
         output = np.random.default_rng(self.seed).standard_normal((self.dimensions, 2)) / np.sqrt(self.dimensions)
         vectors = np.zeros((1 << self.features.bits, self.dimensions), np.float32)
         model = QualityModel(self.features, vectors, output.astype(np.float32), np.zeros(2, np.float32))
