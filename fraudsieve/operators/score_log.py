@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.decisions import is_flagged, prediction_name
 from fraudsieve.functions.vectors import is_finite
 from fraudsieve.operators.metrics import COUNTS, confusion_aggregates, rates, sums
 from fraudsieve.operators.ordering import latest_per_key
-from fraudsieve.runtime import collect_if_small
 
 DECISION_SCHEMA = (
     "txn_id bigint, model_name string, score_id bigint, scored_at timestamp_ntz, score double, "
@@ -21,9 +17,6 @@ DECISION_SCHEMA = (
 DECISION_KEYS = ("txn_id", "model_name")
 DECISION_RECENCY = ("scored_at", "score_id")
 
-MODELS_PER_PASS = 16
-MAX_COMPARED_MODELS = 10_000
-
 
 def valid_scores(log: DataFrame) -> DataFrame:
     """The rows whose score is a probability, each ``flagged`` by the rule of its model's kind."""
@@ -63,43 +56,22 @@ def errors_by_merchant(scored: DataFrame, transactions: DataFrame) -> DataFrame:
     return totals.select("model_name", "merchant_id", *COUNTS, *rates("precision", "recall"), "missed_amount")
 
 
-def agreement(log: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+def agreement(log: DataFrame) -> DataFrame:
     """For each two models, how often and how far their latest decisions on the same transactions differ.
 
-    Each decision gets the other models' verdicts as columns, so the counts come from one
-    aggregation and no row is made per pair. A transaction has one decision per model at most.
+    The log is read once. A transaction's array holds one decision per model, however often it was
+    scored, and its pairs are counted in the task that forms them.
     """
-    names = collect_if_small(log.select("model_name").distinct(), MAX_COMPARED_MODELS)
-    if names is None:
-        raise ValueError(f"The log names over {MAX_COMPARED_MODELS} models; compare a selection of them")
-    models = sorted(names["model_name"].to_pylist()) or [""]
-    decisions = latest_decisions(log)
-    starts = range(0, len(models), models_per_pass)
-    passes = (_agreement_with(decisions, models[start : start + models_per_pass]) for start in starts)
-    return reduce(DataFrame.unionByName, passes)
-
-
-def _agreement_with(decisions: DataFrame, others: Sequence[str]) -> DataFrame:
-    same_transaction = Window.partitionBy("txn_id")
-    verdicts = [
-        F.max(F.when(F.col("model_name") == other, F.col(name))).over(same_transaction).alias(f"{name}_{index}")
-        for index, other in enumerate(others)
-        for name in ("score", "is_fraud")
-    ]
-
-    def against(index: int, other: str) -> Column:
-        mine, theirs = F.col("is_fraud"), F.col(f"is_fraud_{index}")
-        return F.struct(
-            F.lit(other).alias("model_b"),
-            F.count(theirs).alias("shared_txns"),
-            F.count_if(mine & theirs).alias("both_flag"),
-            F.count_if(mine & ~theirs).alias("only_a"),
-            F.count_if(~mine & theirs).alias("only_b"),
-            F.count_if(~mine & ~theirs).alias("neither"),
-            F.avg(F.abs(F.col("score") - F.col(f"score_{index}"))).alias("mean_abs_gap"),
-        )
-
-    widened = decisions.select(F.col("model_name").alias("model_a"), "score", "is_fraud", *verdicts)
-    tallies = F.array(*(against(index, other) for index, other in enumerate(others))).alias("tallies")
-    pairs = widened.groupBy("model_a").agg(tallies).select("model_a", F.inline("tallies"))
-    return pairs.where((F.col("model_a") < F.col("model_b")) & (F.col("shared_txns") > 0))
+    decision = F.struct("model_name", "score", "is_fraud")
+    by_model = latest_decisions(log).groupBy("txn_id").agg(F.sort_array(F.collect_list(decision)).alias("decisions"))
+    firsts = by_model.select("decisions", F.posexplode("decisions").alias("index", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("decisions", F.col("index") + 2, F.size("decisions"))).alias("b"))
+    first, second = F.col("a.is_fraud"), F.col("b.is_fraud")
+    return pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        F.count("*").alias("shared_txns"),
+        F.count_if(first & second).alias("both_flag"),
+        F.count_if(first & ~second).alias("only_a"),
+        F.count_if(~first & second).alias("only_b"),
+        F.count_if(~first & ~second).alias("neither"),
+        F.avg(F.abs(F.col("a.score") - F.col("b.score"))).alias("mean_abs_gap"),
+    )

@@ -13,6 +13,7 @@ from fraudsieve.sources.tables import read_table
 from fraudsieve.sources.upserts import UpsertTable
 from tests import brute_force
 from tests.comparing import assert_matches_sql
+from tests.plans import steps
 
 SIX_ROWS = [(1, 0.9), (0, 0.8), (1, 0.5), (0, 0.5), (0, 0.1), (0, 0.1)]
 
@@ -115,9 +116,20 @@ def test_a_salted_look_up_gives_the_rows_of_a_join(spark, how):
     assert sorted(salted.collect(), key=str) == sorted(rows.join(table, "key", how).collect(), key=str)
 
 
-def test_agreement_is_the_same_in_several_passes(spark, odd_dir):
-    found = score_log.agreement(read_table(spark, odd_dir, "score_log"), models_per_pass=3)
-    assert_matches_sql(found, evaluation_sql.MODEL_AGREEMENT, odd_dir)
+def test_the_agreement_of_many_models_takes_one_scan(spark, tmp_path):
+    spark.range(3000).selectExpr(
+        "id AS score_id",
+        "hash(id) % 25 AS txn_id",
+        "concat('model ', id % 40) AS model_name",
+        "'forest' AS model_kind",
+        "timestamp_ntz '2020-01-01' AS scored_at",
+        "id % 11 / 10D AS score",
+        "0 AS true_class",
+    ).write.parquet(f"{tmp_path}/score_log.parquet")
+    found = score_log.agreement(read_table(spark, str(tmp_path), "score_log"))
+    assert len(steps(found, "Scan")) == 1
+    assert_matches_sql(found, evaluation_sql.MODEL_AGREEMENT, str(tmp_path))
+    assert found.count() == 40 * 39 // 2
 
 
 def test_decisions_catch_up_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
