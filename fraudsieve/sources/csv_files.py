@@ -6,7 +6,7 @@ where its numbers start, so row numbers do not depend on how the files were cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.sqltext import quoted
@@ -14,7 +14,7 @@ from fraudsieve.operators.lookups import look_up
 from fraudsieve.runtime import pinned
 from fraudsieve.sources.tables import MAX_BYTES_PER_TRIGGER
 
-# A block takes three numbers. At Spark's usual 128 MB each, this many cover 256 TB.
+# A block takes four numbers. At Spark's usual 128 MB each, this many cover 256 TB.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
 
@@ -22,18 +22,23 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str
     """Read well-formed CSV files with any columns, inferring their types unless a schema is given.
 
     Unless the rows have the column ``key``, it numbers them from 1, taking the files by name. They
-    are kept as Parquet in scratch space, so that later passes do not parse the text again.
+    are kept as Parquet in scratch space, so that later passes do not parse the text again. A file whose
+    header names other columns, or the same in another order, is an error.
     """
-    table = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, mode="FAILFAST")
+    options = {"header": True, "inferSchema": schema is None, "enforceSchema": False, "mode": "FAILFAST"}
+    table = spark.read.csv(path, schema=schema, **options)
     if key in table.columns:
         return pinned(table, "csv")
-    numbered = _numbered(_read_once(table), per_file=False)
+    numbered = _numbered(_read_once(table))
     return numbered.select(F.col("_number").alias(key), *map(quoted, table.columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
-    return _lines(_read_once(spark.read.text(path)))
+    """Read text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+
+    ``line_id`` counts through the files by name, so it is unique, and stays the same if their folder moves.
+    """
+    return _lines(_read_once(spark.read.text(path)), F.col("_number"))
 
 
 def stream_text(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +47,11 @@ def stream_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_of_batch(text: DataFrame) -> DataFrame:
-    """A micro-batch holds whole files and keeps its blocks however often it is read, so it needs no copy."""
-    return _lines(_with_read_no(text))
+    """A micro-batch holds whole files and keeps its blocks however often it is read, so it needs no copy.
+
+    ``line_id`` is a hash of the file and line number, so that it also differs from those of other micro-batches.
+    """
+    return _lines(_with_read_no(text), F.xxhash64("_file", "_number_in_file"))
 
 
 def _with_block(rows: DataFrame) -> DataFrame:
@@ -59,24 +67,26 @@ def _read_once(rows: DataFrame) -> DataFrame:
     return pinned(_with_read_no(_with_block(rows)), "csv")
 
 
-def _numbered(rows: DataFrame, per_file: bool) -> DataFrame:
-    """Add ``_number``, from 1 in each file or through all of them. Only one row per block is put in order."""
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``_number``, from 1 through all files, and ``_number_in_file``. Only one row per block is put in order."""
     blocks = rows.groupBy("_file", "_block").agg(F.min("_read_no").alias("first"), F.count("*").alias("rows"))
-    in_order = Window.partitionBy("_file").orderBy("_block") if per_file else Window.orderBy("_file", "_block")
-    rows_before = F.sum("rows").over(in_order) - F.col("rows")
+    orders = {
+        "_number": Window.orderBy("_file", "_block"),
+        "_number_in_file": Window.partitionBy("_file").orderBy("_block"),
+    }
+    starts = [(F.sum("rows").over(order) - F.col("rows") + 1, name) for name, order in orders.items()]
     file_id = F.xxhash64("_file").alias("_file_id")
-    shifts = blocks.select(file_id, "_block", (rows_before + 1 - F.col("first")).alias("_shift"))
+    shifts = blocks.select(file_id, "_block", *((start - F.col("first")).alias(name) for start, name in starts))
     shifted = look_up(
         rows.select("*", file_id), shifts, ["_file_id", "_block"], "_read_no", max_broadcast_rows=MAX_BROADCAST_BLOCKS
     )
-    return shifted.withColumn("_number", F.col("_read_no") + F.col("_shift"))
+    return shifted.withColumns({name: F.col("_read_no") + F.col(name) for name in orders})
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    """``line_id`` is a hash of the file and line number, so that it also differs from those of other loads."""
-    return _numbered(text, per_file=True).select(
-        F.xxhash64("_file", "_number").alias("line_id"),
+def _lines(text: DataFrame, line_id: Column) -> DataFrame:
+    return _numbered(text).select(
+        line_id.alias("line_id"),
         F.col("_file").alias("file_name"),
-        F.col("_number").alias("line_no"),
+        F.col("_number_in_file").alias("line_no"),
         F.col("value").alias("line_text"),
     )

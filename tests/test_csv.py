@@ -126,3 +126,19 @@ def test_rows_without_a_key_are_numbered_by_their_position(spark, tmp_path, bloc
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(rows) == [(position, position) for position in range(1, 1001)]
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("V1,Amount,Class\n1,2,0\n")
+    (tmp_path / "b.csv").write_text("Amount,V1,Class\n2,1,0\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_line_ids_do_not_depend_on_where_the_files_lie(spark, tmp_path):
+    for folder in (tmp_path / "here", tmp_path / "elsewhere"):
+        folder.mkdir()
+        (folder / "b.csv").write_text("third\n")
+        (folder / "a.csv").write_text("first\nsecond\n")
+        found = read_lines(spark, str(folder)).drop("file_name").collect()
+        assert sorted(found) == [(1, 1, "first"), (2, 2, "second"), (3, 1, "third")]
