@@ -58,8 +58,20 @@ class Files:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
+        self._write(path, content, may_exist=False)
+
+    def rewrite_bytes(self, path: str, content: bytes) -> None:
+        """Give a file new content."""
+        self._write(path, content, may_exist=True)
+
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder that this run has made."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
+    def _write(self, path: str, content: bytes, may_exist: bool) -> None:
         system, location = self._locate(path)
-        stream = system.create(location, False)
+        stream = system.create(location, may_exist)
         try:
             stream.write(content)
         finally:

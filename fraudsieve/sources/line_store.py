@@ -35,7 +35,7 @@ class LineStore:
 
     def load_new_files(self, lines: DataFrame) -> None:
         """Append the lines of whole files, skipping the files that have been loaded before."""
-        if self.folder.versions():
+        if self.folder.newest():
             loaded = self.file_counts().select("file_name")
             lines = look_up(lines, loaded, ["file_name"], salt_by="line_id", how="left_anti")
         self.append(lines)

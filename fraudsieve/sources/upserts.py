@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import latest_per_key
-from fraudsieve.sources.versions import VersionedFolder
+from fraudsieve.sources.versions import Version, VersionedFolder
 
 _LOAD_NO = "_load_no"
 
@@ -17,7 +17,8 @@ class UpsertTable:
     """Loads are stored as they come and reconciled on reading, so a load costs its own size, not the table's.
 
     Every ``rewrite_every``-th load writes the whole reconciled table, which bounds what a reader
-    merges. Of the rows for one key, the greatest in the ``newest`` columns counts, then the later load.
+    merges. What that replaces is removed one rewrite later, if this object wrote it. Of the rows for
+    one key, the greatest in the ``newest`` columns counts, then the later load.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class UpsertTable:
         self._keys = list(keys)
         self._order = [*newest, _LOAD_NO]
         self._rewrite_every = rewrite_every
+        self._superseded: list[Version] = []
 
     def loads(self) -> list[str]:
         """The ids of the loads applied so far, in order."""
@@ -43,30 +45,38 @@ class UpsertTable:
         """Apply a load that has at most one row per key. Returns False, doing nothing, if it was applied before."""
         if load_id in self.loads():
             return False
-        live = self._live_paths()
+        self.apply(rows, load_id)
+        return True
+
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Apply a load that is known to be new, without a look at all earlier ones."""
+        live = self._live()
         with self.folder.new_version(load_id) as version:
-            stored = self._read(live)
+            stored = self._read(list(live.values()))
             load = rows.withColumn(_LOAD_NO, F.lit(version.number)).to(stored.schema)
-            if len(live) >= self._rewrite_every:
+            rewrites = len(live) >= self._rewrite_every
+            if rewrites:
                 merged = latest_per_key(stored.unionByName(load), self._keys, self._order)
                 merged.write.parquet(f"{version.path}/whole")
             else:
                 load.write.parquet(f"{version.path}/changes")
-        return True
+        if rewrites:
+            self.folder.discard(self._superseded)
+            self._superseded = list(live)
 
     def read(self) -> DataFrame:
-        live = self._live_paths()
+        live = list(self._live().values())
         rows = self._read(live)
         return (latest_per_key(rows, self._keys, self._order) if len(live) > 1 else rows).drop(_LOAD_NO)
 
-    def _live_paths(self) -> list[str]:
-        """The loads since the last whole table, and that table."""
-        paths = []
-        for version in reversed(self.folder.versions()):
+    def _live(self) -> dict[Version, str]:
+        """The loads since the last whole table, and that table, each with its path."""
+        live = {}
+        for version in self.folder.newest_first():
             if self.folder.files.exists(f"{version.path}/whole"):
-                return [*paths, f"{version.path}/whole"]
-            paths.append(f"{version.path}/changes")
-        return paths
+                return live | {version: f"{version.path}/whole"}
+            live[version] = f"{version.path}/changes"
+        return live
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.schema(self._reader_schema).parquet(*paths)

@@ -2,14 +2,19 @@
 
 A job writes its tables into a new numbered subfolder, then drops an empty marker into
 ``_committed``. Readers see only marked versions, so a stopped job leaves the earlier output
-intact and never shows half of its own. Nothing is deleted: old versions are left to the
-storage's retention rules.
+intact and never shows half of its own. Markers are filed by the thousand, so finding the newest
+takes two short listings however long a stream has run. For other tools, the file ``_current``
+names the newest subfolder.
+
+A run removes only what it wrote itself. What earlier runs left is listed by ``superseded``.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -19,6 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.sources.files import Files
 
 MARKERS = "_committed"
+POINTER = "_current"
+MARKERS_PER_FOLDER = 1000
+
+_VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -37,29 +46,61 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
+        self._written: set[str] = set()
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. Older markers are listed only if the caller goes on that far."""
+        for folder in reversed(self.files.names(f"{self.root}/{MARKERS}")):
+            for marker in reversed(self.files.names(f"{self.root}/{MARKERS}/{folder}")):
+                name, _, tag = marker.partition("=")
+                yield Version(int(name.split("-")[0]), f"{self.root}/{name}", unquote(tag))
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        markers = (name.partition("=") for name in self.files.names(f"{self.root}/{MARKERS}"))
-        return [Version(int(name.split("-")[0]), f"{self.root}/{name}", unquote(tag)) for name, _, tag in markers]
+        return list(self.newest_first())[::-1]
+
+    def newest(self) -> Version | None:
+        return next(self.newest_first(), None)
 
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        newest = self.newest()
+        if newest is None:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return versions[-1]
+        return newest
 
     def tagged(self, tag: str) -> Version | None:
         """The newest version with that tag, if that work has been finished."""
-        return next((version for version in reversed(self.versions()) if version.tag == tag), None)
+        return next((version for version in self.newest_first() if version.tag == tag), None)
 
     @contextmanager
     def new_version(self, tag: str = "") -> Iterator[Version]:
-        """Hand out an empty location, which counts only if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        """Hand out an empty location, which counts only if the block ends without an error, and else is removed."""
+        newest = self.newest()
+        number = newest.number + 1 if newest else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        yield Version(number, f"{self.root}/{name}", tag)
-        self.files.write_bytes(f"{self.root}/{MARKERS}/{name}={quote(tag, safe='')}", b"")
+        version = Version(number, f"{self.root}/{name}", tag)
+        self._written.add(version.path)
+        try:
+            yield version
+        except Exception:
+            self.discard([version])
+            raise
+        marker = f"{number // MARKERS_PER_FOLDER:07d}/{name}={quote(tag, safe='')}"
+        self.files.write_bytes(f"{self.root}/{MARKERS}/{marker}", b"")
+        self.files.rewrite_bytes(f"{self.root}/{POINTER}", f"{name}\n".encode())
+
+    def discard(self, versions: Iterable[Version]) -> None:
+        """Remove the files of those of the versions that this object wrote. Their markers stay."""
+        for path in self._written.intersection(version.path for version in versions):
+            self.files.remove_folder(path)
+            self._written.remove(path)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Where each version replaces the last: the subfolders that neither the ``keep`` newest nor a writer need."""
+        needed = list(itertools.islice(self.newest_first(), max(keep, 1)))
+        named = filter(None, map(_VERSION_NAME.fullmatch, self.files.names(self.root)))
+        paths = [f"{self.root}/{name[0]}" for name in named if needed and int(name[1]) <= needed[0].number]
+        return [path for path in paths if path not in {version.path for version in needed}]
 
     def read_latest(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.latest().path}/{table}")

@@ -52,8 +52,8 @@ def start(
     """
 
     def write_once(rows: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if folder.tagged(tag):
+        tag, newest = f"batch-{batch_id}", folder.newest()
+        if newest and newest.tag == tag:
             # The rows must still be computed, for the stream's state to move on.
             rows.write.format("noop").mode("append").save()
         else:
@@ -69,4 +69,4 @@ def keep_current(
     aggregate: DataFrame, table: UpsertTable, every: str | None = None, large_state: bool = False
 ) -> StreamingQuery:
     """Upsert the groups of a streaming aggregate into a table whenever they change."""
-    return start(aggregate, table.folder, table.upsert, "update", every, large_state)
+    return start(aggregate, table.folder, table.apply, "update", every, large_state)
