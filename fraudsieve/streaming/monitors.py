@@ -57,7 +57,8 @@ def track_hourly_decisions(
 ) -> Monitor:
     """Requests, rejects and detected fraud per hour. A redelivered request counts once, within ``remember`` if set."""
     model = load_model(request_log.sparkSession, model_dir).model
-    answers = requests.answer(requests.first_deliveries(requests.addressed_to(request_log), remember), model)
+    outcomes = requests.answer(requests.addressed_to(request_log), model).drop("endpoint", "results", "payload")
+    answers = requests.first_deliveries(outcomes, remember)
     return _monitor(requests.count_per_hour(answers), ["hour_start"], output, every, large_state=True)
 
 

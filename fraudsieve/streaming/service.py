@@ -22,6 +22,7 @@ from fraudsieve.operators.preparation import examples, usable_rows
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import sharing_cache, write_parquet
+from fraudsieve.sources.appends import AppendedTables
 from fraudsieve.sources.model_store import SavedModel, load_model, load_notes, publish_model
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming.runner import start
@@ -44,10 +45,10 @@ class Answers:
     """What the service has written so far. The three tables grow together, a micro-batch at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.folder = VersionedFolder(spark, root)
+        self._tables = AppendedTables(spark, root, _SCHEMAS)
+        self.folder = self._tables.folder
 
-    def append(self, new_requests: DataFrame, model: Scorer, model_version: int | None, tag: str) -> None:
-        answers = requests.answer(new_requests, model)
+    def append(self, answers: DataFrame, model: Scorer, model_version: int | None, tag: str) -> None:
         decisions = requests.decisions(answers, model.width, "endpoint")
         batches = answers.where((F.col("endpoint") == BATCH_ENDPOINT) & F.col("reason").isNull())
         tables = {
@@ -55,21 +56,16 @@ class Answers:
             "batch_counts": batches.select("request_id", *requests.OUTCOME_COUNTS),
             "quarantine": requests.rejects(answers, model.width),
         }
-        with self.folder.new_version(tag) as version:
-            writes = [partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in tables.items()]
-            sharing_cache(answers, writes)
+        self._tables.append(tables, tag, partial(sharing_cache, answers))
 
     def decisions(self) -> DataFrame:
-        return self._read("decisions")
+        return self._tables.read("decisions")
 
     def batch_counts(self) -> DataFrame:
-        return self._read("batch_counts")
+        return self._tables.read("batch_counts")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
-
-    def _read(self, table: str) -> DataFrame:
-        return self.folder.read_all(table, _SCHEMAS[table])
+        return self._tables.read("quarantine")
 
 
 def _model_source(spark: SparkSession, model_dir: str, follow: bool) -> Callable[[], tuple[Scorer, int | None]]:
@@ -77,8 +73,8 @@ def _model_source(spark: SparkSession, model_dir: str, follow: bool) -> Callable
     published = VersionedFolder(spark, model_dir)
 
     def newest() -> tuple[str, int | None]:
-        versions = published.versions()
-        return (versions[-1].path, versions[-1].number) if versions else (model_dir, None)
+        version = published.newest()
+        return (version.path, version.number) if version else (model_dir, None)
 
     path, number = newest()
     model = load_model(spark, path).model
@@ -110,10 +106,15 @@ def serve(
     current_model = _model_source(spark, model_dir, follow_model)
     answers = Answers(spark, output)
 
-    def write(new_requests: DataFrame, tag: str) -> None:
-        answers.append(new_requests, *current_model(), tag)
+    def write(new_rows: DataFrame, tag: str) -> None:
+        model, version = current_model()
+        answers.append(requests.answer(new_rows, model) if follow_model else new_rows, model, version, tag)
 
-    new_requests = requests.first_deliveries(requests.addressed_to(request_log), remember)
+    arrivals = requests.addressed_to(request_log)
+    if not follow_model:
+        # A fixed model can be part of the stream's plan, so copies are dropped once the payloads are gone.
+        arrivals = requests.answer(arrivals, current_model()[0])
+    new_requests = requests.first_deliveries(arrivals, remember)
     return start(new_requests, answers.folder, write, every=every, large_state=True), answers
 
 
@@ -124,13 +125,11 @@ def refit_on_arrivals(
     output: str,
     every: str | None = None,
     trainer: Trainer = ForestTrainer(),
-    min_growth: float = 0.5,
 ) -> StreamingQuery:
-    """Collect labelled transactions under ``output``, and refit and publish whenever they have grown enough.
+    """Collect labelled transactions under ``output``, and refit on all of them and publish whenever more arrive.
 
-    Refitting only after growth by ``min_growth`` keeps the total cost within a few times that of the
-    last fit; other micro-batches touch only their own rows. Once a published model has a scaling
-    it is kept, since callers standardize their requests by it.
+    What arrives during a fit goes into the next one, and ``every``, such as ``"6 hours"``, spaces the
+    fits out. Once a published model has a scaling it is kept, since callers standardize their requests by it.
     """
     spark = transactions.sparkSession
     history = VersionedFolder(spark, output)
@@ -146,12 +145,12 @@ def refit_on_arrivals(
             history.files.write_json(f"{version.path}/classes_so_far.json", asdict(balance))
 
             fitted_on = load_notes(spark, model_dir).get("streamed_rows", 0)
-            if balance.has_both and balance.rows > fitted_on * (1 + min_growth):
+            if balance.has_both and balance.rows > fitted_on:
                 paths = [f"{load.path}/transactions" for load in (*earlier, version)]
                 refit(spark.read.schema(arrivals.schema).parquet(*paths), balance)
 
     def refit(rows: DataFrame, balance: ClassBalance) -> None:
-        kept = load_model(spark, model_dir).scaling if VersionedFolder(spark, model_dir).versions() else None
+        kept = load_model(spark, model_dir).scaling if VersionedFolder(spark, model_dir).newest() else None
         scaling = kept or Scaling.fit(rows, layout.features)
         fit = trainer.fit(TrainingSet(examples(rows, layout, scaling.vector()), layout.width, balance))
         notes = {"streamed_rows": balance.rows, "train_rows": balance.rows, "train_frauds": balance.frauds}

@@ -1,4 +1,5 @@
 import random
+import threading
 from datetime import timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.layout import LOADED_LINES, TRANSACTIONS
 from fraudsieve.models.forest import ForestTrainer
+from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.queries import scoring_sql, streams_sql
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import load_model, publish_model
@@ -171,9 +173,44 @@ def test_a_running_service_follows_the_refitted_model(spark, odd_dir, tmp_path):
         query.stop()
 
     decisions = answers.decisions().orderBy("request_id").collect()
-    assert [row.model_version for row in decisions] == [1, 1, 2, 2, 3]
+    assert [row.model_version for row in decisions] == [1, 1, 2, 3, 4]
     published = [load_model(spark, version.path) for version in VersionedFolder(spark, model_dir).versions()]
-    assert published[1].scaling == published[2].scaling
+    assert published[1].scaling == published[3].scaling
+    assert published[3].notes["train_rows"] == len(normals) + len(labelled[20:])
     for row in decisions:
         nodes = published[row.model_version - 1].model.to_table().to_pylist()
         assert row.fraud_probability == pytest.approx(brute_force.forest_probability(nodes, features), abs=5.1e-5)
+
+
+def test_requests_are_answered_by_the_old_model_while_a_refit_is_held_up(spark, odd_dir, tmp_path):
+    model_dir, fitting, may_finish = f"{tmp_path}/model", threading.Event(), threading.Event()
+    publish_model(spark, load_model(spark, table_path(odd_dir, "forest_nodes")), model_dir)
+
+    class HeldUp:
+        def fit(self, train):
+            fitting.set()
+            assert may_finish.wait(300)
+            return LogisticTrainer().fit(train)
+
+    def ask(request_id: int) -> None:
+        request = (request_id, None, "/predict", samples.START, samples.single([0.1] * 30))
+        samples.land(tmp_path, "scoring_requests", [request])
+        query.processAllAvailable()
+
+    samples.land(tmp_path, "scoring_requests", [])
+    samples.land(tmp_path, "card_transactions", samples.transactions(60))
+    arrivals = stream_table(spark, str(tmp_path), "scoring_requests")
+    labelled = stream_table(spark, str(tmp_path), "card_transactions")
+    query, answers = service.serve(arrivals, model_dir, f"{tmp_path}/answers", "200 milliseconds", follow_model=True)
+    refit = service.refit_on_arrivals(labelled, TRANSACTIONS, model_dir, f"{tmp_path}/seen", trainer=HeldUp())
+    try:
+        assert fitting.wait(300)
+        ask(1)
+        assert refit.isActive and answers.decisions().count() == 1
+        may_finish.set()
+        refit.awaitTermination()
+        ask(2)
+    finally:
+        may_finish.set()
+        query.stop()
+    assert sorted(answers.decisions().select("request_id", "model_version").collect()) == [(1, 1), (2, 2)]
