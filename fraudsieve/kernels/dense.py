@@ -131,7 +131,7 @@ def in_pieces(blocks: Iterable[np.ndarray], rows: int = 1024) -> Iterator[np.nda
     return (block[start : start + rows] for block in blocks for start in range(0, len(block), rows))
 
 
-def train_epoch(
+def train_share(
     state: Adam,
     sizes: Sequence[int],
     loss: Loss,
@@ -139,16 +139,17 @@ def train_epoch(
     dropout: float,
     batch_size: int,
     seed: Sequence[int],
+    share: slice,
     shard_no: int,
     blocks: Iterable[np.ndarray],
 ) -> np.ndarray:
-    """Take a shard's rows (features, then label) once, in shuffled batches.
+    """Shuffle a shard's rows (features, then label), and take a share of them in batches. The seed fixes the order.
 
     Returns sums for adding across shards: batch losses, batches, rows, then the final state times the rows.
     """
-    generator = np.random.default_rng([*seed, shard_no])
+    shuffler, generator = (np.random.default_rng([*seed, shard_no, stream]) for stream in (0, 1 + share.start))
     summed_loss, batches, rows = 0.0, 0, 0
-    for batch in in_pieces((block[generator.permutation(len(block))] for block in blocks), batch_size):
+    for batch in in_pieces((block[shuffler.permutation(len(block))[share]] for block in blocks), batch_size):
         layers = Layers(sizes, state.values.astype(batch.dtype))
         batch_loss, gradient = loss.with_gradient(layers, batch[:, :-1], batch[:, -1] == 1, dropout, generator)
         state = state.step(gradient.astype(float) / len(batch), rate)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.kernels.lists import RowFunction
@@ -17,12 +18,14 @@ from fraudsieve.kernels.trees import Trees
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.training import Fit, TrainingSet, for_estimator, in_fixed_order, shard_count
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import collect_if_small, scratch_dir
+from fraudsieve.runtime import cached, collect_if_small, concurrently, scratch_dir
 
 # A forest is sent to every scoring task. 100 full trees of depth 10 have a twentieth of this.
 MAX_NODES = 4_000_000
-# Spark ML caches about a kilobyte per row while it fits 100 trees.
+# Besides the binned features, Spark ML caches eight bytes per row for each tree that it is fitting.
 MAX_PARTITION_ROWS = 2_000_000
+# Spark ML adds the partition's number to the seed, so the seeds of two groups must lie further apart than that.
+_SEED_GAP = 1 << 24
 
 
 class Forest(Scorer):
@@ -106,6 +109,7 @@ class ForestTrainer:
     It is fitted as a regression on the 0/1 label, whose variance is half the Gini impurity and so
     ranks splits the same. Spark's classifier would merge sibling leaves of the same class, and lose
     their different fraud shares. Thresholds are chosen from ``max_bins`` quantiles of each feature.
+    The trees are fitted ``trees_per_fit`` at a time, each group on all rows, which bounds the cache per row.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -113,25 +117,30 @@ class ForestTrainer:
     trees: int = 100
     max_depth: int = 10
     max_bins: int = 32
+    trees_per_fit: int = 25
     seed: int = 42
 
-    def fit(self, train: TrainingSet) -> Fit:
-        estimator = RandomForestRegressor(
-            numTrees=self.trees,
+    def _estimator(self, first_tree: int, width: int) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            numTrees=min(self.trees_per_fit, self.trees - first_tree),
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            featureSubsetStrategy=str(math.isqrt(train.width)),
-            seed=self.seed,
+            featureSubsetStrategy=str(math.isqrt(width)),
+            seed=self.seed + first_tree * _SEED_GAP,
             weightCol="weight",
             cacheNodeIds=True,
-            checkpointInterval=-1,
         )
+
+    def fit(self, train: TrainingSet) -> Fit:
         # Single precision hides the last digits of the scaling, which vary with the order of its sums.
         examples = train.examples.withColumn("features", F.col("features").cast("array<float>"))
         rows = train.balance.rows
         ordered = in_fixed_order(examples, max(shard_count(rows), math.ceil(rows / MAX_PARTITION_ROWS)))
-        fitted = estimator.fit(for_estimator(ordered, _exactly_summable_weights(train.balance)))
-        return Fit(Forest(_node_table(ordered.sparkSession, fitted), train.width))
+        with cached(ordered.drop("row_id")) as kept:
+            weighted = for_estimator(kept, _exactly_summable_weights(train.balance))
+            firsts = range(0, self.trees, self.trees_per_fit)
+            groups = {first: self._estimator(first, train.width).fit(weighted) for first in firsts}
+        return Fit(Forest(_node_table(ordered.sparkSession, groups), train.width))
 
 
 def _exactly_summable_weights(balance: ClassBalance) -> tuple[float, float]:
@@ -141,14 +150,13 @@ def _exactly_summable_weights(balance: ClassBalance) -> tuple[float, float]:
     return normal, fraud
 
 
-def _node_table(spark: SparkSession, fitted: RandomForestRegressionModel) -> pa.Table:
+def _saved_nodes(spark: SparkSession, fitted: RandomForestRegressionModel, first_tree: int, path: str) -> DataFrame:
     """Spark ML shows Python its trees only through their saved form."""
-    path = f"{scratch_dir(spark, 'forest')}/model"
     fitted.write().session(spark).save(path)
     node = F.col("nodeData")
     weight, fraud_weight = node["impurityStats"][0], node["impurityStats"][1]
-    nodes = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree_no"),
+    return spark.read.parquet(f"{path}/data").select(
+        (F.col("treeID") + first_tree).alias("tree_no"),
         node["id"].alias("node_no"),
         (node["split"]["featureIndex"] + 1).alias("feature_pos"),
         F.coalesce(F.get(node["split"]["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("split_at"),
@@ -157,7 +165,13 @@ def _node_table(spark: SparkSession, fitted: RandomForestRegressionModel) -> pa.
         (weight - fraud_weight).alias("normal_weight"),
         fraud_weight.alias("fraud_weight"),
     )
-    table = collect_if_small(nodes, MAX_NODES)
+
+
+def _node_table(spark: SparkSession, groups: dict[int, RandomForestRegressionModel]) -> pa.Table:
+    """The nodes of all groups of trees, which are given by the number of their first tree."""
+    folder = scratch_dir(spark, "forest")
+    saves = [partial(_saved_nodes, spark, fitted, first, f"{folder}/{first}") for first, fitted in groups.items()]
+    table = collect_if_small(reduce(DataFrame.union, concurrently(spark, saves)), MAX_NODES)
     if table is None:
         raise ValueError(f"The forest has over {MAX_NODES} nodes; use fewer or shallower trees")
     ordered = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])

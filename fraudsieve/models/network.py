@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from fraudsieve.kernels.dense import Adam, Layers, Loss, train_epoch
+from fraudsieve.kernels.dense import Adam, Layers, Loss, train_share
 from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.shards import Shards
 from fraudsieve.models.training import Fit, TrainingSet
@@ -18,9 +20,11 @@ from fraudsieve.models.training import Fit, TrainingSet
 class NetworkTrainer:
     """Iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-    In each epoch every shard runs Adam over all its rows from the shared state, and the states are
-    then averaged by row count. With ``loss_on_probability`` the logistic loss is taken of the
-    sigmoid's output; switch it off for the usual log loss, whose scores are better calibrated.
+    The ``shards`` divide each batch among them, so an epoch has one Adam update per ``batch_size`` rows
+    whatever their number. They run side by side, and their states are averaged by row count
+    ``mixes_per_epoch`` times an epoch. On a large cluster, raise ``shards``, and ``batch_size`` with it.
+    With ``loss_on_probability`` the logistic loss is taken of the sigmoid's output; switch it off
+    for the usual log loss, whose scores are better calibrated.
     """
 
     name: ClassVar[str] = "NeuralNetwork"
@@ -30,21 +34,26 @@ class NetworkTrainer:
     learning_rate: float = 0.001
     epochs: int = 20
     batch_size: int = 512
+    shards: int = 4
+    mixes_per_epoch: int = 1
     loss_on_probability: bool = True
     seed: int = 42
 
     def fit(self, train: TrainingSet) -> Fit:
         if not self.hidden_units:
             raise ValueError("A network needs at least one hidden layer")
+        if self.shards < 1 or self.batch_size % self.shards or self.mixes_per_epoch < 1:
+            raise ValueError("The shards must divide the batch size, and be mixed at least once an epoch")
         sizes = (train.width, *self.hidden_units, 1)
         loss = Loss(train.balance.positive_only()[1], self.loss_on_probability)
+        settings = (sizes, loss, self.learning_rate, self.dropout, self.batch_size // self.shards)
         state = Adam.starting_at(Layers.random(sizes, self.seed).values)
-        epoch_losses = []
-        with Shards.of(train.examples, train.balance.rows, train.width, F.col("label"), element="float") as shards:
-            for epoch in range(self.epochs):
-                settings = (sizes, loss, self.learning_rate, self.dropout, self.batch_size, (self.seed, epoch))
-                sums = shards.total(partial(train_epoch, state, *settings))
-                summed_loss, batches, rows = sums[:3]
-                state = Adam.from_vector(sums[3:] / rows)
-                epoch_losses.append(float(summed_loss / batches))
-        return Fit(DenseModel(Layers(sizes, state.values)), epoch_losses)
+        tallies = np.zeros((self.epochs, 2))
+        with Shards.of(train.examples, self.shards, train.width, F.col("label"), element="float") as shards:
+            for epoch, part in product(range(self.epochs), range(self.mixes_per_epoch)):
+                share = slice(part, None, self.mixes_per_epoch)
+                sums = shards.total(partial(train_share, state, *settings, (self.seed, epoch), share))
+                tallies[epoch] += sums[:2]
+                if rows := sums[2]:
+                    state = Adam.from_vector(sums[3:] / rows)
+        return Fit(DenseModel(Layers(sizes, state.values)), [float(summed / batches) for summed, batches in tallies])

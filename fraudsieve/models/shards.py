@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.models.training import in_fixed_order, shard_count
+from fraudsieve.models.training import in_fixed_order
 from fraudsieve.runtime import cached
 
 BLOCK_ROWS = 1 << 16
@@ -69,14 +69,14 @@ class Shards:
     def of(
         cls,
         examples: DataFrame,
-        rows: int,
+        count: int,
         width: int,
         *tags: Column,
         element: str = "double",
         block_rows: int = BLOCK_ROWS,
     ) -> Iterator[Shards]:
-        """Deal out ``rows`` examples by their id. A matrix row is the features followed by the tags."""
-        count, columns = shard_count(rows), width + len(tags)
+        """Deal the examples to ``count`` shards by their id. A matrix row is the features followed by the tags."""
+        columns = width + len(tags)
         numbers = F.concat("features", F.array(*(tag.cast("double") for tag in tags))).cast(f"array<{element}>")
         ordered = in_fixed_order(examples.select("row_id", numbers.alias("numbers")), count)
         packed = ordered.select("numbers").mapInArrow(partial(_pack, block_rows * columns), "block binary")

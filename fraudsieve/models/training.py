@@ -33,7 +33,7 @@ class TrainingSet:
 
 
 def shard_count(rows: int) -> int:
-    """Into how many shards to deal the rows. It depends on them alone, so any cluster fits the same model.
+    """Over how many tasks to sum exact statistics. It depends on the rows alone, so any cluster fits the same model.
 
     Each shard costs a model-sized message per pass, so their number and their size both grow with
     the root of the rows: 7 shards for 80,000 rows, and 7,000 for 100 billion.

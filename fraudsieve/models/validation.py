@@ -19,11 +19,11 @@ from fraudsieve.kernels.newton import logistic_sums
 from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.shards import Shards
-from fraudsieve.models.training import Trainer, TrainingSet
+from fraudsieve.models.training import Trainer, TrainingSet, shard_count
 from fraudsieve.operators.metrics import class_aggregates, roc_auc
 from fraudsieve.operators.records import with_scores
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import cached, concurrently, local_frame
+from fraudsieve.runtime import cached, local_frame
 
 FOLDS = 4
 MAX_NEWTON_PASSES = 100
@@ -64,7 +64,8 @@ def out_of_fold_scores(folds: Folds, trainer: Trainer) -> DataFrame:
     numbers = range(len(folds.held_out))
     for fold_no in numbers:
         folds.rest(fold_no).require_both()
-    models = concurrently(folds.examples.sparkSession, [partial(folds.fit_without, no, trainer) for no in numbers])
+    # In turn, so that only one fit caches its working data at a time.
+    models = [folds.fit_without(fold_no, trainer) for fold_no in numbers]
     scored = (with_scores(folds.fold(fold_no), model) for fold_no, model in enumerate(models))
     return reduce(DataFrame.unionByName, scored).drop("features")
 
@@ -83,8 +84,8 @@ def fit_logistic_grid(folds: Folds, trials: Sequence[tuple[float, int]]) -> list
     penalized = np.append(np.ones(folds.width), 0)
 
     best, step, best_loss = np.zeros((len(trials), terms)), np.zeros((len(trials), terms)), np.full(len(trials), np.inf)
-    rows = sum(balance.rows for balance in folds.held_out)
-    with Shards.of(folds.examples, rows, folds.width, F.lit(1), F.col("label"), F.col("fold_no")) as shards:
+    count = shard_count(sum(balance.rows for balance in folds.held_out))
+    with Shards.of(folds.examples, count, folds.width, F.lit(1), F.col("label"), F.col("fold_no")) as shards:
         for _ in range(MAX_NEWTON_PASSES):
             tried = best + step
             sums = shards.total(partial(logistic_sums, tried, class_weights, left_out)).reshape(len(trials), -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fraudsieve.kernels.dense import Adam, Layers, Loss, measure_shard
 from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.shards import Shards
+from fraudsieve.models.training import shard_count
 from fraudsieve.operators.preparation import Preparation
 from fraudsieve.runtime import local_frame
 from fraudsieve.sources.model_store import SavedModel, publish_model
@@ -27,37 +29,49 @@ class _Progress:
     losses: list[list]
 
     @classmethod
-    def resume(cls, folder: VersionedFolder) -> _Progress | None:
-        if not folder.versions():
+    def resume(cls, folder: VersionedFolder, inputs: str) -> _Progress | None:
+        version = folder.tagged(inputs)
+        if version is None:
             return None
-        path = folder.latest().path
+        path = version.path
         state, gradient = (np.frombuffer(folder.files.read_bytes(f"{path}/{name}")) for name in ("state", "gradient"))
         return cls(Adam.from_vector(state), gradient, folder.files.read_json(f"{path}/losses.json"))
 
-    def store(self, folder: VersionedFolder) -> None:
-        with folder.new_version() as version:
+    def store(self, folder: VersionedFolder, inputs: str) -> None:
+        with folder.new_version(inputs) as version:
             folder.files.write_bytes(f"{version.path}/state", self.state.to_vector().tobytes())
             folder.files.write_bytes(f"{version.path}/gradient", self.gradient.tobytes())
             folder.files.write_json(f"{version.path}/losses.json", self.losses)
 
 
+def _fingerprint(preparation: Preparation, network: DenseModel, learning_rate: float) -> str:
+    """A digest of all that the updates depend on. The rows enter by a checksum that ignores their order."""
+    layout = preparation.layout
+    row_hash = F.xxhash64(layout.key_column(), layout.label_column(), layout.vector())
+    checksum = preparation.rows.agg(F.bit_xor(row_hash)).first()[0]
+    settings = checksum, preparation.split, preparation.scaling.row_count, tuple(network.layers.sizes), learning_rate
+    return hashlib.sha256(repr(settings).encode() + network.layers.values.tobytes()).hexdigest()
+
+
 def continue_training(
     preparation: Preparation, network: DenseModel, output: str, updates: int = 20, learning_rate: float = 0.001
 ) -> DataFrame:
     """Make Adam updates from the exact gradient over the whole training split, without dropout.
 
     Returns ``train_loss`` and ``test_loss`` after each number of updates from 0. One pass gives both
-    losses and the gradient. Progress is kept in ``<output>/progress``, and a later call with the same
-    output goes on from there. The updated network is published at ``<output>/model``.
+    losses and the gradient. Progress is kept in ``<output>/progress``. A later call goes on from there if
+    it has the same rows, split, network and rate, and otherwise starts afresh. The updated network is
+    published at ``<output>/model``.
     """
     spark = preparation.rows.sparkSession
     balance = preparation.split.train_balance.require_both()
     loss, sizes = Loss(balance.positive_only()[1]), network.layers.sizes
     folder = VersionedFolder(spark, f"{output}/progress")
-    progress = _Progress.resume(folder)
+    inputs = _fingerprint(preparation, network, learning_rate)
+    progress = _Progress.resume(folder, inputs)
 
     tags = (F.col("label"), F.col("split") == "test")
-    with Shards.of(preparation.examples(), preparation.split.row_count, network.width, *tags) as shards:
+    with Shards.of(preparation.examples(), shard_count(preparation.split.row_count), network.width, *tags) as shards:
         while progress is None or len(progress.losses) <= updates:
             if progress is None:
                 state, losses = Adam.starting_at(network.layers.values), []
@@ -67,7 +81,7 @@ def continue_training(
             train_loss, test_loss, test_rows = sums[:3]
             measured = [len(losses), train_loss / balance.rows, test_loss / test_rows if test_rows else None]
             progress = _Progress(state, sums[3:] / balance.rows, [*losses, measured])
-            progress.store(folder)
+            progress.store(folder, inputs)
 
     updated = DenseModel(Layers(sizes, progress.state.values))
     notes = {"updates": len(progress.losses) - 1, "train_rows": balance.rows, "train_frauds": balance.frauds}

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.kernels.dense import Adam, Layers, Loss
+from fraudsieve.kernels.dense import Adam, Layers, Loss, train_share
 from fraudsieve.layout import TRANSACTIONS
 from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.forest import Forest, ForestTrainer
@@ -17,7 +17,11 @@ from fraudsieve.runtime import local_frame
 from fraudsieve.sources.tables import read_table
 from tests import brute_force, samples
 
-SMALL_TRAINERS = [LogisticTrainer(), ForestTrainer(trees=5, max_depth=4), NetworkTrainer(hidden_units=(6, 3), epochs=2)]
+SMALL_TRAINERS = [
+    LogisticTrainer(),
+    ForestTrainer(trees=5, max_depth=4, trees_per_fit=3),
+    NetworkTrainer(hidden_units=(6, 3), epochs=2, mixes_per_epoch=2),
+]
 
 
 def examples_of(spark, rows: np.ndarray, labels: np.ndarray):
@@ -63,13 +67,35 @@ def test_every_row_is_in_one_bounded_block_and_tree_sums_are_whole(spark, points
         return sum((np.append(block.sum(axis=0), [len(block), len(block) > 100]) for block in blocks), np.zeros(7))
 
     rows, labels = points
-    with Shards.of(examples_of(spark, rows, labels), 100_000, 4, F.col("label"), block_rows=100) as shards:
+    with Shards.of(examples_of(spark, rows, labels), 7, 4, F.col("label"), block_rows=100) as shards:
         sums = [shards.total(tally, fan_in) for fan_in in (256, 2)]
     assert shards.count == 7
     for found in sums:
         assert found == pytest.approx([*rows.sum(axis=0), labels.sum(), len(rows), 0])
 
 
+def test_the_shares_of_an_epoch_take_every_row_once(monkeypatch):
+    seen, block = [], np.column_stack([np.arange(100.0), np.zeros(100)])
+
+    def note(_, layers, rows, *__):
+        seen.extend(rows[:, 0])
+        return 0.0, np.zeros_like(layers.values)
+
+    monkeypatch.setattr(Loss, "with_gradient", note)
+    state = Adam.starting_at(Layers.random((1, 1), 0).values)
+    for part in range(3):
+        train_share(state, (1, 1), Loss(1), 0.1, 0, 8, (0, 0), slice(part, None, 3), 0, [block[:60], block[60:]])
+    assert sorted(seen) == list(range(100)) != seen
+
+
+def test_groups_of_trees_make_one_forest_of_different_trees(spark, points):
+    train = TrainingSet.of(examples_of(spark, *points), 4)
+    nodes = ForestTrainer(trees=5, max_depth=2, trees_per_fit=2).fit(train).model.to_table().to_pandas()
+    roots = nodes[nodes.node_no == 0]
+    assert roots.tree_no.tolist() == list(range(5)) and roots.fraud_weight.nunique() == 5
+    assert (roots.normal_weight + roots.fraud_weight).tolist() == pytest.approx([5000] * 5, rel=0.1)
+
+
 def test_empty_shards_do_no_harm(spark, points):
     examples = examples_of(spark, points[0][:3], np.array([0, 1, 0]))
     claimed = TrainingSet(examples, 4, ClassBalance(normals=100_000, frauds=1))
