@@ -19,8 +19,9 @@ from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_csv, prepare_table
 from fraudsieve.queries import evaluation, preparation, scoring, streams, training
 from fraudsieve.sources.csv_files import read_csv
-from fraudsieve.sources.prepared import FORMATS, PreparedFiles
+from fraudsieve.sources.prepared import FORMATS, PreparedFiles, open_prepared
 from fraudsieve.sources.tables import read_at, stream_at
+from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming import monitors
 from fraudsieve.streaming.service import refit_on_arrivals, serve
 
@@ -57,6 +58,16 @@ def _prepare_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     print(files.path, json.dumps(files.report()), sep="\n")
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the current splits to train.csv and test.csv in a folder, for other tools."""
+    PreparedFiles.latest(spark, args.prepared).export(args.folder)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the subfolders that reruns of prepare, publish, answer or backfill have replaced."""
+    print(*VersionedFolder(spark, args.output).superseded(args.keep), sep="\n")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, record and compare the three models on prepared splits."""
     outcome = train.train_and_compare(spark, args.prepared, args.record, args.experiment)
@@ -65,14 +76,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate a model on the prepared training split, and report each fold."""
-    splits = PreparedFiles.latest(spark, args.prepared).splits()
+    splits = open_prepared(spark, args.prepared).splits()
     _, folds = train.cross_validate(splits, TRAINERS[args.kind], args.output)
     print(*(json.dumps(fold.asDict()) for fold in folds), sep="\n")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model on the prepared training split and publish it for scoring."""
-    print(train.fit_and_publish(PreparedFiles.latest(spark, args.prepared), args.model, TRAINERS[args.kind]).path)
+    print(train.fit_and_publish(open_prepared(spark, args.prepared), args.model, TRAINERS[args.kind]).path)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +112,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refit and republish a model whenever the labelled transactions in a folder have grown by half."""
+    """Refit and republish a model whenever more labelled transactions land in a folder."""
     arrivals = stream_at(spark, args.transactions, "card_transactions")
     query = refit_on_arrivals(arrivals, TRANSACTIONS, args.model, args.output, args.every, TRAINERS[args.kind])
     query.awaitTermination()
@@ -164,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     preparing.add_argument("--scale-on-train", action="store_true", help="keep the holdout out of the scaling")
     deliveries = job("prepare-deliveries", _prepare_deliveries, "files output")
     deliveries.add_argument("--format", choices=FORMATS, default="csv")
+    job("export", _export, "prepared folder")
+    job("superseded", _superseded, "output").add_argument("--keep", type=int, default=1, help="versions to leave out")
     job("train", _train, "prepared record", recorded)
     job("cross-validate", _cross_validate, "prepared output", kind)
     job("publish", _publish, "prepared model", kind)

@@ -102,20 +102,40 @@ class Scaling:
         Each value's offset from one row, and its square, are added up. Such plain sums keep pace with the
         scan, and are exactly 0 for a constant. If that row proves an outlier, they are taken again around the means.
         """
-        first = rows.select(pack(features)).first()
-        if first is None:
+        origin = cls.origin(rows, features)
+        if origin is None:
             return cls(list(features), 0, [None] * len(features), [None] * len(features))
-        scaling = cls._fit_around(first[0], rows, features)
-        statistics = zip(first[0], scaling.means, scaling.deviations, strict=True)
-        if any(abs(origin - mean) > OUTLIER_DEVIATIONS * deviation for origin, mean, deviation in statistics):
-            return cls._fit_around(scaling.means, rows, features)
+        return cls.from_sums(rows, features, origin, *cls._sum_around(origin, rows, features))
+
+    @staticmethod
+    def origin(rows: DataFrame, features: Sequence[str]) -> list[float] | None:
+        first = rows.select(pack(features)).first()
+        return first and first[0]
+
+    @staticmethod
+    def terms(origin: Sequence[float], features: Sequence[str]) -> list[str]:
+        """The expressions to add up over the rows: all offsets from the origin, then their squares."""
+        offsets = [f"({as_double(name)} - {literal(value)})" for name, value in zip(features, origin, strict=True)]
+        return [*offsets, *(f"{offset} * {offset}" for offset in offsets)]
+
+    @classmethod
+    def from_sums(
+        cls, rows: DataFrame, features: Sequence[str], origin: Sequence[float], count: int, sums: Sequence[float]
+    ) -> Scaling:
+        """Finish the sums of ``terms``. The rows are read again only if the origin was an outlier."""
+        scaling = cls._finish(origin, features, count, sums)
+        statistics = zip(origin, scaling.means, scaling.deviations, strict=True)
+        if any(abs(value - mean) > OUTLIER_DEVIATIONS * deviation for value, mean, deviation in statistics):
+            return cls._finish(scaling.means, features, *cls._sum_around(scaling.means, rows, features))
         return scaling
 
     @classmethod
-    def _fit_around(cls, origin: Sequence[float], rows: DataFrame, features: Sequence[str]) -> Scaling:
-        offsets = [f"({as_double(name)} - {literal(value)})" for name, value in zip(features, origin, strict=True)]
-        terms = [*offsets, *(f"{offset} * {offset}" for offset in offsets)]
-        count, sums = rows.selectExpr("count(*)", f"array({', '.join(f'sum({term})' for term in terms)})").first()
+    def _sum_around(cls, origin: Sequence[float], rows: DataFrame, features: Sequence[str]) -> tuple[int, list[float]]:
+        sums = ", ".join(f"sum({term})" for term in cls.terms(origin, features))
+        return rows.selectExpr("count(*)", f"array({sums})").first()
+
+    @classmethod
+    def _finish(cls, origin: Sequence[float], features: Sequence[str], count: int, sums: Sequence[float]) -> Scaling:
         means, deviations = [], []
         for value, summed, squared in zip(origin, sums[: len(features)], sums[len(features) :], strict=True):
             means.append(value + summed / count)

@@ -7,8 +7,10 @@ that order. Once the cut is known, the split is a plain filter: no table is ever
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -73,13 +75,16 @@ def exact_split(
     share: float = TRAIN_SHARE,
     seed: int = SEED,
     max_cells: int = MAX_CELLS,
+    first_pass: Callable[[Callable[[Column], Column]], pa.Table] | None = None,
 ) -> ExactSplit:
     """Split off exactly ``train_size`` rows, and count their classes. Keys must be unique.
 
     Hashes are uniform, so the cut lies close to ``share`` of their range. One pass counts the rows
     in fine cells around that point, and the cut is the end of the cell where the size is reached.
     If it is reached inside a cell, the search goes on there. The label plays no part in the draw.
-    ``about_rows`` saves counting the rows first; a poor guess costs passes, never exactness.
+    ``about_rows`` saves counting the rows first; a poor guess costs passes, never exactness. A caller that
+    scans the rows anyway can make the ``first_pass`` itself: given the cell of a hash, it returns ``cell``,
+    ``rows`` and ``frauds``.
     """
     hashes = rows.select(draw(key, seed).alias("hash"), label.alias("label"))
     about_rows = rows.count() if about_rows is None else about_rows
@@ -88,7 +93,9 @@ def exact_split(
     row_count = None
     while True:
         unused_digits = next(digits for digits in range(HASH_DIGITS) if (high - low) // 16**digits < max_cells)
-        cells = _count_cells(hashes, low, high, HASH_DIGITS - unused_digits)
+        cell_of = partial(_cell, low, high, HASH_DIGITS - unused_digits)
+        count = first_pass if first_pass and row_count is None else partial(_count_cells, hashes)
+        cells = count(cell_of).sort_by("cell")
         sizes = cells["rows"].to_numpy()
         if row_count not in (None, sizes.sum()):
             raise RuntimeError(f"The input no longer has {row_count} rows; it changed while being split")
@@ -103,16 +110,18 @@ def exact_split(
             return ExactSplit(_spell(high), seed, row_count, ClassBalance(int(counted[reached]) - frauds, frauds))
 
 
-def _count_cells(hashes: DataFrame, low: int, high: int, digits: int) -> pa.Table:
-    """Rows and frauds in hash order: one cell below ``low``, one per hash prefix, and one from ``high``."""
-    value = F.col("hash")
-    cell = (
+def _cell(low: int, high: int, digits: int, value: Column) -> Column:
+    """In hash order there is one cell below ``low``, one per hash prefix, and one from ``high``."""
+    return (
         F.when(value < _spell(low), _BEFORE_ALL)
         .when(value >= _spell(high), _PAST_ALL)
         .otherwise(F.substring(value, 1, digits))
     )
+
+
+def _count_cells(hashes: DataFrame, cell_of: Callable[[Column], Column]) -> pa.Table:
     frauds = F.count_if(F.col("label") == 1).alias("frauds")
-    return hashes.groupBy(cell.alias("cell")).agg(F.count("*").alias("rows"), frauds).toArrow().sort_by("cell")
+    return hashes.groupBy(cell_of(F.col("hash")).alias("cell")).agg(F.count("*").alias("rows"), frauds).toArrow()
 
 
 def _cell_bounds(cell: str, low: int, high: int) -> tuple[int, int]:

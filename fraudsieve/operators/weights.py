@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def class_report(total: int, frauds: int, normals: int) -> dict[str, int | float | None]:
+    """The figures of ``count_classes``, from counts that are already known."""
+    counts = {"total_records": total, "fraud_cases": frauds, "normal_cases": normals}
+    return counts | {"other_cases": total - frauds - normals, "fraud_share": frauds / total if total else None}
+
+
 def count_classes(table: DataFrame, label: Column) -> DataFrame:
     """One row: all records, frauds, normals, those of another or no class, and the share of fraud."""
     total, frauds, normals = F.count("*"), F.count_if(label == 1), F.count_if(label == 0)

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.layout import CSV_DELIVERY, Layout
 from fraudsieve.operators.preparation import Preparation, unusable_rows
-from fraudsieve.operators.weights import count_classes
-from fraudsieve.runtime import concurrently, scratch_dir, spread, write_parquet
+from fraudsieve.runtime import concurrently, scratch_dir, spread
 from fraudsieve.sources.csv_files import read_lines
 from fraudsieve.sources.line_store import LineStore
-from fraudsieve.sources.prepared import PreparedFiles, write_splits
+from fraudsieve.sources.prepared import PreparedFiles, write_splits, write_splits_and_quarantine
 from fraudsieve.sources.tables import read_at
 from fraudsieve.sources.versions import VersionedFolder
 
@@ -29,9 +28,17 @@ def prepare_table(
     scale_on_train: bool = False,
     tag: str = "",
 ) -> PreparedFiles:
-    """Prepare a typed table, replacing the earlier output. Unusable rows are quarantined with a reason."""
-    fit = partial(Preparation.fit, table, layout, scale_on_train)
-    return _prepare(table, layout, fit, unusable_rows(table, layout), output, file_format, tag)[0]
+    """Prepare a typed table, replacing the earlier output. Unusable rows are quarantined with a reason.
+
+    The table is read twice: for the counts, the split and the scaling, and to write it. CSV splits cannot
+    carry the unusable rows along, and ``scale_on_train`` has to know the split first; each adds a pass.
+    """
+    preparation = Preparation.fit(table, layout, scale_on_train)
+    if file_format == "parquet":
+        write = partial(write_splits_and_quarantine, table, preparation)
+    else:
+        write = partial(_write_apart, preparation, unusable_rows(table, layout), file_format)
+    return _store(preparation, write, output, tag)
 
 
 def prepare_csv(
@@ -50,36 +57,24 @@ def prepare_csv(
     lines = read_at(spark, source, "transaction_lines") if source_is_line_table else read_lines(spark, source)
     store = LineStore(spark, scratch_dir(spark, "lines"), layout)
     store.append(spread(lines))
-    table = store.transactions()
-    return _prepare(table, layout, partial(Preparation.fit, table, layout), store.quarantine(), output, file_format)
-
+    preparation = Preparation.fit(store.transactions(), layout)
+    return _store(preparation, partial(_write_apart, preparation, store.quarantine(), file_format), output), preparation
 
-def _prepare(
-    table: DataFrame,
-    layout: Layout,
-    fit: Callable[[], Preparation],
-    quarantine: DataFrame,
-    output: str,
-    file_format: str,
-    tag: str = "",
-) -> tuple[PreparedFiles, Preparation]:
-    spark = table.sparkSession
-    folder = VersionedFolder(spark, output)
-    with folder.new_version(tag) as version:
 
-        def fit_and_write() -> Preparation:
-            preparation = fit()
-            write_splits(preparation, version.path, file_format)
-            return preparation
+def _write_apart(preparation: Preparation, quarantine: DataFrame, file_format: str, path: str) -> None:
+    set_aside = partial(quarantine.write.parquet, f"{path}/quarantine")
+    concurrently(quarantine.sparkSession, [partial(write_splits, preparation, path, file_format), set_aside])
 
-        def set_aside() -> int:
-            return write_parquet(quarantine, f"{version.path}/quarantine").count()
 
-        counting = count_classes(table, layout.label_column()).first
-        preparation, quarantined, classes = concurrently(spark, [fit_and_write, set_aside, counting])
+def _store(preparation: Preparation, write: Callable[[str], None], output: str, tag: str = "") -> PreparedFiles:
+    spark = preparation.rows.sparkSession
+    folder = VersionedFolder(spark, output)
+    with folder.new_version(tag) as version:
+        write(version.path)
+        files = PreparedFiles(spark, version.path)
         usable, train_rows = preparation.split.row_count, preparation.split.train_balance.rows
-        sizes = {"quarantined": quarantined, "train_rows": train_rows, "test_rows": usable - train_rows}
-        report = {**classes.asDict(), **sizes}
+        sizes = {"quarantined": files.quarantine().count(), "train_rows": train_rows, "test_rows": usable - train_rows}
+        report = preparation.classes | sizes
         folder.files.write_json(f"{version.path}/report.json", report)
     log.info("Prepared %s: %s", version.path, report)
-    return PreparedFiles(spark, version.path), preparation
+    return files

@@ -21,10 +21,10 @@ from fraudsieve.operators.metrics import COUNTS, METRICS, evaluate
 from fraudsieve.operators.preparation import Splits, first_example
 from fraudsieve.operators.run_log import COMPARED_METRICS, LOSS_EVERY, LOSS_METRIC
 from fraudsieve.runtime import concurrently, local_frame, write_parquet
-from fraudsieve.sources.experiments import Entry, ExperimentRecord
+from fraudsieve.sources.experiments import LOGGED_VALUES, ExperimentRecord
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import SavedModel, publish_model, save_model
-from fraudsieve.sources.prepared import PreparedFiles
+from fraudsieve.sources.prepared import PlainFiles, PreparedFiles, open_prepared
 from fraudsieve.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -98,12 +98,17 @@ def for_saving(fit: Fit, trainer: Trainer, splits: Splits) -> SavedModel:
 def run_experiment(
     splits: Splits, trainers: Sequence[Trainer], record_dir: str, experiment: str = DEFAULT_EXPERIMENT
 ) -> Outcome:
-    """Fit and evaluate each model, and add one run for each, with its model, to the experiment record."""
+    """Fit and evaluate each model, and add one run for each, with its model, to the experiment record.
+
+    If that fails, the runs are recorded as ``FAILED`` with their settings, and the error is raised.
+    """
     spark = splits.train.sparkSession
     names = [trainer.name for trainer in trainers]
     if len(set(names)) < len(names):
         raise ValueError(f"Runs that are recorded together need different names, not {names}")
-    with ExperimentRecord(spark, record_dir).new_entry(experiment) as entry:
+    runs = [(trainer.name, [(name, str(value)) for name, value in asdict(trainer).items()]) for trainer in trainers]
+    runs = local_frame(spark, runs, "run_name string, params map<string, string>").coalesce(1)
+    with ExperimentRecord(spark, record_dir).new_entry(experiment, planned=runs) as entry:
         fits = fit_models(splits, trainers)
 
         def score_holdout() -> Outcome:
@@ -116,7 +121,7 @@ def run_experiment(
             for trainer, fit in zip(trainers, fits, strict=True)
         ]
         outcome = concurrently(spark, [score_holdout, *saves])[0]
-        _record(spark, entry, trainers, fits, outcome.comparison)
+        entry.write(runs, _metrics(spark, trainers, fits, outcome.comparison))
         report = comparison_report(outcome.comparison)
         Files(spark).write_bytes(f"{entry.path}/comparison.txt", f"{report}\n".encode())
     log.info("Recorded %s", entry.path)
@@ -128,23 +133,20 @@ def _store_model(splits: Splits, saved: SavedModel, run_folder: str) -> None:
     save_model(spark, saved, f"{run_folder}/model")
     example = first_example(splits.test).first() if saved.model.kind == "network" else None
     if example:
-        values = dict(zip(scaled_names(splits.scaling.features), example.features, strict=True))
+        names = scaled_names(name.removesuffix("_scaled") for name in splits.scaling.features)
+        values = dict(zip(names, example.features, strict=True))
         Files(spark).write_json(f"{run_folder}/input_example.json", {"row_id": example.row_id, "features": values})
 
 
-def _record(
-    spark: SparkSession, entry: Entry, trainers: Sequence[Trainer], fits: Sequence[Fit], comparison: Sequence[Row]
-) -> None:
-    runs, values = [], []
+def _metrics(
+    spark: SparkSession, trainers: Sequence[Trainer], fits: Sequence[Fit], comparison: Sequence[Row]
+) -> DataFrame:
+    values = []
     for trainer, fit, figures in zip(trainers, fits, comparison, strict=True):
-        runs.append((trainer.name, [(name, str(value)) for name, value in asdict(trainer).items()]))
         values += [(trainer.name, name, 0, figures[name]) for name in METRICS]
         kept_epochs = range(LOSS_EVERY - 1, len(fit.epoch_losses), LOSS_EVERY)
         values += [(trainer.name, LOSS_METRIC, epoch, fit.epoch_losses[epoch]) for epoch in kept_epochs]
-    entry.write(
-        local_frame(spark, runs, "run_name string, params map<string, string>").coalesce(1),
-        local_frame(spark, values, "run_name string, metric_name string, step_no int, metric_value double").coalesce(1),
-    )
+    return local_frame(spark, values, LOGGED_VALUES).coalesce(1)
 
 
 def train_and_compare(
@@ -154,8 +156,8 @@ def train_and_compare(
     experiment: str = DEFAULT_EXPERIMENT,
     trainers: Sequence[Trainer] = ALL_TRAINERS,
 ) -> Outcome:
-    """Run all three kinds of model on the prepared train and test files."""
-    return run_experiment(PreparedFiles.latest(spark, prepared_dir).splits(), trainers, record_dir, experiment)
+    """Run all three kinds of model on prepared splits, or on a plain ``train.csv`` and ``test.csv``."""
+    return run_experiment(open_prepared(spark, prepared_dir).splits(), trainers, record_dir, experiment)
 
 
 def cross_validate(splits: Splits, trainer: Trainer, output: str) -> tuple[DataFrame, list[Row]]:
@@ -175,7 +177,7 @@ def cross_validate(splits: Splits, trainer: Trainer, output: str) -> tuple[DataF
 
 
 def fit_and_publish(
-    prepared: PreparedFiles, model_dir: str, trainer: Trainer = ForestTrainer(), tag: str = ""
+    prepared: PreparedFiles | PlainFiles, model_dir: str, trainer: Trainer = ForestTrainer(), tag: str = ""
 ) -> Version:
     """Fit a model on the prepared train files alone, and publish it with its scaling and feature order."""
     splits = prepared.splits()

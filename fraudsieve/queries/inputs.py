@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.layout import TRANSACTIONS
-from fraudsieve.operators.preparation import Preparation
+from fraudsieve.operators.preparation import Preparation, Splits
+from fraudsieve.plans.prepare import prepare_table
+from fraudsieve.runtime import scratch_dir
 from fraudsieve.sources.tables import read_table
 
 
@@ -16,3 +18,8 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared(spark: SparkSession, data_dir: str) -> Preparation:
     """The usable transactions, standardized over all of them and split exactly 80/20."""
     return Preparation.fit(transactions(spark, data_dir), TRANSACTIONS)
+
+
+def stored_splits(spark: SparkSession, data_dir: str) -> Splits:
+    """The same splits, written once, for work that passes over them several times."""
+    return prepare_table(transactions(spark, data_dir), TRANSACTIONS, scratch_dir(spark, "prepared")).splits()

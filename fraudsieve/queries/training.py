@@ -24,7 +24,7 @@ from fraudsieve.plans import train
 from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_table
-from fraudsieve.queries.inputs import prepared, transactions
+from fraudsieve.queries.inputs import prepared, stored_splits, transactions
 from fraudsieve.runtime import cached, concurrently, local_frame, scratch_dir, spread
 from fraudsieve.sources.model_store import SavedModel, load_dense, load_forest, load_model, publish_model
 from fraudsieve.sources.tables import table_path
@@ -33,7 +33,7 @@ C_VALUES = (0.001, 0.01, 0.1, 1.0)
 
 
 def _single_run(spark: SparkSession, data_dir: str, trainer: Trainer) -> DataFrame:
-    outcome = train.run_experiment(prepared(spark, data_dir).splits(), [trainer], scratch_dir(spark, "runs"))
+    outcome = train.run_experiment(stored_splits(spark, data_dir), [trainer], scratch_dir(spark, "runs"))
     return outcome.predictions.select(
         F.col("row_id").alias("txn_id"),
         "label",
@@ -90,7 +90,7 @@ def raw_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one standard deviation of each feature does to the odds of fraud, at the logistic model's optimum."""
-    (fit,) = train.fit_models(prepared(spark, data_dir).splits(), [LogisticTrainer()])
+    (fit,) = train.fit_models(stored_splits(spark, data_dir), [LogisticTrainer()])
     *weights, intercept = fit.model.layers.values.tolist()
     terms = enumerate(zip(("intercept", *FEATURES), (intercept, *weights), strict=True))
     return local_frame(

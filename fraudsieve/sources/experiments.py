@@ -13,12 +13,13 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.runtime import concurrently
+from fraudsieve.runtime import concurrently, local_frame
 from fraudsieve.sources.tables import SCHEMAS
 from fraudsieve.sources.versions import VersionedFolder
 
 RUN_SCHEMA = SCHEMAS["training_runs"].replace("run_id bigint", "run_id string")
 METRIC_SCHEMA = SCHEMAS["run_metric_log"].replace("run_id bigint", "run_id string")
+LOGGED_VALUES = "run_name string, metric_name string, step_no int, metric_value double"
 
 
 def _now() -> Column:
@@ -37,7 +38,7 @@ class Entry:
         """Where a run's model and other files go."""
         return f"{self.path}/files/{quote(run_name, safe='')}"
 
-    def write(self, runs: DataFrame, metrics: DataFrame) -> None:
+    def write(self, runs: DataFrame, metrics: DataFrame, status: str = "FINISHED") -> None:
         """Write ``runs`` (run_name, params as a map) and ``metrics`` (run_name, metric_name, step_no, metric_value)."""
         run_id = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), F.col("run_name")).alias("run_id")
         params = F.map_entries("params").cast("array<struct<param_name: string, param_value: string>>")
@@ -46,7 +47,7 @@ class Entry:
             run_id,
             F.lit(self.experiment).alias("experiment"),
             "run_name",
-            F.lit("FINISHED").alias("run_status"),
+            F.lit(status).alias("run_status"),
             self.started_at.alias("started_at"),
             ended_at.alias("ended_at"),
             params.alias("params"),
@@ -64,9 +65,18 @@ class ExperimentRecord:
         self._folder = VersionedFolder(spark, root)
 
     @contextmanager
-    def new_entry(self, experiment: str) -> Iterator[Entry]:
-        with self._folder.new_version(experiment) as version:
-            yield Entry(experiment, version.path, _now())
+    def new_entry(self, experiment: str, planned: DataFrame | None = None) -> Iterator[Entry]:
+        """An entry to write to. If the block fails, the ``planned`` runs are recorded as failed instead."""
+        started_at = _now()
+        try:
+            with self._folder.new_version(experiment) as version:
+                yield Entry(experiment, version.path, started_at)
+        except Exception:
+            if planned is not None:
+                with self._folder.new_version(experiment) as version:
+                    no_metrics = local_frame(self._folder.spark, [], LOGGED_VALUES)
+                    Entry(experiment, version.path, started_at).write(planned, no_metrics, "FAILED")
+            raise
 
     def runs(self) -> DataFrame:
         return self._folder.read_all("runs", RUN_SCHEMA)

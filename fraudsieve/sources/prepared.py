@@ -19,33 +19,62 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.functions.vectors import pack
-from fraudsieve.layout import scaled_names
-from fraudsieve.operators.preparation import Preparation, Splits
+from fraudsieve.layout import Layout, scaled_names
+from fraudsieve.operators.preparation import Preparation, Splits, examples, rejection_reason, usable_rows
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import spread
+from fraudsieve.sources.csv_files import read_csv
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.versions import VersionedFolder
 
 FORMATS = ("parquet", "csv")
+_REJECTED = "_rejected"
 
 
 def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
     """Write both splits in one pass. CSV files have a header, and only the scaled features and the label."""
     if file_format not in FORMATS:
         raise ValueError(f"Splits are written as one of {FORMATS}, not '{file_format}'")
-    table, key = replace(preparation, rows=spread(preparation.rows)).table(), preparation.layout.key
+    table = replace(preparation, rows=spread(preparation.rows)).table()
     if file_format == "csv":
-        table.drop(key).write.partitionBy("split").csv(f"{path}/splits", header=True)
+        table.drop(preparation.layout.key).write.partitionBy("split").csv(f"{path}/splits", header=True)
     else:
         table.write.partitionBy("split").parquet(f"{path}/splits")
+    _describe(preparation, path, file_format)
+
+
+def write_splits_and_quarantine(table: DataFrame, preparation: Preparation, path: str) -> None:
+    """Write both splits as Parquet, and the quarantine, from one pass over the raw table.
+
+    Unusable rows ride along as a third split, whole, in a column that is null in the other two.
+    """
+    spark, layout, reason = table.sparkSession, preparation.layout, rejection_reason(preparation.layout)
+    rejected = F.struct(*(quoted(name) for name in table.columns if name != "reason"), reason.alias("reason"))
+    marked = spread(table).withColumn(_REJECTED, F.when(reason.isNotNull(), rejected))
+    is_usable = F.col(_REJECTED).isNull()
+    rows = marked.select(
+        layout.key_column(),
+        F.when(is_usable, preparation.side()).otherwise("quarantine").alias("split"),
+        *map(F.expr, preparation.scaling.columns()),
+        F.when(is_usable, layout.label_column().cast("int")).alias("label"),
+        _REJECTED,
+    )
+    rows.write.partitionBy("split").parquet(f"{path}/splits")
+    written = spark.read.schema(rows.schema).parquet(f"{path}/splits")
+    written.where(F.col("split") == "quarantine").select(f"{_REJECTED}.*").write.parquet(f"{path}/quarantine")
+    Files(spark).remove_folder(f"{path}/splits/split=quarantine")
+    _describe(preparation, path, "parquet")
+
+
+def _describe(preparation: Preparation, path: str, file_format: str) -> None:
     description = {
         "format": file_format,
-        "key": table.schema[key].jsonValue(),
+        "key": preparation.rows.schema[preparation.layout.key].jsonValue(),
         "scaling": asdict(preparation.scaling),
         "train_balance": asdict(preparation.split.train_balance),
     }
-    Files(table.sparkSession).write_json(f"{path}/splits.json", description)
+    Files(preparation.rows.sparkSession).write_json(f"{path}/splits.json", description)
 
 
 @dataclass(frozen=True)
@@ -91,6 +120,38 @@ class PreparedFiles:
         train, test = (table.where(F.col("split") == name).select(*columns) for name in ("train", "test"))
         return Splits(train, test, scaling, ClassBalance(**description["train_balance"]))
 
+    def export(self, folder: str) -> None:
+        """Write the splits as headered CSV to the new folders ``train.csv`` and ``test.csv``, for any tool to read."""
+        table, columns = self.table(), [*scaled_names(self._description["scaling"]["features"]), "label"]
+        for name in ("train", "test"):
+            rows = table.where(F.col("split") == name).select(*map(quoted, columns))
+            rows.write.csv(f"{folder}/{name}.csv", header=True)
+
     @cached_property
     def _description(self) -> dict[str, Any]:
         return Files(self.spark).read_json(f"{self.path}/splits.json")
+
+
+@dataclass(frozen=True)
+class PlainFiles:
+    """Splits made elsewhere: ``train.csv`` and ``test.csv``, as files or folders, with features and a ``label``."""
+
+    spark: SparkSession
+    path: str
+
+    def splits(self) -> Splits:
+        """The values are taken as they are. A row that lacks a feature or a label of 0 or 1 is an error."""
+        tables = [read_csv(self.spark, f"{self.path}/{name}.csv") for name in ("train", "test")]
+        layout = Layout.of(tables[0], "row_id", "label")
+        if any(usable_rows(table, layout).count() < table.count() for table in tables):
+            raise ValueError(f"The splits at {self.path} have rows without finite features or a label of 0 or 1")
+        train, test = (examples(table, layout, layout.vector()) for table in tables)
+        balance = ClassBalance.of(train)
+        unscaled = Scaling(list(layout.features), balance.rows, [0.0] * layout.width, [1.0] * layout.width)
+        return Splits(train, test, unscaled, balance)
+
+
+def open_prepared(spark: SparkSession, location: str) -> PreparedFiles | PlainFiles:
+    """The plain splits at a location if it has a ``train.csv``, and otherwise its latest preparation."""
+    is_plain = Files(spark).exists(f"{location}/train.csv")
+    return PlainFiles(spark, location) if is_plain else PreparedFiles.latest(spark, location)

@@ -40,6 +40,12 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
 
 
+def margins(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Computed once per distinct row, since a matrix product may round equal rows differently and break their tie."""
+    distinct, numbers = np.unique(rows, axis=0, return_inverse=True)
+    return (distinct @ weights)[numbers]
+
+
 def logistic_optimum(rows: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
     """Coefficients, then the intercept."""
     design = np.column_stack([rows, np.ones(len(rows))])

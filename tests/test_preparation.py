@@ -15,10 +15,11 @@ from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.plans import maintain, prepare
 from fraudsieve.queries import preparation, preparation_sql
 from fraudsieve.runtime import local_frame
-from fraudsieve.sources.prepared import PreparedFiles
+from fraudsieve.sources.prepared import PreparedFiles, open_prepared
 from fraudsieve.sources.tables import read_table
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql
+from tests.plans import steps
 
 
 def split_ids(rows, **options):
@@ -156,6 +157,36 @@ def test_a_rerun_replaces_the_output_and_a_stopped_run_does_not(spark, odd_dir,
     assert rerun.table().count() == 51
 
 
+def test_preparing_reads_the_features_twice_and_the_splits_not_at_all(spark, odd_dir, tmp_path, monkeypatch):
+    table, plans = read_table(spark, odd_dir, "card_transactions"), []
+
+    def noting(owner, action):
+        original = getattr(owner, action)
+
+        def note(self, *arguments):
+            plans.extend(steps(getattr(self, "_df", self), "Scan"))
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, action, note)
+
+    noting(type(table.write), "parquet")
+    for action in ("toArrow", "collect"):
+        noting(type(table), action)
+    monkeypatch.setattr(Scaling, "origin", lambda *_: [0.0])
+    files = prepare.prepare_table(table, replace(TRANSACTIONS, features=("v1",)), str(tmp_path))
+    assert len([scan for scan in plans if "card_transactions" in scan]) == 2
+    assert not [file for file in files.splits().train.inputFiles() if "card_transactions" in file]
+    assert sorted(folder.name for folder in Path(files.path, "splits").glob("split=*")) == ["split=test", "split=train"]
+
+
+def test_exported_splits_read_back_as_plain_files(spark, odd_dir, tmp_path):
+    files = prepare.prepare_table(read_table(spark, odd_dir, "card_transactions"), TRANSACTIONS, f"{tmp_path}/prepared")
+    files.export(f"{tmp_path}/plain")
+    written, exported = files.splits(), open_prepared(spark, f"{tmp_path}/plain").splits()
+    assert exported.train_balance == written.train_balance
+    assert sorted(exported.test.drop("row_id").collect()) == sorted(written.test.drop("row_id").collect())
+
+
 def test_a_holdout_row_cannot_leak_into_train_only_scaling(spark, odd_dir):
     table = read_table(spark, odd_dir, "card_transactions")
     before = Preparation.fit(table, TRANSACTIONS, scale_on_train=True)

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.kernels.dense import Layers, Loss
+from fraudsieve.kernels.dense import Adam, Layers, Loss
 from fraudsieve.layout import FEATURES, TRANSACTIONS, scaled_names
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
+from fraudsieve.models.training import TrainingSet
 from fraudsieve.operators import run_log
 from fraudsieve.operators.metrics import METRICS
 from fraudsieve.operators.preparation import Preparation
@@ -18,9 +19,11 @@ from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.prepare import prepare_table
 from fraudsieve.queries import training
 from fraudsieve.queries.inputs import prepared, transactions
+from fraudsieve.runtime import local_frame
 from fraudsieve.sources import model_store
 from fraudsieve.sources.experiments import ExperimentRecord
 from fraudsieve.sources.files import Files
+from fraudsieve.sources.prepared import open_prepared
 from fraudsieve.sources.tables import table_path
 from fraudsieve.sources.versions import VersionedFolder
 from tests import brute_force, samples
@@ -62,7 +65,8 @@ def test_regularization_search_matches_numpy(spark, learnable_dir, expected):
     assert len(found) == 16
     for row in found:
         held, used = is_train & (folds == row.fold_no), is_train & (folds != row.fold_no)
-        margins = rows[held] @ brute_force.logistic_optimum(rows[used], labels[used], row.c_value)[:-1]
+        weights = brute_force.logistic_optimum(rows[used], labels[used], row.c_value)[:-1]
+        margins = brute_force.margins(rows[held], weights)
         assert tuple(row)[2:] == pytest.approx((held.sum(), labels[held].sum(), brute_force.auc(labels[held], margins)))
 
 
@@ -76,6 +80,49 @@ def test_a_run_finds_fraud_in_the_holdout(spark, learnable_dir, expected, query)
     assert scored.predicted_class[scored.label == 1].mean() >= (0.55 if query is training.train_network_run else 0.3)
 
 
+def test_the_sharded_network_keeps_up_with_one_sequence_of_updates(spark, tables_root):
+    ids, rows, labels, is_train = brute_force.prepared(f"{tables_root}/sf0.1")
+    sizes, generator = (30, 64, 32, 1), np.random.default_rng(0)
+    loss = Loss((labels[is_train] == 0).sum() / labels[is_train].sum())
+    state = Adam.starting_at(Layers.random(sizes, 42).values)
+    for _ in range(20):
+        order = generator.permutation(np.flatnonzero(is_train))
+        for batch in np.split(order, range(512, len(order), 512)):
+            layers = Layers(sizes, state.values)
+            gradient = loss.with_gradient(layers, rows[batch], labels[batch] == 1, 0.3, generator)[1]
+            state = state.step(gradient / len(batch), 0.001)
+    sequential = brute_force.auc(labels[~is_train], Layers(sizes, state.values).probability(rows[~is_train]))
+
+    examples = zip(ids[is_train].tolist(), rows[is_train].tolist(), labels[is_train].tolist())
+    examples = local_frame(spark, examples, "row_id bigint, features array<double>, label int")
+    sharded = NetworkTrainer().fit(TrainingSet.of(examples, 30)).model.row_function()(rows[~is_train])
+    assert brute_force.auc(labels[~is_train], sharded) >= sequential - 0.005
+
+
+def test_a_failed_run_is_recorded_with_its_settings(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="hidden layer"):
+        train.run_experiment(prepared(spark, odd_dir).splits(), [NetworkTrainer(hidden_units=())], str(tmp_path))
+    record = ExperimentRecord(spark, str(tmp_path))
+    (run,) = record.runs().collect()
+    assert (run.run_name, run.run_status, dict(run.params)["hidden_units"]) == ("NeuralNetwork", "FAILED", "()")
+    assert record.metrics().isEmpty()
+
+
+def test_models_are_trained_and_published_from_plain_csv_splits(spark, tmp_path):
+    for name, count in {"train": 40, "test": 10}.items():
+        lines = [f"{number % 2 * 4 + number % 3},{number % 5},{number % 2}" for number in range(count)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["a,b_scaled,label", *lines]))
+    outcome = train.train_and_compare(spark, str(tmp_path), f"{tmp_path}/runs", trainers=[LogisticTrainer()])
+    (found,) = outcome.comparison
+    assert (found.test_rows, found.test_frauds, found.roc_auc) == (10, 5, 1)
+    train.fit_and_publish(open_prepared(spark, str(tmp_path)), f"{tmp_path}/model", LogisticTrainer())
+    assert model_store.load_model(spark, f"{tmp_path}/model").scaling.features == ["a", "b_scaled"]
+
+    (tmp_path / "test.csv").write_text("a,b_scaled,label\n1,,0")
+    with pytest.raises(ValueError, match="without finite features"):
+        open_prepared(spark, str(tmp_path)).splits()
+
+
 def test_a_holdout_label_does_not_reach_any_model(spark, odd_dir):
     table = transactions(spark, odd_dir)
     ids, _, _, is_train = brute_force.prepared(odd_dir)
@@ -140,6 +187,7 @@ def test_runs_are_recorded_with_their_settings_losses_and_models(spark, odd_dir,
     record = ExperimentRecord(spark, f"{tmp_path}/runs")
     runs = {row.run_name: row for row in record.runs().collect()}
     assert len(runs) == 3 and dict(runs["LogisticRegression"].params)["c"] == "0.1"
+    assert {"shards": "4", "mixes_per_epoch": "1"}.items() <= dict(runs["NeuralNetwork"].params).items()
 
     network = runs["NeuralNetwork"].run_id
     logged = record.metrics().where(F.col("run_id") == network).collect()
@@ -201,6 +249,20 @@ def test_continued_training_matches_plain_adam_and_resumes(spark, odd_dir, tmp_p
     assert training.network_continue_training(spark, odd_dir).collect()[:7] == resumed
 
 
+def test_continued_training_starts_afresh_on_other_rows(spark, odd_dir, tmp_path):
+    network = model_store.load_dense(spark, table_path(odd_dir, "dense_units"), "network")
+    table = transactions(spark, odd_dir)
+    changed = table.withColumn("v1", -F.col("v1"))
+
+    def losses(rows, output):
+        return continue_training(Preparation.fit(rows, TRANSACTIONS), network, f"{tmp_path}/{output}", 1).collect()
+
+    first = losses(table, "shared")
+    assert losses(changed, "shared") == losses(changed, "own") != first
+    assert losses(table.repartition(3), "shared") == first
+    assert len(VersionedFolder(spark, f"{tmp_path}/shared/progress").versions()) == 4
+
+
 def test_a_stopped_publication_leaves_the_earlier_model(spark, odd_dir, tmp_path, monkeypatch):
     files, location = prepare_table(transactions(spark, odd_dir), TRANSACTIONS, f"{tmp_path}/in"), f"{tmp_path}/model"
     train.fit_and_publish(files, location, LogisticTrainer())
