@@ -1,8 +1,9 @@
 """A text classifier made of supervised subword embeddings (Joulin et al., 2017).
 
 Hashed words, word pairs and character n-grams each have a learned vector. A text is the mean of its
-vectors, and a softmax layer turns that into class probabilities. Shards of the examples run stochastic
-gradient descent side by side and are averaged after each round. Scoring is one pass without a shuffle.
+vectors, taken family by family so that its many n-grams do not drown its words. A softmax layer turns
+that into class probabilities. Shards of the examples run stochastic gradient descent side by side and
+are averaged after each round. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -62,12 +63,14 @@ class Subwords:
         return (hashes >> (64 - self.bits)).view(np.int64)
 
     def bags(self, texts: pa.Array) -> Iterator[Bag]:
-        """Each text's distinct buckets, and the share of its features in each."""
+        """Each text's distinct buckets, and the share of each in its mean. Every family has an equal part in that."""
         families = list(self.families(texts))
         for row in range(len(texts)):
-            features = np.concatenate([buckets[starts[row] : stops[row]] for buckets, starts, stops in families])
-            buckets, counts = np.unique(features.astype(np.int32), return_counts=True)
-            yield buckets, (counts / len(features)).astype(np.float32)
+            own = [buckets[starts[row] : stops[row]].astype(np.int32) for buckets, starts, stops in families]
+            distinct, counts = zip(*(np.unique(features, return_counts=True) for features in own))
+            buckets, numbers = np.unique(np.concatenate(distinct), return_inverse=True)
+            shares = np.concatenate([count / count.sum() for count in counts]) / len(families)
+            yield buckets, np.bincount(numbers, shares).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -113,12 +116,12 @@ class QualityModel:
         text, bias = table.alias(text_col), float(self.bias[1] - self.bias[0])
 
         def score(chunk: pa.RecordBatch) -> list:
-            sums = counts = 0
+            means = []
             for buckets, starts, stops in features.families(chunk[text]):
                 edges = np.column_stack([starts, stops]).ravel()
-                sums = sums + np.add.reduceat(shared.value.take(buckets), edges)[::2].astype(np.float64)
-                counts = counts + stops - starts
-            return [_softmax(np.column_stack([0 * sums, sums / counts + bias]))[:, 1]]
+                means.append(np.add.reduceat(shared.value.take(buckets), edges)[::2] / (stops - starts))
+            margin = np.mean(means, axis=0) + bias
+            return [_softmax(np.column_stack([np.zeros_like(margin), margin]))[:, 1]]
 
         scored = add_by_chunk(table.rows, score, "score double", text, CHUNK_BYTES, drop)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
