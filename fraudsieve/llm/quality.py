@@ -203,7 +203,8 @@ class QualityTrainer:
             return list(zip(*parts))
 
         trained = map_groups(examples, ["shard"], train, _BLOCKS, order=["rank"])
-        means = map_groups(trained, ["block"], _average, _BLOCKS, order=["shard"]).toArrow().sort_by("block")
+        averaged = map_groups(trained, ["block"], _average, _BLOCKS, order=["shard"])
+        means = stored(averaged, "parameters").toArrow().sort_by("block")
         if not means.num_rows:
             return model
         parameters = np.frombuffer(b"".join(means["values"].to_pylist()), np.float32)
