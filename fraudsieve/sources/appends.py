@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,16 @@ from fraudsieve.sources.versions import Version, VersionedFolder
 MERGE_SPANS = (256, 16)
 
 
-class AppendedTables:
+class MergedVersions:
     """Every 16th version also holds the rows of the 15 before it, and every 256th those of the 255 before it.
 
     So a reader opens one folder per 256 micro-batches and at most 30 more, and a row is written three
     times at most. Merged folders are removed one merge later, which leaves running readers time to finish.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schemas: Mapping[str, str], spans: Sequence[int] = MERGE_SPANS
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, spans: Sequence[int] = MERGE_SPANS) -> None:
         self.folder = VersionedFolder(spark, root)
-        self._schemas, self._spans = schemas, spans
+        self._spans = spans
         self._merged: list[Version] = []
 
     def _span(self, version: Version) -> int:
@@ -37,22 +36,43 @@ class AppendedTables:
                 live.append(version)
         return live
 
+    def live(self) -> list[Version]:
+        """The versions that together hold every row once, newest first."""
+        return self._unmerged(self.folder.newest_first())
+
+    @contextmanager
+    def new_version(self, tag: str) -> Iterator[tuple[Version, list[Version]]]:
+        """Hand out an empty location, and the earlier versions whose rows must go there with the new ones."""
+        with self.folder.new_version(tag) as version:
+            merged = self._unmerged(itertools.islice(self.folder.newest_first(), self._span(version) - 1))
+            yield version, merged
+        if merged:
+            self.folder.discard(self._merged)
+            self._merged = merged
+
+
+def with_merged(rows: DataFrame, merged: list[Version], read: Callable[[list[Version]], DataFrame]) -> DataFrame:
+    """What a new version holds: the new rows and, in files of even size, those of the versions that it merges."""
+    return read(merged).unionByName(rows).hint("rebalance") if merged else rows
+
+
+class AppendedTables:
+    """Tables of fixed schemas that grow together, a version at a time."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: Mapping[str, str], spans: Sequence[int] = MERGE_SPANS
+    ) -> None:
+        self._versions, self._schemas = MergedVersions(spark, root, spans), schemas
+        self.folder = self._versions.folder
+
     def _read(self, table: str, versions: Iterable[Version]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self._schemas[table])
-        return reader.parquet(*(f"{version.path}/{table}" for version in versions))
+        return self.folder.read(table, self._schemas[table], versions)
 
     def read(self, table: str) -> DataFrame:
-        return self._read(table, self._unmerged(self.folder.newest_first()))
+        return self._read(table, self._versions.live())
 
     def append(self, tables: Mapping[str, DataFrame], tag: str, run: Callable[[list[Callable]], object]) -> None:
         """Add rows to all tables at once. ``run`` gets the writes and carries them out."""
-        with self.folder.new_version(tag) as version:
-            merged = self._unmerged(itertools.islice(self.folder.newest_first(), self._span(version) - 1))
-            if merged:
-                tables = {
-                    name: self._read(name, merged).unionByName(rows).hint("rebalance") for name, rows in tables.items()
-                }
+        with self._versions.new_version(tag) as (version, merged):
+            tables = {name: with_merged(rows, merged, partial(self._read, name)) for name, rows in tables.items()}
             run([partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in tables.items()])
-        if merged:
-            self.folder.discard(self._merged)
-            self._merged = merged

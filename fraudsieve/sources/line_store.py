@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from fraudsieve.operators.csv_lines import ACCEPTED, ORIGIN, QUARANTINED, count_
 from fraudsieve.operators.lookups import look_up
 from fraudsieve.operators.metrics import sums
 from fraudsieve.runtime import write_parquet
-from fraudsieve.sources.versions import VersionedFolder
+from fraudsieve.sources.appends import MERGE_SPANS, MergedVersions, with_merged
+from fraudsieve.sources.versions import Version
 
 FILE_COUNTS = ("total_records", "fraud_cases", "normal_cases", "quarantined_lines")
 
@@ -19,19 +22,21 @@ FILE_COUNTS = ("total_records", "fraud_cases", "normal_cases", "quarantined_line
 class LineStore:
     """Each load adds its lines and its per-file counts in one step.
 
-    A load is parsed once and written once. Its accepted, quarantined and header lines go to
-    separate files, so a reader of one kind skips the others.
+    A load is parsed once. Its accepted, quarantined and header lines go to separate files, so a
+    reader of one kind skips the others. Loads are merged as they pile up, so readers open few folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
-        self.folder = VersionedFolder(spark, root)
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, spans: Sequence[int] = MERGE_SPANS) -> None:
+        self._loads = MergedVersions(spark, root, spans)
+        self.folder = self._loads.folder
         self._layout = layout
 
     def append(self, lines: DataFrame, load_id: str = "") -> None:
         classified = classify_lines(lines, self._layout).withColumn("line_no", F.col("line_no").cast("bigint"))
-        with self.folder.new_version(load_id) as version:
-            classified.withColumn("kind", F.col("status")).write.partitionBy("kind").parquet(f"{version.path}/lines")
-            write_parquet(count_per_file(self._read([version.path]), self._layout), f"{version.path}/files")
+        with self._loads.new_version(load_id) as (version, merged):
+            rows = with_merged(classified, merged, self._read)
+            rows.withColumn("kind", F.col("status")).write.partitionBy("kind").parquet(f"{version.path}/lines")
+            write_parquet(count_per_file(self._read([version]), self._layout), f"{version.path}/files")
 
     def load_new_files(self, lines: DataFrame) -> None:
         """Append the lines of whole files, skipping the files that have been loaded before."""
@@ -42,7 +47,7 @@ class LineStore:
 
     def lines(self) -> DataFrame:
         """Every line that has been loaded, with its ``status``."""
-        return self._read([version.path for version in self.folder.versions()])
+        return self._read(self._loads.live())
 
     def transactions(self) -> DataFrame:
         """The accepted lines, as typed rows."""
@@ -54,13 +59,13 @@ class LineStore:
 
     def file_counts(self) -> DataFrame:
         schema = "file_name string, " + ", ".join(f"{name} bigint" for name in FILE_COUNTS)
-        return self.folder.read_all("files", schema).groupBy("file_name").agg(*sums(*FILE_COUNTS))
+        return self.folder.read("files", schema, self._loads.live()).groupBy("file_name").agg(*sums(*FILE_COUNTS))
 
-    def _read(self, loads: list[str]) -> DataFrame:
+    def _read(self, loads: list[Version]) -> DataFrame:
         features = ", ".join(f"{quoted(name)} double" for name in self._layout.features)
         schema = (
             "line_id bigint, file_name string, line_no bigint, status string, reason string, line_text string, "
             f"{features}, {quoted(self._layout.label)} int"
         )
         reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{load}/lines" for load in loads))
+        return reader.parquet(*(f"{load.path}/lines" for load in loads))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fraudsieve.sources.files import Files
 
@@ -105,6 +106,9 @@ class VersionedFolder:
     def read_latest(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.latest().path}/{table}")
 
+    def read(self, table: str, schema: str | StructType, versions: Iterable[Version]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{table}" for version in versions))
+
     def read_all(self, table: str, schema: str) -> DataFrame:
         """The rows that all versions have added to a table; none before the first version."""
-        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{table}" for version in self.versions()))
+        return self.read(table, schema, self.versions())

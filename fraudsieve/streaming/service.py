@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -22,7 +22,7 @@ from fraudsieve.operators.preparation import examples, usable_rows
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import sharing_cache, write_parquet
-from fraudsieve.sources.appends import AppendedTables
+from fraudsieve.sources.appends import MERGE_SPANS, AppendedTables, MergedVersions, with_merged
 from fraudsieve.sources.model_store import SavedModel, load_model, load_notes, publish_model
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming.runner import start
@@ -125,29 +125,31 @@ def refit_on_arrivals(
     output: str,
     every: str | None = None,
     trainer: Trainer = ForestTrainer(),
+    spans: Sequence[int] = MERGE_SPANS,
 ) -> StreamingQuery:
     """Collect labelled transactions under ``output``, and refit on all of them and publish whenever more arrive.
 
     What arrives during a fit goes into the next one, and ``every``, such as ``"6 hours"``, spaces the
     fits out. Once a published model has a scaling it is kept, since callers standardize their requests by it.
+    The collected rows are merged into fewer folders after each of the ``spans`` of micro-batches.
     """
     spark = transactions.sparkSession
-    history = VersionedFolder(spark, output)
+    history = MergedVersions(spark, output, spans)
     arrivals = usable_rows(transactions, layout).select(*map(quoted, (layout.key, *layout.features, layout.label)))
+    files, read = history.folder.files, partial(history.folder.read, "transactions", arrivals.schema)
 
     def collect(new_rows: DataFrame, tag: str) -> None:
-        earlier = history.versions()
-        with history.new_version(tag) as version:
-            stored = write_parquet(new_rows, f"{version.path}/transactions")
+        with history.new_version(tag) as (version, merged):
+            earlier = history.live()[len(merged) :]
+            stored = write_parquet(with_merged(new_rows, merged, read), f"{version.path}/transactions")
             balance = ClassBalance.of(stored.select(layout.label_column().alias("label")))
             if earlier:
-                balance += ClassBalance(**history.files.read_json(f"{earlier[-1].path}/classes_so_far.json"))
-            history.files.write_json(f"{version.path}/classes_so_far.json", asdict(balance))
+                balance += ClassBalance(**files.read_json(f"{earlier[0].path}/classes_so_far.json"))
+            files.write_json(f"{version.path}/classes_so_far.json", asdict(balance))
 
             fitted_on = load_notes(spark, model_dir).get("streamed_rows", 0)
             if balance.has_both and balance.rows > fitted_on:
-                paths = [f"{load.path}/transactions" for load in (*earlier, version)]
-                refit(spark.read.schema(arrivals.schema).parquet(*paths), balance)
+                refit(read([version, *earlier]), balance)
 
     def refit(rows: DataFrame, balance: ClassBalance) -> None:
         kept = load_model(spark, model_dir).scaling if VersionedFolder(spark, model_dir).newest() else None
@@ -157,4 +159,4 @@ def refit_on_arrivals(
         version = publish_model(spark, SavedModel(fit.model, scaling, notes), model_dir)
         log.info("Published version %d, fitted on %d transactions", version.number, balance.rows)
 
-    return start(arrivals, history, collect, every=every)
+    return start(arrivals, history.folder, collect, every=every)

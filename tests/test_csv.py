@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,19 @@ def test_loading_a_file_again_adds_nothing(spark, odd_dir, tmp_path):
     assert store.quarantine().columns == ["line_id", "file_name", "line_no", "line_text", "reason"]
 
 
+def test_merged_loads_keep_every_line_and_count_in_few_folders(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "transaction_lines")
+    whole = LineStore(spark, f"{tmp_path}/whole", CSV_DELIVERY)
+    whole.append(lines)
+    in_parts = LineStore(spark, f"{tmp_path}/parts", CSV_DELIVERY, spans=(4, 2))
+    for part in range(5):
+        in_parts.append(lines.where(F.pmod("line_id", F.lit(5)) == part))
+
+    assert in_parts.lines().orderBy("line_id").collect() == whole.lines().orderBy("line_id").collect()
+    assert sorted(in_parts.file_counts().collect()) == sorted(whole.file_counts().collect())
+    assert len({Path(file).parents[2] for file in in_parts.lines().inputFiles()}) == 2
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     texts = {name: [f"{name} {number}" * (number % 5) for number in range(1, 2001)] for name in ("a", "b c")}
     for name, lines in texts.items():

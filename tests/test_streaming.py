@@ -1,6 +1,7 @@
 import random
 import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudsieve.layout import LOADED_LINES, TRANSACTIONS
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
+from fraudsieve.models.training import Fit
 from fraudsieve.queries import scoring_sql, streams_sql
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import load_model, publish_model
@@ -182,6 +184,24 @@ def test_a_running_service_follows_the_refitted_model(spark, odd_dir, tmp_path):
         assert row.fraud_probability == pytest.approx(brute_force.forest_probability(nodes, features), abs=5.1e-5)
 
 
+def test_a_refit_sees_every_row_once_while_its_folders_are_merged(spark, odd_dir, tmp_path):
+    saved, seen = load_model(spark, table_path(odd_dir, "forest_nodes")).model, []
+
+    class Counting:
+        def fit(self, train):
+            folders = {Path(file).parent for file in train.examples.inputFiles()}
+            seen.append((train.examples.count(), train.balance.rows, len(folders)))
+            return Fit(saved)
+
+    labelled = samples.transactions(100)
+    for start in range(0, 100, 20):
+        samples.land(tmp_path, "card_transactions", labelled[start : start + 20])
+        arrivals = stream_table(spark, str(tmp_path), "card_transactions")
+        folders = f"{tmp_path}/model", f"{tmp_path}/seen"
+        service.refit_on_arrivals(arrivals, TRANSACTIONS, *folders, trainer=Counting(), spans=(4, 2)).awaitTermination()
+    assert seen == [(20, 20, 1), (40, 40, 1), (60, 60, 2), (80, 80, 1), (100, 100, 2)]
+
+
 def test_requests_are_answered_by_the_old_model_while_a_refit_is_held_up(spark, odd_dir, tmp_path):
     model_dir, fitting, may_finish = f"{tmp_path}/model", threading.Event(), threading.Event()
     publish_model(spark, load_model(spark, table_path(odd_dir, "forest_nodes")), model_dir)
