@@ -42,6 +42,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAY_HIDE = re.compile("class|hidden|none")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _NAME_WORDS = re.compile(r"[a-z]+")
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in OPAQUE}
 
@@ -78,6 +79,13 @@ class Page:
         return " ".join([f"{node.parent}:{node.label}" for node in self.nodes])
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits already exceed all of Unicode."""
+    if "&" not in text:
+        return text
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def _plain(markup_text: str) -> str:
     return " ".join(markup_text.split())
 
@@ -107,7 +115,7 @@ class _Builder:
 
     def text(self, text: str) -> None:
         if not self.muted_by:
-            self.parts.append(html.unescape(text) if "&" in text else text)
+            self.parts.append(_decoded(text))
             self.linked_chars += len(text) * self.in_link
 
     def end_block(self) -> None:
@@ -182,7 +190,7 @@ def parse(markup: str) -> Page:
         elif not attributes.endswith("/"):
             end = _OPAQUE_ENDS[tag].search(markup, position).start()
             if tag == "title":
-                builder.page.title = _plain(html.unescape(markup[position:end]))
+                builder.page.title = _plain(_decoded(markup[position:end]))
             position = end
     builder.text(markup[position:])
     builder.end_block()

@@ -16,6 +16,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, map_chunks, stored
 from fraudsieve.llm.html_trees import Page, match_trees, parse
@@ -143,6 +144,12 @@ def _extract(markup: pa.Array, references: pa.Array, templates: pa.Array) -> lis
     return [texts, list(map(len, texts))]
 
 
+def _telling_apart(table: Carried, html_col: str) -> list[str]:
+    """The columns whose values spread a host's pages over tasks. The URL alone may be null, or fetched very often."""
+    simple = [field.name for field in table.rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return [name for name in simple if name != table.alias(html_col)]
+
+
 def extract_main_text(
     pages: DataFrame, wrappers: DataFrame | None = None, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -156,8 +163,9 @@ def extract_main_text(
     table = Carried(pages)
     markup = table.alias(html_col)
     hosted = table.rows.withColumn("host", host_of(table[url_col]))
+    wrappers = wrappers.select("host", "reference", "template")
     extracted = add_by_chunk(
-        join_salted(hosted, wrappers.select("host", "reference", "template"), ["host"], [table.alias(url_col)], "left"),
+        join_salted(hosted, wrappers, ["host"], ["host", *_telling_apart(table, html_col)], "left"),
         lambda chunk: _extract(chunk[markup], chunk["reference"], chunk["template"]),
         "text string, n_chars long",
         markup,

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fraudsieve.llm import wrappers
 from fraudsieve.llm.html_trees import match_trees, parse
@@ -57,8 +58,9 @@ def test_near_copies_of_one_story_are_not_template_but_a_notice_in_it_is(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>d<div><p>e", "a\nb\nc\nd\ne"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "deep\nafter"),
         ("a" + '<a x="' * 50_000, "a"),
+        (f"<title>&#{'9' * 5000};</title><p>&#{'0' * 5000}65;&#{'1' * 5000};&#{'0' * 5000};", "A\ufffd\ufffd"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert wrappers.main_text(parse(markup), set()) == text
@@ -70,6 +72,19 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     assert match_trees(page, reference) == {0: 0, 2: 3, 3: 4, 4: 5, 6: 6}
 
 
+@pytest.mark.parametrize("url", [None, "http://busy.example/"])
+def test_pages_with_one_url_are_spread_over_tasks(spark, url):
+    pages = local_frame(spark, [(number, url, "<p>a") for number in range(400)], SCHEMA).hint("merge")
+    known = local_frame(spark, [("busy.example", "-1:body", [0])], "host string, reference string, template array<int>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = wrappers.extract_main_text(pages, known).select(F.spark_partition_id().alias("task"))
+        sizes = [row["count"] for row in found.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 400 and max(sizes) < 250
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = [made_up.prose(line, 10) for line in range(20_000)]
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "not a url", "b"), (2, "//h/", "<p>".join(long))]
