@@ -2,7 +2,8 @@
 
 In each pass a vector's key is the signs of its projections on random hyperplanes, concatenated. Close
 vectors tend to share a long prefix, so in key order they are neighbours, and each vector is compared
-with a window of those after it. The verified pairs of all passes are united.
+with a window of those after it. Only a short signature of further signs goes through the passes. The
+pairs whose signatures are close are united over all passes, and verified once by their vectors.
 
 A window cannot cover a crowded run, in which more vectors than it holds share the prefix. Such a run is
 compared in full instead, tile by tile, and gives counts and a spanning forest rather than its pairs.
@@ -20,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import list_array, list_parts, ranges
-from fraudsieve.llm.components import connected_components, least_connected, with_component
-from fraudsieve.llm.frames import batch_maker, join_salted, map_groups, stored, with_leader
+from fraudsieve.llm.components import connected_components, least_connected
+from fraudsieve.llm.frames import add_by_chunk, join_salted, map_chunks, map_groups, stored, with_leader
 
 KEY_BITS = 62
+SIGNATURE_KEYS = 4
 # The order is cut into sections of 2 ** 5 prefixes, which are sorted apart. Neighbours across a cut share few bits.
 SECTION_BITS = 5
 UNCROWDED = -1
-FINDINGS = "node long, other long, links long, other_links long, is_pair boolean"
+# A node gains this many links, and is connected with the other.
+FINDINGS = "node long, other long, links long"
 
 
 @dataclass(frozen=True)
@@ -40,36 +43,87 @@ class ProjectionPasses:
     tile: int = 1024
     seed: int = 0
 
+    @property
+    def flip_chance(self) -> float:
+        """The chance that a hyperplane parts a pair at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
     def prefix_and_passes(self, vectors: int) -> tuple[int, int]:
         """A prefix so long that unrelated vectors seldom fill a window, and the passes that ``miss_rate`` needs."""
         bits = max(math.ceil(math.log2(4 * vectors / self.window + 1)), SECTION_BITS + 3)
-        shared = min((1 - math.acos(self.threshold) / math.pi) ** bits, 1 - self.miss_rate)
+        shared = min((1 - self.flip_chance) ** bits, 1 - self.miss_rate)
         return bits, max(math.ceil(math.log(self.miss_rate) / math.log1p(-shared)), 1)
 
-    def keys(self, vectors: pa.Array, passes: int) -> pa.Array:
-        bounds, values = list_parts(vectors)
-        widths, keys = np.diff(bounds), np.zeros((len(vectors), passes), np.int64)
+    def max_flips(self) -> int:
+        """In how many bits two signatures may differ, so that they lose a hundredth of ``miss_rate`` at most."""
+        bits, flip, tail = SIGNATURE_KEYS * KEY_BITS, self.flip_chance, 0.0
+        for flips in range(bits, 0, -1):
+            tail += math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips)
+            if tail > self.miss_rate / 100:
+                return flips
+        return 0
+
+    def keys(self, vectors: pa.Array, passes: int) -> list[pa.Array]:
+        """Each vector's key in every pass, and its signature, which comes from other hyperplanes."""
+        bounds, values = _unit_vectors(vectors)
+        widths, keys = np.diff(bounds), np.zeros((len(vectors), passes + SIGNATURE_KEYS), np.int64)
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
-            unit = _unit_rows(values[ranges(bounds[rows], widths[rows])], len(rows))
-            for number in range(passes):
+            unit = values[ranges(bounds[rows], widths[rows])].reshape(len(rows), width)
+            for number in range(keys.shape[1]):
                 planes = np.random.default_rng([self.seed, number]).standard_normal((width, KEY_BITS))
                 keys[rows, number] = (unit @ planes > 0) @ (1 << np.arange(KEY_BITS))
-        return list_array(np.arange(len(vectors) + 1) * passes, keys.ravel())
-
-
-def _unit_rows(values: np.ndarray, rows: int) -> np.ndarray:
-    matrix = values.reshape(rows, -1).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _window_pairs(close: np.ndarray, crowded: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs within a window of each other, but for those that some crowded run counts."""
-    one, other = np.nonzero(np.triu(close, 1))
-    one, other = one[other - one < window], other[other - one < window]
-    is_counted = ((crowded[one] == crowded[other]) & (crowded[one] != UNCROWDED)).any(axis=1)
-    return one[~is_counted], other[~is_counted]
+        parts = np.split(keys, [passes], axis=1)
+        return [list_array(np.arange(len(vectors) + 1) * part.shape[1], part.ravel()) for part in parts]
+
+
+def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and values of the vectors at length one. Scaling comes first, so that no square overflows."""
+    bounds, values = list_parts(vectors)
+    values, starts, widths = values.astype(np.float64), bounds[:-1], np.diff(bounds)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), widths)
+    return bounds, values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), widths)
+
+
+def _close_neighbours(batch: pa.RecordBatch, groups: np.ndarray, settings: ProjectionPasses) -> list:
+    """The pairs within a window of each other whose signatures are close, the lesser node first."""
+    nodes, max_flips = batch["node"].to_numpy(), settings.max_flips()
+    signatures = list_parts(batch["signature"])[1].reshape(len(nodes), -1)
+    sections, pairs = np.repeat(np.arange(len(groups) - 1), np.diff(groups)), []
+    for step in range(1, settings.window + 1):
+        flips = np.bitwise_count(signatures[step:] ^ signatures[:-step]).sum(axis=1)
+        first = np.flatnonzero((sections[step:] == sections[:-step]) & (flips <= max_flips))
+        pairs.append(np.sort([nodes[first], nodes[first + step]], axis=0))
+    return list(np.concatenate(pairs, axis=1))
+
+
+def _verify(pairs: pa.RecordBatch, threshold: float) -> list:
+    """A finding for either end of each pair whose cosine reaches the threshold."""
+    (bounds, ours), (_, theirs) = _unit_vectors(pairs["vector"]), _unit_vectors(pairs["other_vector"])
+    is_linked = np.add.reduceat(ours * theirs, bounds[:-1]) >= threshold
+    names = "node", "other", "copies", "other_copies"
+    node, other, copies, other_copies = (pairs[name].to_numpy()[is_linked] for name in names)
+    return [np.append(node, other), np.append(other, node), np.append(other_copies, copies)]
+
+
+def _window_findings(keyed: DataFrame, bits: int, settings: ProjectionPasses) -> DataFrame:
+    """The links found through windows. A node has at most two windows of partners per pass, so none is a hot key."""
+    entries = keyed.select("node", "space", "signature", "tiling", F.posexplode("keys").alias("pass", "key"))
+    section = F.shiftright("key", KEY_BITS - bits + SECTION_BITS).alias("section")
+    entries = entries.where(F.col("tiling")[F.col("pass")].isNull())
+    pairs = map_groups(
+        entries.select("space", "pass", section, "key", "node", "signature"),
+        ["space", "pass", "section"],
+        lambda *work: _close_neighbours(*work, settings),
+        "node long, other long",
+        order=["key", "node"],
+    )
+    ends = keyed.select("node", "copies", "crowded", "vector")
+    others = ends.toDF("other", "other_copies", "other_crowded", "other_vector")
+    paired = pairs.distinct().join(ends, "node").join(others, "other")
+    in_one_run = F.zip_with("crowded", "other_crowded", lambda ours, theirs: (ours == theirs) & (ours != UNCROWDED))
+    uncounted = paired.where(~F.array_contains(in_one_run, True).eqNullSafe(True)).drop("crowded", "other_crowded")
+    return map_chunks(uncounted, lambda chunk: _verify(chunk, settings.threshold), FINDINGS, "vector")
 
 
 def _tile_links(close: np.ndarray, earlier: np.ndarray, blocks: np.ndarray, is_diagonal: bool) -> np.ndarray:
@@ -82,31 +136,44 @@ def _tile_links(close: np.ndarray, earlier: np.ndarray, blocks: np.ndarray, is_d
     return linked
 
 
-def _compare(batch: pa.RecordBatch, groups: np.ndarray, settings: ProjectionPasses) -> list:
+def _compare_tiles(batch: pa.RecordBatch, groups: np.ndarray, threshold: float) -> list:
     names = "node", "copies", "pass", "block", "low", "high"
     nodes, copies, passes, blocks, low, high = (batch[name].to_numpy() for name in names)
-    bounds, values = list_parts(batch["vector"])
+    bounds, values = _unit_vectors(batch["vector"])
     crowded = list_parts(batch["crowded"])[1].reshape(len(nodes), -1)
     found = []
     for start, stop in itertools.pairwise(groups):
         at = slice(start, stop)
-        unit = _unit_rows(values[bounds[start] : bounds[stop]], stop - start)
-        close = unit @ unit.T >= settings.threshold
-        if low[start] == UNCROWDED:
-            one, other = (start + side for side in _window_pairs(close, crowded[at], settings.window))
-            one, other = np.where(nodes[one] < nodes[other], (one, other), (other, one))
-            found.append((nodes[one], nodes[other], copies[other], copies[one], np.ones(len(one), bool)))
-        else:
-            linked = _tile_links(close, crowded[at, : passes[start]], blocks[at], low[start] == high[start])
-            links = (linked | linked.T) @ copies[at]
-            roots = nodes[at][least_connected(stop - start, *np.nonzero(linked))]
-            rows = np.flatnonzero(links)
-            found.append((nodes[at][rows], roots[rows], links[rows], 0 * rows, np.zeros(len(rows), bool)))
+        unit = values[bounds[start] : bounds[stop]].reshape(stop - start, -1)
+        close = unit @ unit.T >= threshold
+        linked = _tile_links(close, crowded[at, : passes[start]], blocks[at], low[start] == high[start])
+        links = (linked | linked.T) @ copies[at]
+        roots = nodes[at][least_connected(stop - start, *np.nonzero(linked))]
+        rows = np.flatnonzero(links)
+        found.append((nodes[at][rows], roots[rows], links[rows]))
     return [np.concatenate(column) for column in zip(*found)]
 
 
+def _tile_findings(keyed: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """The links within crowded runs. A run is cut into blocks, and a tile is one block or a pair of them."""
+    entries = keyed.select("node", "space", "copies", "crowded", "vector", F.explode("tiling").alias("pass", "blocks"))
+    entries = entries.withColumns({"run": F.get("crowded", "pass"), "block": F.pmod(F.xxhash64("node"), "blocks")})
+    entries = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = entries.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return map_groups(
+        tiles.drop("blocks", "partner"),
+        ["space", "pass", "run", "low", "high"],
+        lambda *work: _compare_tiles(*work, settings.threshold),
+        FINDINGS,
+        order=["node"],
+    )
+
+
 def _with_crowded_runs(keyed: DataFrame, bits: int, settings: ProjectionPasses) -> DataFrame:
-    """Add ``tiling``: for each pass that has the vector in a crowded run, the number of that run's blocks."""
+    """Add ``tiling``, the number of blocks of each pass's crowded run, and ``crowded``, those runs' prefixes by pass.
+
+    Both are null for a vector that no pass has in a crowded run.
+    """
     run = ["space", "pass", "prefix"]
     entries = keyed.select("node", "space", F.posexplode("keys").alias("pass", "key"))
     entries = entries.withColumn("prefix", F.shiftright("key", KEY_BITS - bits)).drop("key")
@@ -114,35 +181,27 @@ def _with_crowded_runs(keyed: DataFrame, bits: int, settings: ProjectionPasses)
     runs = sizes.select(*run, F.ceil(F.col("count") / settings.tile).alias("blocks"))
     tilings = join_salted(entries, runs, run, ["node"]).groupBy("node")
     tiling = F.map_from_entries(F.collect_list(F.struct("pass", "blocks"))).alias("tiling")
-    return keyed.join(tilings.agg(tiling), "node", "left")
+
+    def crowded_prefix(key: Column, number: Column) -> Column:
+        return F.when(F.col("tiling")[number].isNull(), UNCROWDED).otherwise(F.shiftright(key, KEY_BITS - bits))
+
+    tiled = keyed.join(stored(tilings.agg(tiling), "tilings"), "node", "left")
+    return tiled.withColumn("crowded", F.when(F.col("tiling").isNotNull(), F.transform("keys", crowded_prefix)))
 
 
 def _findings(distinct: DataFrame, settings: ProjectionPasses) -> DataFrame:
     bits, passes = settings.prefix_and_passes(distinct.count())
-    schema = "node long, keys array<long>"
-    make = batch_maker(schema)
-    keys = distinct.select("node", "vector").mapInArrow(
-        lambda batches: (make([batch["node"], settings.keys(batch["vector"], passes)]) for batch in batches), schema
-    )
-    keyed = _with_crowded_runs(stored(distinct.join(keys, "node"), "keys"), bits, settings)
+    schema = "keys array<long>, signature array<long>"
+    keyed = add_by_chunk(distinct, lambda chunk: settings.keys(chunk["vector"], passes), schema, "vector")
+    keyed = _with_crowded_runs(stored(keyed, "keys"), bits, settings)
+    return stored(_window_findings(keyed, bits, settings).union(_tile_findings(keyed, settings)), "findings")
 
-    def crowded_prefix(key: Column, number: Column) -> Column:
-        return F.when(F.col("tiling")[number].isNull(), UNCROWDED).otherwise(F.shiftright(key, KEY_BITS - bits))
 
-    entries = keyed.withColumn("crowded", F.transform("keys", crowded_prefix))
-    entries = entries.select("*", F.posexplode("keys").alias("pass", "key"))
-    blocks, section = F.col("tiling")[F.col("pass")], F.shiftright("key", KEY_BITS - bits + SECTION_BITS)
-    entries = entries.withColumns(
-        {
-            "stretch": F.when(blocks.isNull(), section).otherwise(F.get("crowded", "pass")),
-            "block": F.coalesce(F.pmod(F.xxhash64("node"), blocks), F.lit(UNCROWDED)),
-        }
-    ).withColumn("partner", F.explode_outer(F.sequence(F.lit(0), blocks - 1)))
-    tiles = entries.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    group = ["space", "pass", "stretch", "low", "high"]
-    needed = tiles.select(*group, "key", "node", "copies", "block", "crowded", "vector")
-    compared = map_groups(needed, group, lambda *work: _compare(*work, settings), FINDINGS, order=["key", "node"])
-    return stored(compared, "findings")
+def _linked_nodes(findings: DataFrame) -> DataFrame:
+    """For each node with links: their number, and its ``component``, which is null for the node that names it."""
+    components = connected_components(findings.select("node", "other"))
+    facts = findings.drop("other").unionByName(components, allowMissingColumns=True)
+    return facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("component").alias("component"))
 
 
 def near_duplicate_vectors(
@@ -175,15 +234,9 @@ def near_duplicate_vectors(
     rows = stored(rows.drop("digest").withColumnsRenamed({"leader": "node", "members": "copies"}), "nodes")
     distinct = rows.where("row = node AND vector IS NOT NULL").select("node", "space", "copies", "vector")
 
-    findings = _findings(distinct, settings)
-    pairs = findings.where("is_pair").distinct()
-    gains = findings.where("NOT is_pair").union(pairs).select("node", "links")
-    gains = gains.union(pairs.select("other", "other_links"))
-    links = gains.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(findings.select("node", "other"))
-
-    counted = join_salted(rows.select("id", "row", "node", "copies"), links, ["node"], ["row"], "left")
-    placed = stored(with_component(counted, components, "row"), "placed")
+    linked = _linked_nodes(_findings(distinct, settings))
+    placed = join_salted(rows.select("id", "row", "node", "copies"), linked, ["node"], ["row"], "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
     return with_leader(placed, ["component"], F.col("id"), ["row"]).select(
         F.col("id").alias(id_col),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

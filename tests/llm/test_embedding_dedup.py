@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fraudsieve.llm.embedding_dedup import ProjectionPasses, near_duplicate_vectors
@@ -70,5 +71,15 @@ def test_the_chance_of_a_miss_is_the_same_at_every_size(count):
     assert count / 2**bits <= 8 and 1e-7 < (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** passes <= 1e-6
 
 
+def test_signatures_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
+    settings, draw = ProjectionPasses(), np.random.default_rng(0)
+    ours, unrelated = np.linalg.qr(draw.normal(size=(3000, 48, 2))).Q.transpose(2, 0, 1)
+    close = 0.98 * ours + math.sqrt(1 - 0.98**2) * unrelated
+    signatures = (settings.keys(pa.array(list(side)), 1)[1] for side in (ours, close, unrelated))
+    own, *others = (np.array(signature.to_pylist()) for signature in signatures)
+    near, far = (np.bitwise_count(own ^ other).sum(axis=1) for other in others)
+    assert near.max() <= settings.max_flips() < far.min()
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(local_frame(spark, [], SCHEMA)).isEmpty()
