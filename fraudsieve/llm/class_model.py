@@ -2,9 +2,10 @@
 
     P(word | previous word) = P(its class | previous class) * P(word | its class)
 
-Classes are assigned to units: each frequent word is one, and rarer words are pooled by their ending.
-So the table of unit bigrams has a fixed size, while the vocabulary keeps an exact count of every word
-and stays a distributed table. Scoring looks frequent words up in a broadcast and joins the rest.
+Every word of the training texts is clustered by its own contexts, and the vocabulary stays a distributed
+table. The clustering starts from that of a small table of units: frequent words, and the others pooled by
+their ending. Afterwards endings serve only for unseen words. Scoring looks frequent words up in a broadcast
+and joins the rest.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.arrays import bounds_of, list_array, list_parts
-from fraudsieve.llm.exchange import class_bigrams, exchange
+from fraudsieve.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts
+from fraudsieve.llm.exchange import exchange
 from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, batch_maker, chunks, map_chunks, map_groups, stored
+from fraudsieve.llm.word_exchange import exchange_words
 from fraudsieve.llm.words import Words
 from fraudsieve.runtime import local_frame
 
@@ -44,6 +46,18 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, numbers, bounds_of(words.counts + 1)
 
 
+def _keys(tokens: pa.Array) -> np.ndarray:
+    """A 63-bit hash of each token; 0 for the end of a text."""
+    words, keys = Words.of(tokens), np.zeros(len(tokens), np.int64)
+    keys[words.counts > 0] = words.hashes() >> 1
+    return keys
+
+
+def _keyed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers, _ = _tokens(texts)
+    return _keys(distinct), numbers
+
+
 def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
     """Where each value is in ``among``; its length for those that are not."""
     return pc.index_in(values, among).fill_null(len(among)).to_numpy()
@@ -51,7 +65,7 @@ def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Units:
-    """What gets a class: the end of a text, the frequent words, the frequent endings, and all other words."""
+    """What gets a first class: the end of a text, the frequent words, the frequent endings, and all other words."""
 
     words: pa.Array
     endings: pa.Array
@@ -70,33 +84,55 @@ class Tables:
     """The part of a model that has a fixed size, whatever the corpus."""
 
     units: Units
-    classes: np.ndarray
+    unit_classes: np.ndarray
     log_transitions: np.ndarray
     log_class_sizes: np.ndarray
     frequent_words: pa.Array
     frequent_counts: np.ndarray
+    frequent_classes: np.ndarray
+
+    @property
+    def code_type(self) -> np.dtype:
+        """A token's code is its class, plus the number of classes if that is only a guess from its ending."""
+        return np.min_scalar_type(2 * len(self.log_class_sizes))
 
     def partial_scores(self, texts: pa.Array) -> list:
-        """Per text, all that can be scored without the vocabulary, and the words that need it."""
+        """Per text, all that is known without the vocabulary, and the words that need it."""
         distinct, numbers, bounds = _tokens(texts)
-        classes = self.classes[self.units.of(distinct)][numbers]
-        # A text's first word follows the end of the text before it, and the last token of all is an end.
-        steps = self.log_transitions[np.roll(classes, 1), classes] - self.log_class_sizes[classes]
-        counts = np.append(self.frequent_counts, 0)[_positions(distinct, self.frequent_words)]
+        places = _positions(distinct, self.frequent_words)
+        counts = np.append(self.frequent_counts, 0)[places]
+        guesses = self.unit_classes[self.units.of(distinct)] + len(self.log_class_sizes)
+        codes = np.where(counts > 0, np.append(self.frequent_classes, 0)[places], guesses).astype(self.code_type)
         weights = np.where(counts > 0, np.log10(counts + ADDED_COUNT), 0)
         is_rare = (counts == 0)[numbers]
         rare = np.add.reduceat(is_rare, bounds[:-1], dtype=np.int64)
         return [
             np.diff(bounds),
-            np.add.reduceat(steps, bounds[:-1]),
+            binary_array(bounds * codes.itemsize, codes[numbers].view(np.uint8)),
             np.add.reduceat(weights[numbers], bounds[:-1]),
             list_array(bounds_of(rare), distinct.take(numbers[is_rare])),
         ]
 
+    def log_steps(self, codes: pa.Array, placed: pa.Array) -> np.ndarray:
+        """Per text, the part of its score that depends on the classes.
+
+        ``placed`` has, for each rare word in the vocabulary, its number among the text's rare words times
+        the number of classes, plus its class.
+        """
+        count, (bounds, data) = len(self.log_class_sizes), binary_parts(codes)
+        bounds, codes = bounds // self.code_type.itemsize, data.view(self.code_type)
+        classes, rare = codes % count, np.flatnonzero(codes >= count)
+        placed_bounds, placed = list_parts(placed)
+        first_rare = np.repeat(np.searchsorted(rare, bounds[:-1]), np.diff(placed_bounds))
+        classes[rare[first_rare + placed // count]] = placed % count
+        # A text's first word follows the end of the text before it, and the last token of all is an end.
+        steps = self.log_transitions[np.roll(classes, 1), classes] - self.log_class_sizes[classes]
+        return np.add.reduceat(steps, bounds[:-1])
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has ``word`` and ``n`` for every distinct token of the training texts."""
+    """A fitted model. ``vocabulary`` has ``word``, ``n`` and ``word_class`` for every distinct training token."""
 
     vocabulary: DataFrame
     tables: Tables
@@ -105,11 +141,7 @@ class ClassModel:
 
     def word_classes(self) -> DataFrame:
         """Every word of the vocabulary with its count and ``word_class``."""
-        units, classes = self.tables.units, self.tables.classes
-        classed = add_by_chunk(
-            self.vocabulary, lambda chunk: [classes[units.of(chunk["word"])]], "word_class int", "word"
-        )
-        return classed.withColumn("word", F.col("word").cast("string"))
+        return self.vocabulary.withColumn("word", F.col("word").cast("string"))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Replace the text by ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``base_score``.
@@ -123,7 +155,7 @@ class ClassModel:
         partial = add_by_chunk(
             table.rows,
             lambda chunk: shared.value.partial_scores(chunk[text]),
-            "n_tokens long, log_steps double, log_counts double, rare array<binary>",
+            "n_tokens long, codes binary, log_counts double, rare array<binary>",
             text,
             CHUNK_BYTES,
             drop=[text],
@@ -131,10 +163,18 @@ class ClassModel:
         partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
         # Only rare words are joined, so no word is a hot key; unknown ones find no match.
-        found = partial.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word")
+        found = partial.select("row", F.posexplode("rare").alias("at", "word")).join(self.vocabulary, "word")
         gain = F.log10(F.col("n") / ADDED_COUNT + 1)
-        known = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(gain).alias("gain"))
+        placed = F.collect_list(F.col("at").cast("long") * len(self.tables.log_class_sizes) + F.col("word_class"))
+        known = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(gain).alias("gain"), placed.alias("placed"))
         joined = partial.withColumn("rare", F.size("rare")).join(known, "row", "left").fillna(0, ["found", "gain"])
+        joined = add_by_chunk(
+            joined,
+            lambda chunk: [shared.value.log_steps(chunk["codes"], chunk["placed"])],
+            "log_steps double",
+            "codes",
+            drop=["codes", "placed"],
+        )
 
         log_counts = F.col("log_counts") + F.col("rare") * np.log10(ADDED_COUNT) + F.col("gain")
         score = log_counts + F.col("log_steps")
@@ -155,17 +195,15 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return map_chunks(texts, count, "word binary, n long", size=CHUNK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _choose_units(vocabulary: DataFrame, frequent: pa.Array, words: int, endings: int) -> tuple[Units, np.ndarray]:
-    """The units, and the number of distinct words in each but the last."""
+def _choose_units(vocabulary: DataFrame, frequent: pa.Array, words: int, endings: int) -> Units:
     chosen = [END, *[word for word in frequent[: words + 1].to_pylist() if word != END][:words]]
     own = pa.array(chosen, pa.large_binary())
     listed = local_frame(vocabulary.sparkSession, zip(chosen), "word binary")
     pooled = vocabulary.join(F.broadcast(listed), "word", "anti")
     ending = F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending")
-    by_ending = pooled.groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("types"))
+    by_ending = pooled.groupBy(ending).agg(F.sum("n").alias("n"))
     top = by_ending.orderBy(F.desc("n"), "ending").limit(endings).toArrow()
-    units = Units(own, top["ending"].combine_chunks().cast(pa.large_binary()))
-    return units, np.concatenate([np.ones(len(own)), top["types"].to_numpy()])
+    return Units(own, top["ending"].combine_chunks().cast(pa.large_binary()))
 
 
 def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
@@ -202,6 +240,11 @@ def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     return bigrams
 
 
+def _most_frequent(vocabulary: DataFrame, count: int) -> tuple[pa.Array, pa.Table]:
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(count).toArrow()
+    return top["word"].combine_chunks().cast(pa.large_binary()), top
+
+
 def fit_class_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -216,21 +259,34 @@ def fit_class_model(
     Emissions add 0.1 to each count and to one unseen word per class. Transitions are pulled towards
     the class frequencies, so nothing has probability zero. Null texts are empty, repeated rows count
     again, and an empty table gives a model that knows no word. ``broadcast_words`` changes no score.
+
+    ``word_units`` and ``ending_units`` size the clustering that gives the words their first classes. Up to
+    ``sweeps`` sweeps over the whole vocabulary follow. An unseen word gets the class that most of the pooled
+    words with its ending have.
     """
     if word_units + ending_units > MAX_UNITS or classes < 2:
-        raise ValueError(f"A model has at least two classes and at most {MAX_UNITS} units")
+        raise ValueError(f"A model has at least two classes and starts from at most {MAX_UNITS} units")
     texts = docs.select(F.col(text_col).alias("text"))
-    vocabulary = stored(_count_words(texts), "vocabulary")
-    types = vocabulary.count()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(max(broadcast_words, word_units + 1)).toArrow()
-    frequent = top["word"].combine_chunks().cast(pa.large_binary())
-    units, unit_types = _choose_units(vocabulary, frequent, word_units, ending_units)
-
-    bigrams = _count_bigrams(texts, units)
-    unit_classes = exchange(bigrams, classes, sweeps)
-    pairs = class_bigrams(bigrams, unit_classes, classes)
-    class_types = np.bincount(unit_classes, np.append(unit_types, max(types - unit_types.sum(), 0)), classes)
-    sizes = pairs.sum(1) + ADDED_COUNT * (class_types + 1)
+    counted = stored(_count_words(texts), "word-counts")
+    types = counted.count()
+    units = _choose_units(counted, _most_frequent(counted, word_units + 1)[0], word_units, ending_units)
+    first_classes = exchange(_count_bigrams(texts, units), classes, sweeps)
+
+    def describe(chunk: pa.RecordBatch) -> list:
+        own = units.of(chunk["word"])
+        return [_keys(chunk["word"]), own, first_classes[own]]
+
+    words = add_by_chunk(counted, describe, "key long, unit int, word_class int", "word")
+    word_classes, pairs = exchange_words(texts, _keyed_tokens, words, types, classes, sweeps)
+    vocabulary = stored(words.drop("word_class").join(word_classes, "key").drop("key"), "vocabulary")
+
+    members = np.zeros((len(units), classes))
+    tally = vocabulary.groupBy("unit", "word_class").count().toArrow()
+    members[tally["unit"].to_numpy(), tally["word_class"].to_numpy()] = tally["count"].to_numpy()
+    unit_classes = np.where(members.any(axis=1), members.argmax(axis=1), first_classes)
+    sizes = pairs.sum(1) + ADDED_COUNT * (members.sum(0) + 1)
     transitions = (pairs + TRANSITION_PRIOR * sizes / sizes.sum()) / (pairs.sum(1, keepdims=True) + TRANSITION_PRIOR)
-    tables = Tables(units, unit_classes, np.log10(transitions), np.log10(sizes), frequent, top["n"].to_numpy())
-    return ClassModel(vocabulary, tables, int(bigrams.sum()), types)
+    frequent, top = _most_frequent(vocabulary, max(broadcast_words, word_units + 1))
+    listed = top["n"].to_numpy(), top["word_class"].to_numpy()
+    tables = Tables(units, unit_classes, np.log10(transitions), np.log10(sizes), frequent, *listed)
+    return ClassModel(vocabulary.drop("unit"), tables, int(pairs.sum()), types)

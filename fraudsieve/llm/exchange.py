@@ -1,9 +1,12 @@
-"""Exchange clustering (Kneser and Ney, 1993) on a table of bigram counts of fixed size."""
+"""Exchange clustering (Kneser and Ney, 1993) in memory: of a small bigram table, or of a block of words."""
 
 from __future__ import annotations
 
 import numpy as np
 
+# A smaller gain in log-likelihood may be a rounding error.
+MIN_GAIN = 1e-4
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -63,3 +66,56 @@ def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: floa
     within = _n_log_n(own + after + before + loops) - now.diagonal() - rows.diagonal() - columns.diagonal()
     sizes = pairs.sum(1) + before
     return rows.sum(1) + columns.sum(0) + within - 2 * (_n_log_n(sizes + total) - _n_log_n(sizes))
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def move_gains(
+    pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """For each word and class, the change in likelihood if that word alone moves there.
+
+    Word ``words[i]`` was seen ``counts[i]`` times in ``contexts[i]``, and these are sorted. The contexts are:
+    followed by another word of each class, followed by itself, and then the same for being preceded.
+    """
+    count, size = len(pairs), len(classes)
+    seen = np.zeros((2, count + 1, size))
+    seen.reshape(-1, size)[contexts, words] = counts
+    after, before, loops, totals = seen[0, :count], seen[1, :count], seen[0, count], seen[0].sum(0)
+    sizes, own = pairs.sum(1), pairs.diagonal()
+    own_after, own_before = after[classes, np.arange(size)], before[classes, np.arange(size)]
+
+    # Most words are rare and share a few small counts, so each distinct count is worked out once.
+    distinct, numbers = np.unique(totals, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[numbers]
+    leaving = _growth(own[classes], -own_after - own_before - loops) - 2 * _growth(sizes[classes], -totals)
+    bounds = np.searchsorted(contexts, np.arange(2 * count + 3))
+    for side, (cells, returning) in enumerate([(pairs, own_before), (pairs.T, own_after)]):
+        for neighbour in range(count):
+            entries = slice(*bounds[side * (count + 1) + neighbour :][:2])
+            found, n = words[entries], counts[entries]
+            distinct, numbers = np.unique(n, return_inverse=True)
+            gains[found] += _growth(cells[:, neighbour], distinct[:, None])[numbers]
+            cell, back = cells[classes[found], neighbour], returning[found]
+            leaving[found] += _growth(cell, -n) * (classes[found] != neighbour)
+            # The cells between the old and the new class lose and gain at once.
+            both = np.flatnonzero(back)
+            gains[found[both], neighbour] += _growth(cell[both] - n[both], back[both]) - _growth(cell[both], back[both])
+
+    # The new class's cell with itself gains from both sides and from the loops.
+    target, word = np.nonzero((after > 0) & (before > 0) | (loops > 0))
+    cell, forth, back = own[target], after[target, word], before[target, word]
+    gains[word, target] += _growth(cell + forth, back + loops[word]) - _growth(cell, back)
+    gains += leaving[:, None]
+    gains[np.arange(size), classes] = 0
+    return gains
+
+
+def best_classes(pairs: np.ndarray, classes: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
+    """The class where each word gains most, by ``move_gains``. No word enters or leaves class 0."""
+    gains = move_gains(pairs, classes, *contexts)
+    gains[:, 0] = 0
+    best = gains.argmax(1)
+    return np.where((gains[np.arange(len(best)), best] > MIN_GAIN) & (classes > 0), best, classes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudsieve.runtime import pinned, task_slots
+from fraudsieve.runtime import scratch_dir, task_slots, write_parquet
 
 CHUNK_BYTES = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -62,11 +62,16 @@ class Shared(Generic[T]):
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into shared scratch space, and give back the disk that their shuffles took."""
+    return stored_at(rows, f"{scratch_dir(rows.sparkSession, name)}/rows")
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``stored``, at a path that does not exist yet."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES, None)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return pinned(rows, name)
+        return write_parquet(rows, path)
     finally:
         if before is None:
             settings.unset(_RELEASE_SHUFFLES)

@@ -62,6 +62,36 @@ def test_scores_match_a_plain_class_model_and_beat_the_baseline(spark, model):
     assert (model.tokens, model.types) == (counts.total(), len(counts))
 
 
+def test_pooled_words_are_classed_and_scored_by_their_own_contexts(spark):
+    # Made-up rare words that all end alike, each standing in for a word of one kind.
+    rare = {f"rare{number}ing": number % 3 for number in range(12)}
+    texts = [
+        " ".join(word if at == kind else KINDS[at][seed] for at in range(3))
+        for (word, kind), seed in itertools.product(rare.items(), range(4))
+    ]
+    docs = made_up.documents(spark, enumerate([*TRAIN, *texts]))
+    fitted = fit_class_model(docs, classes=4, word_units=36, ending_units=4, broadcast_words=20)
+    classes = {row.word: row.word_class for row in fitted.word_classes().collect()}
+    assert len({classes[kind[0]] for kind in KINDS}) == 3
+    assert {word: classes[word] for word in rare} == {word: classes[KINDS[kind][0]] for word, kind in rare.items()}
+    probes = made_up.documents(spark, enumerate(["rare0ing rare1ing rare2ing", "rare1ing rare0ing rare2ing"]))
+    scores = {row.doc_id: row.score for row in fitted.score(probes).collect()}
+    assert scores[0] > scores[1] + 3
+
+
+def test_the_gain_of_each_move_is_the_change_in_likelihood():
+    sequence = np.random.default_rng(2).zipf(1.4, 500) % 15
+    bigrams, classes = np.zeros((15, 15)), np.arange(15) % 4
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    others, member = bigrams - np.diag(bigrams.diagonal()), np.eye(4)[classes]
+    seen = np.vstack([(others @ member).T, bigrams.diagonal(), member.T @ others, bigrams.diagonal()]).astype(int)
+    pairs = exchange.class_bigrams(bigrams, classes, 4)
+    gains = exchange.move_gains(pairs, classes, *np.nonzero(seen), seen[seen > 0])
+    for word, target in itertools.product(range(15), range(4)):
+        moved = exchange.class_bigrams(bigrams, np.where(np.arange(15) == word, target, classes), 4)
+        assert gains[word, target] == pytest.approx(exchange.log_likelihood(moved) - exchange.log_likelihood(pairs))
+
+
 def test_no_single_move_improves_the_classes():
     sequence = np.random.default_rng(0).integers(0, 9, 400) * np.random.default_rng(1).integers(1, 3, 400) % 12
     bigrams = np.zeros((12, 12))
