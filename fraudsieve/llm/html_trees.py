@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Generator
 from dataclasses import dataclass, field
 
 MAX_DEPTH = 100
@@ -197,44 +198,85 @@ def parse(markup: str) -> Page:
     return builder.page
 
 
-def _tree(shape: str) -> tuple[list[str], list[list[int]]]:
-    labels: list[str] = []
-    children: list[list[int]] = []
-    for number, node in enumerate(shape.split(" ")):
-        parent, _, label = node.partition(":")
-        labels.append(label)
-        children.append([])
-        if number:
-            children[int(parent)].append(number)
-    return labels, children
+class TreeMatcher:
+    """Aligns shapes. Equal subtrees are one kind, and each pair of kinds is compared once, however often it occurs."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[tuple, int] = {}
+        self._kinds: list[tuple[str, tuple[int, ...], int]] = []
+        self._trees: dict[str, tuple[int, list[list[int]]]] = {}
+        self._best: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+        self._matchings: dict[tuple[str, str], dict[int, int]] = {}
+
+    def _tree(self, shape: str) -> tuple[int, list[list[int]]]:
+        """The root's kind, and each node's children. A kind is a label, its children's kinds and a size."""
+        if shape not in self._trees:
+            nodes = [node.partition(":") for node in shape.split(" ")]
+            children, kinds = [[] for _ in nodes], [0] * len(nodes)
+            for number in range(1, len(nodes)):
+                children[int(nodes[number][0])].append(number)
+            for number in reversed(range(len(nodes))):
+                kind = nodes[number][2], tuple(kinds[child] for child in children[number])
+                kinds[number] = self._numbers.setdefault(kind, len(self._kinds))
+                if kinds[number] == len(self._kinds):
+                    self._kinds.append((*kind, 1 + sum(self._kinds[child][2] for child in kind[1])))
+            self._trees[shape] = kinds[0], children
+        return self._trees[shape]
+
+    def _compare(self, kind: int, their_kind: int) -> Generator[tuple[int, int], None, None]:
+        """Record the best matching's size and its pairs of child positions. Yields the kinds to compare first."""
+        ours, theirs = self._kinds[kind][1], self._kinds[their_kind][1]
+        # Equal children at either end belong to a best matching, so only those between them need the table.
+        start, stop, their_stop = 0, len(ours), len(theirs)
+        while start < min(stop, their_stop) and ours[start] == theirs[start]:
+            start += 1
+        while start < min(stop, their_stop) and ours[stop - 1] == theirs[their_stop - 1]:
+            stop, their_stop = stop - 1, their_stop - 1
+        pairs = [*zip(range(start), range(start)), *zip(range(stop, len(ours)), range(their_stop, len(theirs)))]
+
+        best: list[tuple[int, tuple]] = [(0, ())] * (their_stop - start + 1)
+        for row in range(start, stop):
+            above, best, label = best, best[:1], self._kinds[ours[row]][0]
+            for column, candidate in enumerate(theirs[start:their_stop]):
+                cell = above[column + 1] if above[column + 1][0] >= best[column][0] else best[column]
+                if label == self._kinds[candidate][0]:
+                    if (ours[row], candidate) not in self._best:
+                        yield ours[row], candidate
+                    size = above[column][0] + self._best[ours[row], candidate][0]
+                    if size > cell[0]:
+                        cell = size, (above[column][1], (row, start + column))
+                best.append(cell)
+        size, chain = best[-1]
+        size += 1 + sum(self._kinds[ours[row]][2] for row, _ in pairs)
+        while chain:
+            chain, pair = chain
+            pairs.append(pair)
+        self._best[kind, their_kind] = size, pairs
+
+    def _pairs(self, kinds: tuple[int, int]) -> list[tuple[int, int]]:
+        unfinished = [] if kinds in self._best else [self._compare(*kinds)]
+        while unfinished:
+            if needed := next(unfinished[-1], None):
+                unfinished.append(self._compare(*needed))
+            else:
+                unfinished.pop()
+        return self._best[kinds][1]
+
+    def match(self, shape: str, reference: str) -> dict[int, int]:
+        """See ``match_trees``."""
+        if (shape, reference) not in self._matchings:
+            (root, children), (their_root, their_children) = self._tree(shape), self._tree(reference)
+            matching, waiting = {}, [(0, 0, root, their_root)]
+            while waiting:
+                ours, theirs, kind, their_kind = waiting.pop()
+                matching[ours] = theirs
+                for row, column in self._pairs((kind, their_kind)):
+                    kinds = self._kinds[kind][1][row], self._kinds[their_kind][1][column]
+                    waiting.append((children[ours][row], their_children[theirs][column], *kinds))
+            self._matchings[shape, reference] = matching
+        return self._matchings[shape, reference]
 
 
 def match_trees(shape: str, reference: str) -> dict[int, int]:
     """The largest matching of nodes to reference nodes that keeps labels, parents and the order of siblings."""
-    (labels, children), (their_labels, their_children) = _tree(shape), _tree(reference)
-    if shape == reference:
-        return {number: number for number in range(len(labels))}
-
-    def match(ours: int, theirs: int) -> tuple[int, tuple]:
-        """The size of the best matching of two subtrees, and its pairs as nested tuples."""
-        candidates = their_children[theirs]
-        best: list[tuple[int, tuple]] = [(0, ())] * (len(candidates) + 1)
-        for child in children[ours]:
-            above, best = best, best[:1]
-            for column, candidate in enumerate(candidates):
-                cell = above[column + 1] if above[column + 1][0] >= best[column][0] else best[column]
-                if labels[child] == their_labels[candidate]:
-                    size, pairs = match(child, candidate)
-                    if above[column][0] + size > cell[0]:
-                        cell = above[column][0] + size, (above[column][1], pairs)
-                best.append(cell)
-        return best[-1][0] + 1, (best[-1][1], ours, theirs)
-
-    matching, waiting = {}, [match(0, 0)[1]]
-    while waiting:
-        entry = waiting.pop()
-        if len(entry) == 3:
-            matching[entry[1]] = entry[2]
-            entry = entry[:1]
-        waiting.extend(entry)
-    return matching
+    return TreeMatcher().match(shape, reference)

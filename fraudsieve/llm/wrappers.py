@@ -8,7 +8,6 @@ with, so what the markup says of an element decides among the slots that are lef
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable
@@ -19,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, map_chunks, stored
-from fraudsieve.llm.html_trees import Page, match_trees, parse
+from fraudsieve.llm.html_trees import Page, TreeMatcher, parse
 from fraudsieve.llm.words import as_strings
 
 # A slot is template if it has at most this many distinct texts per distinct story.
 MAX_TEMPLATE_VARIETY = 0.5
-# A wrapper goes with every page of its host, so a larger layout is never the one that the others align with.
-MAX_REFERENCE_CHARS = 20_000
 MAX_LINKED_SHARE = 0.5
 
 
@@ -84,7 +81,7 @@ def _skeletons(markup: pa.Array) -> list:
 
 
 def _aligned_slots(chunk: pa.RecordBatch) -> list:
-    matching, rows, slots, values = functools.cache(match_trees), [], [], []
+    matching, rows, slots, values = TreeMatcher().match, [], [], []
     pages = zip(*(chunk[name].to_pylist() for name in ("shape", "reference", "slots")))
     for row, (shape, reference, filled) in enumerate(pages):
         matched = matching(shape, reference)
@@ -107,7 +104,7 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     skeletons = add_by_chunk(hosted, lambda chunk: _skeletons(chunk["html"]), schema, "html", drop=["html"])
     skeletons = stored(skeletons, "skeletons")
 
-    layouts = skeletons.where(F.length("shape") <= MAX_REFERENCE_CHARS).groupBy("host", "shape").count()
+    layouts = skeletons.groupBy("host", "shape").count()
     commonest = F.max(F.struct("count", F.length("shape"), "shape"))["shape"].alias("reference")
     references = stored(layouts.groupBy("host").agg(commonest), "references")
 
@@ -137,7 +134,7 @@ def main_text(page: Page, template: set[int]) -> str:
 
 
 def _extract(markup: pa.Array, references: pa.Array, templates: pa.Array) -> list:
-    matching, texts = functools.cache(match_trees), []
+    matching, texts = TreeMatcher().match, []
     for page, reference, slots in zip(map(parse, as_strings(markup)), references.to_pylist(), templates.to_pylist()):
         matched, slots = matching(page.shape(), reference) if slots else {}, set(slots or ())
         texts.append(main_text(page, {node for node, slot in matched.items() if slot in slots}))

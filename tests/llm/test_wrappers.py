@@ -37,6 +37,18 @@ def test_the_template_is_learned_where_the_markup_gives_no_hint(spark):
     assert found == {seed: "\n".join(story) for seed, story in stories.items()}
 
 
+def test_the_template_is_learned_on_hosts_with_large_layouts(spark):
+    def page(seed):
+        table = f"<table>{'<tr><td><td>' * (2000 + seed)}</table>"
+        return unmarked_page(seed, article(seed)).replace("<body>", f"<body>{table}")
+
+    hosts = {0: "large.example", 100: "mixed.example"}
+    rows = [(first + seed, f"//{host}/{seed}", page(seed)) for first, host in hosts.items() for seed in range(6)]
+    found = extracted(spark, [*rows, (999, "//mixed.example/missing", "<pre>Not found</pre>")])
+    assert found.pop(999) == "Not found"
+    assert found == {page_id: "\n".join(article(page_id % 100)) for page_id, _, _ in rows}
+
+
 def test_near_copies_of_one_story_are_not_template_but_a_notice_in_it_is(spark):
     def page(seed):
         return f"<title>Big news - Site</title><article><h1>Big news</h1><p>{made_up.prose(seed, 30)}<div>Join us</div>"
