@@ -30,9 +30,12 @@ WINDOWS = "doc long, check int, id long, tokens int, start int, template long, v
 class TemplateMatching:
     """A document is contaminated if consistent windows cover ``min_tokens`` of an item, or all of a shorter one.
 
-    A window with more than ``max_slots`` slots says too little to count. An occurrence is consistent
-    if at most the share ``max_conflicts`` of its changed slots contradict the others. Of one that is
-    not, only the windows that match word for word count.
+    An occurrence is consistent if at most the share ``max_conflicts`` of its changed slots contradict the
+    others. Of one that is not, only the windows that match word for word count.
+
+    A window with more than ``max_slots`` slots says too little alone. It counts in a consistent occurrence
+    that also has an ordinary window, or that covers the whole item and pins down as many tokens as an
+    ordinary window does. A token is pinned down if it is unchanged or repeats a changed value.
     """
 
     window: int = 8
@@ -76,7 +79,6 @@ def _windows(texts: DataFrame, settings: TemplateMatching, choose: Callable[[np.
             tokens = tokenizer.tokens(chunk["text"])
             for starts, hashes, is_slot in tokens.templates(settings.window):
                 chosen = choose(hashes)
-                chosen = chosen[is_slot[starts[chosen, None] + offsets].sum(axis=1) <= settings.max_slots]
                 rows = np.searchsorted(tokens.bounds, starts[chosen], "right") - 1
                 inside, bounds = (starts[chosen, None] + offsets).ravel(), np.arange(len(rows) + 1) * len(offsets)
                 yield make(
@@ -123,23 +125,37 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -
     fillings = F.transform(F.filter(offsets, lambda offset: F.get("item_slots", offset)), filling)
     pair = "doc", "check", "id", "item"
     covered = F.sequence("item_start", F.col("item_start") + settings.window - 1)
+    is_ordinary = F.size(F.filter("item_slots", lambda is_slot: is_slot)) <= settings.max_slots
     occurrences = matches.groupBy(*pair, (F.col("start") - F.col("item_start")).alias("offset")).agg(
         _distinct_of(covered).alias("covered"),
         _distinct_of(F.when(F.col("values") == F.col("item_values"), covered)).alias("covered_literally"),
         _distinct_of(fillings).alias("slots"),
+        _distinct_of(F.when(is_ordinary, covered)).alias("ordinary_covered"),
+        _distinct_of(F.when(is_ordinary, fillings)).alias("ordinary_slots"),
     )
 
     def variety(values: str | Column) -> Column:
         return F.size(F.array_distinct(values))
 
-    # A one-to-one substitution has as many distinct pairs as it has distinct values on either side.
-    conflicts = variety(F.arrays_zip("slots.was", "slots.now")) - F.least(variety("slots.was"), variety("slots.now"))
-    changed = F.filter("slots", lambda slot: slot["was"] != slot["now"])["at"]
-    is_consistent = conflicts <= settings.max_conflicts * F.size(changed)
-    counted = F.when(is_consistent, F.col("covered")).otherwise(F.col("covered_literally"))
+    def changed(slots: str) -> Column:
+        return F.filter(slots, lambda slot: slot["was"] != slot["now"])
+
+    def is_consistent(slots: str) -> Column:
+        was, now = F.col(slots)["was"], F.col(slots)["now"]
+        # A one-to-one substitution has as many distinct pairs as it has distinct values on either side.
+        conflicts = variety(F.arrays_zip(was, now)) - F.least(variety(was), variety(now))
+        return conflicts <= settings.max_conflicts * F.size(changed(slots))
+
+    pinned_down = F.size("covered") - variety(changed("slots")["was"])
+    is_whole = (F.size("covered") == F.col("item.tokens")) & (pinned_down >= settings.window - settings.max_slots)
+    all_count = is_consistent("slots") & ((F.size("ordinary_covered") > 0) | is_whole)
+    # Conflicts in the slot-dense windows take nothing away from what the ordinary ones show.
+    ordinary_count = is_consistent("ordinary_slots")
+    counted = F.when(all_count, F.col("covered")).when(ordinary_count, F.col("ordinary_covered"))
+    changes = F.when(all_count, changed("slots")["at"]).when(ordinary_count, changed("ordinary_slots")["at"])
     leaks = occurrences.groupBy(*pair).agg(
-        F.size(_distinct_of(counted)).alias("matched_tokens"),
-        F.size(_distinct_of(F.when(is_consistent, changed))).alias("changed_slots"),
+        F.size(_distinct_of(counted.otherwise(F.col("covered_literally")))).alias("matched_tokens"),
+        F.size(_distinct_of(changes)).alias("changed_slots"),
     )
     leaks = leaks.withColumns({"item_id": F.col("item.id"), "item_tokens": F.col("item.tokens")})
     return leaks.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(settings.min_tokens)))

@@ -39,7 +39,9 @@ def test_items_are_found_as_they_are_and_with_other_values(spark):
         "twelve words": (" ".join(PLAIN.split()[5:17]), None),
         "inconsistent names": (QUESTION.format(a="Bob", b="Sue", c="Joe", d="Kim", x=1, y=2, unit="m"), None),
         "merged names": (QUESTION.format(a="Bob", b="Bob", c="Bob", d="Bob", x=5, y=5, unit="m"), None),
-        "other sums": ("1 + 2 = 3 and 4 * 5 = 20 so 3 + 20 = 23 and 23 - 6 = 17", None),
+        "other sums": ("1 + 2 = 3 and 4 * 5 = 20 so 3 + 20 = 23 and 23 - 6 = 17", 3),
+        "unrelated sums": ("1 + 2 = 3 and 4 * 5 = 20 so 7 + 8 = 15 and 30 - 6 = 24", None),
+        "part of other sums": ("1 + 2 = 3 and 4 * 5 = 20 so 3 + 20 = 23 and 23", None),
         "too short an item": ("Yes it is", None),
     }
     rows = [(seed, among_prose(seed, passage)) for seed, (passage, _) in enumerate(passages.values())]
@@ -50,6 +52,21 @@ def test_items_are_found_as_they_are_and_with_other_values(spark):
     assert [tuple(leaks[seed])[2:] for seed in (0, 1)] == [(33, 33, 0), (33, 33, 9)]
 
 
+def test_items_dense_with_values_are_found_with_other_values(spark):
+    # Made-up exam items. The second has nothing but slots, so any row of numbers fits its template.
+    dense = "{} has {} {u}, {} has {} {u} and {} has {} {u}. How many {u} do they have?".format
+    items = [(1, dense("Tom", 12, "Ann", 15, "Bob", 9, u="kg")), (2, "2 3 5 7 11 13 17 19 23")]
+    passages = [
+        dense("Maria", 7, "Omar", 31, "Li", 4, u="kg"),
+        dense("Maria", 7, "Maria", 7, "Maria", 7, u="kg"),
+        "10 20 30 40 50 60 70 80 90",
+        items[1][1],
+    ]
+    docs = made_up.documents(spark, [(seed, among_prose(seed, passage)) for seed, passage in enumerate(passages)])
+    leaks = decontamination.find_leaks(docs, benchmark(spark, items)).collect()
+    assert made_up.in_any_order(leaks) == [(0, 1, 19, 19, 6), (3, 2, 9, 9, 0)]
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     long = f"{made_up.prose(3, 80_000)} {ORIGINAL}"
     leaking = [(1, PLAIN), (1, PLAIN), (None, ORIGINAL), (7, long), (8, ITEMS[-1][1])]
