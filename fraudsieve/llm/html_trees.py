@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Generator
 from dataclasses import dataclass, field
 
-MAX_DEPTH = 100
-
 # Elements by how HTML treats them: blocks, those without content, and those whose content is not markup or not text.
 BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -57,6 +56,7 @@ class Node:
     parent: int
     is_furniture: bool = False
     is_main: bool = False
+    in_main: bool = False
     last_child: int = -1
 
 
@@ -112,7 +112,7 @@ class _Builder:
 
     def __init__(self) -> None:
         self.page, self.open_nodes, self.parts = Page(), [0], []
-        self.linked_chars, self.in_link, self.muted_by, self.too_deep = 0, False, [], 0
+        self.linked_chars, self.in_link, self.muted_by, self.open_tags = 0, False, [], Counter()
 
     def text(self, text: str) -> None:
         if not self.muted_by:
@@ -142,19 +142,22 @@ class _Builder:
         self.muted_by.clear()
         nodes, open_nodes = self.page.nodes, self.open_nodes
         while (current := nodes[open_nodes[-1]].tag) == "p" or current in ENDS.get(tag, ()):
-            open_nodes.pop()
-        if len(open_nodes) > MAX_DEPTH:
-            self.too_deep += 1
-            return
+            self._close()
         label, is_furniture, is_header, is_main = _marks(tag, attributes)
-        is_furniture |= is_header and not any(nodes[number].is_main for number in open_nodes)
         parent = nodes[open_nodes[-1]]
+        is_furniture |= is_header and not parent.in_main
         elder = nodes[parent.last_child]
         is_like_elder = parent.last_child > 0 and (elder.label, elder.is_furniture) == (label, is_furniture)
         if not (tag in REPEATING and is_like_elder):
             parent.last_child = len(nodes)
-            nodes.append(Node(tag, label, open_nodes[-1], is_furniture, is_main))
+            nodes.append(Node(tag, label, open_nodes[-1], is_furniture, is_main, is_main or parent.in_main))
         open_nodes.append(parent.last_child)
+        self.open_tags[nodes[parent.last_child].tag] += 1
+
+    def _close(self) -> str:
+        tag = self.page.nodes[self.open_nodes.pop()].tag
+        self.open_tags[tag] -= 1
+        return tag
 
     def end(self, tag: str) -> None:
         if tag not in BLOCKS:
@@ -164,13 +167,9 @@ class _Builder:
             return
         self.end_block()
         self.muted_by.clear()
-        if self.too_deep:
-            self.too_deep -= 1
-            return
-        for depth in range(len(self.open_nodes) - 1, 0, -1):
-            if self.page.nodes[self.open_nodes[depth]].tag == tag:
-                del self.open_nodes[depth:]
-                return
+        if self.open_tags[tag]:
+            while self._close() != tag:
+                pass
 
 
 def parse(markup: str) -> Page:

@@ -78,6 +78,14 @@ def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert wrappers.main_text(parse(markup), set()) == text
 
 
+def test_marks_and_matching_reach_any_depth():
+    deep = "<div>" * 3000
+    page = parse(f'{deep}<nav>no</nav><p>no</p><article><p>a</p><div class="comments">no</div></article><footer>no')
+    assert wrappers.main_text(page, set()) == "a"
+    matching = match_trees(parse(f"{deep}<h1></h1><p>").shape(), parse(f"{deep}<p>").shape())
+    assert matching == {number: number for number in range(3001)} | {3002: 3001}
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     reference = parse("<div><h1></h1></div><div><ul><li></ul><pre></pre></div><footer></footer>").shape()
     page = parse("<footer></footer><div><ul><li><li></ul><h2></h2><pre></pre></div>").shape()
