@@ -108,6 +108,14 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
             yield batch.slice(start, stop - start)
 
 
+def map_stream(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each task's stream of batches."""
+    make = batch_maker(schema)
+    return rows.mapInArrow(lambda batches: map(make, work(batches)), schema)
+
+
 def map_chunks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],

@@ -6,9 +6,7 @@ segmented together; see ``piece_lattice``. The ids equal those of the SentencePi
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +18,9 @@ from fraudsieve.llm.arrays import binary_array, binary_parts, list_array, list_p
 from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, chunks
 from fraudsieve.llm.piece_lattice import Lattice
 from fraudsieve.llm.piece_model import SPACE_MARK, PieceModel
+from fraudsieve.llm.tokenizer_files import PIECE_FILE, read_tokenizer
 from fraudsieve.llm.words import SPACE, as_bytes, as_strings, surrounded
-from fraudsieve.sources.files import Files
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_BYTES = 6 << 20
 LATTICE_BYTES = 1 << 19
 
@@ -38,8 +35,7 @@ class PieceCodec:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> PieceCodec:
         """Read a model file from anywhere that Spark can reach; by default, one in the folder ``TOKENIZER_DIR``."""
-        path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).absolute().as_uri()
-        return cls(PieceModel.parse(Files(spark).read_bytes(path)))
+        return cls(PieceModel.parse(read_tokenizer(spark, path, PIECE_FILE)))
 
     def _segment(self, words: pa.Array) -> Iterator[pa.ListArray]:
         self._lattice = self._lattice or Lattice(self._model)

@@ -14,9 +14,13 @@ from fraudsieve.llm import (
     quality,
     sharding,
     substrings,
+    token_alignment,
+    top_k,
     warc,
     wrappers,
 )
+from fraudsieve.llm.frames import stored
+from fraudsieve.llm.tokenizer_pair import TokenizerPair
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.tables import table_path
 
@@ -26,8 +30,10 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 TRAINING_SHARDS = 64
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +116,19 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links to nearly equal ones with its label, its component, and whether it is the one to keep."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its two tokenizations align, how usual their links are, and a digest of the groups."""
+    details = "groups", "link_a", "link_b"
+    aligned = token_alignment.align_texts(_texts(spark, data_dir), TokenizerPair.load(spark), details=details)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    linked = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    rated = token_alignment.rate_links(linked, token_alignment.count_links(linked))
+    return rated.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, at 64 steps per unit."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k.KdIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))

@@ -13,3 +13,16 @@ SELECT page_id, payload_bytes, payload_digest, CASE WHEN is_revisit THEN 'revisi
        CASE WHEN is_revisit THEN first_id END AS refers_to, url
 FROM typed
 """
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.steps, other.steps)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fraudsieve.llm import pieces
 from fraudsieve.llm.piece_model import PieceModel
 from fraudsieve.llm.suffix_array import SuffixArray
+from fraudsieve.llm.tokenizer_files import PIECE_FILE
 from fraudsieve.runtime import local_frame
 from tests.llm import made_up
 from tests.plans import steps
@@ -19,7 +20,7 @@ from tests.plans import steps
 
 @pytest.fixture(scope="module")
 def model_bytes() -> bytes:
-    return Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL).read_bytes()
+    return Path(os.environ["TOKENIZER_DIR"], PIECE_FILE).read_bytes()
 
 
 @pytest.fixture(scope="module")
