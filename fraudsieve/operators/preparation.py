@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.hashing import draw
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.layout import Layout
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.splitting import SEED, TRAIN_SHARE, ExactSplit, exact_split
-from fraudsieve.operators.weights import ClassBalance, class_report
-
-NOT_FINITE = "a feature is null, NaN or infinite"
-NOT_LABELLED = "class is not 0 or 1"
+from fraudsieve.operators.survey import Survey
+from fraudsieve.operators.weights import ClassBalance
 
 
 @dataclass(frozen=True)
@@ -35,53 +32,12 @@ def usable_rows(table: DataFrame, layout: Layout) -> DataFrame:
     return table.where(layout.usable())
 
 
-def rejection_reason(layout: Layout) -> Column:
-    """Why a row cannot be used; null if it can."""
-    return F.when(~layout.scorable(), NOT_FINITE).when(~layout.labelled().eqNullSafe(True), NOT_LABELLED)
-
-
-def unusable_rows(table: DataFrame, layout: Layout) -> DataFrame:
-    """All other rows, unchanged, with a ``reason``."""
-    return table.where(~layout.usable().eqNullSafe(True)).withColumn("reason", rejection_reason(layout))
-
-
 def split_usable(table: DataFrame, layout: Layout, share: float = TRAIN_SHARE, seed: int = SEED) -> ExactSplit:
     """Split the usable rows exactly. The search starts from the table's size, which Parquet knows without a scan."""
     rows = usable_rows(table, layout)
     return exact_split(rows, layout.key_column(), layout.label_column(), table.count(), share, seed)
 
 
-class _Survey:
-    """One pass over a table that counts its classes, the cells of the split, and the sums for the scaling."""
-
-    def __init__(self, table: DataFrame, layout: Layout, seed: int, terms: Sequence[str]) -> None:
-        self._table, self._layout, self._seed, self._terms = table, layout, seed, terms
-        self.classes: dict[str, int | float | None] = {}
-        self.sums: list[float] = []
-
-    def __call__(self, cell_of: Callable[[Column], Column]) -> pa.Table:
-        layout, label = self._layout, self._layout.label_column()
-        hashed = self._table.withColumn("_hash", F.when(layout.usable(), draw(layout.key_column(), self._seed)))
-        counts = {"rows": F.count("*"), "frauds": F.count_if(label == 1), "normals": F.count_if(label == 0)}
-        sums = F.expr(f"array({', '.join(f'sum({term})' for term in self._terms)})").cast("array<double>")
-        # Unusable rows have no hash, and so no cell.
-        cells = hashed.groupBy(cell_of(F.col("_hash")).alias("cell")).agg(
-            *(count.alias(name) for name, count in counts.items()), sums.alias("sums")
-        )
-        # The sums leave their cells before the collection, which then gets only a few counts per cell.
-        is_total = F.grouping("cell") == 1
-        totals = F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(len(self._terms)))})")
-        rolled = cells.withColumn("sums", F.when(F.col("cell").isNotNull(), F.col("sums"))).rollup("cell")
-        found = rolled.agg(
-            *(F.sum(name).alias(name) for name in counts),
-            is_total.alias("is_total"),
-            F.when(is_total, totals.cast("array<double>")).alias("totals"),
-        ).toArrow()
-        (total,) = found.filter(found["is_total"]).to_pylist() or [dict.fromkeys(counts, 0) | {"totals": []}]
-        self.classes, self.sums = class_report(total["rows"], total["frauds"], total["normals"]), total["totals"]
-        return found.filter(found["cell"].is_valid())
-
-
 def examples(rows: DataFrame, layout: Layout, vector: Column, *keep: str | Column) -> DataFrame:
     """Rows in the shape that models are fitted on."""
     label = layout.label_column().cast("int")
@@ -106,11 +62,15 @@ class Preparation:
         scale_on_train: bool = False,
         share: float = TRAIN_SHARE,
         seed: int = SEED,
+        quarantine: str | None = None,
     ) -> Preparation:
-        """Scale on all usable rows, in one pass with the split; or on the training split, so that nothing leaks."""
+        """Scale on all usable rows, in one pass with the split; or on the training split, so that nothing leaks.
+
+        The same pass writes the unusable rows to ``quarantine``, if that names a new table.
+        """
         rows, key = usable_rows(table, layout), layout.key_column()
         origin = None if scale_on_train else Scaling.origin(rows, layout.features)
-        survey = _Survey(table, layout, seed, Scaling.terms(origin, layout.features) if origin else [])
+        survey = Survey(table, layout, seed, Scaling.terms(origin, layout.features) if origin else [], quarantine)
         split = exact_split(rows, key, layout.label_column(), table.count(), share, seed, first_pass=survey)
         if origin:
             scaling = Scaling.from_sums(rows, layout.features, origin, split.row_count, survey.sums)
@@ -147,7 +107,7 @@ def first_example(rows: DataFrame) -> DataFrame:
     return rows.orderBy("row_id").limit(1).select("row_id", "features")
 
 
-def summarize_splits(splits: Splits) -> DataFrame:
+def summarize_splits(splits: Mapping[str, DataFrame], width: int) -> DataFrame:
     """Rows, features, frauds and the sum of squared values of each split, also of an empty one."""
     squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)
 
@@ -155,9 +115,9 @@ def summarize_splits(splits: Splits) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("split"),
             F.count("*").alias("row_count"),
-            F.lit(len(splits.scaling.features)).alias("feature_count"),
+            F.lit(width).alias("feature_count"),
             F.count_if(F.col("label") == 1).alias("fraud_count"),
             F.coalesce(F.sum(squares), F.lit(0.0)).alias("sum_of_squares"),
         )
 
-    return summary("train", splits.train).unionByName(summary("test", splits.test))
+    return reduce(DataFrame.unionByName, (summary(name, rows) for name, rows in splits.items()))

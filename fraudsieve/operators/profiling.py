@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.sqltext import literal
+from fraudsieve.functions.sqltext import as_double, literal
 from fraudsieve.functions.vectors import is_finite
 from fraudsieve.layout import Layout
 from fraudsieve.operators.metrics import class_aggregates
@@ -98,3 +99,17 @@ def best_gini_splits(examples: DataFrame) -> DataFrame:
     )
     best = F.max_by(F.struct("*"), F.struct("gini_gain", -F.col("left_rows"))).alias("best")
     return candidates.groupBy("feature_pos").agg(best).select("best.*")
+
+
+def describe_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows, range and sum of squares of each named column, by position. The last three are null without rows."""
+    kinds = {"min_value": "min({0})", "max_value": "max({0})", "sum_of_squares": "sum({0} * {0})"}
+    columns = list(map(as_double, names))
+    arrays = (f"array({', '.join(map(aggregate.format, columns))}) AS {kind}" for kind, aggregate in kinds.items())
+    totals = table.selectExpr("count(*) AS row_count", *arrays)
+    return totals.select("*", F.posexplode(F.lit(list(names))).alias("index", "column_name")).select(
+        (F.col("index") + 1).alias("column_pos"),
+        "column_name",
+        "row_count",
+        *(F.get(kind, "index").alias(kind) for kind in kinds),
+    )

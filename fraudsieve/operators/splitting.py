@@ -27,7 +27,7 @@ MAX_CELLS = 1 << 22
 SEARCH_SIGMAS = 6
 
 _HASHES = 16**HASH_DIGITS
-_BEFORE_ALL, _PAST_ALL = "", "g"
+OUTER_CELLS = _BEFORE_ALL, _PAST_ALL = "", "g"
 
 
 def _spell(position: int) -> str:
@@ -94,7 +94,7 @@ def exact_split(
     while True:
         unused_digits = next(digits for digits in range(HASH_DIGITS) if (high - low) // 16**digits < max_cells)
         cell_of = partial(_cell, low, high, HASH_DIGITS - unused_digits)
-        count = first_pass if first_pass and row_count is None else partial(_count_cells, hashes)
+        count = first_pass if first_pass and row_count is None else partial(count_cells, hashes)
         cells = count(cell_of).sort_by("cell")
         sizes = cells["rows"].to_numpy()
         if row_count not in (None, sizes.sum()):
@@ -119,7 +119,8 @@ def _cell(low: int, high: int, digits: int, value: Column) -> Column:
     )
 
 
-def _count_cells(hashes: DataFrame, cell_of: Callable[[Column], Column]) -> pa.Table:
+def count_cells(hashes: DataFrame, cell_of: Callable[[Column], Column]) -> pa.Table:
+    """The ``rows`` and ``frauds`` of each ``cell``, for a table of ``hash`` and ``label``."""
     frauds = F.count_if(F.col("label") == 1).alias("frauds")
     return hashes.groupBy(cell_of(F.col("hash")).alias("cell")).agg(F.count("*").alias("rows"), frauds).toArrow()
 

@@ -9,8 +9,8 @@ from fraudsieve.functions.decisions import decision_columns
 from fraudsieve.layout import Layout
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.training import Trainer
-from fraudsieve.operators.preparation import NOT_LABELLED
 from fraudsieve.operators.records import with_scores
+from fraudsieve.operators.survey import NOT_LABELLED
 from fraudsieve.plans.prepare import prepare_table
 from fraudsieve.plans.train import fit_and_publish
 from fraudsieve.sources.model_store import SavedModel, load_model

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.layout import CSV_DELIVERY, Layout
-from fraudsieve.operators.preparation import Preparation, unusable_rows
-from fraudsieve.runtime import concurrently, scratch_dir, spread
+from fraudsieve.operators.preparation import Preparation
+from fraudsieve.runtime import concurrently, scratch_dir, spread, write_parquet
 from fraudsieve.sources.csv_files import read_lines
+from fraudsieve.sources.files import Files
+from fraudsieve.sources.fixed_splits import FixedSplits
 from fraudsieve.sources.line_store import LineStore
-from fraudsieve.sources.prepared import PreparedFiles, write_splits, write_splits_and_quarantine
+from fraudsieve.sources.prepared import PreparedFiles, write_splits
 from fraudsieve.sources.tables import read_at
 from fraudsieve.sources.versions import VersionedFolder
 
@@ -30,15 +32,26 @@ def prepare_table(
 ) -> PreparedFiles:
     """Prepare a typed table, replacing the earlier output. Unusable rows are quarantined with a reason.
 
-    The table is read twice: for the counts, the split and the scaling, and to write it. CSV splits cannot
-    carry the unusable rows along, and ``scale_on_train`` has to know the split first; each adds a pass.
+    The table is read twice: for the counts, the split, the scaling and the quarantine, and to write the splits.
+    ``scale_on_train`` has to know the split first, and so adds a pass.
     """
-    preparation = Preparation.fit(table, layout, scale_on_train)
-    if file_format == "parquet":
-        write = partial(write_splits_and_quarantine, table, preparation)
-    else:
-        write = partial(_write_apart, preparation, unusable_rows(table, layout), file_format)
-    return _store(preparation, write, output, tag)
+    with VersionedFolder(table.sparkSession, output).new_version(tag) as version:
+        preparation = Preparation.fit(table, layout, scale_on_train, quarantine=f"{version.path}/quarantine")
+        write_splits(preparation, version.path, file_format)
+        return _report(preparation, preparation.classes["total_records"] - preparation.split.row_count, version.path)
+
+
+def prepare_at_fixed_paths(
+    table: DataFrame, layout: Layout, location: str, scale_on_train: bool = False
+) -> FixedSplits:
+    """Prepare a table straight into ``train.csv`` and ``test.csv`` at a location, replacing their rows.
+
+    They hold the scaled features and ``label``. Nothing else is kept, so reruns take no more space than one run.
+    """
+    preparation, fixed = Preparation.fit(table, layout, scale_on_train), FixedSplits(table.sparkSession, location)
+    fixed.replace(replace(preparation, rows=spread(preparation.rows)).table().drop(layout.key))
+    log.info("Prepared %s: %s", location, preparation.classes)
+    return fixed
 
 
 def prepare_csv(
@@ -58,23 +71,16 @@ def prepare_csv(
     store = LineStore(spark, scratch_dir(spark, "lines"), layout)
     store.append(spread(lines))
     preparation = Preparation.fit(store.transactions(), layout)
-    return _store(preparation, partial(_write_apart, preparation, store.quarantine(), file_format), output), preparation
-
-
-def _write_apart(preparation: Preparation, quarantine: DataFrame, file_format: str, path: str) -> None:
-    set_aside = partial(quarantine.write.parquet, f"{path}/quarantine")
-    concurrently(quarantine.sparkSession, [partial(write_splits, preparation, path, file_format), set_aside])
-
-
-def _store(preparation: Preparation, write: Callable[[str], None], output: str, tag: str = "") -> PreparedFiles:
-    spark = preparation.rows.sparkSession
-    folder = VersionedFolder(spark, output)
-    with folder.new_version(tag) as version:
-        write(version.path)
-        files = PreparedFiles(spark, version.path)
-        usable, train_rows = preparation.split.row_count, preparation.split.train_balance.rows
-        sizes = {"quarantined": files.quarantine().count(), "train_rows": train_rows, "test_rows": usable - train_rows}
-        report = preparation.classes | sizes
-        folder.files.write_json(f"{version.path}/report.json", report)
-    log.info("Prepared %s: %s", version.path, report)
-    return files
+    with VersionedFolder(spark, output).new_version() as version:
+        set_aside = partial(write_parquet, store.quarantine(), f"{version.path}/quarantine")
+        _, quarantine = concurrently(spark, [partial(write_splits, preparation, version.path, file_format), set_aside])
+        return _report(preparation, quarantine.count(), version.path), preparation
+
+
+def _report(preparation: Preparation, quarantined: int, path: str) -> PreparedFiles:
+    spark, train_rows = preparation.rows.sparkSession, preparation.split.train_balance.rows
+    sizes = {"train_rows": train_rows, "test_rows": preparation.split.row_count - train_rows}
+    report = preparation.classes | {"quarantined": quarantined} | sizes
+    Files(spark).write_json(f"{path}/report.json", report)
+    log.info("Prepared %s: %s", path, report)
+    return PreparedFiles(spark, path)

@@ -15,12 +15,16 @@ from fraudsieve.operators.scaling import feature_values, standardize_elements
 from fraudsieve.operators.splitting import stable_split
 from fraudsieve.operators.weights import ClassBalance, count_classes, weight_by_class
 from fraudsieve.plans import maintain
-from fraudsieve.plans.prepare import prepare_csv, prepare_table
+from fraudsieve.plans.prepare import prepare_at_fixed_paths, prepare_csv, prepare_table
 from fraudsieve.queries.inputs import prepared, transactions
-from fraudsieve.runtime import scratch_dir, spread
+from fraudsieve.runtime import pinned, scratch_dir, spread
+from fraudsieve.sources.fixed_splits import SPLITS
 from fraudsieve.sources.line_store import LineStore
+from fraudsieve.sources.plain_splits import read_header, read_numbers
 from fraudsieve.sources.tables import read_table, table_path
 
+FIRST_RUN_UNTIL = "2025-03-24"
+
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(transactions(spark, data_dir), TRANSACTIONS).withColumn("label", F.col("fraud_class"))
@@ -147,7 +151,7 @@ def prepare_train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_files_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared splits as CSV, read each back as training does, and report what it holds."""
     files = prepare_table(transactions(spark, data_dir), TRANSACTIONS, scratch_dir(spark, "prepared"), "csv")
-    return summarize_splits(files.splits())
+    return summarize_splits({split: files.vectors(split) for split in SPLITS}, TRANSACTIONS.width)
 
 
 def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +159,21 @@ def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "transaction_lines")
     _, preparation = prepare_csv(spark, source, scratch_dir(spark, "prepared"), source_is_line_table=True)
     return preparation.table()
+
+
+def splits_at_fixed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the early transactions and then all into one location, and describe its CSV columns after each run."""
+    table, location = transactions(spark, data_dir), scratch_dir(spark, "fixed-splits")
+
+    def describe(path: str, run_no: int, split: str) -> DataFrame:
+        header = read_header(spark, path)
+        columns = profiling.describe_columns(read_numbers(spark, path, header), header)
+        return columns.select(F.lit(run_no).alias("run_no"), F.lit(split).alias("split"), "*")
+
+    def run(run_no: int, rows: DataFrame) -> DataFrame:
+        fixed = prepare_at_fixed_paths(rows, TRANSACTIONS, location)
+        train, test = (describe(fixed.path(split), run_no, split) for split in SPLITS)
+        return pinned(train.union(test), "split-columns")
+
+    early = table.where(F.col("arrived_at") < F.lit(FIRST_RUN_UNTIL).cast("timestamp_ntz"))
+    return run(1, early).union(run(2, table))

@@ -153,3 +153,19 @@ kept AS (SELECT line_id AS id, f[1:30]::DOUBLE[] AS x, f[31]::INT AS label FROM
 {SIDED}, {statistics('kept')}, {SCALED}
 SELECT id AS line_id, split, {scaled_columns('z', CSV_DELIVERY.features)}, label FROM scaled
 """
+
+
+def _split_columns(run_no: int, condition: str) -> str:
+    return f"""(
+WITH {PREPARED.replace('FROM card_transactions WHERE', f'FROM card_transactions WHERE {condition} AND')}
+SELECT {run_no} AS run_no, split, pos AS column_pos,
+       coalesce({FEATURE_NAMES}[pos] || '_scaled', 'label') AS column_name,
+       count(id) AS row_count, min(value) AS min_value, max(value) AS max_value, sum(value * value) AS sum_of_squares
+FROM (SELECT *, coalesce(z[pos], label) AS value
+      FROM (VALUES ('train'), ('test')) AS sides (split)
+      CROSS JOIN (SELECT range::INT AS pos FROM range(1, 32)) LEFT JOIN scaled USING (split))
+GROUP BY split, pos)"""
+
+
+_EARLY = "arrived_at < TIMESTAMP '2025-03-24'"
+SPLIT_COLUMNS_BY_RUN = f"{_split_columns(1, _EARLY)} UNION ALL {_split_columns(2, 'true')}"

@@ -58,10 +58,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
-    """Run independent steps side by side, so one's last tasks do not idle the cluster. Results keep their order."""
+    """Run independent steps side by side, so one's last tasks do not idle the cluster. Results keep their order.
+
+    A step that fails stops no other: the first error is raised when all have ended. An interrupt starts no more.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        except (KeyboardInterrupt, SystemExit):
+            pool.shutdown(cancel_futures=True)
+            raise
 
 
 def sharing_cache(rows: DataFrame, steps: Sequence[Callable[[], Any]]) -> list[Any]:
@@ -90,8 +97,13 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head if head.num_rows <= max_rows else None
 
 
+def local_table(rows: Iterable[tuple], schema: str | StructType) -> pa.Table:
+    """A few computed rows as an Arrow table with a Spark schema."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few computed rows. It goes through Arrow, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(local_table(rows, struct), struct)

@@ -29,8 +29,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, key: str
     table = spark.read.csv(path, schema=schema, **options)
     if key in table.columns:
         return pinned(table, "csv")
-    numbered = _numbered(_read_once(table))
-    return numbered.select(F.col("_number").alias(key), *map(quoted, table.columns))
+    return with_positions(table).select(F.col("_number").alias(key), *map(quoted, table.columns))
+
+
+def with_positions(scanned: DataFrame) -> DataFrame:
+    """Read a scan of files once, adding each row's ``_file``, ``_number_in_file`` and ``_number`` through all files."""
+    return _numbered(_read_once(scanned))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ class Files:
     """Hadoop's file system API, for markers and metadata that do not merit a Spark job."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -56,6 +56,30 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder, unless it is there."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder within its file system. An existing target is an error."""
+        self._rename(path, new_path, "NONE")
+
+    def rewrite_from(self, path: str, source: str) -> None:
+        """Give a file new content, by moving a finished file into its place."""
+        self._rename(source, path, "OVERWRITE")
+
+    def _rename(self, path: str, new_path: str, option: str) -> None:
+        system, location = self._locate(path)
+        if system.getUri().getScheme() == "file":
+            # Below the checksum layer, which would bring a side file along.
+            system = system.getLocal(self._conf).getRawFileSystem()
+        kind = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(kind, 1)
+        options[0] = kind.valueOf(option)
+        target = self._path_class(new_path)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, location, target, options)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
         self._write(path, content, may_exist=False)

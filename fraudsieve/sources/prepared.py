@@ -19,17 +19,17 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from fraudsieve.functions.sqltext import quoted
 from fraudsieve.functions.vectors import pack
-from fraudsieve.layout import Layout, scaled_names
-from fraudsieve.operators.preparation import Preparation, Splits, examples, rejection_reason, usable_rows
+from fraudsieve.layout import scaled_names
+from fraudsieve.operators.preparation import Preparation, Splits
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.runtime import spread
-from fraudsieve.sources.csv_files import read_csv
 from fraudsieve.sources.files import Files
-from fraudsieve.sources.versions import VersionedFolder
+from fraudsieve.sources.fixed_splits import SPLITS, FixedSplits
+from fraudsieve.sources.plain_splits import PlainFiles
+from fraudsieve.sources.versions import MARKERS, VersionedFolder
 
 FORMATS = ("parquet", "csv")
-_REJECTED = "_rejected"
 
 
 def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
@@ -44,29 +44,6 @@ def write_splits(preparation: Preparation, path: str, file_format: str) -> None:
     _describe(preparation, path, file_format)
 
 
-def write_splits_and_quarantine(table: DataFrame, preparation: Preparation, path: str) -> None:
-    """Write both splits as Parquet, and the quarantine, from one pass over the raw table.
-
-    Unusable rows ride along as a third split, whole, in a column that is null in the other two.
-    """
-    spark, layout, reason = table.sparkSession, preparation.layout, rejection_reason(preparation.layout)
-    rejected = F.struct(*(quoted(name) for name in table.columns if name != "reason"), reason.alias("reason"))
-    marked = spread(table).withColumn(_REJECTED, F.when(reason.isNotNull(), rejected))
-    is_usable = F.col(_REJECTED).isNull()
-    rows = marked.select(
-        layout.key_column(),
-        F.when(is_usable, preparation.side()).otherwise("quarantine").alias("split"),
-        *map(F.expr, preparation.scaling.columns()),
-        F.when(is_usable, layout.label_column().cast("int")).alias("label"),
-        _REJECTED,
-    )
-    rows.write.partitionBy("split").parquet(f"{path}/splits")
-    written = spark.read.schema(rows.schema).parquet(f"{path}/splits")
-    written.where(F.col("split") == "quarantine").select(f"{_REJECTED}.*").write.parquet(f"{path}/quarantine")
-    Files(spark).remove_folder(f"{path}/splits/split=quarantine")
-    _describe(preparation, path, "parquet")
-
-
 def _describe(preparation: Preparation, path: str, file_format: str) -> None:
     description = {
         "format": file_format,
@@ -107,51 +84,47 @@ class PreparedFiles:
             reader = reader.options(header=True, mode="FAILFAST")
         return reader.load(f"{self.path}/splits").selectExpr(*map(quoted, schema.names))
 
-    def splits(self) -> Splits:
-        """The examples of each split. Using one of them reads none of the other's files.
-
-        Rows of CSV files are numbered as they are read, so a seeded fit on them repeats only
-        while the cluster cuts the files the same way.
-        """
-        description, table = self._description, self.table()
-        scaling, has_key = Scaling(**description["scaling"]), description["format"] == "parquet"
-        row_id = F.col(quoted(description["key"]["name"])) if has_key else F.monotonically_increasing_id()
-        columns = [row_id.alias("row_id"), pack(scaled_names(scaling.features)).alias("features"), "label"]
-        train, test = (table.where(F.col("split") == name).select(*columns) for name in ("train", "test"))
-        return Splits(train, test, scaling, ClassBalance(**description["train_balance"]))
-
-    def export(self, folder: str) -> None:
-        """Write the splits as headered CSV to the new folders ``train.csv`` and ``test.csv``, for any tool to read."""
-        table, columns = self.table(), [*scaled_names(self._description["scaling"]["features"]), "label"]
-        for name in ("train", "test"):
-            rows = table.where(F.col("split") == name).select(*map(quoted, columns))
-            rows.write.csv(f"{folder}/{name}.csv", header=True)
+    def vectors(self, split: str) -> DataFrame:
+        """One split's ``features`` and ``label``, and in Parquet its ``row_id``. It reads no file of the other."""
+        description = self._description
+        key = [F.col(quoted(description["key"]["name"])).alias("row_id")] if description["format"] == "parquet" else []
+        features = pack(scaled_names(description["scaling"]["features"])).alias("features")
+        return self.table().where(F.col("split") == split).select(*key, features, "label")
+
+    def splits(self, with_test: bool = True) -> Splits:
+        """The examples of each split. CSV files have no key, so their rows get ids as ``PlainFiles`` gives them."""
+        description = self._description
+        scaling, balance = Scaling(**description["scaling"]), ClassBalance(**description["train_balance"])
+        if description["format"] == "parquet":
+            train, test = map(self.vectors, SPLITS)
+            return Splits(train, test if with_test else test.limit(0), scaling, balance)
+        # A split without rows has no files.
+        if not balance.rows:
+            nothing = self.vectors("train").select(F.lit(0).cast("bigint").alias("row_id"), "*")
+            return Splits(nothing, nothing, scaling, balance)
+        plain = PlainFiles(self.spark, *(f"{self.path}/splits/split={split}" for split in SPLITS))
+        return replace(plain.splits(with_test and Files(self.spark).exists(plain.test_path)), scaling=scaling)
+
+    def export(self, folder: str) -> FixedSplits:
+        """Make these the rows of ``train.csv`` and ``test.csv`` in a folder, in place of any earlier export."""
+        columns = ["split", *scaled_names(self._description["scaling"]["features"]), "label"]
+        fixed = FixedSplits(self.spark, folder)
+        fixed.replace(self.table().select(*map(quoted, columns)))
+        return fixed
 
     @cached_property
     def _description(self) -> dict[str, Any]:
         return Files(self.spark).read_json(f"{self.path}/splits.json")
 
 
-@dataclass(frozen=True)
-class PlainFiles:
-    """Splits made elsewhere: ``train.csv`` and ``test.csv``, as files or folders, with features and a ``label``."""
-
-    spark: SparkSession
-    path: str
+def open_prepared(spark: SparkSession, location: str, test_path: str | None = None) -> PreparedFiles | PlainFiles:
+    """The splits at a location: its ``train.csv`` and ``test.csv``, or else its latest preparation.
 
-    def splits(self) -> Splits:
-        """The values are taken as they are. A row that lacks a feature or a label of 0 or 1 is an error."""
-        tables = [read_csv(self.spark, f"{self.path}/{name}.csv") for name in ("train", "test")]
-        layout = Layout.of(tables[0], "row_id", "label")
-        if any(usable_rows(table, layout).count() < table.count() for table in tables):
-            raise ValueError(f"The splits at {self.path} have rows without finite features or a label of 0 or 1")
-        train, test = (examples(table, layout, layout.vector()) for table in tables)
-        balance = ClassBalance.of(train)
-        unscaled = Scaling(list(layout.features), balance.rows, [0.0] * layout.width, [1.0] * layout.width)
-        return Splits(train, test, unscaled, balance)
-
-
-def open_prepared(spark: SparkSession, location: str) -> PreparedFiles | PlainFiles:
-    """The plain splits at a location if it has a ``train.csv``, and otherwise its latest preparation."""
-    is_plain = Files(spark).exists(f"{location}/train.csv")
-    return PlainFiles(spark, location) if is_plain else PreparedFiles.latest(spark, location)
+    Any other location is taken for the train files themselves, to go with those at ``test_path``.
+    """
+    files, fixed = Files(spark), FixedSplits(spark, location)
+    if files.exists(fixed.path("train")):
+        return PlainFiles(spark, fixed.path("train"), test_path or fixed.path("test"))
+    if files.exists(f"{location}/{MARKERS}"):
+        return PreparedFiles.latest(spark, location)
+    return PlainFiles(spark, location, test_path)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.layout import FEATURES, TRANSACTIONS, Layout, scaled_names
-from fraudsieve.operators.preparation import NOT_FINITE, NOT_LABELLED, Preparation
+from fraudsieve.operators.preparation import Preparation
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.splitting import exact_split, stable_split, train_size
+from fraudsieve.operators.survey import NOT_FINITE, NOT_LABELLED
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.plans import maintain, prepare
 from fraudsieve.queries import preparation, preparation_sql
@@ -179,6 +180,17 @@ def test_preparing_reads_the_features_twice_and_the_splits_not_at_all(spark, odd
     assert sorted(folder.name for folder in Path(files.path, "splits").glob("split=*")) == ["split=test", "split=train"]
 
 
+def test_written_files_have_no_working_columns(spark, odd_dir, tmp_path):
+    table = read_table(spark, odd_dir, "card_transactions")
+    for name, rows, quarantined in [("odd", table, 8), ("clean", table.where("txn_id > 20"), 0)]:
+        files = prepare.prepare_table(rows, TRANSACTIONS, f"{tmp_path}/{name}")
+        train = spark.read.parquet(f"{files.path}/splits/split=train")
+        assert train.columns == ["txn_id", *scaled_names(FEATURES), "label"]
+        assert files.quarantine().columns == [*table.columns, "reason"]
+        assert files.quarantine().count() == files.report()["quarantined"] == quarantined
+        assert {path.name for path in Path(files.path).glob("*/")} == {"quarantine", "splits"}
+
+
 def test_exported_splits_read_back_as_plain_files(spark, odd_dir, tmp_path):
     files = prepare.prepare_table(read_table(spark, odd_dir, "card_transactions"), TRANSACTIONS, f"{tmp_path}/prepared")
     files.export(f"{tmp_path}/plain")
