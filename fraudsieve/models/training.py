@@ -54,10 +54,11 @@ def for_estimator(examples: DataFrame, weights: tuple[float, float]) -> DataFram
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, and the mean training loss of each epoch if it has epochs."""
+    """A fitted model, the mean training loss of each epoch if it has epochs, and what was chosen for this fit."""
 
     model: Scorer
     epoch_losses: list[float] = field(default_factory=list)
+    details: dict[str, int | float] = field(default_factory=dict)
 
 
 class Trainer(Protocol):

@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.decisions import CUT_OFF
 from fraudsieve.layout import Layout
 from fraudsieve.operators import score_log
 from fraudsieve.operators.metrics import METRICS, evaluate
@@ -111,14 +112,22 @@ def catch_up_decisions(log: DataFrame, output: str, loads: int = 3) -> DataFrame
 
 
 def record_evaluations(log: DataFrame, record_dir: str, experiment: str) -> DataFrame:
-    """Add a run with the five metrics for each model in a score log. Returns that experiment's logged values."""
-    spark = log.sparkSession
-    record = ExperimentRecord(spark, record_dir)
-    figures = evaluate(score_log.labelled_scores(log), ["model_name"]).withColumnRenamed("model_name", "run_name")
-    with record.new_entry(experiment) as entry, cached(figures):
-        params = F.create_map(F.lit("frauds"), "frauds", F.lit("normals"), "normals").cast("map<string, string>")
+    """Add a run with the five metrics for each model in a score log. Returns that experiment's logged values.
+
+    A run's parameters are its ``model_kind``, the ``cut_off``, and its counted ``frauds`` and ``normals``. If the
+    counted rows of one name have several kinds, these are listed in order, joined by commas.
+    """
+    record, scores = ExperimentRecord(log.sparkSession, record_dir), score_log.labelled_scores(log)
+    kinds = scores.groupBy("model_name").agg(F.array_join(F.sort_array(F.collect_set("model_kind")), ",").alias("kind"))
+    figures = evaluate(scores, ["model_name"]).join(kinds, "model_name").withColumnRenamed("model_name", "run_name")
+    params = F.map_from_arrays(
+        F.lit(["model_kind", "cut_off", "frauds", "normals"]),
+        F.array("kind", F.lit(str(CUT_OFF)), F.col("frauds").cast("string"), F.col("normals").cast("string")),
+    )
+    with cached(figures):
         values = figures.unpivot("run_name", list(METRICS), "metric_name", "metric_value")
-        entry.write(figures.select("run_name", params.alias("params")), values.withColumn("step_no", F.lit(0)))
+        runs = figures.select("run_name", params.alias("params"))
+        record.add_finished(experiment, runs, values.withColumn("step_no", F.lit(0)))
     runs = record.runs().where(F.col("experiment") == experiment)
     return runs.join(record.metrics(), "run_id").select(
         "experiment", "run_id", "run_name", "metric_name", "step_no", "metric_value"

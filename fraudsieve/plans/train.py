@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ from fraudsieve.operators.metrics import COUNTS, METRICS, evaluate
 from fraudsieve.operators.preparation import Splits, first_example
 from fraudsieve.operators.run_log import COMPARED_METRICS, LOSS_EVERY, LOSS_METRIC
 from fraudsieve.runtime import concurrently, local_frame, write_parquet
-from fraudsieve.sources.experiments import LOGGED_VALUES, ExperimentRecord
+from fraudsieve.sources.experiments import ExperimentRecord, Run
 from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import SavedModel, publish_model, save_model
-from fraudsieve.sources.prepared import PlainFiles, PreparedFiles, open_prepared
+from fraudsieve.sources.plain_splits import PlainFiles
+from fraudsieve.sources.prepared import PreparedFiles, open_prepared
 from fraudsieve.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -41,10 +44,14 @@ COMPARISON_SCHEMA = ", ".join(
 
 @dataclass(frozen=True)
 class Outcome:
-    """The holdout's ``row_id``, ``label``, ``score`` and ``flagged`` per ``model``, and each model's figures."""
+    """The holdout's ``row_id``, ``label``, ``score`` and ``flagged`` per ``model``, and each model's figures.
+
+    ``models`` holds the fitted models by the ids of their runs, in the same order.
+    """
 
     predictions: DataFrame
     comparison: list[Row]
+    models: dict[str, SavedModel]
 
 
 def score_with_each(examples: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
@@ -92,61 +99,91 @@ def for_saving(fit: Fit, trainer: Trainer, splits: Splits) -> SavedModel:
     """A fitted model with its scaling, and notes on its settings and training rows."""
     balance = splits.train_balance
     notes = {"settings": asdict(trainer), "train_rows": balance.rows, "train_frauds": balance.frauds}
-    return SavedModel(fit.model, splits.scaling, notes)
+    return SavedModel(fit.model, splits.scaling, notes | fit.details)
 
 
-def run_experiment(
-    splits: Splits, trainers: Sequence[Trainer], record_dir: str, experiment: str = DEFAULT_EXPERIMENT
-) -> Outcome:
-    """Fit and evaluate each model, and add one run for each, with its model, to the experiment record.
+def start_model_run(
+    record: ExperimentRecord, experiment: str, splits: Splits, trainer: Trainer, details: Mapping[str, Any]
+) -> AbstractContextManager[Run]:
+    """Open a run with a trainer's settings and the size of its training set."""
+    balance = splits.train_balance
+    sizes = {"feature_count": len(splits.scaling.features), "train_rows": balance.rows, "train_frauds": balance.frauds}
+    return record.start_run(experiment, trainer.name, asdict(trainer), sizes | details)
 
-    If that fails, the runs are recorded as ``FAILED`` with their settings, and the error is raised.
-    """
-    spark = splits.train.sparkSession
-    names = [trainer.name for trainer in trainers]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Runs that are recorded together need different names, not {names}")
-    runs = [(trainer.name, [(name, str(value)) for name, value in asdict(trainer).items()]) for trainer in trainers]
-    runs = local_frame(spark, runs, "run_name string, params map<string, string>").coalesce(1)
-    with ExperimentRecord(spark, record_dir).new_entry(experiment, planned=runs) as entry:
-        fits = fit_models(splits, trainers)
-
-        def score_holdout() -> Outcome:
-            scored = score_with_each(splits.test, {name: fit.model for name, fit in zip(names, fits, strict=True)})
-            predictions = write_parquet(scored, f"{entry.path}/predictions")
-            return Outcome(predictions, compare(predictions, names))
-
-        saves = [
-            partial(_store_model, splits, for_saving(fit, trainer, splits), entry.run_folder(trainer.name))
-            for trainer, fit in zip(trainers, fits, strict=True)
-        ]
-        outcome = concurrently(spark, [score_holdout, *saves])[0]
-        entry.write(runs, _metrics(spark, trainers, fits, outcome.comparison))
-        report = comparison_report(outcome.comparison)
-        Files(spark).write_bytes(f"{entry.path}/comparison.txt", f"{report}\n".encode())
-    log.info("Recorded %s", entry.path)
-    return outcome
-
-
-def _store_model(splits: Splits, saved: SavedModel, run_folder: str) -> None:
-    spark = splits.test.sparkSession
-    save_model(spark, saved, f"{run_folder}/model")
+
+def record_fit(run: Run, splits: Splits, trainer: Trainer, fit: Fit, figures: Row) -> SavedModel:
+    """Give a run its model, its holdout figures, every fifth epoch's loss and, for a network, an input example."""
+    spark, saved = splits.test.sparkSession, for_saving(fit, trainer, splits)
+    save_model(spark, saved, f"{run.folder}/model")
     example = first_example(splits.test).first() if saved.model.kind == "network" else None
     if example:
         names = scaled_names(name.removesuffix("_scaled") for name in splits.scaling.features)
         values = dict(zip(names, example.features, strict=True))
-        Files(spark).write_json(f"{run_folder}/input_example.json", {"row_id": example.row_id, "features": values})
+        Files(spark).write_json(f"{run.folder}/input_example.json", {"row_id": example.row_id, "features": values})
+    for name in METRICS:
+        run.log(name, figures[name])
+    for epoch in range(LOSS_EVERY - 1, len(fit.epoch_losses), LOSS_EVERY):
+        run.log(LOSS_METRIC, fit.epoch_losses[epoch], epoch)
+    run.details |= fit.details | {name: figures[name] for name in ("test_rows", "test_frauds", *COUNTS)}
+    return saved
+
+
+def run_model(
+    record: ExperimentRecord,
+    experiment: str,
+    splits: Splits,
+    trainer: Trainer,
+    details: Mapping[str, Any] | None = None,
+) -> Outcome:
+    """Fit and evaluate one model in a run of its own, which is on record before the fit starts."""
+    with start_model_run(record, experiment, splits, trainer, details or {}) as run:
+        (fit,) = fit_models(splits, [trainer])
+        scored = score_with_each(splits.test, {trainer.name: fit.model})
+        predictions = write_parquet(scored, f"{run.folder}/predictions")
+        comparison = compare(predictions, [trainer.name])
+        saved = record_fit(run, splits, trainer, fit, comparison[0])
+    log.info("Finished run %s", run.run_id)
+    return Outcome(predictions, comparison, {run.run_id: saved})
 
 
-def _metrics(
-    spark: SparkSession, trainers: Sequence[Trainer], fits: Sequence[Fit], comparison: Sequence[Row]
+def run_experiment(
+    splits: Splits, trainers: Sequence[Trainer], record_dir: str, experiment: str = DEFAULT_EXPERIMENT
+) -> Outcome:
+    """Run the models side by side, and add a report that compares them to the record.
+
+    A model that fails leaves a ``FAILED`` run with its error. The others still finish; then that error is raised.
+    """
+    spark = splits.train.sparkSession
+    names = [trainer.name for trainer in trainers]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"A comparison needs models with different names, not {names}")
+    record = ExperimentRecord(spark, record_dir)
+    runs = concurrently(spark, [partial(run_model, record, experiment, splits, trainer) for trainer in trainers])
+    comparison = [Row(**run.comparison[0].asDict() | {"model_no": number}) for number, run in enumerate(runs, 1)]
+    models = {run_id: saved for run in runs for run_id, saved in run.models.items()}
+    record.add_report(min(models), f"{comparison_report(comparison)}\n")
+    return Outcome(reduce(DataFrame.union, (run.predictions for run in runs)), comparison, models)
+
+
+def compare_and_publish(
+    files: PreparedFiles | PlainFiles,
+    record_dir: str,
+    model_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    trainers: Sequence[Trainer] = ALL_TRAINERS,
+    published: str = ForestTrainer.name,
 ) -> DataFrame:
-    values = []
-    for trainer, fit, figures in zip(trainers, fits, comparison, strict=True):
-        values += [(trainer.name, name, 0, figures[name]) for name in METRICS]
-        kept_epochs = range(LOSS_EVERY - 1, len(fit.epoch_losses), LOSS_EVERY)
-        values += [(trainer.name, LOSS_METRIC, epoch, fit.epoch_losses[epoch]) for epoch in kept_epochs]
-    return local_frame(spark, values, LOGGED_VALUES).coalesce(1)
+    """Run all the models, publish the one named ``published`` without fitting it again, and return their figures."""
+    names = [trainer.name for trainer in trainers]
+    if published not in names:
+        raise ValueError(f"The model to publish must be one of {names}, not '{published}'")
+    splits = files.splits()
+    outcome = run_experiment(splits, trainers, record_dir, experiment)
+    run_id, saved = list(outcome.models.items())[names.index(published)]
+    publish_model(files.spark, replace(saved, notes=saved.notes | {"run_id": run_id}), model_dir)
+    sizes = len(splits.scaling.features), splits.train_balance.rows, splits.train_balance.frauds
+    schema = f"{COMPARISON_SCHEMA}, feature_count int, train_rows bigint, train_frauds bigint"
+    return local_frame(files.spark, [(*figures, *sizes) for figures in outcome.comparison], schema)
 
 
 def train_and_compare(
@@ -180,7 +217,7 @@ def fit_and_publish(
     prepared: PreparedFiles | PlainFiles, model_dir: str, trainer: Trainer = ForestTrainer(), tag: str = ""
 ) -> Version:
     """Fit a model on the prepared train files alone, and publish it with its scaling and feature order."""
-    splits = prepared.splits()
+    splits = prepared.splits(with_test=False)
     (fit,) = fit_models(splits, [trainer])
     version = publish_model(prepared.spark, for_saving(fit, trainer, splits), model_dir, tag)
     log.info("Published %s as %s", trainer.name, version.path)

@@ -1,90 +1,151 @@
-"""The record of training and evaluation runs: a table of runs, a table of metrics, and each run's files."""
+"""The record of training and evaluation runs: a table of runs, a table of metrics, and each run's files.
+
+The record is only ever added to. A run is written as ``RUNNING``, with its parameters, before its work starts.
+A second row ends it as ``FINISHED``, together with all its metrics, or as ``FAILED`` or ``KILLED`` with none.
+Readers see each run's last row, so a job that dies leaves its open runs visible as ``RUNNING``.
+"""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.runtime import concurrently, local_frame
+from fraudsieve.operators.ordering import latest_per_key
+from fraudsieve.runtime import concurrently, local_table
 from fraudsieve.sources.tables import SCHEMAS
 from fraudsieve.sources.versions import VersionedFolder
 
-RUN_SCHEMA = SCHEMAS["training_runs"].replace("run_id bigint", "run_id string")
+RUNNING, FINISHED, FAILED, KILLED = "RUNNING", "FINISHED", "FAILED", "KILLED"
+MAX_ERROR_CHARS = 4000
+
+RUN_SCHEMA = (
+    SCHEMAS["training_runs"].replace("run_id bigint", "run_id string")
+    + ", error_text string, details map<string, string>"
+)
 METRIC_SCHEMA = SCHEMAS["run_metric_log"].replace("run_id bigint", "run_id string")
-LOGGED_VALUES = "run_name string, metric_name string, step_no int, metric_value double"
 
 
-def _now() -> Column:
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _timestamp(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-@dataclass(frozen=True)
-class Entry:
-    """Runs that are recorded together. Their names must differ."""
+def _as_text(values: Mapping[str, Any]) -> list[tuple[str, str]]:
+    return [(name, str(value)) for name, value in values.items()]
 
+
+@dataclass
+class Run:
+    """An open run. Its model and other files go to ``folder``; what it logs counts once it has finished."""
+
+    run_id: str
+    folder: str
     experiment: str
-    path: str
-    started_at: Column
+    name: str
+    params: Mapping[str, Any]
+    details: dict[str, Any]
+    started_at: datetime = field(default_factory=_now)
+    metrics: list[tuple] = field(default_factory=list)
 
-    def run_folder(self, run_name: str) -> str:
-        """Where a run's model and other files go."""
-        return f"{self.path}/files/{quote(run_name, safe='')}"
+    def log(self, metric_name: str, value: float | None, step_no: int = 0) -> None:
+        self.metrics.append((self.run_id, metric_name, step_no, value, _now()))
 
-    def write(self, runs: DataFrame, metrics: DataFrame, status: str = "FINISHED") -> None:
-        """Write ``runs`` (run_name, params as a map) and ``metrics`` (run_name, metric_name, step_no, metric_value)."""
-        run_id = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), F.col("run_name")).alias("run_id")
-        params = F.map_entries("params").cast("array<struct<param_name: string, param_value: string>>")
-        ended_at = _now()
-        run_rows = runs.select(
-            run_id,
-            F.lit(self.experiment).alias("experiment"),
-            "run_name",
-            F.lit(status).alias("run_status"),
-            self.started_at.alias("started_at"),
-            ended_at.alias("ended_at"),
-            params.alias("params"),
-        )
-        metric_rows = metrics.select(run_id, "metric_name", "step_no", "metric_value", ended_at.alias("logged_at"))
-        tables = {"runs": run_rows, "metrics": metric_rows}
-        writes = [partial(rows.write.parquet, f"{self.path}/{name}") for name, rows in tables.items()]
-        concurrently(runs.sparkSession, writes)
+    def row(self, status: str, error: BaseException | None = None) -> tuple:
+        ended_at = None if status == RUNNING else _now()
+        error_text = None if error is None else f"{type(error).__name__}: {error}"[:MAX_ERROR_CHARS]
+        state = status, self.started_at, ended_at, _as_text(self.params), error_text, _as_text(self.details)
+        return self.run_id, self.experiment, self.name, *state
 
 
 class ExperimentRecord:
-    """Runs are only ever added. An entry's runs appear with all their metrics and files, or not at all."""
+    """One record at a location. Threads may share it, to keep several runs open side by side."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = VersionedFolder(spark, root)
+        self._writing = threading.Lock()
 
     @contextmanager
-    def new_entry(self, experiment: str, planned: DataFrame | None = None) -> Iterator[Entry]:
-        """An entry to write to. If the block fails, the ``planned`` runs are recorded as failed instead."""
-        started_at = _now()
+    def start_run(
+        self, experiment: str, name: str, params: Mapping[str, Any], details: Mapping[str, Any] | None = None
+    ) -> Iterator[Run]:
+        """Record a run for the time of a block. ``details`` are facts about it, which the block may add to.
+
+        An error makes it ``FAILED`` and an interrupt ``KILLED``. Either way its files go and the cause is raised.
+        """
+        with self._writing, self._folder.new_version(experiment) as version:
+            run_id = f"{posixpath.basename(version.path)}/{name}"
+            run = Run(run_id, self.run_folder(run_id), experiment, name, params, dict(details or {}))
+            self._write(version.path, run.row(RUNNING), [])
         try:
-            with self._folder.new_version(experiment) as version:
-                yield Entry(experiment, version.path, started_at)
-        except Exception:
-            if planned is not None:
-                with self._folder.new_version(experiment) as version:
-                    no_metrics = local_frame(self._folder.spark, [], LOGGED_VALUES)
-                    Entry(experiment, version.path, started_at).write(planned, no_metrics, "FAILED")
+            yield run
+        except BaseException as error:
+            self._folder.files.remove_folder(f"{version.path}/files")
+            self._end(run, FAILED if isinstance(error, Exception) else KILLED, error)
             raise
+        self._end(run, FINISHED)
+
+    def _end(self, run: Run, status: str, error: BaseException | None = None) -> None:
+        with self._writing, self._folder.new_version(run.experiment) as version:
+            self._write(version.path, run.row(status, error), run.metrics if status == FINISHED else [])
+
+    def _write(self, path: str, run_row: tuple, metrics: Sequence[tuple]) -> None:
+        """These few rows need no Spark job, so a failure is recorded even if it has left no executor."""
+        for name, rows, schema in (("runs", [run_row], RUN_SCHEMA), ("metrics", metrics, METRIC_SCHEMA)):
+            content = pa.BufferOutputStream()
+            pq.write_table(local_table(rows, schema), content)
+            self._folder.files.write_bytes(f"{path}/{name}/part-00000.parquet", content.getvalue().to_pybytes())
+
+    def add_finished(self, experiment: str, runs: DataFrame, metrics: DataFrame) -> None:
+        """Add any number of finished runs with different names: all of them with all their metrics, or none.
+
+        ``runs`` has ``run_name`` and a map of ``params``. ``metrics`` has ``run_name``, ``metric_name``,
+        ``step_no`` and ``metric_value``.
+        """
+        now = _timestamp(_now())
+        params = F.map_entries("params").cast("array<struct<param_name: string, param_value: string>>")
+        with self._writing, self._folder.new_version(experiment) as version:
+            run_id = F.concat(F.lit(f"{posixpath.basename(version.path)}/"), F.col("run_name")).alias("run_id")
+            run_rows = runs.select(
+                run_id,
+                F.lit(experiment).alias("experiment"),
+                "run_name",
+                F.lit(FINISHED).alias("run_status"),
+                now.alias("started_at"),
+                now.alias("ended_at"),
+                params.alias("params"),
+            )
+            metric_rows = metrics.select(run_id, "metric_name", "step_no", "metric_value", now.alias("logged_at"))
+            tables = {"runs": run_rows, "metrics": metric_rows}
+            writes = [partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in tables.items()]
+            concurrently(runs.sparkSession, writes)
+
+    def add_report(self, run_id: str, text: str) -> None:
+        """Keep a text about several runs in ``reports``, under the number of the first."""
+        self._folder.files.write_bytes(f"{self._folder.root}/reports/{run_id.partition('/')[0]}.txt", text.encode())
 
     def runs(self) -> DataFrame:
-        return self._folder.read_all("runs", RUN_SCHEMA)
+        """Every run in its latest state."""
+        return latest_per_key(self._folder.read_all("runs", RUN_SCHEMA), ["run_id"], ["ended_at"])
 
     def metrics(self) -> DataFrame:
         return self._folder.read_all("metrics", METRIC_SCHEMA)
 
     def run_folder(self, run_id: str) -> str:
-        """The folder with a recorded run's ``model`` and, for a network, ``input_example.json``."""
+        """The folder with a finished run's ``model``, ``predictions`` and, for a network, ``input_example.json``."""
         entry, _, run_name = run_id.partition("/")
         return f"{self._folder.root}/{entry}/files/{quote(run_name, safe='')}"

@@ -162,4 +162,11 @@ def test_evaluation_runs_are_appended(spark, odd_dir, tmp_path):
     assert first < set(both.collect())
     assert [row["count"] for row in both.groupBy("run_id").count().collect()] == [5] * 12
     run = ExperimentRecord(spark, str(tmp_path)).runs().where(F.col("run_name") == "all fraud").first()
-    assert dict(run.params) == {"frauds": "1", "normals": "0"}
+    assert dict(run.params) == {"model_kind": "forest", "cut_off": "0.5", "frauds": "1", "normals": "0"}
+
+
+def test_a_name_with_several_kinds_lists_them_all(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "score_log").withColumn("model_name", F.lit("mixed"))
+    maintain.record_evaluations(log, str(tmp_path), "review")
+    (run,) = ExperimentRecord(spark, str(tmp_path)).runs().collect()
+    assert (run.run_status, dict(run.params)["model_kind"]) == ("FINISHED", "Network,forest,logistic,network")
