@@ -24,6 +24,8 @@ from fraudsieve.runtime import cached, collect_if_small, concurrently, scratch_d
 MAX_NODES = 4_000_000
 # Besides the binned features, Spark ML caches eight bytes per row for each tree that it is fitting.
 MAX_PARTITION_ROWS = 2_000_000
+# Groups of trees are fitted side by side while their caches together take no more than this for each core.
+CACHE_BYTES_PER_CORE = 256 << 20
 # Spark ML adds the partition's number to the seed, so the seeds of two groups must lie further apart than that.
 _SEED_GAP = 1 << 24
 
@@ -109,7 +111,8 @@ class ForestTrainer:
     It is fitted as a regression on the 0/1 label, whose variance is half the Gini impurity and so
     ranks splits the same. Spark's classifier would merge sibling leaves of the same class, and lose
     their different fraud shares. Thresholds are chosen from ``max_bins`` quantiles of each feature.
-    The trees are fitted ``trees_per_fit`` at a time, each group on all rows, which bounds the cache per row.
+    The trees are fitted in groups of ``trees_per_fit``, each on all rows, which bounds the cache per row. As many
+    groups run at once as fit in memory; that changes no tree.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -131,16 +134,25 @@ class ForestTrainer:
             cacheNodeIds=True,
         )
 
+    def groups_at_once(self, rows: int, width: int, cores: int) -> int:
+        """A group caches a bin per feature, a count and a node per tree, and about 128 bytes more for each row."""
+        cache_bytes = rows * (4 * width + 8 * self.trees_per_fit + 128)
+        return max(min(cores * CACHE_BYTES_PER_CORE // cache_bytes, math.ceil(self.trees / self.trees_per_fit)), 1)
+
     def fit(self, train: TrainingSet) -> Fit:
         # Single precision hides the last digits of the scaling, which vary with the order of its sums.
         examples = train.examples.withColumn("features", F.col("features").cast("array<float>"))
-        rows = train.balance.rows
+        spark, rows = examples.sparkSession, train.balance.rows
         ordered = in_fixed_order(examples, max(shard_count(rows), math.ceil(rows / MAX_PARTITION_ROWS)))
         with cached(ordered.drop("row_id")) as kept:
             weighted = for_estimator(kept, _exactly_summable_weights(train.balance))
             firsts = range(0, self.trees, self.trees_per_fit)
-            groups = {first: self._estimator(first, train.width).fit(weighted) for first in firsts}
-        return Fit(Forest(_node_table(ordered.sparkSession, groups), train.width))
+            at_once = self.groups_at_once(rows, train.width, spark.sparkContext.defaultParallelism)
+            # Filled first, or each group might compute the rows for itself.
+            kept.count()
+            fits = [partial(self._estimator(first, train.width).fit, weighted) for first in firsts]
+            groups = dict(zip(firsts, concurrently(spark, fits, at_once), strict=True))
+        return Fit(Forest(_node_table(spark, groups), train.width))
 
 
 def _exactly_summable_weights(balance: ClassBalance) -> tuple[float, float]:

@@ -15,14 +15,26 @@ from fraudsieve.models.dense import DenseModel
 from fraudsieve.models.shards import Shards
 from fraudsieve.models.training import Fit, TrainingSet
 
+# A shard needs a few updates between two mixes to find a direction of its own.
+MIN_UPDATES_PER_MIX = 4
+# How far a raised rate may carry a shard between two mixes, in updates at the plain rate.
+MAX_STRIDE = 512
+MAX_RATE_FACTOR = 32
+
 
 @dataclass(frozen=True)
 class NetworkTrainer:
-    """Iterative parameter mixing (McDonald, Hall and Mann, 2010).
+    """Iterative parameter mixing (McDonald, Hall and Mann, 2010), with linearly scaled steps (Goyal et al., 2017).
+
+    Each of the ``shards`` runs Adam over its own rows in whole batches, and their states are averaged by row
+    count ``mixes_per_epoch`` times an epoch. So every row and every update is used, and the time of an epoch
+    falls with the number of shards. By default there is one per core; name a number to get the same model on
+    any cluster.
+
+    Averaging divides each update by the number of shards, so the shards multiply the rate by it: an update then
+    moves the shared model as far as it would in one sequence. Where shards have enough updates of their own, the
+    factor falls back towards 1, so that they stay close enough to be averaged.
 
-    The ``shards`` divide each batch among them, so an epoch has one Adam update per ``batch_size`` rows
-    whatever their number. They run side by side, and their states are averaged by row count
-    ``mixes_per_epoch`` times an epoch. On a large cluster, raise ``shards``, and ``batch_size`` with it.
     With ``loss_on_probability`` the logistic loss is taken of the sigmoid's output; switch it off
     for the usual log loss, whose scores are better calibrated.
     """
@@ -34,26 +46,38 @@ class NetworkTrainer:
     learning_rate: float = 0.001
     epochs: int = 20
     batch_size: int = 512
-    shards: int = 4
+    shards: int | None = None
     mixes_per_epoch: int = 1
     loss_on_probability: bool = True
     seed: int = 42
 
+    def shard_count(self, rows: int, cores: int) -> int:
+        fed = rows // (self.batch_size * self.mixes_per_epoch * MIN_UPDATES_PER_MIX)
+        return max(min(cores, fed), 1) if self.shards is None else self.shards
+
+    def rate_factor(self, rows: int, shards: int) -> float:
+        updates = rows / (self.batch_size * self.mixes_per_epoch)
+        return max(min(shards, updates, MAX_STRIDE * shards / updates, MAX_RATE_FACTOR), 1)
+
     def fit(self, train: TrainingSet) -> Fit:
         if not self.hidden_units:
             raise ValueError("A network needs at least one hidden layer")
-        if self.shards < 1 or self.batch_size % self.shards or self.mixes_per_epoch < 1:
-            raise ValueError("The shards must divide the batch size, and be mixed at least once an epoch")
+        if min(self.batch_size, self.mixes_per_epoch, 1 if self.shards is None else self.shards) < 1:
+            raise ValueError("The batch size, the shards and the mixes per epoch must each be at least 1")
+        count = self.shard_count(train.balance.rows, train.examples.sparkSession.sparkContext.defaultParallelism)
+        factor = self.rate_factor(train.balance.rows, count)
         sizes = (train.width, *self.hidden_units, 1)
         loss = Loss(train.balance.positive_only()[1], self.loss_on_probability)
-        settings = (sizes, loss, self.learning_rate, self.dropout, self.batch_size // self.shards)
+        settings = (sizes, loss, self.learning_rate * factor, self.dropout, self.batch_size)
         state = Adam.starting_at(Layers.random(sizes, self.seed).values)
         tallies = np.zeros((self.epochs, 2))
-        with Shards.of(train.examples, self.shards, train.width, F.col("label"), element="float") as shards:
+        with Shards.of(train.examples, count, train.width, F.col("label"), element="float") as shards:
             for epoch, part in product(range(self.epochs), range(self.mixes_per_epoch)):
                 share = slice(part, None, self.mixes_per_epoch)
                 sums = shards.total(partial(train_share, state, *settings, (self.seed, epoch), share))
                 tallies[epoch] += sums[:2]
                 if rows := sums[2]:
                     state = Adam.from_vector(sums[3:] / rows)
-        return Fit(DenseModel(Layers(sizes, state.values)), [float(summed / batches) for summed, batches in tallies])
+        losses = [float(summed / batches) for summed, batches in tallies]
+        details = {"shards_used": count, "rate_factor": factor, "updates": int(tallies[:, 1].sum())}
+        return Fit(DenseModel(Layers(sizes, state.values)), losses, details)

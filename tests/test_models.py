@@ -96,6 +96,21 @@ def test_groups_of_trees_make_one_forest_of_different_trees(spark, points):
     assert (roots.normal_weight + roots.fraud_weight).tolist() == pytest.approx([5000] * 5, rel=0.1)
 
 
+def test_network_shards_follow_the_cluster_as_far_as_the_rows_feed_them():
+    trainer = NetworkTrainer()
+    assert [trainer.shard_count(10**10, cores) for cores in (7, 4000)] == [7, 4000]
+    assert [trainer.shard_count(rows, 4000) for rows in (100, 80_000)] == [1, 39]
+    assert [trainer.rate_factor(rows, 32) for rows in (100, 80_000, 10**10)] == [1, 32, 1]
+
+
+def test_groups_of_trees_overlap_only_within_the_memory_bound(spark, points, monkeypatch):
+    assert [ForestTrainer().groups_at_once(rows, 30, cores=8) for rows in (10**5, 2 * 10**6, 10**9)] == [4, 2, 1]
+    train = TrainingSet.of(examples_of(spark, *points), 4)
+    overlapped = SMALL_TRAINERS[1].fit(train).model.to_table()
+    monkeypatch.setattr("fraudsieve.models.forest.CACHE_BYTES_PER_CORE", 0)
+    assert SMALL_TRAINERS[1].fit(train).model.to_table() == overlapped
+
+
 def test_empty_shards_do_no_harm(spark, points):
     examples = examples_of(spark, points[0][:3], np.array([0, 1, 0]))
     claimed = TrainingSet(examples, 4, ClassBalance(normals=100_000, frauds=1))

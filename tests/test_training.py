@@ -95,8 +95,10 @@ def test_the_sharded_network_keeps_up_with_one_sequence_of_updates(spark, tables
 
     examples = zip(ids[is_train].tolist(), rows[is_train].tolist(), labels[is_train].tolist())
     examples = local_frame(spark, examples, "row_id bigint, features array<double>, label int")
-    sharded = NetworkTrainer().fit(TrainingSet.of(examples, 30)).model.row_function()(rows[~is_train])
-    assert brute_force.auc(labels[~is_train], sharded) >= sequential - 0.005
+    for shards in (None, 32):
+        fit = NetworkTrainer(shards=shards).fit(TrainingSet.of(examples, 30))
+        assert brute_force.auc(labels[~is_train], fit.model.row_function()(rows[~is_train])) >= sequential - 0.005
+        assert fit.details["updates"] >= state.steps
 
 
 def test_a_failed_run_is_recorded_with_its_settings(spark, odd_dir, tmp_path):
@@ -187,7 +189,8 @@ def test_runs_are_recorded_with_their_settings_losses_and_models(spark, odd_dir,
     record = ExperimentRecord(spark, f"{tmp_path}/runs")
     runs = {row.run_name: row for row in record.runs().collect()}
     assert len(runs) == 3 and dict(runs["LogisticRegression"].params)["c"] == "0.1"
-    assert {"shards": "4", "mixes_per_epoch": "1"}.items() <= dict(runs["NeuralNetwork"].params).items()
+    assert {"shards": "None", "mixes_per_epoch": "1"}.items() <= dict(runs["NeuralNetwork"].params).items()
+    assert {"shards_used": "1", "updates": "20"}.items() <= runs["NeuralNetwork"].details.items()
 
     network = runs["NeuralNetwork"].run_id
     logged = record.metrics().where(F.col("run_id") == network).collect()
