@@ -15,11 +15,21 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def map_vectors(vectors: pa.Array, width: int, function: RowFunction) -> pa.Array:
     """One number per vector; null for a null vector or one of another length."""
     fits = _lengths(vectors) == width
     numbers = np.zeros(len(vectors))
-    numbers[fits] = function(vectors.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
+    numbers[fits] = function(as_matrix(vectors.filter(fits), width))
     return pa.array(numbers, mask=~fits)
 
 

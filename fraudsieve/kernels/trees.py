@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -21,17 +24,39 @@ class Trees:
     fraud_share: np.ndarray
     depth: int
 
+    def _blocks(self, rows: np.ndarray) -> Iterator[slice]:
+        step = max(WALKS_PER_BLOCK // len(self.roots), 1)
+        return (slice(start, start + step) for start in range(0, len(rows), step))
+
+    def _levels(self, block: np.ndarray) -> Iterator[np.ndarray]:
+        """The node where each row is in each tree: at the roots, and after every step."""
+        children, row_starts = self.children.ravel(), np.arange(0, block.size, block.shape[1])[:, None]
+        node = np.tile(self.roots, (len(block), 1))
+        yield node
+        for _ in range(self.depth):
+            goes_right = block.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            node = children.take(2 * node + goes_right)
+            yield node
+
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         """The mean, over the trees, of the fraud share of the leaf that each row reaches."""
         shares = np.empty(len(rows))
-        step = max(WALKS_PER_BLOCK // len(self.roots), 1)
-        children = self.children.ravel()
-        for start in range(0, len(rows), step):
-            block = rows[start : start + step]
-            row_starts = np.arange(0, block.size, block.shape[1])[:, None]
-            node = np.tile(self.roots, (len(block), 1))
-            for _ in range(self.depth):
-                goes_right = block.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            shares[start : start + step] = self.fraud_share.take(node).mean(axis=1)
+        for block in self._blocks(rows):
+            (leaves,) = deque(self._levels(rows[block]), maxlen=1)
+            shares[block] = self.fraud_share.take(leaves).mean(axis=1)
         return shares
+
+    def base_probability(self) -> float:
+        """The probability before any feature is looked at."""
+        return float(self.fraud_share[self.roots].mean())
+
+    def contributions(self, rows: np.ndarray) -> np.ndarray:
+        """For each row and feature, the mean over the trees of what the splits on it add to the fraud share."""
+        credits = np.zeros(rows.shape)
+        for block in self._blocks(rows):
+            own = credits[block].reshape(-1)
+            row_starts = np.arange(0, len(own), rows.shape[1])[:, None]
+            for parent, child in pairwise(self._levels(rows[block])):
+                change = self.fraud_share.take(child) - self.fraud_share.take(parent)
+                own += np.bincount((row_starts + self.feature.take(parent)).ravel(), change.ravel(), len(own))
+        return credits / len(self.roots)

@@ -14,11 +14,11 @@ from fraudsieve.functions.vectors import unpack
 from fraudsieve.layout import FEATURES, TRANSACTIONS, scaled_names
 from fraudsieve.models.forest import Forest
 from fraudsieve.models.scorer import Scorer
-from fraudsieve.operators import records, requests
+from fraudsieve.operators import explanations, records, requests
 from fraudsieve.operators.ordering import first_per_key
 from fraudsieve.operators.preparation import usable_rows
 from fraudsieve.operators.profiling import compare_with_prepared
-from fraudsieve.plans import score
+from fraudsieve.plans import review, score
 from fraudsieve.queries.inputs import transactions
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.model_store import SavedModel, load_dense, load_forest
@@ -142,3 +142,25 @@ def top_risk_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.desc("fraud_probability"), "txn_id"]
     top = first_per_key(risks, ["merchant_id"], order, REVIEWS_PER_MERCHANT, "risk_rank")
     return top.select("merchant_id", "risk_rank", "txn_id", "amount", "fraud_probability", "is_fraud")
+
+
+def explain_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each record that the saved forest flags, what every feature adds to its fraud probability."""
+    model_dir, output = table_path(data_dir, "forest_nodes"), scratch_dir(spark, "explanations")
+    return explanations.per_feature(review.explain_flagged(_records(spark, data_dir), model_dir, output), "record_id")
+
+
+def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feature, how far the records sent for scoring have moved from the prepared data."""
+    output = scratch_dir(spark, "drift")
+    review.store_baseline(transactions(spark, data_dir), TRANSACTIONS, f"{output}/baseline")
+    drift, _ = review.report_drift(_records(spark, data_dir), f"{output}/baseline", f"{output}/report")
+    return drift
+
+
+def screen_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back each record that is further from the prepared data than 99.9% of that data's own rows."""
+    output = scratch_dir(spark, "screening")
+    review.store_profile(transactions(spark, data_dir), TRANSACTIONS, f"{output}/profile")
+    screened = review.screen_records(_records(spark, data_dir), f"{output}/profile", f"{output}/screened")
+    return screened.select("record_id", "status", "distance", "distance_limit")

@@ -131,3 +131,50 @@ SELECT merchant_id, row_number() OVER (PARTITION BY merchant_id ORDER BY round(p
        txn_id, amount, round(p, 4) AS fraud_probability, p > 0.5 AS is_fraud
 FROM card_transactions JOIN forest ON id = txn_id WHERE merchant_id IS NOT NULL QUALIFY risk_rank <= 10
 """
+
+_STEPS = " UNION ALL ".join(f"SELECT id, tree_no, node_no FROM walk_{depth}" for depth in range(1, 11))
+
+FEATURE_CONTRIBUTIONS = f"""
+WITH {VALID_RECORDS}, {forest_scores('valid')},
+shares AS (SELECT *, fraud_weight / (normal_weight + fraud_weight) AS share FROM forest_nodes),
+base AS (SELECT avg(share) AS base_probability, count(*) AS trees FROM shares WHERE node_no = 0),
+edges AS (
+    SELECT child.tree_no, child.node_no, parent.feature_pos, child.share - parent.share AS credit
+    FROM (SELECT *, unnest([left_no, right_no]) AS child_no FROM shares) AS parent
+    JOIN shares AS child ON child.tree_no = parent.tree_no AND child.node_no = parent.child_no),
+credits AS (
+    SELECT id, feature_pos, sum(credit) AS credit
+    FROM (SELECT DISTINCT * FROM ({_STEPS}) WHERE id IN (SELECT id FROM forest WHERE p > 0.5))
+    JOIN edges USING (tree_no, node_no) GROUP BY ALL),
+flagged AS (
+    SELECT id, p, unnest(z) AS feature_value, generate_subscripts(z, 1)::INT AS feature_pos
+    FROM valid JOIN forest USING (id) WHERE p > 0.5)
+SELECT id AS record_id, feature_pos, feature_value, coalesce(credit, 0) / trees AS contribution,
+       base_probability, p AS fraud_probability
+FROM flagged LEFT JOIN credits USING (id, feature_pos), base
+"""
+
+DAILY_DRIFT = f"""
+WITH {KEPT}, {statistics('kept')}, {VALID_RECORDS},
+baseline AS (
+    SELECT unnest(z) AS value, generate_subscripts(z, 1)::INT AS pos
+    FROM (SELECT {STANDARDIZED} AS z FROM kept, scaling)),
+cuts AS (
+    SELECT pos, n, list_transform(range(1, 10), lambda k: ordered[(k * n + 9) // 10]) AS cuts
+    FROM (SELECT pos, count(*) AS n, list(value ORDER BY value) AS ordered FROM baseline GROUP BY pos)),
+binned AS (
+    SELECT day, pos, len(list_filter(cuts, lambda cut: cut < value)) AS bin, count(*) AS found
+    FROM (SELECT NULL::DATE AS day, * FROM baseline
+          UNION ALL SELECT received_at::DATE, unnest(z), generate_subscripts(z, 1)::INT FROM valid)
+    JOIN cuts USING (pos) GROUP BY day, pos, bin),
+bins AS (
+    SELECT day, record_count, pos, n, range AS bin
+    FROM (SELECT received_at::DATE AS day, count(*) AS record_count FROM valid GROUP BY ALL), cuts, range(10)),
+shares AS (
+    SELECT day, pos, record_count, (coalesce(found, 0) + 0.5::DOUBLE) / (record_count + 5) AS seen,
+           (coalesce(usual, 0) + 0.5::DOUBLE) / (n + 5) AS expected
+    FROM bins LEFT JOIN binned USING (day, pos, bin)
+    LEFT JOIN (SELECT pos, bin, found AS usual FROM binned WHERE day IS NULL) USING (pos, bin))
+SELECT day AS received_day, pos AS feature_pos, record_count, sum((seen - expected) * ln(seen / expected)) AS psi
+FROM shares GROUP BY ALL
+"""
