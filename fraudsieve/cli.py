@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,20 @@ from fraudsieve.layout import LOADED_LINES, TRANSACTIONS, Layout
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
-from fraudsieve.plans import maintain, score, train
+from fraudsieve.operators.drift import BINS, REFIT_INDEX
+from fraudsieve.plans import backtest, calibrate, maintain, promote, review, score, train
 from fraudsieve.plans.end_to_end import run_all_stages
-from fraudsieve.plans.prepare import prepare_csv, prepare_table
+from fraudsieve.plans.prepare import prepare_at_fixed_paths, prepare_csv, prepare_table
 from fraudsieve.queries import evaluation, preparation, scoring, streams, training
 from fraudsieve.sources.csv_files import read_csv
+from fraudsieve.sources.experiments import ExperimentRecord
+from fraudsieve.sources.fixed_splits import SPLITS, FixedSplits
+from fraudsieve.sources.model_store import load_model
 from fraudsieve.sources.prepared import FORMATS, PreparedFiles, open_prepared
 from fraudsieve.sources.tables import read_at, stream_at
 from fraudsieve.sources.versions import VersionedFolder
 from fraudsieve.streaming import monitors
+from fraudsieve.streaming.outcomes import match_labels
 from fraudsieve.streaming.service import refit_on_arrivals, serve
 
 TRAINERS = {"forest": ForestTrainer(), "logistic": LogisticTrainer(), "network": NetworkTrainer()}
@@ -41,9 +47,9 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _labelled_table(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Layout]:
+def _labelled_table(spark: SparkSession, args: argparse.Namespace, *others: str) -> tuple[DataFrame, Layout]:
     table = read_csv(spark, args.table, args.schema, args.key) if args.csv else spark.read.parquet(args.table)
-    return table, Layout.of(table, args.key, args.label, args.ignore)
+    return table, Layout.of(table, args.key, args.label, [*args.ignore, *others])
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,11 +64,24 @@ def _prepare_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     print(files.path, json.dumps(files.report()), sep="\n")
 
 
+def _prepare_plain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare a labelled table straight into train.csv and test.csv in a folder, replacing their rows."""
+    fixed = prepare_at_fixed_paths(*_labelled_table(spark, args), args.folder, args.scale_on_train)
+    print(*map(fixed.path, SPLITS), sep="\n")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the current splits to train.csv and test.csv in a folder, for other tools."""
+    """Copy the current splits to train.csv and test.csv in a folder, replacing their rows."""
     PreparedFiles.latest(spark, args.prepared).export(args.folder)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish a stopped switch of train.csv and test.csv, and list the working folders that stopped runs left."""
+    fixed = FixedSplits(spark, args.folder)
+    fixed.recover()
+    print(*fixed.leftovers(), sep="\n")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the subfolders that reruns of prepare, publish, answer or backfill have replaced."""
     print(*VersionedFolder(spark, args.output).superseded(args.keep), sep="\n")
@@ -70,8 +89,73 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, record and compare the three models on prepared splits."""
-    outcome = train.train_and_compare(spark, args.prepared, args.record, args.experiment)
-    print(train.comparison_report(outcome.comparison))
+    files = open_prepared(spark, args.prepared, args.test)
+    if args.publish:
+        comparison = train.compare_and_publish(files, args.record, args.publish, args.experiment).collect()
+    else:
+        comparison = train.run_experiment(files.splits(), train.ALL_TRAINERS, args.record, args.experiment).comparison
+    print(train.comparison_report(comparison))
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Test models on each period of a labelled table after fitting on the earlier ones, recording every run."""
+    (table, layout), trainers = _labelled_table(spark, args, args.time), [TRAINERS[kind] for kind in args.kinds]
+    runs = backtest.backtest(table, layout, args.time, args.record, trainers, args.period, args.experiment)
+    runs.drop("backtest_id", "run_id", "settings").orderBy("period_start", "model").show(args.rows, truncate=40)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit on a labelled table, and replace the served model only if the new one has the higher ROC-AUC."""
+    settings = TRAINERS[args.kind], args.min_gain, args.experiment
+    done = promote.retrain_and_promote(*_labelled_table(spark, args), args.model, args.record, *settings)
+    print(json.dumps(asdict(done.decision)))
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the recorded runs, newest first, also those that failed or never ended."""
+    runs = ExperimentRecord(spark, args.record).runs().drop("run_name", "params", "details")
+    runs.orderBy("started_at", ascending=False).show(args.rows, truncate=60)
+
+
+def _calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the calibration of a model on the prepared training split."""
+    model, splits = load_model(spark, args.model).model, open_prepared(spark, args.prepared).splits(with_test=False)
+    calibrate.store_calibrations(splits.train, {model.kind: model}, args.output)
+
+
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the probability of each record that the forest flags into one contribution per feature."""
+    explained = review.explain_flagged(read_at(spark, args.records, "feature_records"), args.model, args.output)
+    likeliest = explained.orderBy(["fraud_probability", "record_id"], ascending=[False, True])
+    likeliest.select("record_id", "fraud_probability", "reasons.feature").show(args.rows, truncate=False)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the quantiles and the covariance of a labelled table, for drift and screen."""
+    table, layout = _labelled_table(spark, args)
+    review.store_baseline(table, layout, f"{args.output}/quantiles", args.bins)
+    review.store_profile(table, layout, f"{args.output}/covariance")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report, per day, the features whose records have moved away from the profile."""
+    records = read_at(spark, args.records, "feature_records")
+    _, days = review.report_drift(records, f"{args.profile}/quantiles", args.output, args.limit)
+    days.orderBy(review.DAY, ascending=False).show(args.rows, truncate=60)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the records that are invalid or far outside the profile, and pass on the others."""
+    records = read_at(spark, args.records, "feature_records")
+    review.screen_records(records, f"{args.profile}/covariance", args.output).groupBy("status", "reason").count().show()
+
+
+def _match_labels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each score's outcome current while files of scores and of confirmed transactions land."""
+    arrivals = stream_at(spark, args.scores, "score_log"), stream_at(spark, args.transactions, "card_transactions")
+    query, outcomes = match_labels(*arrivals, TRANSACTIONS, args.output, args.every)
+    query.awaitTermination()
+    outcomes.read().groupBy("outcome").count().show()
 
 
 def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,12 +256,29 @@ def _parser() -> argparse.ArgumentParser:
 
     preparing = job("prepare", _prepare, "table output", table)
     preparing.add_argument("--format", choices=FORMATS, default="parquet")
-    preparing.add_argument("--scale-on-train", action="store_true", help="keep the holdout out of the scaling")
+    for options in (preparing, job("prepare-plain", _prepare_plain, "table folder", table)):
+        options.add_argument("--scale-on-train", action="store_true", help="keep the holdout out of the scaling")
     deliveries = job("prepare-deliveries", _prepare_deliveries, "files output")
     deliveries.add_argument("--format", choices=FORMATS, default="csv")
     job("export", _export, "prepared folder")
+    job("recover", _recover, "folder")
     job("superseded", _superseded, "output").add_argument("--keep", type=int, default=1, help="versions to leave out")
-    job("train", _train, "prepared record", recorded)
+    comparing = job("train", _train, "prepared record", recorded)
+    comparing.add_argument("--test", help="the test CSV file or folder, if 'prepared' is the train one")
+    comparing.add_argument("--publish", metavar="MODEL", help="also publish the fitted forest here")
+    testing = job("backtest", _backtest, "table record", table, recorded, shown)
+    testing.add_argument("--time", required=True, help="the date or timestamp column")
+    testing.add_argument("--period", choices=backtest.PERIODS, default="week")
+    testing.add_argument("--kinds", nargs="+", choices=TRAINERS, default=["logistic", "forest"])
+    promoting = job("promote", _promote, "table model record", table, kind, recorded)
+    promoting.add_argument("--min-gain", type=float, default=0.0, help="the lead in ROC-AUC that must be exceeded")
+    job("runs", _runs, "record", shown)
+    job("calibrate", _calibrate, "prepared model output")
+    job("explain", _explain, "records model output", shown)
+    job("profile", _profile, "table output", table).add_argument("--bins", type=int, default=BINS)
+    job("drift", _drift, "records profile output", shown).add_argument("--limit", type=float, default=REFIT_INDEX)
+    job("screen", _screen, "records profile output")
+    job("match-labels", _match_labels, "scores transactions output", stream)
     job("cross-validate", _cross_validate, "prepared output", kind)
     job("publish", _publish, "prepared model", kind)
     job("evaluate", _evaluate, "scores record", recorded, shown)

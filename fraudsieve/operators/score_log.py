@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,21 @@ def errors_by_merchant(scored: DataFrame, transactions: DataFrame) -> DataFrame:
     return totals.select("model_name", "merchant_id", *COUNTS, *rates("precision", "recall"), "missed_amount")
 
 
+def model_pairs(latest: DataFrame, by: Sequence[str], *values: str) -> DataFrame:
+    """For groups with one row per model: each two models, by name, as structs ``a`` and ``b`` with their values."""
+    decision = F.struct("model_name", *values)
+    by_model = latest.groupBy(*by).agg(F.sort_array(F.collect_list(decision)).alias("decisions"))
+    firsts = by_model.select(*by, "decisions", F.posexplode("decisions").alias("index", "a"))
+    return firsts.select(*by, "a", F.explode(F.slice("decisions", F.col("index") + 2, F.size("decisions"))).alias("b"))
+
+
 def agreement(log: DataFrame) -> DataFrame:
     """For each two models, how often and how far their latest decisions on the same transactions differ.
 
     The log is read once. A transaction's array holds one decision per model, however often it was
     scored, and its pairs are counted in the task that forms them.
     """
-    decision = F.struct("model_name", "score", "is_fraud")
-    by_model = latest_decisions(log).groupBy("txn_id").agg(F.sort_array(F.collect_list(decision)).alias("decisions"))
-    firsts = by_model.select("decisions", F.posexplode("decisions").alias("index", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("decisions", F.col("index") + 2, F.size("decisions"))).alias("b"))
+    pairs = model_pairs(latest_decisions(log), ["txn_id"], "score", "is_fraud")
     first, second = F.col("a.is_fraud"), F.col("b.is_fraud")
     return pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
         F.count("*").alias("shared_txns"),

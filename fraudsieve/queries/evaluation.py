@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.decisions import decision_columns
-from fraudsieve.operators import curves, estimates, metrics, run_log, score_log
+from fraudsieve.operators import curves, estimates, metrics, run_log, score_log, significance
 from fraudsieve.plans import maintain
 from fraudsieve.runtime import scratch_dir
 from fraudsieve.sources.tables import read_table
@@ -84,6 +84,11 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.agreement(_log(spark, data_dir))
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each two models' ROC-AUC on the transactions that they share differ by more than luck."""
+    return significance.auc_differences(_log(spark, data_dir))
+
+
 def upsert_latest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current decisions load by load, and return it."""
     return maintain.catch_up_decisions(_log(spark, data_dir), scratch_dir(spark, "decisions"))

@@ -136,3 +136,27 @@ SELECT run_id, experiment, run_name, coalesce(text, '') AS settings, f1, roc_auc
            AS auc_rank
 FROM training_runs LEFT JOIN figures USING (run_id) LEFT JOIN spelled USING (run_id) WHERE run_status = 'FINISHED'
 """
+
+AUC_DIFFERENCES = f"""
+WITH {COUNTED_SCORES},
+latest AS (
+    SELECT * FROM counted WHERE txn_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY txn_id, model_name ORDER BY scored_at DESC, score_id DESC) = 1),
+shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, txn_id, label, a.score AS score_a, b.score AS score_b
+    FROM latest a JOIN latest b USING (txn_id, label) WHERE a.model_name < b.model_name),
+placed AS (
+    SELECT own.model_a, own.model_b, own.label,
+           avg(0.5::DOUBLE + (own.label - 0.5::DOUBLE) * sign(own.score_a - other.score_a)) AS a,
+           avg(0.5::DOUBLE + (own.label - 0.5::DOUBLE) * sign(own.score_b - other.score_b)) AS b
+    FROM shared own LEFT JOIN shared other
+      ON own.model_a = other.model_a AND own.model_b = other.model_b AND own.label = 1 - other.label
+    GROUP BY own.model_a, own.model_b, own.label, own.txn_id),
+figures AS (
+    SELECT model_a, model_b, count(*) FILTER (label = 1) AS frauds, count(*) FILTER (label = 0) AS normals,
+           if(least(frauds, normals) >= 2, avg(a) FILTER (label = 1), NULL) AS auc_a,
+           if(least(frauds, normals) >= 2, avg(b) FILTER (label = 1), NULL) AS auc_b,
+           sqrt(var_samp(a - b) FILTER (label = 1) / frauds + var_samp(a - b) FILTER (label = 0) / normals) AS std_error
+    FROM placed GROUP BY model_a, model_b)
+SELECT *, abs(auc_a - auc_b) > 1.96 * std_error AS significant FROM figures
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.layout import LOADED_LINES, TRANSACTIONS
 from fraudsieve.runtime import scratch_dir
 from fraudsieve.sources.tables import stream_table, table_path
-from fraudsieve.streaming import monitors, service
+from fraudsieve.streaming import monitors, outcomes, service
 
 
 def _caught_up(monitor: monitors.Monitor) -> DataFrame:
@@ -54,3 +54,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     query, answers = service.serve(requests, model_dir, scratch_dir(spark, "answers"))
     query.awaitTermination()
     return answers.decisions().drop("detail", "model_version")
+
+
+def stream_match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match streaming scores with their transactions' confirmed classes, and return each decision's outcome."""
+    scores, transactions = (stream_table(spark, data_dir, name) for name in ("score_log", "card_transactions"))
+    matching = outcomes.match_labels(scores, transactions, TRANSACTIONS, scratch_dir(spark, "outcomes"))
+    return _caught_up(matching).drop("is_matched")

@@ -7,6 +7,7 @@ from fraudsieve.queries.shared_sql import (
     CONFUSION,
     COUNTED_SCORES,
     F1,
+    FLAGGED,
     KEPT,
     PRECISION,
     RECALL,
@@ -46,3 +47,10 @@ FROM answered GROUP BY hour_start
 """
 
 STREAMED_DECISIONS = f"WITH {ANSWERED} SELECT request_id, transaction_id, endpoint, status, {decision()} FROM answered"
+
+SCORE_OUTCOMES = f"""
+SELECT score_id, s.txn_id, model_name, {FLAGGED} AS is_fraud, if(fraud_class IN (0, 1), fraud_class, NULL) AS label,
+       CASE WHEN t.txn_id IS NULL THEN 'unmatched' WHEN label IS NULL THEN 'unlabelled'
+            ELSE if(is_fraud = (label = 1), 't', 'f') || if(is_fraud, 'p', 'n') END AS outcome
+FROM score_log s LEFT JOIN card_transactions t ON s.txn_id = t.txn_id WHERE score BETWEEN 0 AND 1
+"""

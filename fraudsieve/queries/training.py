@@ -1,6 +1,6 @@
 """Fitting, validating, publishing and comparing models on the prepared transactions.
 
-Every fit stops with a ``ValueError`` unless its rows hold both classes.
+Every fit stops with a ``ValueError`` unless its rows hold both classes. A backtest records that and goes on.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from fraudsieve.layout import FEATURES, TRANSACTIONS
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
+from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.training import Fit, Trainer
 from fraudsieve.models.validation import Folds, search_regularization
 from fraudsieve.operators.metrics import COUNTS, weighted_losses
 from fraudsieve.operators.preparation import examples
 from fraudsieve.operators.run_log import COMPARED_METRICS
-from fraudsieve.plans import train
+from fraudsieve.plans import calibrate, promote, train
+from fraudsieve.plans.backtest import backtest
 from fraudsieve.plans.continue_training import continue_training
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_table
@@ -166,17 +168,46 @@ def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_losses(rows.select("split", "label", network.margin("features").alias("margin")))
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three saved models' counts, F1, ROC-AUC and recall on one holdout, without refitting."""
+def _saved_models(spark: SparkSession, data_dir: str) -> dict[str, Scorer]:
     units = table_path(data_dir, "dense_units")
-    models = {
+    return {
         LogisticTrainer.name: load_dense(spark, units, "logistic"),
         ForestTrainer.name: load_forest(spark, table_path(data_dir, "forest_nodes")),
         NetworkTrainer.name: load_dense(spark, units, "network"),
     }
+
+
+def calibrate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate the three saved models on the training split, and give the holdout's probabilities before and after."""
+    models = _saved_models(spark, data_dir)
+    splits, output = prepared(spark, data_dir).splits(), scratch_dir(spark, "calibrations")
+    calibrate.store_calibrations(spread(splits.train), models, output)
+    scores = calibrate.calibrated_scores(splits.test, models, calibrate.load_calibrations(spark, output))
+    return scores.selectExpr("model", "row_id AS txn_id", "label", "raw_probability", "calibrated_probability")
+
+
+def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three saved models' counts, F1, ROC-AUC and recall on one holdout, without refitting."""
+    models = _saved_models(spark, data_dir)
     holdout = spread(prepared(spark, data_dir).splits().test)
     with cached(train.score_with_each(holdout, models).drop("row_id")) as predictions:
         comparison = train.compare(predictions, list(models))
     return local_frame(spark, comparison, train.COMPARISON_SCHEMA).select(
         "model_no", "model", *COUNTS, *COMPARED_METRICS
     )
+
+
+def weekly_backtest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the logistic model and the forest on each week after fitting on the weeks before, recording every run."""
+    runs = backtest(transactions(spark, data_dir), TRANSACTIONS, "arrived_at", scratch_dir(spark, "runs"))
+    return runs.drop("backtest_id", "run_id").withColumnRenamed("period_start", "week_start")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the saved forest, let a new one replace it if it ranks the holdout better, and give all three's scores."""
+    output = scratch_dir(spark, "promotion")
+    publish_model(spark, load_model(spark, table_path(data_dir, "forest_nodes")), f"{output}/model")
+    done = promote.retrain_and_promote(transactions(spark, data_dir), TRANSACTIONS, f"{output}/model", f"{output}/runs")
+    models = {"saved_probability": done.before, "new_probability": done.new, "served_probability": done.after}
+    scores = promote.holdout_probabilities(done.preparation, models)
+    return scores.withColumnRenamed("row_id", "txn_id").withColumn("promoted", F.lit(done.decision.promoted))

@@ -96,3 +96,34 @@ def test_queries_are_listed_printed_and_written(spark, odd_dir, tmp_path, capsys
     assert "total_records" in capsys.readouterr().out
     main(["query", "class_counts", odd_dir, "--output", f"{tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").first().total_records == 153
+
+
+def test_plain_splits_are_prepared_again_published_and_challenged(spark, csv_file, tmp_path, capsys):
+    folder, model, record = f"{tmp_path}/plain", f"{tmp_path}/model", f"{tmp_path}/runs"
+    for _ in range(2):
+        main(["prepare-plain", csv_file, folder, "--csv"])
+    main(["recover", folder])
+    main(["publish", f"{folder}/train.csv", model, "--kind", "logistic"])
+    assert load_model(spark, model).notes["train_rows"] == 80
+    main(["calibrate", folder, model, f"{tmp_path}/calibration"])
+
+    main(["promote", f"{folder}/train.csv", model, record, "--csv", "--label", "label", "--kind", "logistic"])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["promoted"] is False
+    main(["runs", record])
+    assert "FINISHED" in capsys.readouterr().out
+
+
+def test_records_are_explained_compared_and_screened(spark, odd_dir, tmp_path, capsys):
+    table, records = table_path(odd_dir, "card_transactions"), table_path(odd_dir, "feature_records")
+    columns = ["--key", "txn_id", "--label", "fraud_class", "--ignore", "merchant_id"]
+    main(["profile", table, f"{tmp_path}/profile", *columns, "arrived_at"])
+    jobs = {
+        "fraud_probability": ["explain", records, table_path(odd_dir, "forest_nodes"), f"{tmp_path}/explained"],
+        "drifted_features": ["drift", records, f"{tmp_path}/profile", f"{tmp_path}/drift"],
+        "too_far": ["screen", records, f"{tmp_path}/profile", f"{tmp_path}/screened"],
+        "FAILED": ["backtest", table, f"{tmp_path}/runs", "--time", "arrived_at", *columns],
+        "unmatched": ["match-labels", table_path(odd_dir, "score_log"), table, f"{tmp_path}/outcomes"],
+    }
+    for printed, arguments in jobs.items():
+        main(arguments)
+        assert printed in capsys.readouterr().out

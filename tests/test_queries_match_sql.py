@@ -37,6 +37,7 @@ TWINS = {
     preparation.prepare_train_only_scaling: preparation_sql.SPLITS_SCALED_ON_TRAIN,
     preparation.split_files_summary: preparation_sql.SPLIT_SUMMARY,
     preparation.prepare_from_csv: preparation_sql.PREPARED_LINES,
+    preparation.splits_at_fixed_paths: preparation_sql.SPLIT_COLUMNS_BY_RUN,
     scoring.parse_requests: scoring_sql.PARSED_REQUESTS,
     scoring.caller_request_summary: scoring_sql.CALLER_SUMMARY,
     scoring.score_single_requests: scoring_sql.SINGLE_DECISIONS,
@@ -52,6 +53,8 @@ TWINS = {
     scoring.request_scaling_check: scoring_sql.RANGE_CHECK,
     scoring.score_raw_transactions: scoring_sql.BACKFILLED_DECISIONS,
     scoring.top_risk_per_merchant: scoring_sql.TOP_RISKS,
+    scoring.explain_flagged_records: scoring_sql.FEATURE_CONTRIBUTIONS,
+    scoring.daily_feature_drift: scoring_sql.DAILY_DRIFT,
     evaluation.format_decisions: evaluation_sql.FORMATTED_DECISIONS,
     evaluation.confusion_metrics: evaluation_sql.CONFUSION_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
@@ -61,6 +64,7 @@ TWINS = {
     evaluation.score_calibration: evaluation_sql.CALIBRATION,
     evaluation.metrics_by_merchant: evaluation_sql.ERRORS_BY_MERCHANT,
     evaluation.model_agreement: evaluation_sql.MODEL_AGREEMENT,
+    evaluation.auc_difference_test: evaluation_sql.AUC_DIFFERENCES,
     evaluation.upsert_latest_decisions: evaluation_sql.LATEST_DECISIONS,
     evaluation.log_evaluation_runs: evaluation_sql.EVALUATION_RUN_METRICS,
     evaluation.epoch_loss: evaluation_sql.EPOCH_LOSSES,
@@ -72,6 +76,7 @@ TWINS = {
     streams.stream_batch_summary: scoring_sql.BATCH_PROGRESS,
     streams.stream_hourly_decisions: streams_sql.HOURLY_DECISIONS,
     streams.stream_score_requests: streams_sql.STREAMED_DECISIONS,
+    streams.stream_match_labels: streams_sql.SCORE_OUTCOMES,
     training.weighted_log_loss: training_sql.WEIGHTED_LOSSES,
     training.compare_saved_models: training_sql.SAVED_MODEL_COMPARISON,
 }

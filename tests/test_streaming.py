@@ -16,7 +16,7 @@ from fraudsieve.sources.files import Files
 from fraudsieve.sources.model_store import load_model, publish_model
 from fraudsieve.sources.tables import stream_table, table_path
 from fraudsieve.sources.versions import MARKERS, VersionedFolder
-from fraudsieve.streaming import monitors, service
+from fraudsieve.streaming import monitors, outcomes, service
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql
 
@@ -234,3 +234,26 @@ def test_requests_are_answered_by_the_old_model_while_a_refit_is_held_up(spark,
         may_finish.set()
         query.stop()
     assert sorted(answers.decisions().select("request_id", "model_version").collect()) == [(1, 1), (2, 2)]
+
+
+def test_scores_are_settled_whichever_side_comes_first_and_across_a_stop(spark, tmp_path, monkeypatch):
+    tables, landing = samples.odd_tables(), tmp_path / "landing"
+
+    def catch_up():
+        arrivals = (stream_table(spark, str(landing), name) for name in ("score_log", "card_transactions"))
+        query, table = outcomes.match_labels(*arrivals, TRANSACTIONS, f"{tmp_path}/outcomes")
+        query.awaitTermination()
+        assert_matches_sql(table.read(), streams_sql.SCORE_OUTCOMES, str(landing), ignore=["is_matched"])
+        return {row.score_id for row in table.read().where("outcome = 'unmatched'").collect()}
+
+    def land(half):
+        for name in ("score_log", "card_transactions"):
+            samples.land(landing, name, tables[name][half::2])
+
+    land(0)
+    waiting = catch_up()
+    land(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, "write_bytes", stopping_at_the_marker(after_writing_it=False))
+        catch_up()
+    assert waiting - catch_up()
