@@ -137,14 +137,28 @@ def add_by_chunk(
     drop: Sequence[str] = (),
 ) -> DataFrame:
     """The rows with the columns that ``work`` computes for each chunk of texts, and without those in ``drop``."""
+    return add_by_slice(rows, lambda chunk: [work(chunk)], schema, column, size, drop)
+
+
+def add_by_slice(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    column: str,
+    size: int = CHUNK_BYTES,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``add_by_chunk``, for bulky results: ``work`` yields a chunk's columns for a few rows at a time."""
     make = batch_maker(schema)
     kept = [field for field in rows.schema if field.name not in drop]
     kept_names = [field.name for field in kept]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column, size):
-            added = make(work(chunk))
-            yield pa.record_batch([*chunk.select(kept_names).columns, *added.columns], kept_names + added.schema.names)
+            waiting = chunk.select(kept_names)
+            for added in map(make, work(chunk)):
+                own, waiting = waiting.slice(0, added.num_rows), waiting.slice(added.num_rows)
+                yield pa.record_batch([*own.columns, *added.columns], kept_names + added.schema.names)
 
     return rows.mapInArrow(extend, StructType([*kept, *StructType.fromDDL(schema)]))
 

@@ -9,7 +9,7 @@ segments between such spaces, and only those are encoded and aligned. No text is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts
-from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, join_salted, map_chunks, stored
+from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, add_by_slice, chunks, join_salted, map_chunks, stored
 from fraudsieve.llm.intervals import Coalesced, coalesce
 from fraudsieve.llm.tokenizer_pair import TokenizerPair, Tokens, segment_starts
 from fraudsieve.llm.words import as_bytes, surrounded
 from fraudsieve.runtime import collect_if_small
 
+# Equal segments are looked for in a chunk of texts. Results outweigh their texts, so they are made slice by slice.
 CHUNK_BYTES = 8 << 20
-LINKS_AT_ONCE = 2 << 20
+SLICE_BYTES = 1 << 18
+SEGMENT_BYTES_AT_ONCE = 1 << 16
+LINKS_AT_ONCE = 1 << 20
 
 # Of two tokens that end together one is a suffix of the other, so vocabularies of 100,000 ids stay below this.
 MAX_BROADCAST_PAIRS = 2_000_000
@@ -59,14 +62,14 @@ def _spell_groups(a: Tokens, b: Tokens, aligned: Coalesced) -> pa.Array:
     return binary_array(offsets[bounds_of(a.counts + b.counts)], data)
 
 
-def _align_segments(a: Tokens, b: Tokens, link_rule: str) -> dict[str, np.ndarray | pa.Array]:
+def _align_segments(a: Tokens, b: Tokens, link_rule: str) -> pa.RecordBatch:
     """All counts and details, for each segment."""
     aligned, bounds_a = coalesce(a.lengths, b.lengths), bounds_of(a.counts)
     linked = aligned.end_together if link_rule == "end" else slice(None)
     link_a, link_b = aligned.overlap_a[linked], aligned.overlap_b[linked]
     link_bounds = np.searchsorted(link_a, bounds_a)
     group_bounds = np.append(aligned.group_a, len(aligned.group_ends))[bounds_a]
-    return {
+    columns = {
         "n_a": a.counts,
         "n_b": b.counts,
         "n_groups": np.diff(group_bounds),
@@ -80,35 +83,44 @@ def _align_segments(a: Tokens, b: Tokens, link_rule: str) -> dict[str, np.ndarra
         "link_a": list_array(link_bounds, a.ids[link_a]),
         "link_b": list_array(link_bounds, b.ids[link_b]),
     }
+    return pa.record_batch(columns)
 
 
-def _per_text(column: np.ndarray | pa.Array, segments: np.ndarray, bounds: np.ndarray) -> np.ndarray | pa.Array:
+def _per_text(column: pa.Array, segments: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Add up, or join, the values of each text's segments."""
-    if isinstance(column, np.ndarray):
-        return _sums(column[segments], bounds)
     taken = column.take(segments)
+    if isinstance(taken, pa.IntegerArray):
+        return pa.array(_sums(taken.to_numpy(), bounds))
     if isinstance(taken, pa.ListArray):
         return list_array(taken.offsets.to_numpy()[bounds], taken.values)
     offsets, data = binary_parts(taken)
     return pc.binary_slice(binary_array(offsets[bounds], data), 0, -1)
 
 
-def align_batch(texts: pa.Array, pair: TokenizerPair, link_rule: str, names: Sequence[str]) -> list:
-    """The named counts and details of each text."""
+def _distinct_segments(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct segments of the texts with a space in front, and the numbers of each text's segments."""
     texts = as_bytes(texts)
-    text_bounds, data = binary_parts(
-        pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, surrounded(texts, b" ", b""))
-    )
+    bounds, data = binary_parts(pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, surrounded(texts, b" ", b"")))
     opens = np.append(segment_starts(data), True)
-    opens[text_bounds] = True
+    opens[bounds] = True
     offsets = np.flatnonzero(opens)
-    distinct = binary_array(offsets, data).dictionary_encode()
-    columns = _align_segments(*pair.encode(distinct.dictionary), link_rule)
+    encoded = binary_array(offsets, data).dictionary_encode()
+    return encoded.dictionary, list_array(np.searchsorted(offsets, bounds), encoded.indices)
+
 
-    segments, bounds = distinct.indices.to_numpy(), np.searchsorted(offsets, text_bounds)
-    is_whole, sizes = _sums((columns["n_a"] == 0)[segments], bounds) == 0, np.diff(bounds)
-    segments, bounds = segments[np.repeat(is_whole, sizes)], bounds_of(sizes * is_whole)
-    return [_per_text(columns[name], segments, bounds) for name in names]
+def align_batch(texts: pa.Array, pair: TokenizerPair, link_rule: str, details: Sequence[str]) -> Iterator[list]:
+    """The counts and the named details of the texts, for a slice of them at a time."""
+    distinct, numbers = _distinct_segments(texts)
+    every = pa.record_batch({"segment": distinct})
+    parts = list(chunks([every], "segment", SEGMENT_BYTES_AT_ONCE)) or [every]
+    names = [*COUNTS, *details]
+    known = pa.concat_batches([_align_segments(*pair.encode(part[0]), link_rule).select(names) for part in parts])
+    is_unspelled = known["n_a"].to_numpy() == 0
+    for some in chunks([pa.record_batch({"text": texts, "segments": numbers})], "text", SLICE_BYTES):
+        bounds, segments = list_parts(some["segments"])
+        is_whole, sizes = _sums(is_unspelled[segments], bounds) == 0, np.diff(bounds)
+        segments, bounds = segments[np.repeat(is_whole, sizes)], bounds_of(sizes * is_whole)
+        yield [_per_text(column, segments, bounds) for column in known.columns]
 
 
 def align_texts(
@@ -136,10 +148,10 @@ def align_texts(
     text, names = table.alias(text_col), [*COUNTS, *details]
     schema = ", ".join(f"{name} {DETAILS.get(name, 'long')}" for name in names)
 
-    def align(chunk: pa.RecordBatch) -> list:
-        return align_batch(chunk[text], shared.value, link_rule, names)
+    def align(chunk: pa.RecordBatch) -> Iterator[list]:
+        return align_batch(chunk[text], shared.value, link_rule, details)
 
-    aligned = add_by_chunk(table.rows, align, schema, text, CHUNK_BYTES, drop=[text])
+    aligned = add_by_slice(table.rows, align, schema, text, CHUNK_BYTES, drop=[text])
     return table.restore(aligned.withColumn(text, F.lit(None)), *names).drop(text_col)
 
 

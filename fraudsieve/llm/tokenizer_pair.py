@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +19,6 @@ from fraudsieve.llm.piece_model import SPACE_MARK, PieceModel
 from fraudsieve.llm.tokenizer_files import BYTE_LEVEL_FILE, PIECE_FILE, read_tokenizer
 from fraudsieve.llm.words import SPACE, as_strings
 
-SEGMENTS_PER_CALL = 4096
-
 
 @dataclass(frozen=True)
 class Tokens:
@@ -62,9 +59,8 @@ def _byte_level_surfaces(description: dict) -> list[bytes]:
     return [surfaces.get(number, b"") for number in range(max(surfaces) + 1)]
 
 
-def _spelled(id_lists: Iterable[list[int]], surfaces: pa.Array, segments: pa.Array) -> tuple[Tokens, np.ndarray]:
+def _spelled(id_lists: list[list[int]], surfaces: pa.Array, segments: pa.Array) -> tuple[Tokens, np.ndarray]:
     """The tokens of the segments, and for each segment whether their bytes add up to it."""
-    id_lists = list(id_lists)
     counts = np.fromiter(map(len, id_lists), np.int64, len(id_lists))
     ids = np.fromiter(itertools.chain.from_iterable(id_lists), np.int32, counts.sum())
     offsets, data = binary_parts(surfaces.take(ids))
@@ -103,12 +99,10 @@ class TokenizerPair:
         """The A and B tokens of segments that start with a space. One that either side cannot spell has none."""
         byte_level, pieces = self._opened = self._opened or self._open()
         texts = as_strings(segments)
-        calls = [texts[start : start + SEGMENTS_PER_CALL] for start in range(0, len(texts), SEGMENTS_PER_CALL)]
-        ids_a = (own.ids for call in calls for own in byte_level.encode_batch_fast(call, add_special_tokens=False))
+        ids_a = [encoded.ids for encoded in byte_level.encode_batch_fast(texts, add_special_tokens=False)]
         # B puts the leading space back itself, except before nothing.
-        bare = ([text.removeprefix(self._added_space) for text in call] for call in calls)
-        lone_space = [pieces.piece_to_id(SPACE_MARK)]
-        ids_b = (own or lone_space for call in bare for own in pieces.encode(call, num_threads=1))
+        bare, lone_space = [text.removeprefix(self._added_space) for text in texts], [pieces.piece_to_id(SPACE_MARK)]
+        ids_b = [ids or lone_space for ids in pieces.encode(bare, num_threads=1)]
         a, whole_in_a = _spelled(ids_a, self._surfaces[0], segments)
         b, whole_in_b = _spelled(ids_b, self._surfaces[1], segments)
         return a.only_where(whole_in_a & whole_in_b), b.only_where(whole_in_a & whole_in_b)

@@ -110,7 +110,8 @@ PARTS = st.sampled_from([" ", " ", "  ", "the", "ing", "'s", "'", "7", ".", "é"
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(PARTS | st.sampled_from(SPACES) | st.text(max_size=3), max_size=12).map("".join), max_size=4))
 def test_aligning_distinct_segments_equals_aligning_whole_texts(pair, texts):
-    found = pa.table(align_batch(pa.array(texts, pa.string()), pair, "overlap", NAMES), NAMES).to_pylist()
+    slices = align_batch(pa.array(texts, pa.string()), pair, "overlap", DETAILS)
+    found = [row for columns in slices for row in pa.table(columns, NAMES).to_pylist()]
     assert [row | {"groups": row["groups"].decode()} for row in found] == [plain_alignment(t, "overlap") for t in texts]
 
 
