@@ -147,8 +147,9 @@ class ClassModel:
         """Replace the text by ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``base_score``.
 
         ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model with the
-        same smoothing. A null or empty text is one end token. Each row is scored for itself, whatever its
-        id. Columns with those five names are replaced and the others kept.
+        same smoothing. A null or empty text is one end token, and a long one is scored whole. Each row is
+        scored for itself, whatever its id, and an empty table gives no rows.
+        Columns with those five names are replaced and the others kept.
         """
         table, shared = Carried(docs), Shared(docs.sparkSession, self.tables)
         text = table.alias(text_col)
@@ -262,13 +263,14 @@ def fit_class_model(
 
     ``word_units`` and ``ending_units`` size the clustering that gives the words their first classes. Up to
     ``sweeps`` sweeps over the whole vocabulary follow. An unseen word gets the class that most of the pooled
-    words with its ending have.
+    words with its ending have. Texts of any length count whole. Ties in frequency go to the word with the
+    lower bytes, and ties between classes to the lower one.
     """
     if word_units + ending_units > MAX_UNITS or classes < 2:
         raise ValueError(f"A model has at least two classes and starts from at most {MAX_UNITS} units")
     texts = docs.select(F.col(text_col).alias("text"))
     counted = stored(_count_words(texts), "word-counts")
-    types = counted.count()
+    types, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     units = _choose_units(counted, _most_frequent(counted, word_units + 1)[0], word_units, ending_units)
     first_classes = exchange(_count_bigrams(texts, units), classes, sweeps)
 
@@ -277,7 +279,7 @@ def fit_class_model(
         return [_keys(chunk["word"]), own, first_classes[own]]
 
     words = add_by_chunk(counted, describe, "key long, unit int, word_class int", "word")
-    word_classes, pairs = exchange_words(texts, _keyed_tokens, words, types, classes, sweeps)
+    word_classes, pairs = exchange_words(texts, _keyed_tokens, words, types, tokens, classes, sweeps)
     vocabulary = stored(words.drop("word_class").join(word_classes, "key").drop("key"), "vocabulary")
 
     members = np.zeros((len(units), classes))
@@ -289,4 +291,4 @@ def fit_class_model(
     frequent, top = _most_frequent(vocabulary, max(broadcast_words, word_units + 1))
     listed = top["n"].to_numpy(), top["word_class"].to_numpy()
     tables = Tables(units, unit_classes, np.log10(transitions), np.log10(sizes), frequent, *listed)
-    return ClassModel(vocabulary.drop("unit"), tables, int(pairs.sum()), types)
+    return ClassModel(vocabulary.drop("unit"), tables, tokens, types)

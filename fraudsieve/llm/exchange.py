@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# A smaller gain in log-likelihood may be a rounding error.
-MIN_GAIN = 1e-4
-
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -82,7 +79,7 @@ def move_gains(
     """
     count, size = len(pairs), len(classes)
     seen = np.zeros((2, count + 1, size))
-    seen.reshape(-1, size)[contexts, words] = counts
+    seen.reshape(2 * count + 2, size)[contexts, words] = counts
     after, before, loops, totals = seen[0, :count], seen[1, :count], seen[0, count], seen[0].sum(0)
     sizes, own = pairs.sum(1), pairs.diagonal()
     own_after, own_before = after[classes, np.arange(size)], before[classes, np.arange(size)]
@@ -113,9 +110,18 @@ def move_gains(
     return gains
 
 
-def best_classes(pairs: np.ndarray, classes: np.ndarray, *contexts: np.ndarray) -> np.ndarray:
-    """The class where each word gains most, by ``move_gains``. No word enters or leaves class 0."""
-    gains = move_gains(pairs, classes, *contexts)
+def best_moves(
+    pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that should move, by ``move_gains``, and their new classes. None enters or leaves class 0.
+
+    Some class always happens to fit a rare word's few contexts. So one sighting's share of the gain is not
+    believed, and the rest has to exceed what it takes to name a class.
+    """
+    sightings = np.bincount(words, counts, len(classes)) / 2
+    is_judged = (sightings > 1) & (classes > 0)
+    judged, own = np.flatnonzero(is_judged), is_judged[words]
+    gains = move_gains(pairs, classes[judged], contexts[own], (np.cumsum(is_judged) - 1)[words[own]], counts[own])
     gains[:, 0] = 0
-    best = gains.argmax(1)
-    return np.where((gains[np.arange(len(best)), best] > MIN_GAIN) & (classes > 0), best, classes)
+    moves = gains.max(1) * (1 - 1 / sightings[judged]) > np.log(len(pairs))
+    return judged[moves], gains[moves].argmax(1)

@@ -1,8 +1,11 @@
 """Exchange clustering of a whole vocabulary, which stays distributed (after Uszkoreit and Brants, 2008).
 
-Words are dealt to blocks by a 64-bit key, and bigrams to tiles by the blocks of their two words. In each
-sweep the tiles fetch their words' classes, each block adds up its words' counts by neighbouring class,
-and every word looks for its best class. Only the class-by-class counts reach the driver.
+Words are dealt to blocks by a 64-bit key, and bigrams to tiles by the blocks of their two words. Each block
+adds up its words' counts by neighbouring class, once. In a sweep every word looks for its best class; the stored
+tiles are then scanned where they lie, and only the changes that moved words cause are sent to their neighbours.
+
+The number of blocks follows the vocabulary, not the cluster. A block with very common words is worked on in
+several parts, and their counts are summed before they are sent.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import functools
 import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,27 +22,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.arrays import mix, run_bounds
-from fraudsieve.llm.exchange import best_classes, log_likelihood
-from fraudsieve.llm.frames import batch_maker, chunks, map_chunks, stored, stored_at
+from fraudsieve.llm.arrays import run_bounds
+from fraudsieve.llm.exchange import best_moves, log_likelihood
+from fraudsieve.llm.frames import Shared, batch_maker, chunks, map_chunks, stored, stored_at
 from fraudsieve.runtime import scratch_dir, task_slots
 from fraudsieve.sources.files import Files
 
-# These bound what a task holds at once, and change no result.
+# These bound what a task holds at once, and what is broadcast.
 COUNTS_PER_BLOCK = 8_000_000
 BIGRAMS_AT_ONCE = 1 << 20
 CHUNK_BYTES = 4 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
-# Each row holds some packed arrays. A block's HEAD row has its sorted keys and their classes.
+# Each row holds some packed arrays. A block's HEAD row has its sorted keys and their classes. Its MOVES row has
+# the places of the words that move, and their old and new classes.
 ROWS = "block int, other int, side int, data binary"
-HEAD, LEFT, RIGHT = range(3)
+HEAD, MOVES, LEFT, RIGHT = range(4)
 
 Arrays = list[np.ndarray]
 Row = tuple[int, int, int, Arrays]
 
 
 def _pack(arrays: Arrays) -> bytes:
-    return pickle.dumps([array.astype(np.min_scalar_type(array.max(initial=0))) for array in arrays])
+    extremes = (map(np.min_scalar_type, (array.min(initial=0), array.max(initial=0))) for array in arrays)
+    return pickle.dumps([array.astype(np.result_type(*kinds)) for array, kinds in zip(arrays, extremes)])
 
 
 def _unpack(data: bytes) -> Arrays:
@@ -75,15 +81,30 @@ def _map_rows(table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Itera
     return table.mapInArrow(packed, ROWS)
 
 
-def _by_block(table: DataFrame, work: Callable[[Row, Iterator[Row]], Iterator[Row]]) -> DataFrame:
-    """Give ``work`` each block's head and then its other rows as a stream, since a common word has very many."""
+@dataclass(frozen=True)
+class _Blocks:
+    """How many blocks there are, and in how many ``parts`` those with more than a task's share of the tokens come."""
+
+    count: int
+    parts: Mapping[int, int]
+
+    def each(self, table: DataFrame, work: Callable[[Row, Iterator[Row]], Iterator[Row]]) -> DataFrame:
+        """Give ``work`` a block's first row, which all its parts get, and then one part's other rows as a stream."""
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        for _, rows in itertools.groupby(_rows(batches), lambda row: row[0]):
-            yield from work(next(rows), rows)
+        def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+            for _, marked in itertools.groupby(_rows(batches), lambda row: row[:2]):
+                rows = (row[1:] for row in marked)
+                yield from work(next(rows), rows)
 
-    dealt = table.repartition(task_slots(table.sparkSession), "block")
-    return _map_rows(dealt.sortWithinPartitions("block", "side"), each)
+        listed = ", ".join(f"{block}, {parts}" for block, parts in self.parts.items())
+        parts = f"coalesce(map({listed})[block], 1)" if listed else "1"
+        # By the task and not by the row, since a task that is run again may bundle its counts differently.
+        dealing = f"pmod(hash(task, other), {parts})"
+        part = F.expr(f"explode(if(side <= {MOVES}, sequence(0, {parts} - 1), array({dealing}))) AS part")
+        tasks = min(task_slots(table.sparkSession), 4 * (self.count + sum(self.parts.values())))
+        marked = table.withColumn("task", F.spark_partition_id()).select(part, *table.columns)
+        dealt = marked.repartition(tasks, "block", "part")
+        return _map_rows(dealt.sortWithinPartitions("block", "part", "side"), by_part)
 
 
 def _joined(rows: Iterator[Row]) -> Iterator[Arrays]:
@@ -97,20 +118,24 @@ def _dealt(targets: np.ndarray, origin: int, arrays: Arrays) -> Iterator[Row]:
         yield int(targets[order[start]]), origin, LEFT, [array[order[start:stop]] for array in arrays]
 
 
-def _heads(words: DataFrame, blocks: int) -> DataFrame:
-    make = batch_maker(ROWS)
+def _heads(words: DataFrame, types: int, tokens: int, classes: int) -> tuple[DataFrame, _Blocks]:
+    make, slots = batch_maker(ROWS), task_slots(words.sparkSession)
+    blocks = max(math.ceil(types * 2 * (classes + 1) / COUNTS_PER_BLOCK), 1)
+    part_tokens = max(tokens // slots, BIGRAMS_AT_ONCE)
 
     def head(own: pa.Table) -> pa.Table:
         own = own.sort_by([("key", "ascending"), ("word_class", "ascending")])
         keys, first = np.unique(own["key"].to_numpy(), return_index=True)
-        data = _pack([keys, own["word_class"].to_numpy()[first]])
-        return pa.Table.from_batches([make([[int(keys[0] % blocks)], [0], [HEAD], [data]])])
+        data, parts = _pack([keys, own["word_class"].to_numpy()[first]]), own["n"].to_numpy().sum() / part_tokens
+        return pa.Table.from_batches([make([[int(keys[0] % blocks)], [math.ceil(parts)], [HEAD], [data]])])
 
-    dealt = words.select("key", "word_class", (F.col("key") % blocks).alias("block"))
-    return dealt.repartition(task_slots(words.sparkSession), "block").groupBy("block").applyInArrow(head, ROWS)
+    dealt = words.select("key", "word_class", "n", (F.col("key") % blocks).alias("block"))
+    heads = stored(dealt.repartition(slots, "block").groupBy("block").applyInArrow(head, ROWS), "word-blocks")
+    # Fewer blocks than there are slots can each have more than a slot's share.
+    return heads, _Blocks(blocks, dict(heads.where("other > 1").select("block", "other").collect()))
 
 
-def _tiles(texts: DataFrame, tokenize: Callable, heads: DataFrame, blocks: int) -> DataFrame:
+def _tiles(texts: DataFrame, tokenize: Callable, heads: DataFrame, blocks: _Blocks) -> DataFrame:
     """All bigram counts, with each word as its place in its block. The left word's block is ``other``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
@@ -118,46 +143,99 @@ def _tiles(texts: DataFrame, tokenize: Callable, heads: DataFrame, blocks: int)
             keys, numbers = tokenize(chunk["text"])
             codes, counts = np.unique(np.roll(numbers, 1).astype(np.int64) * len(keys) + numbers, return_counts=True)
             left, right = keys[codes // len(keys)], keys[codes % len(keys)]
-            yield from _dealt(left % blocks, 0, [left, right, counts])
+            yield from _dealt(left % blocks.count, 0, [left, right, counts])
 
     def place_left(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
         block, _, _, (keys, _) = head
-        yield head
         for left, right, counts in _joined(rows):
             distinct, numbers = np.unique(right, return_inverse=True)
             codes, numbers = np.unique(numbers * len(keys) + np.searchsorted(keys, left), return_inverse=True)
             right, counts = distinct[codes // len(keys)], np.bincount(numbers, counts).astype(np.int64)
-            yield from _dealt(right % blocks, block, [codes % len(keys), right, counts])
+            yield from _dealt(right % blocks.count, block, [codes % len(keys), right, counts])
 
     def place_right(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
         keys, _ = head[-1]
         for block, other, _, (left, right, counts) in rows:
             yield block, other, RIGHT, [left, np.searchsorted(keys, right), counts]
 
-    return _by_block(_by_block(heads.union(_map_rows(texts, count)), place_left), place_right)
-
-
-def _contexts(heads: DataFrame, tiles: DataFrame, count: int) -> DataFrame:
-    """Per block: keys, classes, and the places and values of the context counts that ``best_classes`` takes."""
-
-    def classify(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
-        _, classes = head[-1]
-        yield head
-        for block, other, side, (left, right, counts) in rows:
-            own, theirs = (right, left) if side == RIGHT else (left, right)
-            context = np.where((own == theirs) & (block == other), count, classes[own])
-            yield other, block, side, [theirs, context + (count + 1) * (side == LEFT), counts]
-
-    def add_up(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
-        *place, (keys, classes) = head
-        totals = np.zeros(2 * (count + 1) * len(keys), np.int64)
-        for words, contexts, counts in _joined(rows):
-            np.add.at(totals, contexts * len(keys) + words, counts)
-        cells = np.flatnonzero(totals != 0)
-        yield *place, [keys, classes, *np.divmod(cells, len(keys)), totals[cells]]
-
-    mirrored = tiles.select("other", "block", F.lit(LEFT), "data")
-    return _by_block(_by_block(heads.union(tiles).union(mirrored), classify), add_up)
+    half_placed = blocks.each(heads.union(_map_rows(texts, count)), place_left)
+    return blocks.each(heads.union(half_placed), place_right)
+
+
+def _both_ways(tiles: DataFrame) -> DataFrame:
+    return tiles.union(tiles.select("other", "block", F.lit(LEFT), "data"))
+
+
+def _ends(tile: Row) -> Arrays:
+    """The places of a tile's words in its own block and in the other, and the counts."""
+    _, _, side, (left, right, counts) = tile
+    return [right, left, counts] if side == RIGHT else [left, right, counts]
+
+
+def _to_neighbours(tile: Row, count: int, words: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> Row:
+    """Counts by neighbouring class for the words of the other block. None gets more entries than there are classes."""
+    (block, other, side, _), kinds = tile, count + 1
+    if len(words) > kinds:
+        is_common = np.bincount(words) > kinds
+        common, many = np.flatnonzero(is_common), is_common[words]
+        totals = np.bincount(np.searchsorted(common, words[many]) * kinds + classes[many], counts[many])
+        cells = np.flatnonzero(totals)
+        summed = common[cells // kinds], cells % kinds, totals[cells].astype(np.int64)
+        words, classes, counts = (np.append(own[~many], new) for own, new in zip((words, classes, counts), summed))
+    return other, block, side, [words, classes + kinds * (side == LEFT), counts]
+
+
+def _first_counts(count: int, head: Row, tiles: Iterable[Row]) -> Iterator[Row]:
+    _, classes = head[-1]
+    for tile in tiles:
+        own, theirs, counts = _ends(tile)
+        neighbours = np.where(own == theirs, count, classes[own]) if tile[0] == tile[1] else classes[own]
+        yield _to_neighbours(tile, count, theirs, neighbours, counts)
+
+
+def _changed_counts(count: int, moves: Row, tiles: Iterable[Row]) -> Iterator[Row]:
+    places, old, new = moves[-1]
+    for tile in tiles:
+        own, theirs, counts = _ends(tile)
+        hits = np.flatnonzero(np.isin(own, places, kind="table"))
+        hits = hits[own[hits] != theirs[hits]] if tile[0] == tile[1] else hits
+        if len(hits):
+            moved, counts = np.searchsorted(places, own[hits]), counts[hits]
+            changes = np.tile(theirs[hits], 2), np.append(new[moved], old[moved]), np.append(counts, -counts)
+            yield _to_neighbours(tile, count, *changes)
+
+
+def _changes(moves: DataFrame, move_bytes: int, tiles: DataFrame, blocks: _Blocks, count: int) -> DataFrame:
+    """What the moves do to their neighbours' counts. Few moves are broadcast to the tiles; else the tiles come."""
+    if move_bytes > MAX_BROADCAST_BYTES:
+        return blocks.each(moves.union(_both_ways(tiles)), functools.partial(_changed_counts, count))
+    shared = Shared(moves.sparkSession, {row.block: row.data for row in moves.where("other > 0").collect()})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+        moved = {block: (block, 0, MOVES, _unpack(data)) for block, data in shared.value.items()}
+        for block, other, _, arrays in _rows(batches):
+            for tile in [(block, other, RIGHT, arrays), (other, block, LEFT, arrays)]:
+                if tile[0] in moved:
+                    yield from _changed_counts(count, moved[tile[0]], [tile])
+
+    return _map_rows(tiles, scan)
+
+
+def _add_up(count: int, head: Row, rows: Iterator[Row]) -> Iterator[Row]:
+    """A block's keys and classes after its moves, and the places and values of the counts that ``best_moves`` takes."""
+    *place, (keys, classes, *known) = head
+    totals = np.zeros((2 * (count + 1), len(keys)), np.int64)
+    if known:
+        totals[known[0], known[1]] = known[2]
+    for is_moves, some in itertools.groupby(rows, lambda row: row[2] == MOVES):
+        if is_moves:
+            places, _, new = next(some)[-1]
+            classes[places] = new
+            continue
+        for words, contexts, counts in _joined(some):
+            np.add.at(totals.reshape(-1), contexts * len(keys) + words, counts)
+    cells = np.flatnonzero(totals != 0)
+    yield *place, [keys, classes, *np.divmod(cells, len(keys)), totals.take(cells)]
 
 
 def _class_bigrams(contexts: DataFrame, count: int) -> np.ndarray:
@@ -176,10 +254,11 @@ def _class_bigrams(contexts: DataFrame, count: int) -> np.ndarray:
     return pairs.reshape(count, count)
 
 
-def _moves(pairs: np.ndarray, sweep: int, halvings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    for *place, (keys, classes, *contexts) in _rows(batches):
-        may_move = mix(keys.view(np.uint64) + np.uint64(sweep)) <= np.uint64((2**64 - 1) >> halvings)
-        yield *place, [keys, np.where(may_move, best_classes(pairs, classes, *contexts), classes)]
+def _moves(pairs: np.ndarray, halvings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    for block, _, _, (keys, classes, *contexts) in _rows(batches):
+        places, new = best_moves(pairs, classes, *contexts)
+        may_move = keys[places] <= ((1 << 63) >> halvings) - 1
+        yield block, int(may_move.sum()), MOVES, [own[may_move] for own in (places, classes[places], new)]
 
 
 @dataclass(frozen=True)
@@ -191,9 +270,10 @@ class _Clustering:
     pairs: np.ndarray
 
     @classmethod
-    def of(cls, heads: DataFrame, tiles: DataFrame, count: int) -> _Clustering:
-        folder = scratch_dir(heads.sparkSession, "word-contexts")
-        contexts = stored_at(_contexts(heads, tiles, count), f"{folder}/rows")
+    def of(cls, rows: DataFrame, blocks: _Blocks, count: int) -> _Clustering:
+        folder = scratch_dir(rows.sparkSession, "word-contexts")
+        summed = _Blocks(blocks.count, {}).each(rows, functools.partial(_add_up, count))
+        contexts = stored_at(summed, f"{folder}/rows")
         return cls(folder, contexts, _class_bigrams(contexts, count))
 
     def discard(self) -> None:
@@ -205,32 +285,36 @@ def exchange_words(
     tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     words: DataFrame,
     types: int,
+    tokens: int,
     count: int,
     sweeps: int,
 ) -> tuple[DataFrame, np.ndarray]:
     """The ``word_class`` of each ``key`` after the sweeps, and how often each class follows each other.
 
-    ``words`` has the ``key``, which is not negative, and the first ``word_class`` of all ``types`` tokens.
-    ``tokenize`` gives the distinct keys of some texts and each token's number among them. Words move side
+    ``words`` has the ``key``, which is not negative, the count ``n`` and the first ``word_class`` of all ``types``
+    tokens. ``tokenize`` gives the distinct keys of some texts and each token's number among them. Words move side
     by side, so their moves can work against each other. A sweep that lowers the likelihood is made again
-    with half as many words, until it does not. No word enters or leaves class 0.
+    with half as many words, until it does not. The sweeps end early when no word moves.
     """
-    blocks = max(task_slots(texts.sparkSession), math.ceil(types * 2 * (count + 1) / COUNTS_PER_BLOCK))
-    heads = stored(_heads(words, blocks), "word-blocks")
-    tiles = stored(_tiles(texts, tokenize, heads, blocks), "bigram-tiles")
-    current = _Clustering.of(heads, tiles, count)
-    for sweep in range(sweeps):
-        for halvings in itertools.count():
-            moved = _map_rows(current.contexts, functools.partial(_moves, current.pairs, sweep, halvings))
-            trial = _Clustering.of(moved, tiles, count)
-            if log_likelihood(trial.pairs) >= log_likelihood(current.pairs):
-                break
-            trial.discard()
-        is_settled = not halvings and np.array_equal(trial.pairs, current.pairs)
-        current.discard()
-        current = trial
-        if is_settled:
+    heads, blocks = _heads(words, types, tokens, count)
+    folder = scratch_dir(texts.sparkSession, "bigram-tiles")
+    tiles = stored_at(_tiles(texts, tokenize, heads, blocks), f"{folder}/rows")
+    first_counts = blocks.each(heads.union(_both_ways(tiles)), functools.partial(_first_counts, count))
+    current, halvings = _Clustering.of(heads.union(first_counts), blocks, count), 0
+    while sweeps > 0:
+        moves = stored(_map_rows(current.contexts, functools.partial(_moves, current.pairs, halvings)), "word-moves")
+        moving, move_bytes = moves.agg(F.sum("other"), F.sum(F.length("data"))).first()
+        if not moving:
             break
+        changes = _changes(moves, move_bytes, tiles, blocks, count)
+        trial = _Clustering.of(current.contexts.union(moves).union(changes), blocks, count)
+        if log_likelihood(trial.pairs) < log_likelihood(current.pairs):
+            trial.discard()
+            halvings += 1
+        else:
+            current.discard()
+            current, halvings, sweeps = trial, 0, sweeps - 1
+    Files(texts.sparkSession).remove_folder(folder)
 
     def listed(chunk: pa.RecordBatch) -> list:
         return list(map(np.concatenate, zip(*(row[-1][:2] for row in _rows([chunk])))))

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fraudsieve.llm import exchange
+from fraudsieve.llm import exchange, queries, word_exchange
 from fraudsieve.llm.class_model import TRANSITION_PRIOR, fit_class_model
 from tests.llm import made_up
 
@@ -46,6 +47,11 @@ def test_scores_match_a_plain_class_model_and_beat_the_baseline(spark, model):
     assert 0.95 < sum(probability("det1det", word) for word in counts) < 1
     unseen = "det0det noun5noun verb11verb DET3DET noun1noun verb2verb"
     texts = [unseen, unseen, " ".join(reversed(unseen.split())), "é É x", "never seen det0det", *made_up.ODD_TEXTS]
+    texts += ["det0det newnoun newverb", " ".join(TRAIN * 5)]
+    for word in set(itertools.chain(*map(tokens, texts))) - set(counts):
+        units = model.tables.units.of(pa.array([other.encode() for other in (word, *counts)], pa.large_binary()))
+        alike = [classes[other] for other, unit in zip(counts, units[1:]) if unit == units[0]]
+        classes[word] = np.bincount(alike).argmax()
     docs = made_up.with_clashing_columns(made_up.documents(spark, ((None, text) for text in texts)), "score", "rare")
     found = model.score(docs.selectExpr("*", "text AS copy")).collect()
     assert made_up.in_any_order([row.copy] for row in found) == made_up.in_any_order([text] for text in texts)
@@ -54,9 +60,8 @@ def test_scores_match_a_plain_class_model_and_beat_the_baseline(spark, model):
         base = sum(math.log10((counts[word] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for word in own)
         assert (row.n_tokens, row.n_known, row.rare) == (len(own), sum(word in counts for word in own), "rare")
         assert row.base_score == pytest.approx(base) and row.perplexity == pytest.approx(10 ** (-row.score / len(own)))
-        if row.n_known == row.n_tokens:
-            steps = [probability(own[at - 1], word) for at, word in enumerate(own)]
-            assert row.score == pytest.approx(np.log10(steps).sum())
+        steps = [probability(own[at - 1], word) for at, word in enumerate(own)]
+        assert row.score == pytest.approx(np.log10(steps).sum())
     scores = {row.copy: row for row in found}
     assert scores[unseen].score > scores[unseen].base_score + 2 and scores[texts[2]].score < scores[unseen].score - 5
     assert (model.tokens, model.types) == (counts.total(), len(counts))
@@ -79,6 +84,37 @@ def test_pooled_words_are_classed_and_scored_by_their_own_contexts(spark):
     assert scores[0] > scores[1] + 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["tiles shuffled", "moves broadcast"])
+def test_counts_kept_by_their_changes_equal_a_recount(spark, monkeypatch, broadcast_bytes):
+    bounds = {"COUNTS_PER_BLOCK": 150, "BIGRAMS_AT_ONCE": 500, "MAX_BROADCAST_BYTES": broadcast_bytes}
+    for name, value in bounds.items():
+        monkeypatch.setattr(word_exchange, name, value)
+    texts = [*TRAIN, "det0det det0det det0det noun3noun noun3noun"]
+    docs = made_up.documents(spark, enumerate(texts))
+    fitted = fit_class_model(docs, classes=4, word_units=9, ending_units=0, sweeps=2)
+    classes, pairs = {row.word: row.word_class for row in fitted.word_classes().collect()}, np.zeros((4, 4))
+    assert sorted(Counter(classes.values()).values()) == [1, 12, 12, 12]
+    sequence = [classes[word] for text in texts for word in tokens(text)]
+    np.add.at(pairs, (np.roll(sequence, 1), sequence), 1)
+    sizes = 10**fitted.tables.log_class_sizes
+    pulled = (pairs + TRANSITION_PRIOR * sizes / sizes.sum()) / (pairs.sum(1, keepdims=True) + TRANSITION_PRIOR)
+    assert 10**fitted.tables.log_transitions == pytest.approx(pulled)
+
+
+def test_one_sighting_moves_no_word():
+    pairs = np.array([[0, 0, 0], [0, 1, 900], [0, 900, 1]], float)
+    for sightings, moved in [(1, []), (2, [0])]:
+        own = pairs + np.diag([0, 2 * sightings, 0])
+        seen = np.array([1, 5]), np.array([0, 0]), np.full(2, sightings)
+        assert exchange.best_moves(own, np.array([1]), *seen)[0].tolist() == moved
+
+
+def test_clustering_all_words_helps_on_held_out_text(spark, data_dir):
+    held_out = queries.class_model_scores(spark, data_dir).where("held_out").toPandas()
+    # With the first classes alone, before any sweep over the vocabulary, this is -3.675.
+    assert held_out.score.sum() / held_out.n_tokens.sum() > -3.66
+
+
 def test_the_gain_of_each_move_is_the_change_in_likelihood():
     sequence = np.random.default_rng(2).zipf(1.4, 500) % 15
     bigrams, classes = np.zeros((15, 15)), np.arange(15) % 4
