@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -67,16 +70,37 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """Like ``stored``, at a path that does not exist yet."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES, None)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return write_parquet(rows, path)
+
+
+@dataclass
+class _Releasing:
+    """How many blocks in one session have its shuffles released, and the setting as it was before the first."""
+
+    blocks: int = 0
+    before: str | None = None
+    lock: threading.Lock = field(default_factory=lambda: threading.Lock())
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files as it ends. Of blocks that overlap, the last one ends that."""
+    state = vars(spark).setdefault("_releasing_shuffles", _Releasing())
+    with state.lock:
+        if not state.blocks:
+            state.before = spark.conf.get(_RELEASE_SHUFFLES, None)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        state.blocks += 1
+    try:
+        yield
     finally:
-        if before is None:
-            settings.unset(_RELEASE_SHUFFLES)
-        else:
-            settings.set(_RELEASE_SHUFFLES, before)
+        with state.lock:
+            state.blocks -= 1
+            if not state.blocks:
+                spark.conf.unset(_RELEASE_SHUFFLES)
+                if state.before is not None:
+                    spark.conf.set(_RELEASE_SHUFFLES, state.before)
 
 
 def text_key(doc_id: Column, text: Column) -> tuple[Column, Column]:
@@ -193,7 +217,8 @@ def map_groups(
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(by_whole_groups, schema)
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a ``salt`` from the values of some columns, with as many values as there are task slots."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_slots(rows.sparkSession))))
 
 
@@ -204,7 +229,7 @@ def join_salted(
 
     A table row is copied only to the salts that its key has, so rare keys cost nothing extra.
     """
-    salted = _salted(rows, spread_by)
+    salted = with_salt(rows, spread_by)
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
@@ -214,7 +239,7 @@ def with_leader(rows: DataFrame, keys: Sequence[str], rank: Column, spread_by: S
 
     Groups are reduced salt by salt, so no task sees more than one row per salt of a hot key.
     """
-    salted = _salted(rows, spread_by)
+    salted = with_salt(rows, spread_by)
     parts = salted.groupBy(*keys, "salt").agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
     group = Window.partitionBy(*keys)
     totals = parts.withColumns({"leader": F.min("leader").over(group), "members": F.sum("members").over(group)})

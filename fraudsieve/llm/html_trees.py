@@ -32,8 +32,13 @@ ENDS = {
 FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply search share sidebar social sponsor sponsored subscribe widget""".split()
+    contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply search share sidebar social sponsor sponsored subscribe widget""".split()
+)
+# Words that only say where or in what form something stands.
+PLACE_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container form item items left links list main page panel posts
+    primary right section site slot stories thread top unit wrap wrapper""".split()
 )
 
 _MARKUP = re.compile(
@@ -49,12 +54,16 @@ _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in OPAQUE}
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of repeating ones. The marks say what its markup suggests."""
+    """A block element, or a run of repeating ones. The marks say what its markup suggests.
+
+    It ``is_furniture`` if a whole name says so, like "cookie-bar", and only ``is_suspect`` if part of one does.
+    """
 
     tag: str
     label: str
     parent: int
     is_furniture: bool = False
+    is_suspect: bool = False
     is_main: bool = False
     in_main: bool = False
     last_child: int = -1
@@ -91,20 +100,24 @@ def _plain(markup_text: str) -> str:
     return " ".join(markup_text.split())
 
 
-def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's label, and whether it is furniture, a header, or says that it holds the main text."""
+def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """An element's label, and whether it is furniture, suspect, a header, or says that it holds the main text."""
     if not attributes:
-        return tag, tag in FURNITURE_TAGS, tag == "header", tag in ("article", "main")
+        return tag, tag in FURNITURE_TAGS, False, tag == "header", tag in ("article", "main")
     named = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split()
     own_names = [name for name in names if not name.startswith(("has-", "no-", "with-"))]
-    words = set(_NAME_WORDS.findall(" ".join(own_names)))
+    by_name = [set(_NAME_WORDS.findall(name)) - PLACE_WORDS for name in own_names]
+    words = set().union(*by_name)
     is_main = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articlebody"
     is_hidden = "hidden" in named or bool(_HIDDEN_STYLE.search(named.get("style", "")))
     # An article's classes often list its topics, so only the plainest hint counts against it.
-    is_named = "comment" in words if is_main else not words.isdisjoint(FURNITURE_WORDS)
+    is_named = "comment" in words if is_main else any(own and own <= FURNITURE_WORDS for own in by_name)
+    is_named |= tag in BLOCKS and not is_main and not words.isdisjoint(FURNITURE_WORDS & {"comment", "comments"})
+    is_suspect = not is_main and not words.isdisjoint(FURNITURE_WORDS)
     label = ".".join([tag, *_NAME_WORDS.findall(names[0])[:3]])[:60] if names else tag[:60]
-    return label, is_hidden or is_named or tag in FURNITURE_TAGS, tag == "header" or "header" in words, is_main
+    is_furniture = is_hidden or is_named or tag in FURNITURE_TAGS
+    return label, is_furniture, is_suspect, tag == "header" or "header" in words, is_main
 
 
 class _Builder:
@@ -133,7 +146,8 @@ class _Builder:
                 self.end_block()
         elif tag not in ("html", "head", "body"):
             self.in_link |= tag == "a"
-            may_be_furniture = not self.muted_by and (tag in FURNITURE_TAGS or _MAY_HIDE.search(attributes))
+            is_exempt = self.muted_by or self.open_tags["pre"]
+            may_be_furniture = not is_exempt and (tag in FURNITURE_TAGS or _MAY_HIDE.search(attributes))
             if self.muted_by[-1:] == [tag] or (may_be_furniture and _marks(tag, attributes)[1]):
                 self.muted_by.append(tag)
 
@@ -143,14 +157,15 @@ class _Builder:
         nodes, open_nodes = self.page.nodes, self.open_nodes
         while (current := nodes[open_nodes[-1]].tag) == "p" or current in ENDS.get(tag, ()):
             self._close()
-        label, is_furniture, is_header, is_main = _marks(tag, attributes)
+        label, is_furniture, is_suspect, is_header, is_main = _marks(tag, attributes)
         parent = nodes[open_nodes[-1]]
         is_furniture |= is_header and not parent.in_main
         elder = nodes[parent.last_child]
         is_like_elder = parent.last_child > 0 and (elder.label, elder.is_furniture) == (label, is_furniture)
         if not (tag in REPEATING and is_like_elder):
             parent.last_child = len(nodes)
-            nodes.append(Node(tag, label, open_nodes[-1], is_furniture, is_main, is_main or parent.in_main))
+            marks = is_furniture, is_suspect, is_main, is_main or parent.in_main
+            nodes.append(Node(tag, label, open_nodes[-1], *marks))
         open_nodes.append(parent.last_child)
         self.open_tags[nodes[parent.last_child].tag] += 1
 

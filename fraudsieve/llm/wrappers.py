@@ -1,29 +1,39 @@
 """Extracts the main text of web pages with wrappers induced from the other pages of their host.
 
-Every page is aligned with its host's commonest layout by simple tree matching, which gives each text a
-slot. A slot whose text stays constant from story to story, or rotates among a few values, is template.
-The varying slots are content. Comments and teasers vary too, and a lone page has nothing to be compared
-with, so what the markup says of an element decides among the slots that are left.
+A host's pages are grouped by the containers that hold their text, so that listings and articles are kept apart.
+Every page is aligned with its group's commonest shape by simple tree matching, which gives each text a slot.
+A slot whose text stays constant from story to story, or rotates among a few values, is template. The slot with
+the most varying text is the story's body, and the varying slots around it are content, whatever the names of
+their elements hint at. Markup still rules out what varies but is plainly no story, such as comments, and it
+decides alone where a host gives no evidence.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Set
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, map_chunks, stored
+from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, map_chunks, stored, with_salt
 from fraudsieve.llm.html_trees import Page, TreeMatcher, parse
+from fraudsieve.llm.stories import Outline
 from fraudsieve.llm.words import as_strings
 
-# A slot is template if it has at most this many distinct texts per distinct story.
+# A slot is template if it was seen with this many stories, and has at most this many distinct texts per story.
+MIN_STORIES = 3
 MAX_TEMPLATE_VARIETY = 0.5
-MAX_LINKED_SHARE = 0.5
+# Shorter texts, such as dates and counters, change between fetches of one story, and so do digits.
+MIN_STORY_CHARS = 32
+_DIGITS = re.compile("[0-9]+")
+
+GROUP = ("host", "layout")
+WRAPPER = ("reference", "template", "body")
 
 
 def host_of(url: Column) -> Column:
@@ -36,52 +46,28 @@ def _fingerprint(texts: Iterable[str]) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest(), signed=True)
 
 
-def _candidate_nodes(page: Page) -> tuple[list[bool], bool]:
-    """Which nodes the markup allows to be content, and whether it names the element with the main text."""
-    nodes, chars, has_title = page.nodes, [0] * len(page.nodes), [node.tag in ("h1", "main") for node in page.nodes]
-    for block in page.blocks:
-        chars[block.node] += len(block.text)
-    half = sum(chars) / 2
-    is_furniture = [False] * len(nodes)
-    for number in range(len(nodes) - 1, 0, -1):
-        node = nodes[number]
-        # Some sites wrap the whole article in a form, or in an element named after its sidebar.
-        wraps_article = chars[number] > half and (has_title[number] or node.tag == "form")
-        is_furniture[number] = node.is_furniture and not wraps_article
-        if not is_furniture[number]:
-            chars[node.parent] += chars[number]
-            has_title[node.parent] |= has_title[number]
-
-    def within(root: int) -> list[bool]:
-        inside = [number == root for number in range(len(nodes))]
-        for number in range(root + 1, len(nodes)):
-            inside[number] = inside[nodes[number].parent] and not is_furniture[number]
-        return inside
-
-    allowed = within(0)
-    mains = [number for number, node in enumerate(nodes) if node.is_main and allowed[number] and chars[number]]
-    if not mains:
-        return allowed, False
-    return within(max(mains, key=lambda main: (has_title[main], nodes[main].tag == "article", chars[main]))), True
+def _layouts(markup: pa.Array) -> list:
+    return [[_fingerprint(Outline(page).spine()) for page in map(parse, as_strings(markup))]]
 
 
 def _skeletons(markup: pa.Array) -> list:
-    """Each page's shape, a fingerprint of its story, and one of the text in each node."""
-    shapes, stories, slots = [], [], []
+    """Each page's layout and shape, a fingerprint of its story, and one of each node's text with its weight."""
+    layouts, shapes, stories, slots = [], [], [], []
     for page in map(parse, as_strings(markup)):
-        allowed, _ = _candidate_nodes(page)
-        texts = defaultdict(list)
+        outline, texts = Outline(page), defaultdict(list)
         for block in page.blocks:
             texts[block.node].append(block.text)
-        values = {node: _fingerprint(own) for node, own in texts.items()}
+        weights = outline.weights()
+        telling = [node for node in texts if weights[node] >= MIN_STORY_CHARS] or filter(weights.get, texts)
+        layouts.append(_fingerprint(outline.spine()))
         shapes.append(page.shape())
-        stories.append(_fingerprint(str(value) for node, value in values.items() if allowed[node]))
-        slots.append(list(values.items()))
-    return [shapes, stories, slots]
+        stories.append(_fingerprint(_DIGITS.sub("", "\n".join(texts[node])) for node in telling))
+        slots.append([(node, _fingerprint(own), weights[node]) for node, own in texts.items()])
+    return [layouts, shapes, stories, slots]
 
 
 def _aligned_slots(chunk: pa.RecordBatch) -> list:
-    matching, rows, slots, values = TreeMatcher().match, [], [], []
+    matching, rows, slots, values, weights = TreeMatcher().match, [], [], [], []
     pages = zip(*(chunk[name].to_pylist() for name in ("shape", "reference", "slots")))
     for row, (shape, reference, filled) in enumerate(pages):
         matched = matching(shape, reference)
@@ -90,54 +76,52 @@ def _aligned_slots(chunk: pa.RecordBatch) -> list:
                 rows.append(row)
                 slots.append(matched[slot["node"]])
                 values.append(slot["value"])
-    return [*chunk.select(["host", "story"]).take(pa.array(rows, pa.int64())).columns, slots, values]
+                weights.append(slot["weight"])
+    return [*chunk.select([*GROUP, "story"]).take(pa.array(rows, pa.int64())).columns, slots, values, weights]
 
 
 def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """For each host with a template: ``host``, its ``reference`` layout, and the ``template`` nodes of that.
+    """For each ``host`` and ``layout`` with several stories: a ``reference`` shape, its ``template`` and ``body``.
 
-    All pages count. Copies of a story count once, so an article that is often mirrored does not pass for
-    template. Only shapes and fingerprints are shuffled, and a large host is spread over all tasks.
+    All pages count, but the copies and refetches of a story count once, so that it does not pass for template.
+    Of equally common shapes the longer, then the greater, is the reference; of equally heavy slots the later
+    is the body. Only shapes and fingerprints are shuffled, and a large host is spread over all tasks.
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).dropna()
-    schema = "shape string, story long, slots array<struct<node: int, value: long>>"
+    schema = "layout long, shape string, story long, slots array<struct<node: int, value: long, weight: long>>"
     skeletons = add_by_chunk(hosted, lambda chunk: _skeletons(chunk["html"]), schema, "html", drop=["html"])
     skeletons = stored(skeletons, "skeletons")
 
-    layouts = skeletons.groupBy("host", "shape").count()
+    shapes = skeletons.groupBy(*GROUP, "shape").count()
     commonest = F.max(F.struct("count", F.length("shape"), "shape"))["shape"].alias("reference")
-    references = stored(layouts.groupBy("host").agg(commonest), "references")
-
-    paired = join_salted(skeletons, references, ["host"], ["slots"])
-    filled = map_chunks(paired, _aligned_slots, "host string, story long, slot int, value long", "reference")
-    variety = (F.count_distinct("value") / F.count_distinct("story")).alias("variety")
-    slots = filled.groupBy("host", "slot").agg(variety)
-    templates = slots.where(F.col("variety") <= MAX_TEMPLATE_VARIETY).groupBy("host")
-    return references.join(templates.agg(F.sort_array(F.collect_list("slot")).alias("template")), "host")
-
-
-def main_text(page: Page, template: set[int]) -> str:
-    """The blocks that are neither in the ``template`` nodes nor furniture, one per line."""
-    allowed, has_main = _candidate_nodes(page)
-    blocks = [block for block in page.blocks if allowed[block.node]]
-    if not has_main:
-        blocks = [block for block in blocks if block.linked_chars <= MAX_LINKED_SHARE * len(block.text)]
-        return "\n".join(block.text for block in blocks if block.node not in template)
-
-    # Near copies of one story can outnumber a host's other pages, so its body and headline are never template.
-    chars = defaultdict(int)
-    for block in blocks:
-        chars[block.node] += len(block.text)
-    headlines = {block.node for block in blocks if page.nodes[block.node].tag == "h1" and block.text in page.title}
-    template = template - headlines - {max(chars, key=chars.get)}
-    return "\n".join(block.text for block in blocks if block.node not in template)
-
-
-def _extract(markup: pa.Array, references: pa.Array, templates: pa.Array) -> list:
+    references = stored(shapes.groupBy(*GROUP).agg(commonest), "references")
+
+    paired = join_salted(skeletons, references, GROUP, ["slots"])
+    schema = "host string, layout long, story long, slot int, value long, weight long"
+    slots = map_chunks(paired, _aligned_slots, schema, "reference").groupBy(*GROUP, "slot")
+    texts, stories = F.count_distinct("value"), F.count_distinct("story")
+    judged = slots.agg(
+        (stories >= MIN_STORIES).alias("is_known"),
+        (texts <= MAX_TEMPLATE_VARIETY * stories).alias("is_template"),
+        (F.least(texts, stories) * F.avg("weight")).alias("weight"),
+    )
+    body = F.max(F.when(F.col("weight") > 0, F.struct(~F.col("is_template"), "weight", "slot")))["slot"]
+    template = F.sort_array(F.collect_list(F.when(F.col("is_template"), F.col("slot"))))
+    wrappers = judged.where("is_known").groupBy(*GROUP)
+    wrappers = wrappers.agg(F.array_except(template, F.array(body)).alias("template"), body.alias("body"))
+    return references.join(wrappers, list(GROUP))
+
+
+def main_text(page: Page, template: Set[int], body: int | None = None) -> str:
+    """The story around the ``body`` node, without furniture and the ``template`` nodes, one block per line."""
+    return "\n".join(block.text for block in Outline(page, template, body).blocks())
+
+
+def _extract(markup: pa.Array, wrappers: pa.RecordBatch) -> list:
     matching, texts = TreeMatcher().match, []
-    for page, reference, slots in zip(map(parse, as_strings(markup)), references.to_pylist(), templates.to_pylist()):
-        matched, slots = matching(page.shape(), reference) if slots else {}, set(slots or ())
-        texts.append(main_text(page, {node for node, slot in matched.items() if slot in slots}))
+    for page, reference, slots, body in zip(map(parse, as_strings(markup)), *wrappers.to_pydict().values()):
+        nodes = {slot: node for node, slot in matching(page.shape(), reference).items()} if reference else {}
+        texts.append(main_text(page, {nodes[slot] for slot in slots or () if slot in nodes}, nodes.get(body)))
     return [texts, list(map(len, texts))]
 
 
@@ -153,19 +137,23 @@ def extract_main_text(
     """Replace the html by ``text`` and ``n_chars``, using the given wrappers or ones induced from these pages.
 
     Blocks are in page order, one per line, with references decoded and white space collapsed. Null html
-    gives the empty text. A page whose URL is null or whose host has no wrapper is judged by its markup
-    alone. Every row is answered, repeated ones too; columns named ``text`` or ``n_chars`` are replaced.
+    gives the empty text, and a page of any length is read whole. A page whose URL is null or whose layout has no
+    wrapper is judged by its markup alone, where of equal candidates the first wins. Every row is answered,
+    repeated ones too, and an empty table gives none. Columns named ``text`` or ``n_chars`` are replaced.
     """
     wrappers = stored(induce_wrappers(pages, url_col, html_col), "wrappers") if wrappers is None else wrappers
     table = Carried(pages)
     markup = table.alias(html_col)
     hosted = table.rows.withColumn("host", host_of(table[url_col]))
-    wrappers = wrappers.select("host", "reference", "template")
+    hosted = with_salt(hosted, ["host", *_telling_apart(table, html_col)])
+    # A host's wrappers are copied to its salts without a look at the pages, which would mean parsing them again.
+    copies = hosted.select("host", "salt").distinct().join(wrappers.select(*GROUP, *WRAPPER), "host")
+    laid_out = add_by_chunk(hosted, lambda chunk: _layouts(chunk[markup]), "layout long", markup)
     extracted = add_by_chunk(
-        join_salted(hosted, wrappers, ["host"], ["host", *_telling_apart(table, html_col)], "left"),
-        lambda chunk: _extract(chunk[markup], chunk["reference"], chunk["template"]),
+        laid_out.join(copies, [*GROUP, "salt"], "left"),
+        lambda chunk: _extract(chunk[markup], chunk.select(WRAPPER)),
         "text string, n_chars long",
         markup,
-        drop=[markup, "host", "reference", "template"],
+        drop=[markup, *GROUP, "salt", *WRAPPER],
     )
     return table.restore(extracted.withColumn(markup, F.lit(None)), "text", "n_chars").drop(html_col)

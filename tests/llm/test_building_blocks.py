@@ -1,4 +1,5 @@
 import random
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,12 @@ def test_components_of_a_long_path_and_a_star_over_many_partitions(spark):
 
 def test_local_components():
     assert least_connected(7, np.array([5, 4, 6, 1]), np.array([4, 3, 3, 1])).tolist() == [0, 1, 2, 3, 3, 3, 3]
+
+
+def test_stores_that_overlap_leave_the_session_s_setting_as_it_was(spark):
+    first, second = frames.releasing_shuffles(spark), frames.releasing_shuffles(spark)
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(frames._RELEASE_SHUFFLES) == "true"
+    assert spark.conf.get(frames._RELEASE_SHUFFLES, None) is None

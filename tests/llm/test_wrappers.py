@@ -1,7 +1,11 @@
+import re
+from collections import Counter, defaultdict
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.llm import wrappers
+from fraudsieve.llm import html_trees, wrappers
 from fraudsieve.llm.html_trees import match_trees, parse
 from fraudsieve.runtime import local_frame
 from tests.llm import made_up
@@ -57,6 +61,63 @@ def test_near_copies_of_one_story_are_not_template_but_a_notice_in_it_is(spark):
     assert found == {seed: f"Big news\n{made_up.prose(seed, 30)}" for seed in range(4)}
 
 
+@pytest.mark.parametrize("fetches", [2, 9])
+def test_fetches_of_one_page_do_not_make_its_story_template(spark, fetches):
+    story = article(2)
+    rows = [(day, "//a.example/", f"<div>Fetched on day {day}</div><p>{'<p>'.join(story)}") for day in range(fetches)]
+    assert extracted(spark, rows) == {day: "\n".join([f"Fetched on day {day}", *story]) for day in range(fetches)}
+
+
+def test_each_kind_of_page_on_a_host_gets_its_own_wrapper(spark):
+    listings = [f"<table><tr><td>{made_up.prose(seed, 9)}<td>{made_up.prose(-seed, 9)}" for seed in range(1, 31)]
+    pages = [unmarked_page(seed, article(seed)) for seed in range(20)] + listings
+    found = extracted(spark, [(number, f"//mixed.example/{number}", page) for number, page in enumerate(pages)])
+    assert [found[seed] for seed in range(20)] == ["\n".join(article(seed)) for seed in range(20)]
+
+
+def test_the_induced_body_overrules_misleading_markup(spark):
+    def page(seed):
+        story = f'<div class="acme-sidebar-layout"><p>{"<p>".join(article(seed))}</div>'
+        return f"<article>Today: {made_up.prose(seed, 2)}</article>{story}<div>{made_up.prose(0, 99)}</div>"
+
+    assert wrappers.main_text(parse(page(0)), set()).startswith("Today")
+    found = extracted(spark, [(seed, "//odd.example/", page(seed)) for seed in range(6)])
+    assert found == {seed: "\n".join(article(seed)) for seed in range(6)}
+
+
+def test_hosts_with_several_stories_come_out_right_without_any_hint(spark, data_dir, monkeypatch):
+    pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
+    articles = {page["page_id"]: wrappers.main_text(parse(page["html"]), set()) for page in pages}
+    unmarked = [re.sub("<(/?)(article|nav|footer)", r"<\1div", page["html"]) for page in pages]
+    monkeypatch.setattr(html_trees, "FURNITURE_WORDS", frozenset())
+    found = extracted(spark, [(page["page_id"], "//one.example/", html) for page, html in zip(pages, unmarked)])
+    long_enough = {page_id: text for page_id, text in articles.items() if len(text) > 1000}
+    assert len(long_enough) > len(pages) / 3 and long_enough.items() <= found.items()
+
+
+def plain_induction(markups):
+    """The reference, template and body of some pages with one layout and all different stories."""
+    pages, texts = list(map(parse, markups)), defaultdict(list)
+    shapes = Counter(page.shape() for page in pages)
+    reference = max(shapes, key=lambda shape: (shapes[shape], len(shape), shape))
+    for page in pages:
+        for node, slot in match_trees(page.shape(), reference).items():
+            texts[slot] += filter(None, ["".join(block.text for block in page.blocks if block.node == node)])
+    template = sorted(slot for slot, own in texts.items() if len(own) >= 3 and len(set(own)) <= len(own) / 2)
+    return reference, template, max(set(texts) - set(template), key=lambda slot: len("".join(texts[slot])))
+
+
+def test_wrappers_match_an_induction_on_one_machine_also_when_shapes_tie(spark):
+    extras = {"a": [""], "b": ["", "<h3>Extra</h3>"], "c": ["<h3>A</h3>", "<h4>B</h4>"], "d": ["", "", "<pre>x</pre>"]}
+    sites = {
+        host: [unmarked_page(seed, article(seed)) + own[seed % len(own)] for seed in range(6)]
+        for host, own in extras.items()
+    }
+    rows = [(None, f"//{host}/", page) for host, pages in sites.items() for page in pages]
+    induced = wrappers.induce_wrappers(local_frame(spark, rows, SCHEMA).repartition(3)).drop("layout").collect()
+    assert sorted(induced) == [(host, *plain_induction(pages)) for host, pages in sites.items()]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -71,8 +132,15 @@ def test_near_copies_of_one_story_are_not_template_but_a_notice_in_it_is(spark):
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "deep\nafter"),
         ("a" + '<a x="' * 50_000, "a"),
         (f"<title>&#{'9' * 5000};</title><p>&#{'0' * 5000}65;&#{'1' * 5000};&#{'0' * 5000};", "A\ufffd\ufffd"),
+        ('<article><p>a<section id="related-work">b</section><section id="binary-search">c</section>', "a\nb\nc"),
+        ('<p>a <span class="hljs-comment"># b</span><pre><span class="comment"># c</span></pre>', "a # b\n# c"),
+        ('<div class="post category-social"><p>a story</div><div class="acme-social">no</div>', "a story"),
+        ('<p>a</p><div id="disqus_thread"><p>no no no</div>', "a"),
+        ("<main><article><h1>a</h1>b</article><article>c</article><article><h2><a href=/>no</a></h2>no", "a\nb\nc"),
+        ('<p>a long paragraph<p><a href="/">its source</a>', "a long paragraph\nits source"),
+        ("<div><article>a</article></div><div><article>b</article></div>", "a"),
     ],
-    ids=range(11),
+    ids=range(18),
 )
 def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert wrappers.main_text(parse(markup), set()) == text
@@ -95,7 +163,8 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
 @pytest.mark.parametrize("url", [None, "http://busy.example/"])
 def test_pages_with_one_url_are_spread_over_tasks(spark, url):
     pages = local_frame(spark, [(number, url, "<p>a") for number in range(400)], SCHEMA).hint("merge")
-    known = local_frame(spark, [("busy.example", "-1:body", [0])], "host string, reference string, template array<int>")
+    schema = "host string, layout long, reference string, template array<int>, body int"
+    known = local_frame(spark, [("busy.example", 0, "-1:body", [0], None)], schema)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         found = wrappers.extract_main_text(pages, known).select(F.spark_partition_id().alias("task"))
