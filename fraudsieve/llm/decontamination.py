@@ -4,11 +4,14 @@ Windows of canonical templates are hash-joined between documents and items. The
 occurrence then have to fill their slots consistently: where the item repeats a value the document
 must too, and where it does not the document may not. A filter of bounded size, built from the items'
 windows, keeps the many document windows that cannot match out of the join.
+
+A window that is nearly all slots fits any table of numbers. Such windows are joined by their position within
+the occurrences that others have found, so their number adds to the work instead of multiplying it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import list_array
-from fraudsieve.llm.frames import Carried, Shared, batch_maker, chunks, stored, text_key
+from fraudsieve.llm.frames import Carried, Shared, batch_maker, chunks, join_salted, stored, text_key
 from fraudsieve.llm.templates import Tokenizer
 
 FILTER_BITS_PER_WINDOW = 256
@@ -33,15 +36,20 @@ class TemplateMatching:
     An occurrence is consistent if at most the share ``max_conflicts`` of its changed slots contradict the
     others. Of one that is not, only the windows that match word for word count.
 
-    A window with more than ``max_slots`` slots says too little alone. It counts in a consistent occurrence
-    that also has an ordinary window, or that covers the whole item and pins down as many tokens as an
-    ordinary window does. A token is pinned down if it is unchanged or repeats a changed value.
+    An item shorter than ``window`` is one window. Items of any length match, unless ``min_item_tokens`` is
+    raised to keep those like "Yes" from marking ordinary text.
+
+    A window with slots and under ``window - max_slots`` other tokens is dense, and says too little alone. It
+    counts in a consistent occurrence that also has an ordinary window. Without one, the occurrence must cover
+    the whole item, pin down as many tokens as an ordinary window does, and have a window that shows a fixed
+    word or a repeat just as the item's does. A token is pinned down if it is unchanged or repeats a changed value.
     """
 
     window: int = 8
     min_tokens: int = 13
     max_slots: int = 4
     max_conflicts: float = 0.2
+    min_item_tokens: int = 1
 
 
 @dataclass(frozen=True)
@@ -69,22 +77,34 @@ class WindowFilter:
         return (self.words[places] >> (probes.astype(np.uint8) & 7) & 1).view(bool)
 
 
-def _windows(texts: DataFrame, settings: TemplateMatching, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The template windows that ``choose`` picks by their hashes, each with the tokens that fill it."""
-    make, offsets = batch_maker(WINDOWS), np.arange(settings.window)
+def _windows(
+    texts: DataFrame,
+    settings: TemplateMatching,
+    widths: Sequence[int],
+    choose: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+) -> DataFrame:
+    """The template windows that ``choose`` picks by their hashes, their texts' lengths and their width.
+
+    Each has the tokens that fill it and an ``anchor`` to be found by: its template, for a dense one with the
+    pattern of its repeats. A window of nothing but different slots has none.
+    """
+    make = batch_maker(WINDOWS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer()
         for chunk in chunks(batches, "text", CHUNK_BYTES):
             tokens = tokenizer.tokens(chunk["text"])
-            for starts, hashes, is_slot in tokens.templates(settings.window):
-                chosen = choose(hashes)
-                rows = np.searchsorted(tokens.bounds, starts[chosen], "right") - 1
-                inside, bounds = (starts[chosen, None] + offsets).ravel(), np.arange(len(rows) + 1) * len(offsets)
+            lengths = np.diff(tokens.bounds)
+            owners = np.repeat(np.arange(len(lengths)), lengths)
+            readings = ((width, *reading) for width in widths for reading in tokens.templates(width))
+            for width, starts, hashes, is_slot in readings:
+                chosen = choose(hashes, lengths[owners[starts]], width)
+                rows, inside = owners[starts[chosen]], (starts[chosen, None] + np.arange(width)).ravel()
+                bounds = np.arange(len(rows) + 1) * width
                 yield make(
                     [
                         *chunk.select(["doc", "check", "id"]).take(rows).columns,
-                        np.diff(tokens.bounds)[rows],
+                        lengths[rows],
                         starts[chosen] - tokens.bounds[rows],
                         hashes[chosen].view(np.int64),
                         list_array(bounds, tokens.values[inside].view(np.int64)),
@@ -92,7 +112,12 @@ def _windows(texts: DataFrame, settings: TemplateMatching, choose: Callable[[np.
                     ]
                 )
 
-    return texts.mapInArrow(find, WINDOWS)
+    slots, width = F.filter("values", lambda _, at: F.get("slots", at)), F.size("values")
+    is_ordinary = (F.size(slots) == 0) | (width - F.size(slots) >= settings.window - settings.max_slots)
+    pattern = F.xxhash64("template", F.transform("values", lambda value: F.array_position("values", value)))
+    anchor = F.when(is_ordinary, F.col("template")).when(F.size(F.array_distinct(slots)) < width, pattern)
+    found = texts.mapInArrow(find, WINDOWS)
+    return stored(found.withColumns({"is_ordinary": is_ordinary, "anchor": anchor}), "template-windows")
 
 
 def _keyed(table: DataFrame, id_col: Column, text: Column) -> DataFrame:
@@ -103,29 +128,46 @@ def _distinct_of(lists: str | Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -> DataFrame:
+def _matches(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -> DataFrame:
+    """The windows of documents and items that have one template: all ordinary ones, and dense ones beside anchors."""
+
+    def of_items(_: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+        return np.flatnonzero((np.minimum(lengths, settings.window) == width) & (lengths >= settings.min_item_tokens))
+
     items = _keyed(benchmark, F.col("item_id"), F.col("text")).distinct()
-    item_windows = stored(_windows(items, settings, lambda hashes: np.arange(len(hashes))), "benchmark-windows")
+    item_windows = _windows(items, settings, range(1, settings.window + 1), of_items)
+    widths = sorted(width for (width,) in item_windows.select(F.size("slots")).distinct().collect())
     allowed = Shared(texts.sparkSession, WindowFilter.of(item_windows))
-    item_windows = item_windows.select(
-        "template",
-        F.struct("doc", "check", "id", "tokens").alias("item"),
-        F.col("start").alias("item_start"),
-        F.col("values").alias("item_values"),
-        F.col("slots").alias("item_slots"),
-    )
-    doc_windows = _windows(texts, settings, lambda hashes: allowed.value.passing(hashes))
-    matches = doc_windows.drop("tokens", "slots").join(item_windows, "template")
+    doc_windows = _windows(texts, settings, widths, lambda hashes, *_: allowed.value.passing(hashes))
+
+    is_ordinary, document = F.col("is_ordinary"), ["doc", "check", "id"]
+    own = (F.col(name).alias(f"item_{name}") for name in ("start", "values", "slots"))
+    item = F.struct(*document, "tokens").alias("item")
+    item_windows = item_windows.select("template", "anchor", is_ordinary, item, *own)
+    doc_windows = doc_windows.select(*document, "start", "values", "template", "anchor", is_ordinary)
+    anchored = doc_windows.where(F.col("anchor").isNotNull()).drop("template", "is_ordinary")
+    hits = join_salted(anchored, item_windows, ["anchor"], ["doc", "start"]).drop("anchor")
+
+    occurrences = hits.select(*document, "item", (F.col("start") - F.col("item_start")).alias("offset")).distinct()
+    expected = join_salted(occurrences, item_windows.where(~is_ordinary), ["item"], ["doc", "offset"])
+    place = ["doc", "check", "start", "template"]
+    dense = doc_windows.where(~is_ordinary).select(*place, "values").distinct()
+    beside = expected.withColumn("start", F.col("item_start") + F.col("offset")).join(dense, place)
+    return hits.where(is_ordinary).union(beside.select(hits.columns))
+
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, settings: TemplateMatching) -> DataFrame:
+    matches = _matches(texts, benchmark, settings)
 
     def filling(offset: Column) -> Column:
         was, now = F.get("item_values", offset), F.get("values", offset)
         return F.struct((F.col("item_start") + offset).alias("at"), was.alias("was"), now.alias("now"))
 
-    offsets = F.sequence(F.lit(0), F.lit(settings.window - 1))
+    offsets = F.sequence(F.lit(0), F.size("values") - 1)
     fillings = F.transform(F.filter(offsets, lambda offset: F.get("item_slots", offset)), filling)
     pair = "doc", "check", "id", "item"
-    covered = F.sequence("item_start", F.col("item_start") + settings.window - 1)
-    is_ordinary = F.size(F.filter("item_slots", lambda is_slot: is_slot)) <= settings.max_slots
+    covered = F.sequence("item_start", F.col("item_start") + F.size("values") - 1)
+    is_ordinary = F.col("is_ordinary")
     occurrences = matches.groupBy(*pair, (F.col("start") - F.col("item_start")).alias("offset")).agg(
         _distinct_of(covered).alias("covered"),
         _distinct_of(F.when(F.col("values") == F.col("item_values"), covered)).alias("covered_literally"),
@@ -170,8 +212,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item in it: the id, ``item_id``, ``matched_tokens``, ``item_tokens``, ``changed_slots``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Texts of fewer tokens than a window, null ones among them,
-    match nothing. Ids may be null, repeated rows are reported once, and other columns play no part.
+    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts match nothing, and long ones are searched
+    whole. Ids may be null, repeated rows are reported once, and other columns play no part. If either table
+    is empty, nothing is found.
     """
     leaks = _leaks(_keyed(docs, F.col(id_col), F.col(text_col)), benchmark, settings)
     return leaks.select(F.col("id").alias(id_col), "item_id", "matched_tokens", "item_tokens", "changed_slots")

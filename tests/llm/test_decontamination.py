@@ -1,3 +1,6 @@
+import itertools
+import random
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,7 +45,9 @@ def test_items_are_found_as_they_are_and_with_other_values(spark):
         "other sums": ("1 + 2 = 3 and 4 * 5 = 20 so 3 + 20 = 23 and 23 - 6 = 17", 3),
         "unrelated sums": ("1 + 2 = 3 and 4 * 5 = 20 so 7 + 8 = 15 and 30 - 6 = 24", None),
         "part of other sums": ("1 + 2 = 3 and 4 * 5 = 20 so 3 + 20 = 23 and 23", None),
-        "too short an item": ("Yes it is", None),
+        "a short item": ("Yes it is", 4),
+        "part of a short item": ("Yes it was", None),
+        "too little left of a short item": ("Maybe it is", None),
     }
     rows = [(seed, among_prose(seed, passage)) for seed, (passage, _) in enumerate(passages.values())]
     docs = made_up.documents(spark, rows)
@@ -67,6 +72,78 @@ def test_items_dense_with_values_are_found_with_other_values(spark):
     assert made_up.in_any_order(leaks) == [(0, 1, 19, 19, 6), (3, 2, 9, 9, 0)]
 
 
+def test_short_items_match_whole_unless_they_are_ruled_out(spark):
+    items = benchmark(spark, [(1, "What is the capital of Burkina Faso?"), (2, "Yes")])
+    passages = ["what is the capital of Burkina Faso", "What is the capital of New Zealand?", "the capital of", "yes"]
+    docs = made_up.documents(spark, [(seed, among_prose(seed, passage)) for seed, passage in enumerate(passages)])
+    found = decontamination.find_leaks(docs, items, decontamination.TemplateMatching(min_item_tokens=2))
+    assert made_up.in_any_order(found.collect()) == [(0, 1, 7, 7, 0), (1, 1, 7, 7, 2)]
+
+
+def test_a_table_of_numbers_meets_no_numeric_item(spark):
+    draw = random.Random(0)
+    table, *items = (" ".join(map(str, draw.sample(range(10**6), size))) for size in [5000] + [30] * 200)
+    texts = made_up.documents(spark, [(1, table)]).selectExpr("doc_id AS doc", "0 AS check", "doc_id AS id", "text")
+    matches = decontamination._matches(texts, benchmark(spark, enumerate(items)), decontamination.TemplateMatching())
+    assert matches.isEmpty()
+
+
+def plain_match(doc: str, item: str) -> tuple[int, int, int]:
+    """Lay the item over the document at every offset, and compare each window in each reading."""
+    tokens = templates.Tokenizer().tokens(pa.array([doc, item]))
+    ours, theirs = (list(zip(tokens.values[a:b], tokens.kinds[a:b])) for a, b in itertools.pairwise(tokens.bounds))
+    width, covered, changed = min(len(theirs), 8), set(), set()
+
+    def summary(windows):
+        slots = {slot for _, filled, *_ in windows for slot in filled}
+        pairs, changes = {slot[1:] for slot in slots}, {slot for slot in slots if slot[1] != slot[2]}
+        conflicts = len(pairs) - min(len({was for was, _ in pairs}), len({now for _, now in pairs}))
+        return {at for places, *_ in windows for at in places}, changes, conflicts <= 0.2 * len(changes)
+
+    for offset in range(-len(theirs), len(ours)):
+        windows = []
+        starts = range(max(-offset, 0), min(len(theirs), len(ours) - offset) - width + 1)
+        for start, last_kind in itertools.product(starts, (templates.WORD, templates.UNIT, templates.NAME)):
+            sides = was, now = theirs[start : start + width], ours[start + offset : start + offset + width]
+            typed = [[kind if 0 < kind <= last_kind else value for value, kind in side] for side in sides]
+            if typed[0] == typed[1]:
+                filled = [(start + at, was[at][0], now[at][0]) for at in range(width) if 0 < was[at][1] <= last_kind]
+                repeats = [[[value for value, _ in side].index(value) for value, _ in side] for side in sides]
+                shows = repeats[0] == repeats[1] and len({slot[1] for slot in filled}) < width
+                windows.append((range(start, start + width), filled, not filled or width - len(filled) >= 4, shows))
+        ordinary, (places, changes, is_consistent) = [own for own in windows if own[2]], summary(windows)
+        is_whole = len(places) == len(theirs) >= 4 + len({slot[1] for slot in changes})
+        if not (is_consistent and (ordinary or is_whole and any(own[3] for own in windows))):
+            places, changes, is_consistent = summary(ordinary)
+            if not is_consistent:
+                places, changes, _ = summary([own for own in windows if not own[1]])
+        covered, changed = covered | places, changed | {slot[0] for slot in changes}
+    return len(covered), len(theirs), len(changed)
+
+
+def test_random_items_with_changed_values_match_brute_force(spark):
+    draw, names = random.Random(1), ["Ann", "Bob", "Kim", "Omar", "Li", "Sue"]
+
+    def value(like: str) -> str:
+        return str(draw.randrange(12)) if like.isdigit() else draw.choice(names) if like in names else like
+
+    def copy(item: str) -> str:
+        other = {word: value(word) for word in item.split()}
+        words = [value(word) if draw.random() < 0.05 else other[word] for word in item.split()]
+        return " ".join(words[draw.choice([0, 0, 0, 3]) :])
+
+    def new_item(size: int, share: float) -> str:
+        words = made_up.words(size, size)
+        return " ".join(value(draw.choice(["0", "0", "Ann"])) if draw.random() < share else word for word in words)
+
+    items = list(itertools.starmap(new_item, itertools.product([3, 6, 9, 14, 22], [0.2, 0.6, 1])))
+    docs = [f"{made_up.prose(7, 3)} {text} {value('0')}" for item in items for text in (item, copy(item), copy(item))]
+    pairs = ((d, i, *plain_match(doc, item)) for d, doc in enumerate(docs) for i, item in enumerate(items))
+    expected = [pair for pair in pairs if pair[2] >= min(pair[3], 13)]
+    found = decontamination.find_leaks(made_up.documents(spark, enumerate(docs)), benchmark(spark, enumerate(items)))
+    assert sorted(found.collect()) == expected and sum(pair[4] > 0 for pair in expected) > 5
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     long = f"{made_up.prose(3, 80_000)} {ORIGINAL}"
     leaking = [(1, PLAIN), (1, PLAIN), (None, ORIGINAL), (7, long), (8, ITEMS[-1][1])]
