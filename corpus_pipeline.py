@@ -1,12 +1,14 @@
 """From raw documents to token ids: filter by quality, remove copies, repeats and benchmark items, then encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
-``labels`` and ``benchmark``. All but the last return the columns that they were given. Each handles null
-and empty texts, repeated rows, extra columns and empty tables as its operator describes.
+``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever their names,
+and all work on whole texts of any length, allow null ids, and give no rows for none.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,26 @@ from fraudsieve.runtime import spread
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. If there are no labels to learn from, all stay."""
+    """Drop the documents that the classifier rejects. If there are no labels to learn from, all stay.
+
+    A score right at the threshold stays. Null is scored as the empty text, and repeated rows fare alike.
+    """
     return fit_quality_model(spark, sf_dir).keep_accepted(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies: that with the smallest id."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Null ids rank last, repeated rows leave one, and null and empty texts are one group.
+    """
     return order_minhash.drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and correct ``n_chars``. A document that loses all its words goes; others are untouched."""
+    """Cut repeated passages and correct ``n_chars``. A document that loses all its words goes; others are untouched.
+
+    Repeated rows are copies of each other. Null, empty and short texts hold no passage, and stay.
+    """
     table = Carried(spread(docs))
     cut = substrings.remove_repeats(table.rows, id_col=table.alias("doc_id"), text_col=table.alias("text"))
     left = cut.where("n_removed = 0 OR n_removed < n_words")
@@ -38,13 +49,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other numbers, units or names."""
+    """Drop the documents that hold a benchmark item, as it is or with other numbers, units or names.
+
+    Each row is judged by its own text, so repeated rows fare alike. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and check that they decode to it."""
-    return pieces.encode_texts(spread(docs), pieces.PieceCodec.load(spark))
+def encode_pieces(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, codec: pieces.PieceCodec | None = None
+) -> DataFrame:
+    """Replace each text by its SentencePiece ids, and check that they decode to it.
+
+    Every row stays, repeated ones too. Null and empty texts have no ids.
+    """
+    return pieces.encode_texts(spread(docs), codec or pieces.PieceCodec.load(spark))
 
 
 STAGES = [
@@ -56,9 +75,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+def run_with(spark: SparkSession, sf_dir: str, tokenizer_path: str | None) -> DataFrame:
+    """Like ``run``, with the model at a path. That is loaded first, so that a missing one wastes no work."""
+    encode = partial(encode_pieces, codec=pieces.PieceCodec.load(spark, tokenizer_path))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored((encode if stage is encode_pieces else stage)(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+    return run_with(spark, sf_dir, tokenizer_path=None)

@@ -160,7 +160,7 @@ def _match_labels(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate a model on the prepared training split, and report each fold."""
-    splits = open_prepared(spark, args.prepared).splits()
+    splits = open_prepared(spark, args.prepared).splits(with_test=False)
     _, folds = train.cross_validate(splits, TRAINERS[args.kind], args.output)
     print(*(json.dumps(fold.asDict()) for fold in folds), sep="\n")
 

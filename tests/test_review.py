@@ -111,7 +111,8 @@ def test_the_drift_report_names_the_day_and_the_features_that_moved(spark, tmp_p
     _, rows, _, _ = brute_force.prepared(folder)
     assert np.array(stored.cuts) == pytest.approx(np.sort(rows, axis=0)[149:-1:150].T, abs=1e-12)
 
-    _, summary = review.report_drift(read_table(spark, folder, "feature_records"), f"{folder}/baseline", f"{folder}/out")
+    sent = read_table(spark, folder, "feature_records")
+    _, summary = review.report_drift(sent, f"{folder}/baseline", f"{folder}/out")
     steady, moved = sorted(summary.collect())
     assert (steady.record_count, steady.drifted_features) == (600, []) and steady.highest_psi < 0.1
     assert sorted(moved.drifted_features) == sorted(FEATURES[:6])
@@ -134,7 +135,7 @@ def test_screening_matches_numpy(spark, request, tables):
 
 
 def test_values_that_never_occur_together_are_quarantined(spark, empty_dir, tmp_path):
-    table = spark.range(2000).selectExpr("id AS txn_id", "0 AS fraud_class", "sin(id) AS a", "sin(id) + cos(id) / 9 AS b")
+    table = spark.range(2000).selectExpr("sin(id) AS a", "sin(id) + cos(id) / 9 AS b")
     profile = Profile.fit(table, Scaling.fit(table, ["a", "b"]))
     records = local_frame(spark, zip([[1.0, 1.0], [1.0, -1.0], [1e300, 1e300], [1.0]]), "features array<double>")
     screened = profile.screen(records)

@@ -114,7 +114,8 @@ def test_a_backtest_fits_on_the_past_alone_and_records_every_run(spark, weeks, t
             continue
         raw, later, labels = past[list(FEATURES)].to_numpy(), week[list(FEATURES)].to_numpy(), week.fraud_class
         mean, deviation = raw.mean(0), np.where(np.ptp(raw, axis=0) > 0, raw.std(0, ddof=1), np.inf)
-        *weights, intercept = brute_force.logistic_optimum((raw - mean) / deviation, past.fraud_class.to_numpy(int), 0.1)
+        known = past.fraud_class.to_numpy(int)
+        *weights, intercept = brute_force.logistic_optimum((raw - mean) / deviation, known, 0.1)
         margins = brute_force.margins((later - mean) / deviation, np.array(weights)) + intercept
         assert (run.tp, run.fp) == ((margins[labels == 1] > 0).sum(), (margins[labels == 0] > 0).sum())
         assert run.roc_auc == (pytest.approx(brute_force.auc(labels, margins), abs=1e-3) if labels.any() else None)
