@@ -216,7 +216,8 @@ def near_duplicate_vectors(
     Rows link if their labels are equal and not null, their vectors are equally long, and the cosine, in
     double precision, reaches the threshold. A vector that is null, zero, or holds a null or non-finite
     value links with nothing. Repeated rows are vectors of their own. A component is named by its smallest
-    id, null ids ranking last, and rows with that id are kept. Other columns play no part.
+    id, null ids ranking last, and rows with that id are kept. Other columns play no part, and an empty
+    table gives no rows.
     """
     label, vector = F.col(label_col) if label_col else F.lit(0), F.col(vector_col)
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)

@@ -232,6 +232,7 @@ def near_duplicate_classes(
     A class is a chain of similar texts, and is named by its smallest id. Exactly one of its rows is
     kept, also when rows or ids repeat; null ids rank last. Equal texts always share a class, with null
     as the empty text, and a text without words is similar to no other. Other columns play no part.
+    Long texts are compared whole, a pair right at the threshold is similar, and an empty table gives no rows.
     """
     classes = _classes(_keyed(Carried(docs), id_col, text_col), settings)
     return classes.select(F.col("doc_id").alias(id_col), "class_id", "class_size", "kept")

@@ -8,6 +8,7 @@ relaxing the edges in order of position gives the very pieces that merging the w
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import sys
@@ -21,6 +22,8 @@ from fraudsieve.llm.suffix_array import SuffixArray
 from fraudsieve.llm.words import code_points
 
 MEMO_BITS = 21
+# For so few stretches, an array step costs more than advancing each by itself.
+FEW_STRETCHES = 32
 _PIECE_BITS, _LENGTH_BITS = 22, 10
 
 
@@ -97,7 +100,8 @@ class Lattice:
         begins, spans = cuts[longest_first], spans[longest_first]
 
         last = np.zeros(size + 1, np.int64)
-        for step, active in enumerate(np.searchsorted(-spans, -np.arange(spans[0]), "left").tolist(), 1):
+        together = spans[FEW_STRETCHES] if len(spans) > FEW_STRETCHES else 0
+        for step, active in enumerate(np.searchsorted(-spans, -np.arange(together), "left").tolist(), 1):
             ends = begins[:active] + step
             tried = first_edge[ends]
             while True:
@@ -112,6 +116,15 @@ class Lattice:
                 misfit = ~self._fit(before, pieces[in_doubt])
                 ends, tried = ends[misfit], tried[misfit] + 1
 
+        fits, length_of = functools.lru_cache(1 << 16)(self._stays_apart), self._lengths.item
+        for begin, span in zip(begins[:FEW_STRETCHES].tolist(), spans[:FEW_STRETCHES].tolist()):
+            for end in range(begin + together + 1, begin + span + 1):
+                for piece in edges[first_edge[end] : first_edge[end + 1]].tolist():
+                    start = end - length_of(piece)
+                    if start == end - 1 or fits(last.item(start) if start > begin else self._none, piece):
+                        last[end] = piece
+                        break
+
         is_end, ends = np.zeros(size + 1, bool), begins + spans
         while len(ends):
             is_end[ends] = True

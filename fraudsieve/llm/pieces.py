@@ -72,7 +72,8 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text_col: str = "text") ->
     """Replace the text by ``ids``, ``n_tokens`` and ``round_trip``: whether decoding the ids gives the text back.
 
     That fails only for broken UTF-8 and for the mark U+2581, which the format reads as a space. A null text
-    counts as empty and has no ids, and no begin or end id is added. Each row is encoded for itself.
+    counts as empty and has no ids, and no begin or end id is added. Each row is encoded whole and for itself,
+    and an empty table gives none. Of equally good merges the leftmost is made first.
     Columns with those three names are replaced and the others kept.
     """
     table, shared = Carried(docs), Shared(docs.sparkSession, codec)

@@ -248,6 +248,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     comes back with what is left of its text, and with ``n_words``, ``n_removed`` and ``removed_spans``
     (word positions from 0, the stop excluded), which replace columns of those names. White space between
     kept words is unchanged. Null, empty and short texts are returned as they are; ids may be null or repeat.
+    Long texts are searched whole, and an empty table gives no rows.
     """
     table = Carried(docs)
     keyed = table.rows.select("*", *text_key(table[id_col], table[text_col]))

@@ -91,6 +91,7 @@ def write_archives(
     revisit it; rows that share that id are all responses, and null ids rank last. Null html is an empty
     payload, spaces and control characters in a URL are percent-encoded in the record, and other columns
     are ignored. The index is committed last and names only the files of tasks that succeeded.
+    A page of any length is stored whole, and an empty table gives an empty index and no archive.
     """
     spark = pages.sparkSession
     if Files(spark).exists(f"{folder}/index"):

@@ -83,3 +83,10 @@ def test_signatures_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
 
 def test_no_vectors(spark):
     assert near_duplicate_vectors(local_frame(spark, [], SCHEMA)).isEmpty()
+
+
+def test_a_pair_right_at_the_threshold_is_linked(spark):
+    # The second vector's length is exactly 100, so its cosine with the first is 98 / 100.
+    rows = [(1, [1.0, 0, 0, 0], 0), (2, [98.0, 18, 6, 6], 0), (3, [98.0, -18, -6, -6.0001], 0)]
+    found = near_duplicate_vectors(local_frame(spark, rows, SCHEMA)).collect()
+    assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -57,17 +58,29 @@ def test_each_stage_s_decisions_reach_the_tokens(spark, corpus_dir):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_dir, name, stage):
-    rows = [(None, text, None, None, None) for text in made_up.ODD_TEXTS[:-1] * 2] + [(1, STORY, "en", "s", None)]
+    long = made_up.prose(6000, 50_000)
+    rows = [(None, text, None, None, None) for text in made_up.ODD_TEXTS * 2]
+    rows += [(1, STORY, "en", "s", None), (2, long, "en", "s", None)]
     docs = local_frame(spark, rows, queries.SCHEMAS["documents"])
     docs = made_up.with_clashing_columns(docs, "score", "predicted", "n_removed", "contaminated", "kept", "digest")
     result = stage(spark, docs, corpus_dir)
-    (story,) = [row for row in result.collect() if row.doc_id == 1]
+    found = (pieces.decode_ids(result, pieces.PieceCodec.load(spark)) if name == "sentencepiece" else result).collect()
+    left = Counter(row.text or "" for row in found if row.doc_id is None)
+    given = Counter(text or "" for text in made_up.ODD_TEXTS * 2)
+    expected = {"quality": {text: given[text] for text in left}, "near_dedup": dict.fromkeys(given, 1)}
+    assert left == expected.get(name, given) and [row.text for row in found if row.doc_id == 2] == [long]
+    (story,) = [row for row in found if row.doc_id == 1]
     assert all(story[column] == column for column in docs.columns[5:])
     assert name == "sentencepiece" or (result.dtypes, story.text) == (docs.dtypes, STORY)
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
     assert_plan_scales(result)
 
 
+def test_a_missing_tokenizer_stops_the_pipeline_before_any_stage(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no tokenizer"):
+        corpus_pipeline.run_with(spark, f"{tmp_path}/no tables", f"{tmp_path}/absent.model")
+
+
 def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
 
