@@ -10,7 +10,6 @@ and joins the rest.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts
 from fraudsieve.llm.exchange import exchange
-from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, batch_maker, chunks, map_chunks, map_groups, stored
-from fraudsieve.llm.word_exchange import exchange_words
+from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, chunks, map_stream, stored
+from fraudsieve.llm.packed_rows import bundles
+from fraudsieve.llm.word_exchange import HASH_BITS, Bigrams
 from fraudsieve.llm.words import Words
 from fraudsieve.runtime import local_frame
 
@@ -32,6 +32,7 @@ TRANSITION_PRIOR = 20.0
 ENDING_BYTES = 3
 MAX_UNITS = 4096
 CHUNK_BYTES = 4 << 20
+WORDS_AT_ONCE = 1 << 19
 
 # No word is empty, so the empty string stands for the end of a text.
 END = b""
@@ -46,18 +47,6 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, numbers, bounds_of(words.counts + 1)
 
 
-def _keys(tokens: pa.Array) -> np.ndarray:
-    """A 63-bit hash of each token; 0 for the end of a text."""
-    words, keys = Words.of(tokens), np.zeros(len(tokens), np.int64)
-    keys[words.counts > 0] = words.hashes() >> 1
-    return keys
-
-
-def _keyed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers, _ = _tokens(texts)
-    return _keys(distinct), numbers
-
-
 def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
     """Where each value is in ``among``; its length for those that are not."""
     return pc.index_in(values, among).fill_null(len(among)).to_numpy()
@@ -78,6 +67,16 @@ class Units:
         by_ending = len(self.words) + _positions(pc.binary_slice(tokens, -ENDING_BYTES), self.endings)
         return np.where(own < len(self.words), own, by_ending).astype(np.int64)
 
+    def keys(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's unit, and below it a hash of the token. The end of a text has the key 0."""
+        words, hashes = Words.of(tokens), np.zeros(len(tokens), np.int64)
+        hashes[words.counts > 0] = words.hashes() >> (64 - HASH_BITS)
+        return self.of(tokens) << HASH_BITS | hashes
+
+    def keyed_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        distinct, numbers, _ = _tokens(texts)
+        return self.keys(distinct), numbers
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -189,11 +188,17 @@ class ClassModel:
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    def count(chunk: pa.RecordBatch) -> list:
+    def count(chunk: pa.RecordBatch) -> pa.Table:
         distinct, numbers, _ = _tokens(chunk["text"])
-        return [distinct, np.bincount(numbers)]
+        return pa.table({"word": distinct, "n": np.bincount(numbers)})
 
-    return map_chunks(texts, count, "word binary, n long", size=CHUNK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counted = map(count, chunks(batches, "text", CHUNK_BYTES))
+        for some in map(pa.concat_tables, bundles(counted, len, WORDS_AT_ONCE)):
+            words = some["word"].combine_chunks().dictionary_encode()
+            yield [words.dictionary, np.bincount(words.indices.to_numpy(), some["n"].to_numpy()).astype(np.int64)]
+
+    return map_stream(texts, merge, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _choose_units(vocabulary: DataFrame, frequent: pa.Array, words: int, endings: int) -> Units:
@@ -207,40 +212,6 @@ def _choose_units(vocabulary: DataFrame, frequent: pa.Array, words: int, endings
     return Units(own, top["ending"].combine_chunks().cast(pa.large_binary()))
 
 
-def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other, summed in each task and then per unit."""
-    size, schema = len(units), "unit int, next array<int>, n array<long>"
-    make = batch_maker(schema)
-
-    def sparse(first_units: np.ndarray, counts: np.ndarray) -> list:
-        rows, columns = np.nonzero(counts)
-        bounds = bounds_of(np.bincount(rows, minlength=len(counts)))
-        return [first_units, list_array(bounds, columns), list_array(bounds, counts[rows, columns])]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((size, size), np.int64)
-        for chunk in chunks(batches, "text", CHUNK_BYTES):
-            distinct, numbers, _ = _tokens(chunk["text"])
-            sequence = units.of(distinct)[numbers]
-            np.add.at(counts.reshape(-1), np.roll(sequence, 1) * size + sequence, 1)
-        used = np.flatnonzero(counts.any(axis=1))
-        for start in range(0, len(used), 256):
-            yield make(sparse(used[start : start + 256], counts[used[start : start + 256]]))
-
-    def add_up(batch: pa.RecordBatch, groups: np.ndarray) -> list:
-        (bounds, following), (_, counts) = list_parts(batch["next"]), list_parts(batch["n"])
-        totals = np.zeros((len(groups) - 1, size), np.int64)
-        for row, (start, stop) in enumerate(itertools.pairwise(bounds[groups])):
-            np.add.at(totals[row], following[start:stop], counts[start:stop])
-        return sparse(batch["unit"].to_numpy()[groups[:-1]], totals)
-
-    bigrams = np.zeros((size, size))
-    for batch in map_groups(texts.mapInArrow(count, schema), ["unit"], add_up, schema).toArrow().to_batches():
-        (bounds, following), (_, counts) = list_parts(batch["next"]), list_parts(batch["n"])
-        bigrams[np.repeat(batch["unit"].to_numpy(), np.diff(bounds)), following] = counts
-    return bigrams
-
-
 def _most_frequent(vocabulary: DataFrame, count: int) -> tuple[pa.Array, pa.Table]:
     top = vocabulary.orderBy(F.desc("n"), "word").limit(count).toArrow()
     return top["word"].combine_chunks().cast(pa.large_binary()), top
@@ -272,15 +243,12 @@ def fit_class_model(
     counted = stored(_count_words(texts), "word-counts")
     types, tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     units = _choose_units(counted, _most_frequent(counted, word_units + 1)[0], word_units, ending_units)
-    first_classes = exchange(_count_bigrams(texts, units), classes, sweeps)
-
-    def describe(chunk: pa.RecordBatch) -> list:
-        own = units.of(chunk["word"])
-        return [_keys(chunk["word"]), own, first_classes[own]]
-
-    words = add_by_chunk(counted, describe, "key long, unit int, word_class int", "word")
-    word_classes, pairs = exchange_words(texts, _keyed_tokens, words, types, tokens, classes, sweeps)
-    vocabulary = stored(words.drop("word_class").join(word_classes, "key").drop("key"), "vocabulary")
+    words = add_by_chunk(counted, lambda chunk: [units.keys(chunk["word"])], "key long", "word")
+    with Bigrams.of(texts, units.keyed_tokens, words, types, tokens, len(units), classes) as bigrams:
+        first_classes = exchange(bigrams.by_unit(), classes, sweeps)
+        word_classes, pairs = bigrams.exchange(first_classes, sweeps)
+    classed = words.join(word_classes, "key").withColumn("unit", F.shiftright("key", HASH_BITS))
+    vocabulary = stored(classed.drop("key"), "vocabulary")
 
     members = np.zeros((len(units), classes))
     tally = vocabulary.groupBy("unit", "word_class").count().toArrow()

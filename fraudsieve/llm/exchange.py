@@ -90,11 +90,13 @@ def move_gains(
     leaving = _growth(own[classes], -own_after - own_before - loops) - 2 * _growth(sizes[classes], -totals)
     bounds = np.searchsorted(contexts, np.arange(2 * count + 3))
     for side, (cells, returning) in enumerate([(pairs, own_before), (pairs.T, own_after)]):
+        # Half of all counts are 1, and one product settles those.
+        gains += (seen[side, :count] == 1).T.astype(float) @ _growth(cells, 1).T
         for neighbour in range(count):
             entries = slice(*bounds[side * (count + 1) + neighbour :][:2])
             found, n = words[entries], counts[entries]
-            distinct, numbers = np.unique(n, return_inverse=True)
-            gains[found] += _growth(cells[:, neighbour], distinct[:, None])[numbers]
+            distinct, numbers = np.unique(n[n > 1], return_inverse=True)
+            gains[found[n > 1]] += _growth(cells[:, neighbour], distinct[:, None])[numbers]
             cell, back = cells[classes[found], neighbour], returning[found]
             leaving[found] += _growth(cell, -n) * (classes[found] != neighbour)
             # The cells between the old and the new class lose and gain at once.

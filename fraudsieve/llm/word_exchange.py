@@ -1,8 +1,11 @@
 """Exchange clustering of a whole vocabulary, which stays distributed (after Uszkoreit and Brants, 2008).
 
-Words are dealt to blocks by a 64-bit key, and bigrams to tiles by the blocks of their two words. Each block
-adds up its words' counts by neighbouring class, once. In a sweep every word looks for its best class; the stored
-tiles are then scanned where they lie, and only the changes that moved words cause are sent to their neighbours.
+Words are dealt to blocks by a key, and bigrams to tiles by the blocks of their two words. Each block adds up
+its words' counts by neighbouring class, once. In a sweep every word looks for its best class; the stored tiles
+are then scanned where they lie, and only the changes that moved words cause are sent to their neighbours.
+
+Words that move side by side tend to overshoot together. So the moves come in a few random lots, each with its
+effect on the class counts, and a lot is taken only if it still helps after those before it.
 
 The number of blocks follows the vocabulary, not the cluster. A block with very common words is worked on in
 several parts, and their counts are summed before they are sent.
@@ -13,159 +16,112 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.arrays import run_bounds
+from fraudsieve.llm.arrays import sorted_by_top_bits
 from fraudsieve.llm.exchange import best_moves, log_likelihood
-from fraudsieve.llm.frames import Shared, batch_maker, chunks, map_chunks, stored, stored_at
-from fraudsieve.runtime import scratch_dir, task_slots
-from fraudsieve.sources.files import Files
-
-# These bound what a task holds at once, and what is broadcast.
+from fraudsieve.llm.frames import Shared, batch_maker, chunks, map_stream, stored
+from fraudsieve.llm.packed_rows import (
+    CELLS,
+    HEAD,
+    LEFT,
+    MOVES,
+    RIGHT,
+    ROWS,
+    Arrays,
+    Blocks,
+    Row,
+    StoredRows,
+    bundles,
+    cells_row,
+    dealt,
+    map_rows,
+    pack,
+    rows_of,
+    unpack,
+)
+from fraudsieve.runtime import task_slots
+
+# These bound what a task holds at once and what is broadcast, and change no result.
 COUNTS_PER_BLOCK = 8_000_000
 BIGRAMS_AT_ONCE = 1 << 20
 CHUNK_BYTES = 4 << 20
-MAX_BROADCAST_BYTES = 16 << 20
-
-# Each row holds some packed arrays. A block's HEAD row has its sorted keys and their classes. Its MOVES row has
-# the places of the words that move, and their old and new classes.
-ROWS = "block int, other int, side int, data binary"
-HEAD, MOVES, LEFT, RIGHT = range(4)
-
-Arrays = list[np.ndarray]
-Row = tuple[int, int, int, Arrays]
-
-
-def _pack(arrays: Arrays) -> bytes:
-    extremes = (map(np.min_scalar_type, (array.min(initial=0), array.max(initial=0))) for array in arrays)
-    return pickle.dumps([array.astype(np.result_type(*kinds)) for array, kinds in zip(arrays, extremes)])
-
-
-def _unpack(data: bytes) -> Arrays:
-    return [array.astype(np.int64) for array in pickle.loads(data)]
-
+MAX_BROADCAST_MOVES = 1 << 20
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
-    for batch in batches:
-        for *place, data in zip(*batch.to_pydict().values()):
-            yield *place, _unpack(data)
-
-
-def _bundles(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
-    held, size = [], 0
-    for item in items:
-        held.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
-def _map_rows(table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Row]]) -> DataFrame:
-    make = batch_maker(ROWS)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((*place, _pack(arrays)) for *place, arrays in work(batches))
-        for bundle in _bundles(rows, lambda row: len(row[-1]), CHUNK_BYTES):
-            yield make([list(column) for column in zip(*bundle)])
-
-    return table.mapInArrow(packed, ROWS)
-
-
-@dataclass(frozen=True)
-class _Blocks:
-    """How many blocks there are, and in how many ``parts`` those with more than a task's share of the tokens come."""
-
-    count: int
-    parts: Mapping[int, int]
-
-    def each(self, table: DataFrame, work: Callable[[Row, Iterator[Row]], Iterator[Row]]) -> DataFrame:
-        """Give ``work`` a block's first row, which all its parts get, and then one part's other rows as a stream."""
-
-        def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-            for _, marked in itertools.groupby(_rows(batches), lambda row: row[:2]):
-                rows = (row[1:] for row in marked)
-                yield from work(next(rows), rows)
-
-        listed = ", ".join(f"{block}, {parts}" for block, parts in self.parts.items())
-        parts = f"coalesce(map({listed})[block], 1)" if listed else "1"
-        # By the task and not by the row, since a task that is run again may bundle its counts differently.
-        dealing = f"pmod(hash(task, other), {parts})"
-        part = F.expr(f"explode(if(side <= {MOVES}, sequence(0, {parts} - 1), array({dealing}))) AS part")
-        tasks = min(task_slots(table.sparkSession), 4 * (self.count + sum(self.parts.values())))
-        marked = table.withColumn("task", F.spark_partition_id()).select(part, *table.columns)
-        dealt = marked.repartition(tasks, "block", "part")
-        return _map_rows(dealt.sortWithinPartitions("block", "part", "side"), by_part)
+# A key is a hash of this many bits, with the word's unit above it.
+HASH_BITS = 50
+LOTS = 32
 
 
 def _joined(rows: Iterator[Row]) -> Iterator[Arrays]:
-    for bundle in _bundles((row[-1] for row in rows), lambda arrays: len(arrays[0]), BIGRAMS_AT_ONCE):
-        yield list(map(np.concatenate, zip(*bundle)))
+    """The rows' arrays, joined or cut to less than twice ``BIGRAMS_AT_ONCE``."""
+    for bundle in bundles((row[-1] for row in rows), lambda arrays: len(arrays[0]), BIGRAMS_AT_ONCE):
+        joined = list(map(np.concatenate, zip(*bundle)))
+        yield from zip(*(np.array_split(array, max(len(array) // BIGRAMS_AT_ONCE, 1)) for array in joined))
 
 
-def _dealt(targets: np.ndarray, origin: int, arrays: Arrays) -> Iterator[Row]:
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
-    for start, stop in itertools.pairwise(run_bounds(np.diff(targets[order], prepend=-1))):
-        yield int(targets[order[start]]), origin, LEFT, [array[order[start:stop]] for array in arrays]
-
-
-def _heads(words: DataFrame, types: int, tokens: int, classes: int) -> tuple[DataFrame, _Blocks]:
+def _heads(words: DataFrame, types: int, tokens: int, classes: int) -> tuple[DataFrame, Blocks]:
+    """Each block's sorted keys."""
     make, slots = batch_maker(ROWS), task_slots(words.sparkSession)
     blocks = max(math.ceil(types * 2 * (classes + 1) / COUNTS_PER_BLOCK), 1)
     part_tokens = max(tokens // slots, BIGRAMS_AT_ONCE)
 
     def head(own: pa.Table) -> pa.Table:
-        own = own.sort_by([("key", "ascending"), ("word_class", "ascending")])
-        keys, first = np.unique(own["key"].to_numpy(), return_index=True)
-        data, parts = _pack([keys, own["word_class"].to_numpy()[first]]), own["n"].to_numpy().sum() / part_tokens
-        return pa.Table.from_batches([make([[int(keys[0] % blocks)], [math.ceil(parts)], [HEAD], [data]])])
+        keys, parts = np.sort(own["key"].unique().to_numpy()), math.ceil(own["n"].to_numpy().sum() / part_tokens)
+        return pa.Table.from_batches([make([[int(keys[0] % blocks)], [parts], [HEAD], [pack([keys])]])])
 
-    dealt = words.select("key", "word_class", "n", (F.col("key") % blocks).alias("block"))
-    heads = stored(dealt.repartition(slots, "block").groupBy("block").applyInArrow(head, ROWS), "word-blocks")
+    by_block = words.select("key", "n", (F.col("key") % blocks).alias("block")).repartition(slots, "block")
+    heads = stored(by_block.groupBy("block").applyInArrow(head, ROWS), "word-blocks")
     # Fewer blocks than there are slots can each have more than a slot's share.
-    return heads, _Blocks(blocks, dict(heads.where("other > 1").select("block", "other").collect()))
+    return heads, Blocks(blocks, dict(heads.where("other > 1").select("block", "other").collect()))
 
 
-def _tiles(texts: DataFrame, tokenize: Callable, heads: DataFrame, blocks: _Blocks) -> DataFrame:
-    """All bigram counts, with each word as its place in its block. The left word's block is ``other``."""
+def _tiles(texts: DataFrame, tokenize: Callable, heads: DataFrame, blocks: Blocks, units: int) -> DataFrame:
+    """All bigram counts, with each word as its place in its block, and as cells by the units of their words.
+
+    The left word's block is a tile's ``other``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
             keys, numbers = tokenize(chunk["text"])
-            codes, counts = np.unique(np.roll(numbers, 1).astype(np.int64) * len(keys) + numbers, return_counts=True)
-            left, right = keys[codes // len(keys)], keys[codes % len(keys)]
-            yield from _dealt(left % blocks.count, 0, [left, right, counts])
+            codes, counts = np.unique(np.roll(numbers, 1).astype(np.int64) << 32 | numbers, return_counts=True)
+            left, right = codes >> 32, codes & 0xFFFFFFFF
+            yield from dealt((keys % blocks.count)[left], 0, [keys[left], keys[right], counts])
 
     def place_left(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
-        block, _, _, (keys, _) = head
+        block, _, _, (keys,) = head
         for left, right, counts in _joined(rows):
-            distinct, numbers = np.unique(right, return_inverse=True)
-            codes, numbers = np.unique(numbers * len(keys) + np.searchsorted(keys, left), return_inverse=True)
-            right, counts = distinct[codes // len(keys)], np.bincount(numbers, counts).astype(np.int64)
-            yield from _dealt(right % blocks.count, block, [codes % len(keys), right, counts])
+            # Ranks and places are short, so each count's position fits below them and a plain sort will do.
+            distinct = np.sort(pc.unique(right).to_numpy())
+            ranks, places = (pc.index_in(own, pa.array(among)) for own, among in [(right, distinct), (left, keys)])
+            codes = ranks.to_numpy().astype(np.uint64) * np.uint64(len(keys)) + places.to_numpy().astype(np.uint64)
+            order, repeats = sorted_by_top_bits(codes << len(codes).bit_length())
+            firsts = np.flatnonzero(~repeats)
+            ranks, places = ranks.to_numpy()[order[firsts]], places.to_numpy()[order[firsts]]
+            right, counts = distinct[ranks], np.add.reduceat(counts[order], firsts)
+            yield cells_row(block, (keys >> HASH_BITS)[places] * units + (right >> HASH_BITS), counts)
+            yield from dealt((distinct % blocks.count)[ranks], block, [places, right, counts])
 
     def place_right(head: Row, rows: Iterator[Row]) -> Iterator[Row]:
-        keys, _ = head[-1]
-        for block, other, _, (left, right, counts) in rows:
-            yield block, other, RIGHT, [left, np.searchsorted(keys, right), counts]
+        (keys,) = head[-1]
+        for block, other, side, arrays in rows:
+            if side != CELLS:
+                side, arrays[1] = RIGHT, np.searchsorted(keys, arrays[1])
+            yield block, other, side, arrays
 
-    half_placed = blocks.each(heads.union(_map_rows(texts, count)), place_left)
+    half_placed = blocks.each(heads.union(map_rows(texts, count)), place_left)
     return blocks.each(heads.union(half_placed), place_right)
 
 
-def _both_ways(tiles: DataFrame) -> DataFrame:
-    return tiles.union(tiles.select("other", "block", F.lit(LEFT), "data"))
-
-
 def _ends(tile: Row) -> Arrays:
     """The places of a tile's words in its own block and in the other, and the counts."""
     _, _, side, (left, right, counts) = tile
@@ -175,18 +131,16 @@ def _ends(tile: Row) -> Arrays:
 def _to_neighbours(tile: Row, count: int, words: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> Row:
     """Counts by neighbouring class for the words of the other block. None gets more entries than there are classes."""
     (block, other, side, _), kinds = tile, count + 1
-    if len(words) > kinds:
-        is_common = np.bincount(words) > kinds
+    if len(words) > kinds and (is_common := np.bincount(words) > kinds).any():
         common, many = np.flatnonzero(is_common), is_common[words]
-        totals = np.bincount(np.searchsorted(common, words[many]) * kinds + classes[many], counts[many])
-        cells = np.flatnonzero(totals)
-        summed = common[cells // kinds], cells % kinds, totals[cells].astype(np.int64)
-        words, classes, counts = (np.append(own[~many], new) for own, new in zip((words, classes, counts), summed))
+        cells, totals = cells_row(0, common.searchsorted(words[many]) * kinds + classes[many], counts[many])[-1]
+        few, summed = np.flatnonzero(~many), (common[cells // kinds], cells % kinds, totals)
+        words, classes, counts = (np.append(own[few], new) for own, new in zip((words, classes, counts), summed))
     return other, block, side, [words, classes + kinds * (side == LEFT), counts]
 
 
-def _first_counts(count: int, head: Row, tiles: Iterable[Row]) -> Iterator[Row]:
-    _, classes = head[-1]
+def _first_counts(count: int, first_classes: np.ndarray, head: Row, tiles: Iterable[Row]) -> Iterator[Row]:
+    classes = first_classes[head[-1][0] >> HASH_BITS]
     for tile in tiles:
         own, theirs, counts = _ends(tile)
         neighbours = np.where(own == theirs, count, classes[own]) if tile[0] == tile[1] else classes[own]
@@ -195,38 +149,32 @@ def _first_counts(count: int, head: Row, tiles: Iterable[Row]) -> Iterator[Row]:
 
 def _changed_counts(count: int, moves: Row, tiles: Iterable[Row]) -> Iterator[Row]:
     places, old, new = moves[-1]
+    has_moved = np.zeros(places.max(initial=0) + 2, bool)
+    has_moved[places] = True
     for tile in tiles:
         own, theirs, counts = _ends(tile)
-        hits = np.flatnonzero(np.isin(own, places, kind="table"))
+        hits = np.flatnonzero(has_moved.take(own, mode="clip"))
         hits = hits[own[hits] != theirs[hits]] if tile[0] == tile[1] else hits
         if len(hits):
-            moved, counts = np.searchsorted(places, own[hits]), counts[hits]
-            changes = np.tile(theirs[hits], 2), np.append(new[moved], old[moved]), np.append(counts, -counts)
+            moved, words, counts = places.searchsorted(own[hits]), theirs[hits], counts[hits]
+            changes = map(np.concatenate, [(words, words), (new[moved], old[moved]), (counts, -counts)])
             yield _to_neighbours(tile, count, *changes)
 
 
-def _changes(moves: DataFrame, move_bytes: int, tiles: DataFrame, blocks: _Blocks, count: int) -> DataFrame:
-    """What the moves do to their neighbours' counts. Few moves are broadcast to the tiles; else the tiles come."""
-    if move_bytes > MAX_BROADCAST_BYTES:
-        return blocks.each(moves.union(_both_ways(tiles)), functools.partial(_changed_counts, count))
-    shared = Shared(moves.sparkSession, {row.block: row.data for row in moves.where("other > 0").collect()})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        moved = {block: (block, 0, MOVES, _unpack(data)) for block, data in shared.value.items()}
-        for block, other, _, arrays in _rows(batches):
-            for tile in [(block, other, RIGHT, arrays), (other, block, LEFT, arrays)]:
-                if tile[0] in moved:
-                    yield from _changed_counts(count, moved[tile[0]], [tile])
-
-    return _map_rows(tiles, scan)
+def _class_cells(count: int, own: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The cell of the class bigrams in which each context of a word of class ``own`` is counted."""
+    sides, neighbours = np.divmod(contexts, count + 1)
+    neighbours = np.where(neighbours == count, own, neighbours)
+    return np.where(sides, neighbours * count + own, own * count + neighbours)
 
 
-def _add_up(count: int, head: Row, rows: Iterator[Row]) -> Iterator[Row]:
-    """A block's keys and classes after its moves, and the places and values of the counts that ``best_moves`` takes."""
-    *place, (keys, classes, *known) = head
-    totals = np.zeros((2 * (count + 1), len(keys)), np.int64)
+def _add_up(count: int, first_classes: np.ndarray, head: Row, rows: Iterator[Row]) -> Iterator[Row]:
+    """A block's keys and classes after its moves, with the counts that ``best_moves`` takes; and its class bigrams."""
+    block, _, _, (keys, *known) = head
+    classes, totals = first_classes[keys >> HASH_BITS], np.zeros((2 * (count + 1), len(keys)), np.int64)
     if known:
-        totals[known[0], known[1]] = known[2]
+        classes, contexts, words, counts = known
+        totals[contexts, words] = counts
     for is_moves, some in itertools.groupby(rows, lambda row: row[2] == MOVES):
         if is_moves:
             places, _, new = next(some)[-1]
@@ -235,88 +183,125 @@ def _add_up(count: int, head: Row, rows: Iterator[Row]) -> Iterator[Row]:
         for words, contexts, counts in _joined(some):
             np.add.at(totals.reshape(-1), contexts * len(keys) + words, counts)
     cells = np.flatnonzero(totals != 0)
-    yield *place, [keys, classes, *np.divmod(cells, len(keys)), totals.take(cells)]
+    (contexts, words), counts = np.divmod(cells, len(keys)), totals.take(cells)
+    yield block, 0, HEAD, [keys, classes, contexts, words, counts]
+    after = slice(contexts.searchsorted(count, "right"))
+    yield cells_row(block, _class_cells(count, classes[words[after]], contexts[after]), counts[after])
 
 
-def _class_bigrams(contexts: DataFrame, count: int) -> np.ndarray:
-    def add_up(chunk: pa.RecordBatch) -> list:
-        totals = np.zeros(count * count, np.int64)
-        for *_, (_, classes, kinds, words, counts) in _rows([chunk]):
-            after = slice(np.searchsorted(kinds, count, "right"))
-            own = classes[words[after]]
-            np.add.at(totals, own * count + np.where(kinds[after] == count, own, kinds[after]), counts[after])
-        return [np.flatnonzero(totals), totals[totals > 0]]
+def _proposals(pairs: np.ndarray, sweep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    """Each block's moves, as places, old and new classes and lots; and what each lot does to the class bigrams."""
+    count = len(pairs)
+    for block, _, _, (keys, classes, contexts, words, counts) in rows_of(batches):
+        places, new = best_moves(pairs, classes, contexts, words, counts)
+        lots, moved = (keys >> sweep % (HASH_BITS // 2)) % LOTS, classes.copy()
+        moved[places] = new
+        yield block, len(places), MOVES, [places, classes[places], new, lots[places]]
 
-    cells = map_chunks(contexts, add_up, "cell long, n long", "data", CHUNK_BYTES)
-    summed = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(count * count)
-    pairs[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return pairs.reshape(count, count)
+        # A word that follows itself is listed on both sides, but is one bigram.
+        own = np.flatnonzero((moved != classes)[words] & (contexts <= 2 * count))
+        contexts, words, counts = contexts[own], words[own], counts[own]
+        cells = [lots[words] * pairs.size + _class_cells(count, side[words], contexts) for side in (moved, classes)]
+        yield cells_row(block, np.concatenate(cells), np.append(counts, -counts))
 
 
-def _moves(pairs: np.ndarray, halvings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    for block, _, _, (keys, classes, *contexts) in _rows(batches):
-        places, new = best_moves(pairs, classes, *contexts)
-        may_move = keys[places] <= ((1 << 63) >> halvings) - 1
-        yield block, int(may_move.sum()), MOVES, [own[may_move] for own in (places, classes[places], new)]
+def _helpful_lots(pairs: np.ndarray, effects: np.ndarray) -> list[int]:
+    taken = []
+    for lot in np.argsort([-log_likelihood(pairs + effect) for effect in effects], kind="stable").tolist():
+        if log_likelihood(pairs + effects[lot]) > log_likelihood(pairs):
+            pairs = pairs + effects[lot]
+            taken.append(lot)
+    return taken
+
+
+def _of_lots(lots: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
+    for *place, (*moves, own_lots) in rows_of(batches):
+        yield *place, [column[np.isin(own_lots, lots)] for column in moves]
 
 
 @dataclass(frozen=True)
-class _Clustering:
-    """The counts under one choice of classes, in a scratch folder made for them alone."""
+class Bigrams:
+    """All bigram counts of a corpus, ready to put its words into ``count`` classes."""
 
-    folder: str
-    contexts: DataFrame
-    pairs: np.ndarray
+    heads: DataFrame
+    blocks: Blocks
+    tiles: StoredRows
+    units: int
+    count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, blocks: _Blocks, count: int) -> _Clustering:
-        folder = scratch_dir(rows.sparkSession, "word-contexts")
-        summed = _Blocks(blocks.count, {}).each(rows, functools.partial(_add_up, count))
-        contexts = stored_at(summed, f"{folder}/rows")
-        return cls(folder, contexts, _class_bigrams(contexts, count))
-
-    def discard(self) -> None:
-        Files(self.contexts.sparkSession).remove_folder(self.folder)
-
-
-def exchange_words(
-    texts: DataFrame,
-    tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-    words: DataFrame,
-    types: int,
-    tokens: int,
-    count: int,
-    sweeps: int,
-) -> tuple[DataFrame, np.ndarray]:
-    """The ``word_class`` of each ``key`` after the sweeps, and how often each class follows each other.
-
-    ``words`` has the ``key``, which is not negative, the count ``n`` and the first ``word_class`` of all ``types``
-    tokens. ``tokenize`` gives the distinct keys of some texts and each token's number among them. Words move side
-    by side, so their moves can work against each other. A sweep that lowers the likelihood is made again
-    with half as many words, until it does not. The sweeps end early when no word moves.
-    """
-    heads, blocks = _heads(words, types, tokens, count)
-    folder = scratch_dir(texts.sparkSession, "bigram-tiles")
-    tiles = stored_at(_tiles(texts, tokenize, heads, blocks), f"{folder}/rows")
-    first_counts = blocks.each(heads.union(_both_ways(tiles)), functools.partial(_first_counts, count))
-    current, halvings = _Clustering.of(heads.union(first_counts), blocks, count), 0
-    while sweeps > 0:
-        moves = stored(_map_rows(current.contexts, functools.partial(_moves, current.pairs, halvings)), "word-moves")
-        moving, move_bytes = moves.agg(F.sum("other"), F.sum(F.length("data"))).first()
-        if not moving:
-            break
-        changes = _changes(moves, move_bytes, tiles, blocks, count)
-        trial = _Clustering.of(current.contexts.union(moves).union(changes), blocks, count)
-        if log_likelihood(trial.pairs) < log_likelihood(current.pairs):
-            trial.discard()
-            halvings += 1
-        else:
-            current.discard()
-            current, halvings, sweeps = trial, 0, sweeps - 1
-    Files(texts.sparkSession).remove_folder(folder)
-
-    def listed(chunk: pa.RecordBatch) -> list:
-        return list(map(np.concatenate, zip(*(row[-1][:2] for row in _rows([chunk])))))
-
-    return map_chunks(current.contexts, listed, "key long, word_class int", "data"), current.pairs
+    @contextmanager
+    def of(
+        cls, texts: DataFrame, tokenize: Callable, words: DataFrame, types: int, tokens: int, units: int, count: int
+    ) -> Iterator[Bigrams]:
+        """Store the counts for the time of a ``with``.
+
+        ``words`` has the ``key`` and the count ``n`` of all ``types`` tokens. ``tokenize`` gives the distinct keys
+        of some texts, and each token's number among them.
+        """
+        heads, blocks = _heads(words, types, tokens, count)
+        tiles = StoredRows.of(_tiles(texts, tokenize, heads, blocks, units), "bigram-tiles")
+        try:
+            yield cls(heads, blocks, tiles, units, count)
+        finally:
+            tiles.discard()
+
+    def by_unit(self) -> np.ndarray:
+        """How often each unit follows each other."""
+        return self.tiles.cell_totals(self.units, self.units)
+
+    def _beside_tiles(self, leading: DataFrame, work: Callable) -> DataFrame:
+        tiles = self.tiles.side(RIGHT)
+        return self.blocks.each(leading.union(tiles).union(tiles.select("other", "block", F.lit(LEFT), "data")), work)
+
+    def _changes(self, proposed: DataFrame, lots: list[int]) -> DataFrame:
+        """The moves of those lots, and their changes. Few moves are broadcast to the tiles; else the tiles come."""
+        moves, count = map_rows(proposed, functools.partial(_of_lots, lots)), self.count
+        if proposed.agg(F.sum("other")).first()[0] > MAX_BROADCAST_MOVES:
+            return moves.union(self._beside_tiles(moves, functools.partial(_changed_counts, count)))
+        collected = _of_lots(lots, proposed.where("other > 0").toArrow().to_batches())
+        shared = Shared(proposed.sparkSession, {block: pack(arrays) for block, *_, arrays in collected})
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+            moved = {block: (block, 0, MOVES, unpack(data)) for block, data in shared.value.items()}
+            for block, other, _, arrays in rows_of(batches):
+                for tile in [(block, other, RIGHT, arrays), (other, block, LEFT, arrays)]:
+                    if tile[0] in moved:
+                        yield from _changed_counts(count, moved[tile[0]], [tile])
+
+        return moves.union(map_rows(self.tiles.side(RIGHT), scan))
+
+    def exchange(self, first_classes: np.ndarray, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+        """The ``word_class`` of each ``key``, starting from that of its unit, and how often each class follows each.
+
+        The effect of a lot leaves out bigrams of which both words move. Should a sweep lower the likelihood after
+        all, it is made again with half of its lots. The sweeps end early when no lot helps.
+        """
+
+        def added_up(rows: DataFrame) -> tuple[StoredRows, np.ndarray]:
+            summed = Blocks(self.blocks.count, {}).each(rows, functools.partial(_add_up, self.count, first_classes))
+            kept = StoredRows.of(summed, "word-contexts")
+            return kept, kept.cell_totals(self.count, self.count)
+
+        first_counts = self._beside_tiles(self.heads, functools.partial(_first_counts, self.count, first_classes))
+        contexts, pairs = added_up(self.heads.union(first_counts))
+        for sweep in range(sweeps):
+            proposing = map_rows(contexts.side(HEAD), functools.partial(_proposals, pairs, sweep))
+            proposed = StoredRows.of(proposing, "word-moves")
+            lots = _helpful_lots(pairs, proposed.cell_totals(LOTS, *pairs.shape))
+            while lots:
+                trial, trial_pairs = added_up(contexts.side(HEAD).union(self._changes(proposed.side(MOVES), lots)))
+                if log_likelihood(trial_pairs) >= log_likelihood(pairs):
+                    contexts.discard()
+                    contexts, pairs = trial, trial_pairs
+                    break
+                trial.discard()
+                lots = lots[: len(lots) // 2]
+            proposed.discard()
+            if not lots:
+                break
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            return (arrays[:2] for *_, arrays in rows_of(batches))
+
+        return map_stream(contexts.side(HEAD), listed, "key long, word_class int"), pairs

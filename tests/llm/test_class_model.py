@@ -84,9 +84,9 @@ def test_pooled_words_are_classed_and_scored_by_their_own_contexts(spark):
     assert scores[0] > scores[1] + 3
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["tiles shuffled", "moves broadcast"])
-def test_counts_kept_by_their_changes_equal_a_recount(spark, monkeypatch, broadcast_bytes):
-    bounds = {"COUNTS_PER_BLOCK": 150, "BIGRAMS_AT_ONCE": 500, "MAX_BROADCAST_BYTES": broadcast_bytes}
+@pytest.mark.parametrize("broadcast_moves", [0, 1 << 20], ids=["tiles shuffled", "moves broadcast"])
+def test_counts_kept_by_their_changes_equal_a_recount(spark, monkeypatch, broadcast_moves):
+    bounds = {"COUNTS_PER_BLOCK": 150, "BIGRAMS_AT_ONCE": 500, "MAX_BROADCAST_MOVES": broadcast_moves}
     for name, value in bounds.items():
         monkeypatch.setattr(word_exchange, name, value)
     texts = [*TRAIN, "det0det det0det det0det noun3noun noun3noun"]
