@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from fraudsieve.runtime import scratch_dir, task_slots, write_parquet
 
 CHUNK_BYTES = 1 << 20
+MAX_BROADCAST_KEYS = 1 << 19
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
@@ -234,6 +235,13 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Like ``join_salted``, for a stored table of a few numbers per key. A short one is broadcast instead."""
+    if table.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), list(keys))
+    return join_salted(rows, table, keys, spread_by)
+
+
 def with_leader(rows: DataFrame, keys: Sequence[str], rank: Column, spread_by: Sequence[str]) -> DataFrame:
     """Add ``leader``, the least ``rank`` among the rows with the same keys, and ``members``, their number.
 

@@ -2,16 +2,18 @@
 
 A sketch is the few shingles with the least hashes, each labelled with how often it occurred before,
 listed in the order of the text. Two texts share one only if they share shingles and their order. Texts
-that do are candidates, and a banded alignment of their shingle sequences decides.
+that do are candidates, and a banded alignment of their words decides.
 
 Only classes are wanted, so a bucket aligns a pair only while the two are not yet connected: a group of
-near copies costs one alignment per member, and no link that would join two classes is skipped.
+near copies costs one alignment per member, and no link that would join two classes is skipped. For the
+same reason sketches are taken in waves, and no words are sent to a bucket that earlier waves have connected.
 """
 
 from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +35,58 @@ from fraudsieve.llm.arrays import (
     sorted_by_top_bits,
 )
 from fraudsieve.llm.components import connected_components, with_component
-from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, map_groups, stored, with_leader
+from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, join_stored, map_groups, stored, with_leader
 from fraudsieve.llm.words import Words
 
 # A member weighs at least this much in its block, which bounds the number of members as well as their size.
 MIN_WEIGHT = 1024
 MAX_BITMAP_BITS = 1 << 16
+# A short first wave connects most copies. The length of the later ones bounds the disk that a shuffle takes.
+FIRST_WAVE, WAVE = 12, 26
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """The settings. A pair of similarity s shares a sketch with chance s ** ``picks``, so with the defaults
-    one at the threshold is missed about once in 40,000 times. ``block_shingles`` changes no result."""
+    """The settings. ``block_shingles`` changes no result.
+
+    The alignment that has to reach ``threshold`` is one of single words. With ``aligned_words`` set to
+    ``shingle_words`` it is one of shingles, which is stricter: each edited word then counts five times.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    picks: int = 4
-    sketches: int = 20
+    picks: int = 3
+    sketches: int = 64
     block_shingles: int = 1 << 22
+    aligned_words: int = 1
+
+    def miss_chance(self, similarity: float) -> float:
+        """The chance that two long texts share no sketch, if words were replaced at random to leave this similarity.
+
+        With the defaults that is 1 in 40 at 0.8, 1 in 2,600 at 0.85 and under 1 in 10 million at 0.9. Edits that
+        lie together spoil fewer shingles, and are missed less often.
+        """
+        intact = (2 * similarity / (1 + similarity)) ** (self.shingle_words / self.aligned_words)
+        return (1 - (intact / (2 - intact)) ** self.picks) ** self.sketches
 
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def waves(self) -> list[range]:
+        """The numbers of the sketches, in the groups that are worked through together."""
+        bounds = [0, *range(FIRST_WAVE, self.sketches, WAVE), self.sketches]
+        return list(itertools.starmap(range, itertools.pairwise(bounds)))
+
+    @staticmethod
+    def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and hashes of each text's lower-case shingles. A text of too few words has one, of them all."""
-        words, gap = Words.of(pc.utf8_lower(texts)), self.shingle_words - 1
+        words, gap = Words.of(pc.utf8_lower(texts)), width - 1
         padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], gap), 0)
         counts = np.maximum(words.counts - gap, np.minimum(words.counts, 1))
         starts = ranges(words.bounds[:-1] + gap * np.arange(len(counts)), counts)
-        return bounds_of(counts), mix(rolling_hash(padded, self.shingle_words)[starts])
+        return bounds_of(counts), mix(rolling_hash(padded, width)[starts])
 
     def sketch(self, texts: pa.Array) -> list:
         """Each text's number of shingles and its sketches, hashed. A text without words has none."""
-        bounds, shingles = self.shingles(texts)
+        bounds, shingles = self.shingles(texts, self.shingle_words)
         counts = np.diff(bounds)
         labelled = mix(shingles + _occurrences(shingles, counts).view(np.uint64) * np.uint64(GOLDEN))
         starts, positions = bounds[:-1][counts > 0], np.arange(len(shingles), dtype=np.uint64)
@@ -84,8 +107,8 @@ class OrderMinHash:
         return [counts, list_array(bounds_of((counts > 0) * self.sketches), sketches.ravel().view(np.int64))]
 
     def sequences(self, texts: pa.Array) -> list:
-        """Each text's shingles at four bytes apiece."""
-        bounds, shingles = self.shingles(texts)
+        """What is aligned of each text, at four bytes an element."""
+        bounds, shingles = self.shingles(texts, self.aligned_words)
         return [binary_array(4 * bounds, shingles.astype(np.uint32).view(np.uint8))]
 
 
@@ -149,13 +172,21 @@ def _weight() -> Column:
     return F.greatest("shingles", F.lit(MIN_WEIGHT))
 
 
-def _candidates(texts: DataFrame, distinct: DataFrame, settings: OrderMinHash) -> DataFrame:
-    """The distinct texts that share a sketch, with their shingles and ``buckets``. No other text is hashed again."""
-    entries = distinct.select("node", "shingles", F.posexplode("sketch").alias("number", "bucket"))
+def _shared_buckets(distinct: DataFrame, wave: range, settings: OrderMinHash) -> DataFrame:
+    """Each ``node`` in a ``bucket`` with others, with the sketch's ``number`` and the ``blocks`` of the bucket."""
+    sketches = F.posexplode(F.slice("sketch", wave.start + 1, len(wave))).alias("number", "bucket")
+    entries = distinct.select("node", "shingles", sketches)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.sum(_weight()).alias("weight"))
     blocks = F.ceil(F.col("weight") / settings.block_shingles).alias("blocks")
-    shared = sizes.where("members > 1").select("bucket", blocks)
-    entries = join_salted(entries.drop("shingles"), shared, ["bucket"], ["node"])
+    shared = stored(sizes.where("members > 1").select("bucket", blocks), "bucket-sizes")
+    found = join_stored(entries.drop("shingles"), shared, ["bucket"], ["node"])
+    return found.withColumn("number", F.col("number") + wave.start)
+
+
+def _candidates(texts: DataFrame, distinct: DataFrame, settings: OrderMinHash) -> DataFrame:
+    """The distinct texts that share a sketch, with their words and ``buckets``. No other text is hashed again."""
+    by_wave = (stored(_shared_buckets(distinct, wave, settings), "entries") for wave in settings.waves())
+    entries = reduce(DataFrame.union, by_wave)
     buckets = entries.groupBy("node").agg(F.collect_list(F.struct("number", "bucket", "blocks")).alias("buckets"))
     wanted = stored(distinct.drop("doc_id", "row", "members").join(buckets, "node"), "buckets")
 
@@ -183,19 +214,39 @@ def _links_across_blocks(members: DataFrame, settings: OrderMinHash) -> DataFram
     return _links(strays.withColumn("block", every("blocks")).unionByName(others), ["block", "stray_block"], settings)
 
 
-def _components(candidates: DataFrame, settings: OrderMinHash) -> DataFrame:
-    def members(rows: DataFrame) -> DataFrame:
-        entries = rows.select("*", F.inline("buckets")).drop("buckets")
-        return entries.withColumn("block", F.pmod(F.xxhash64("node", "bucket"), "blocks"))
+def _members(placed: DataFrame, wave: range) -> DataFrame:
+    """A row for each candidate and each of its buckets in the wave, with its ``block`` there."""
+    entries = placed.withColumn("sketch", F.slice("sketch", 1, wave.stop)).select("*", F.inline("buckets"))
+    in_wave = entries.drop("buckets").where(F.col("number").between(wave.start, wave.stop - 1))
+    return in_wave.withColumns({"block": F.pmod(F.xxhash64("node", "bucket"), "blocks"), "side": F.col("node")})
+
+
+def _unsettled(candidates: DataFrame, components: DataFrame, wave: range, min_blocks: int = 1) -> DataFrame:
+    """The members of the wave's buckets that still hold several components. Words join them only at the end."""
+    placed = candidates.select("node", "buckets").join(components, "node", "left")
+    entries = placed.select("node", F.coalesce("component", "node").alias("component"), F.inline("buckets"))
+    entries = entries.where(F.col("number").between(wave.start, wave.stop - 1) & (F.col("blocks") >= min_blocks))
+    mixed = entries.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
+    left = join_salted(entries, mixed.where("is_mixed"), ["bucket"], ["node"]).groupBy("node", "component")
+    buckets = left.agg(F.collect_list(F.struct("number", "bucket", "blocks")).alias("buckets"))
+    return _members(candidates.drop("buckets").join(buckets, "node"), wave)
 
-    alone = members(candidates).withColumns({"side": F.col("node"), "component": F.col("node")})
+
+def _with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    links = stored(links, "links")
+    return connected_components(components.union(links)) if links.count() else components
+
+
+def _components(candidates: DataFrame, settings: OrderMinHash) -> DataFrame:
+    first, *later = settings.waves()
+    alone = _members(candidates.withColumn("component", F.col("node")), first)
     components = connected_components(stored(_links(alone, ["block"], settings), "links"))
-    in_large_buckets = candidates.where(F.array_max("buckets.blocks") > 1)
-    if in_large_buckets.select("node").isEmpty():
+    for wave in later:
+        components = _with_links(components, _links(_unsettled(candidates, components, wave), ["block"], settings))
+    if candidates.where(F.array_max("buckets.blocks") > 1).select("node").isEmpty():
         return components
-    placed = in_large_buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = _links_across_blocks(members(placed).where("blocks > 1"), settings)
-    return connected_components(components.union(stored(further, "links")))
+    in_large_buckets = _unsettled(candidates, components, range(settings.sketches), min_blocks=2)
+    return _with_links(components, _links_across_blocks(in_large_buckets, settings))
 
 
 def _keyed(table: Carried, id_col: str, text_col: str) -> DataFrame:
@@ -233,6 +284,8 @@ def near_duplicate_classes(
     kept, also when rows or ids repeat; null ids rank last. Equal texts always share a class, with null
     as the empty text, and a text without words is similar to no other. Other columns play no part.
     Long texts are compared whole, a pair right at the threshold is similar, and an empty table gives no rows.
+    Only texts that share a sketch are aligned; see ``miss_chance``. Texts of a dozen words may share none
+    after a single edit, and then stay apart.
     """
     classes = _classes(_keyed(Carried(docs), id_col, text_col), settings)
     return classes.select(F.col("doc_id").alias(id_col), "class_id", "class_size", "kept")

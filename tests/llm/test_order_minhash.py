@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fraudsieve.llm import alignment
+from fraudsieve.llm import alignment, frames
 from fraudsieve.llm.order_minhash import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm import made_up
 
@@ -19,23 +19,23 @@ def longest_common(first, second):
     return lengths[-1]
 
 
-def shingles(text):
+def shingles(text, width):
     words = (text or "").lower().encode().split()
-    return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
+    return [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
 
 
-def is_similar(one, other):
-    first, second = shingles(one), shingles(other)
+def is_similar(one, other, width):
+    first, second = shingles(one, width), shingles(other, width)
     if (one or "") == (other or "") or not set(first) & set(second):
         return (one or "") == (other or "")
     common = longest_common(first, second)
     return 5 * common >= 4 * (len(first) + len(second) - common)
 
 
-def brute_force(rows):
+def brute_force(rows, width):
     classes = list(range(len(rows)))
     for one, other in itertools.combinations(range(len(rows)), 2):
-        if classes[one] != classes[other] and is_similar(rows[one][1], rows[other][1]):
+        if classes[one] != classes[other] and is_similar(rows[one][1], rows[other][1], width):
             classes = [classes[one] if own == classes[other] else own for own in classes]
     for (doc_id, _), own in zip(rows, classes):
         ids = [other for (other, _), theirs in zip(rows, classes) if theirs == own]
@@ -75,6 +75,7 @@ def near_copies():
     halves = made_up.prose(4, 60), made_up.prose(5, 60)
     texts = [
         *(made_up.edited(base, seed, seed % 5) for seed in range(30)),
+        *(made_up.edited(base, edits, edits) for edits in (8, 10, 12, 40, 60)),
         *chain,
         *(f"{passage} {made_up.prose(50 + seed, 4 + 2 * seed)}" for seed in range(10)),
         " ".join(halves),
@@ -88,15 +89,40 @@ def near_copies():
 
 
 @pytest.mark.parametrize("block_shingles", [OrderMinHash.block_shingles, 3000], ids=["whole buckets", "split buckets"])
-def test_classes_match_brute_force(spark, block_shingles):
+@pytest.mark.parametrize("width", [1, 5], ids=["words", "shingles"])
+def test_classes_match_brute_force(spark, monkeypatch, block_shingles, width):
     rows = near_copies()
     docs = made_up.documents(spark, rows)
-    found = near_duplicate_classes(docs, OrderMinHash(block_shingles=block_shingles)).collect()
-    assert made_up.in_any_order(row[:3] for row in found) == made_up.in_any_order(brute_force(rows))
+    if block_shingles < OrderMinHash.block_shingles:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    found = near_duplicate_classes(docs, OrderMinHash(block_shingles=block_shingles, aligned_words=width)).collect()
+    assert made_up.in_any_order(row[:3] for row in found) == made_up.in_any_order(brute_force(rows, width))
     assert sum(row.kept for row in found) == round(sum(1 / row.class_size for row in found))
     assert all(row.doc_id == row.class_id for row in found if row.kept)
 
 
+def replaced(seed, count, edits):
+    words = made_up.words(seed, count)
+    for at in np.random.default_rng(seed).choice(count, edits, replace=False):
+        words[at] = f"edit{at}"
+    return " ".join(words)
+
+
+def test_scattered_edits_are_found_as_often_as_promised_and_none_beyond_the_threshold(spark):
+    # Of 180 words, 20 replaced ones leave a similarity of exactly 160 / 200.
+    edits = [9] * 200 + [20] * 200 + [21] * 200
+    rows = [(2 * seed + side, replaced(seed, 180, side * own)) for seed, own in enumerate(edits) for side in (0, 1)]
+    classes = near_duplicate_classes(made_up.documents(spark, rows)).where("NOT kept").collect()
+    assert all(row.class_id == row.doc_id - 1 for row in classes)
+    close, at_threshold, beyond = np.bincount([row.doc_id // 400 for row in classes], minlength=3) / 200
+    assert close == 1 and at_threshold >= 1 - 2 * OrderMinHash().miss_chance(0.8) > 0.95 and beyond == 0
+
+
+@pytest.mark.parametrize("sketches", [1, 12, 13, 64, 200])
+def test_waves_take_every_sketch_once(sketches):
+    assert list(itertools.chain(*OrderMinHash(sketches=sketches).waves())) == list(range(sketches))
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     long = made_up.prose(1, 40_000)
     alike = long[:100_000] + made_up.prose(2, 20_000)
