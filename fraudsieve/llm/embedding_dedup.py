@@ -7,13 +7,19 @@ pairs whose signatures are close are united over all passes, and verified once b
 
 A window cannot cover a crowded run, in which more vectors than it holds share the prefix. Such a run is
 compared in full instead, tile by tile, and gives counts and a spanning forest rather than its pairs.
+
+Vectors with a common direction agree in most signs even if they are unrelated. So trial passes measure the
+runs of the data itself, and the prefix is lengthened until only true clusters stay crowded. The number of
+passes rises with it, which keeps the chance of a miss the same wherever a pair lies.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +28,18 @@ from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import list_array, list_parts, ranges
 from fraudsieve.llm.components import connected_components, least_connected
-from fraudsieve.llm.frames import add_by_chunk, join_salted, map_chunks, map_groups, stored, with_leader
+from fraudsieve.llm.frames import add_by_chunk, join_salted, join_stored, map_chunks, map_groups, stored, with_leader
 
 KEY_BITS = 62
 SIGNATURE_KEYS = 4
 # The order is cut into sections of 2 ** 5 prefixes, which are sorted apart. Neighbours across a cut share few bits.
 SECTION_BITS = 5
 UNCROWDED = -1
+# So many passes share a shuffle, whose disk is given back before the next ones start.
+PASSES_AT_ONCE = 12
+PREFIX_STEP = 3
+# Rough costs, with an entry in a window as the unit, of sending a vector to a tile and of comparing two there.
+TILE_ENTRY_COST, TILE_PAIR_COST = 12, 0.01
 # A node gains this many links, and is connected with the other.
 FINDINGS = "node long, other long, links long"
 
@@ -51,8 +62,12 @@ class ProjectionPasses:
     def prefix_and_passes(self, vectors: int) -> tuple[int, int]:
         """A prefix so long that unrelated vectors seldom fill a window, and the passes that ``miss_rate`` needs."""
         bits = max(math.ceil(math.log2(4 * vectors / self.window + 1)), SECTION_BITS + 3)
+        return bits, self.passes(bits)
+
+    def passes(self, bits: int) -> int:
+        """How many passes it takes for a pair at the threshold to share a prefix of that length in one."""
         shared = min((1 - self.flip_chance) ** bits, 1 - self.miss_rate)
-        return bits, max(math.ceil(math.log(self.miss_rate) / math.log1p(-shared)), 1)
+        return max(math.ceil(math.log(self.miss_rate) / math.log1p(-shared)), 1)
 
     def max_flips(self) -> int:
         """In how many bits two signatures may differ, so that they lose a hundredth of ``miss_rate`` at most."""
@@ -64,7 +79,7 @@ class ProjectionPasses:
         return 0
 
     def keys(self, vectors: pa.Array, passes: int) -> list[pa.Array]:
-        """Each vector's key in every pass, and its signature, which comes from other hyperplanes."""
+        """Each vector's key in every pass, and its signature, which is the keys of some further passes."""
         bounds, values = _unit_vectors(vectors)
         widths, keys = np.diff(bounds), np.zeros((len(vectors), passes + SIGNATURE_KEYS), np.int64)
         for width in np.unique(widths):
@@ -85,15 +100,65 @@ def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), widths)
 
 
-def _close_neighbours(batch: pa.RecordBatch, groups: np.ndarray, settings: ProjectionPasses) -> list:
-    """The pairs within a window of each other whose signatures are close, the lesser node first."""
+def _prefix(key: str | Column, bits: int) -> Column:
+    return F.shiftright(key, KEY_BITS - bits)
+
+
+def _waves(keyed: DataFrame, passes: int, *keep: str) -> list[DataFrame]:
+    """A row per vector and ``pass`` with its ``key``, for a few passes at a time."""
+    return [
+        keyed.select(*keep, F.posexplode(F.slice("keys", first + 1, PASSES_AT_ONCE)).alias("pass", "key"))
+        .withColumn("pass", F.col("pass") + first)
+        for first in range(0, passes, PASSES_AT_ONCE)
+    ]
+
+
+def crowding(signed: DataFrame, lengths: Sequence[int], window: int) -> dict[int, tuple[float, float]]:
+    """For each length of prefix: how many vectors lie in crowded runs, and how many pairs, in an average pass.
+
+    The keys of the ``signature`` serve as trial passes, and all vectors are counted, each within its ``space``.
+    """
+    entries = signed.select("space", F.posexplode("signature").alias("pass", "key"))
+    prefixes = F.posexplode(F.array(*(_prefix("key", bits) for bits in lengths))).alias("choice", "prefix")
+    size = F.col("count").cast("double")
+    runs = entries.select("space", "pass", prefixes).groupBy("choice", "space", "pass", "prefix").count()
+    totals = runs.where(size > window).groupBy("choice").agg(F.sum(size), F.sum(size * (size - 1) / 2)).collect()
+    found = {lengths[choice]: (vectors / SIGNATURE_KEYS, pairs / SIGNATURE_KEYS) for choice, vectors, pairs in totals}
+    return dict.fromkeys(lengths, (0.0, 0.0)) | found
+
+
+def cheapest_prefix(distinct: DataFrame, settings: ProjectionPasses) -> int:
+    """The length of prefix with the least work for a table of ``space`` and ``vector``. It changes no guarantee."""
+    count, rows = distinct.count(), distinct.select("space", "vector")
+    signed = add_by_chunk(
+        rows, lambda chunk: settings.keys(chunk["vector"], 0)[1:], "signature array<long>", "vector", drop=["vector"]
+    )
+
+    def costs(lengths: Sequence[int]) -> dict[int, float]:
+        return {
+            bits: settings.passes(bits) * (count + TILE_ENTRY_COST * vectors + TILE_PAIR_COST * pairs)
+            for bits, (vectors, pairs) in crowding(signed, lengths, settings.window).items()
+        }
+
+    shortest, _ = settings.prefix_and_passes(count)
+    work = costs([shortest])
+    longer = range(shortest + PREFIX_STEP, KEY_BITS + 1, PREFIX_STEP)
+    if promising := [bits for bits in longer if settings.passes(bits) * count < work[shortest]]:
+        work |= costs(promising)
+    return min(work, key=work.get)
+
+
+def _close_neighbours(batch: pa.RecordBatch, groups: np.ndarray, bits: int, settings: ProjectionPasses) -> list:
+    """The pairs within a window of each other that share the prefix and have close signatures, lesser node first."""
     nodes, max_flips = batch["node"].to_numpy(), settings.max_flips()
     signatures = list_parts(batch["signature"])[1].reshape(len(nodes), -1)
-    sections, pairs = np.repeat(np.arange(len(groups) - 1), np.diff(groups)), []
+    opens = np.diff(batch["key"].to_numpy() >> (KEY_BITS - bits), prepend=0) != 0
+    opens[groups[:-1]] = True
+    runs, first, pairs = np.append(np.cumsum(opens), 0), np.arange(len(nodes)), []
     for step in range(1, settings.window + 1):
-        flips = np.bitwise_count(signatures[step:] ^ signatures[:-step]).sum(axis=1)
-        first = np.flatnonzero((sections[step:] == sections[:-step]) & (flips <= max_flips))
-        pairs.append(np.sort([nodes[first], nodes[first + step]], axis=0))
+        first = first[runs[first + step] == runs[first]]
+        close = first[np.bitwise_count(signatures[first] ^ signatures[first + step]).sum(axis=1) <= max_flips]
+        pairs.append(np.sort([nodes[close], nodes[close + step]], axis=0))
     return list(np.concatenate(pairs, axis=1))
 
 
@@ -106,18 +171,23 @@ def _verify(pairs: pa.RecordBatch, threshold: float) -> list:
     return [np.append(node, other), np.append(other, node), np.append(other_copies, copies)]
 
 
-def _window_findings(keyed: DataFrame, bits: int, settings: ProjectionPasses) -> DataFrame:
-    """The links found through windows. A node has at most two windows of partners per pass, so none is a hot key."""
-    entries = keyed.select("node", "space", "signature", "tiling", F.posexplode("keys").alias("pass", "key"))
-    section = F.shiftright("key", KEY_BITS - bits + SECTION_BITS).alias("section")
+def _window_pairs(entries: DataFrame, bits: int, settings: ProjectionPasses) -> DataFrame:
+    section = _prefix("key", bits - SECTION_BITS).alias("section")
     entries = entries.where(F.col("tiling")[F.col("pass")].isNull())
     pairs = map_groups(
         entries.select("space", "pass", section, "key", "node", "signature"),
         ["space", "pass", "section"],
-        lambda *work: _close_neighbours(*work, settings),
+        lambda *work: _close_neighbours(*work, bits, settings),
         "node long, other long",
         order=["key", "node"],
     )
+    return stored(pairs.distinct(), "neighbours")
+
+
+def _window_findings(keyed: DataFrame, bits: int, settings: ProjectionPasses) -> DataFrame:
+    """The links found through windows. A node has at most two windows of partners per pass, so none is a hot key."""
+    waves = _waves(keyed, settings.passes(bits), "node", "space", "signature", "tiling")
+    pairs = reduce(DataFrame.union, (_window_pairs(entries, bits, settings) for entries in waves))
     ends = keyed.select("node", "copies", "crowded", "vector")
     others = ends.toDF("other", "other_copies", "other_crowded", "other_vector")
     paired = pairs.distinct().join(ends, "node").join(others, "other")
@@ -132,6 +202,8 @@ def _tile_links(close: np.ndarray, earlier: np.ndarray, blocks: np.ndarray, is_d
     if not is_diagonal:
         linked &= blocks[:, None] != blocks
     for runs in earlier.T:
+        if not linked.any():
+            break
         linked &= (runs[:, None] != runs) | (runs == UNCROWDED)
     return linked
 
@@ -175,22 +247,27 @@ def _with_crowded_runs(keyed: DataFrame, bits: int, settings: ProjectionPasses)
     Both are null for a vector that no pass has in a crowded run.
     """
     run = ["space", "pass", "prefix"]
-    entries = keyed.select("node", "space", F.posexplode("keys").alias("pass", "key"))
-    entries = entries.withColumn("prefix", F.shiftright("key", KEY_BITS - bits)).drop("key")
-    sizes = entries.groupBy(*run).count().where(F.col("count") > settings.window)
-    runs = sizes.select(*run, F.ceil(F.col("count") / settings.tile).alias("blocks"))
-    tilings = join_salted(entries, runs, run, ["node"]).groupBy("node")
+
+    def in_crowded_runs(entries: DataFrame) -> DataFrame:
+        entries = entries.withColumn("prefix", _prefix("key", bits)).drop("key")
+        sizes = entries.groupBy(*run).count().where(F.col("count") > settings.window)
+        runs = stored(sizes.select(*run, F.ceil(F.col("count") / settings.tile).alias("blocks")), "crowded-runs")
+        return stored(join_stored(entries, runs, run, ["node"]).select("node", "pass", "blocks"), "crowded-entries")
+
+    waves = _waves(keyed, settings.passes(bits), "node", "space")
+    tilings = reduce(DataFrame.union, map(in_crowded_runs, waves)).groupBy("node")
     tiling = F.map_from_entries(F.collect_list(F.struct("pass", "blocks"))).alias("tiling")
 
     def crowded_prefix(key: Column, number: Column) -> Column:
-        return F.when(F.col("tiling")[number].isNull(), UNCROWDED).otherwise(F.shiftright(key, KEY_BITS - bits))
+        return F.when(F.col("tiling")[number].isNull(), UNCROWDED).otherwise(_prefix(key, bits))
 
     tiled = keyed.join(stored(tilings.agg(tiling), "tilings"), "node", "left")
     return tiled.withColumn("crowded", F.when(F.col("tiling").isNotNull(), F.transform("keys", crowded_prefix)))
 
 
 def _findings(distinct: DataFrame, settings: ProjectionPasses) -> DataFrame:
-    bits, passes = settings.prefix_and_passes(distinct.count())
+    bits = cheapest_prefix(distinct, settings)
+    passes = settings.passes(bits)
     schema = "keys array<long>, signature array<long>"
     keyed = add_by_chunk(distinct, lambda chunk: settings.keys(chunk["vector"], passes), schema, "vector")
     keyed = _with_crowded_runs(stored(keyed, "keys"), bits, settings)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fraudsieve.llm.embedding_dedup import ProjectionPasses, near_duplicate_vectors
+from fraudsieve.llm.embedding_dedup import ProjectionPasses, cheapest_prefix, near_duplicate_vectors
 from fraudsieve.runtime import local_frame
 from tests.llm import made_up
 
@@ -90,3 +90,36 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
     rows = [(1, [1.0, 0, 0, 0], 0), (2, [98.0, 18, 6, 6], 0), (3, [98.0, -18, -6, -6.0001], 0)]
     found = near_duplicate_vectors(local_frame(spark, rows, SCHEMA)).collect()
     assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def with_common_direction(count, mean_cosine=0.7, width=64):
+    """Unit vectors that are unrelated but for one direction."""
+    points = np.random.default_rng(count).normal(size=(count, width)) * math.sqrt((1 - mean_cosine) / width)
+    points[:, 0] += math.sqrt(mean_cosine)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_a_common_direction_does_not_make_the_work_quadratic(spark):
+    settings, comparisons = ProjectionPasses(), []
+    for count in (2_000, 32_000):
+        points = pa.array(list(with_common_direction(count)))
+        bits = cheapest_prefix(spark.createDataFrame(pa.table({"space": [0] * count, "vector": points})), settings)
+        prefixes = settings.keys(points, settings.passes(bits))[0].values.to_numpy().reshape(count, -1) >> (62 - bits)
+        runs = np.concatenate([np.unique(column, return_counts=True)[1] for column in prefixes.T])
+        comparisons.append((runs * (runs - 1) / 2).sum())
+        assert runs[runs > settings.window].sum() < 0.15 * runs.sum()
+    assert math.log(comparisons[1] / comparisons[0], 16) < 1.4
+
+
+def test_pairs_around_the_threshold_are_told_apart_under_a_common_direction(spark):
+    points, draw = with_common_direction(1500), np.random.default_rng(0)
+    aside = draw.normal(size=(400, 64))
+    aside -= (aside * points[:400]).sum(axis=1, keepdims=True) * points[:400]
+    angles = np.arccos(draw.uniform(0.978, 0.982, (400, 1)))
+    twins = np.cos(angles) * points[:400] + np.sin(angles) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    points = np.vstack([points, twins])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    linked = points @ points.T >= 0.98
+    expected = [(own, row.sum() - 1, row.argmax(), row.argmax() == own) for own, row in enumerate(linked)]
+    assert sorted(near_duplicate_vectors(table, label_col=None).collect()) == expected
+    assert 100 < sum(not kept for *_, kept in expected) < 300
