@@ -41,7 +41,6 @@ from fraudsieve.llm.words import Words
 # A member weighs at least this much in its block, which bounds the number of members as well as their size.
 MIN_WEIGHT = 1024
 MAX_BITMAP_BITS = 1 << 16
-CONTENDERS_PER_PICK = 6
 # A short first wave connects most copies. The length of the later ones bounds the disk that a shuffle takes.
 FIRST_WAVE, WAVE = 12, 26
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -90,13 +89,18 @@ class OrderMinHash:
         bounds, shingles = self.shingles(texts, self.shingle_words)
         counts = np.diff(bounds)
         labelled = mix(shingles + _occurrences(shingles, counts).view(np.uint64) * np.uint64(GOLDEN))
-        worded = np.unique(bounds)
-        shares = np.minimum((CONTENDERS_PER_PICK * self.picks << 32) // np.maximum(counts, 1), int(_POSITION))
-        limits = np.repeat(shares.astype(np.uint64) << 32 | _POSITION, counts)
-        sketches = np.zeros((len(worded) - 1, self.sketches), np.uint64)
+        starts, positions = bounds[:-1][counts > 0], np.arange(len(shingles), dtype=np.uint64)
+        sketches = np.zeros((len(starts), self.sketches), np.uint64)
         for number, multiplier in enumerate(mix(np.arange(1, self.sketches + 1, dtype=np.uint64)) | 1):
-            picked = _least(labelled * multiplier, limits, worded, self.picks)
-            sketch = np.full(len(sketches), multiplier)
+            # The position rides below the hash, so a minimum also says where it is.
+            keys = labelled * multiplier
+            keys &= ~_POSITION
+            keys |= positions
+            picked = np.empty((self.picks, len(starts)), np.int64)
+            for pick in picked:
+                pick[:] = np.minimum.reduceat(keys, starts) & _POSITION
+                keys[pick] |= ~_POSITION
+            sketch = np.full(len(starts), multiplier)
             for in_text_order in np.sort(picked, axis=0):
                 sketch = mix(sketch + labelled[in_text_order])
             sketches[:, number] = sketch
@@ -108,21 +112,6 @@ class OrderMinHash:
         return [binary_array(4 * bounds, shingles.astype(np.uint32).view(np.uint8))]
 
 
-def _least(hashes: np.ndarray, limits: np.ndarray, bounds: np.ndarray, picks: int) -> np.ndarray:
-    """The positions of each text's least hashes. Those above their limit are searched only if too few are below."""
-    positions = np.flatnonzero(hashes <= limits)
-    starts = np.searchsorted(positions, bounds)
-    if (np.diff(starts) < np.minimum(np.diff(bounds), picks)).any():
-        positions, starts = np.arange(len(hashes)), bounds
-    # The index rides below the hash, so a minimum also says where it is.
-    keys = hashes[positions] & ~_POSITION | np.arange(len(positions), dtype=np.uint64)
-    picked = np.empty((picks, len(bounds) - 1), np.int64)
-    for pick in picked:
-        pick[:] = np.minimum.reduceat(keys, starts[:-1]) & _POSITION
-        keys[pick] |= ~_POSITION
-    return positions[picked]
-
-
 def _occurrences(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each shingle occurred earlier in its text."""
     order, repeats = sorted_by_top_bits(shingles)
