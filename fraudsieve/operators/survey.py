@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ class Survey:
     """A ``first_pass`` for ``exact_split`` that also finds ``classes``, and the ``sums`` of terms over usable rows.
 
     If ``quarantine`` is the path of a new table, the unusable rows are written there, whole and with a ``reason``.
+    A table without rows takes no terms.
     """
 
     def __init__(
@@ -48,15 +51,14 @@ class Survey:
         # Unusable rows have no hash, and so no cell.
         placed = self._table.withColumn("_cell", F.when(layout.usable(), drawn)).withColumn("_cell", cell_of(cell))
 
-        sums = ", ".join(f"sum(if(_cell IS NULL, 0D, {term}))" for term in self._terms)
-        seen = Observation()
-        observed = placed.observe(
+        seen, (with_terms, sums) = Observation(), self._summing(placed)
+        observed = with_terms.observe(
             seen,
             F.array(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).alias("classes"),
             F.array(*(F.count_if(cell == outer) for outer in OUTER_CELLS)).alias("rows"),
             F.array(*(F.count_if((cell == outer) & (label == 1)) for outer in OUTER_CELLS)).alias("frauds"),
-            F.expr(f"array({sums or 'sum(0D)'})").alias("sums"),
-        )
+            *sums,
+        ).drop("_terms")
         is_near = ~cell.isin(*OUTER_CELLS)
         if self._quarantine:
             near = self._count_beside_quarantine(observed.where(cell.isNull() | is_near), drawn, cell_of)
@@ -65,10 +67,21 @@ class Survey:
             near = count_cells(kept, cell_of)
 
         found = seen.get
-        self.classes, self.sums = class_report(*found["classes"]), list(found["sums"])
+        self.classes, self.sums = class_report(*found["classes"]), list(found.get("sums", []))
         outer = pa.table([list(OUTER_CELLS), list(found["rows"]), list(found["frauds"])], schema=near.schema)
         return pa.concat_tables([near, outer])
 
+    def _summing(self, placed: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with their terms as one vector, and the aggregate ``sums`` if there are any terms.
+
+        Spark interprets observed aggregates instead of compiling them, so one per term would outweigh the scan.
+        """
+        if not self._terms:
+            return placed, []
+        terms = F.expr(f"if(_cell IS NULL, array_repeat(0D, {len(self._terms)}), array({', '.join(self._terms)}))")
+        sums = vector_to_array(Summarizer.sum(F.col("_terms"))).alias("sums")
+        return placed.withColumn("_terms", array_to_vector(terms)), [sums]
+
     def _count_beside_quarantine(self, kept: DataFrame, drawn: Column, cell_of: Callable[[Column], Column]) -> pa.Table:
         """Both kinds of row are written at once, to a folder each. One becomes the quarantine, the other goes."""
         spark, both = kept.sparkSession, f"{self._quarantine}-and-near-cut"
