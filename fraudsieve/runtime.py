@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +26,7 @@ MIN_BYTES_PER_TASK = 256 << 10
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``. It goes with its ``scratch_scope``, or the application."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -33,7 +34,31 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudsieve-"))
         shared = context.getCheckpointDir()
-    return Files(spark).make_temporary_folder(shared, f"{name}-{uuid.uuid4().hex}")
+    folder = Files(spark).make_temporary_folder(shared, f"{name}-{uuid.uuid4().hex}")
+    if scopes := _open_scopes(spark):
+        scopes[-1].append(folder)
+    return folder
+
+
+def _open_scopes(spark: SparkSession) -> list[list[str]]:
+    """The folders made in each of this thread's open scopes, outermost first."""
+    own = vars(spark).setdefault("_scratch_scopes", threading.local())
+    return vars(own).setdefault("open", [])
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block when the block ends, also by an error.
+
+    What is to outlive the block must be written to a folder made before it. Other threads' folders are left alone.
+    """
+    scopes, files = _open_scopes(spark), Files(spark)
+    scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in scopes.pop():
+            files.remove_folder(folder)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
