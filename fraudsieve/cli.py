@@ -15,7 +15,9 @@ from fraudsieve.layout import LOADED_LINES, TRANSACTIONS, Layout
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
+from fraudsieve.operators import cutoffs
 from fraudsieve.operators.drift import BINS, REFIT_INDEX
+from fraudsieve.operators.score_log import labelled_scores
 from fraudsieve.plans import backtest, calibrate, maintain, promote, review, score, train
 from fraudsieve.plans.end_to_end import run_all_stages
 from fraudsieve.plans.prepare import prepare_at_fixed_paths, prepare_csv, prepare_table
@@ -176,6 +178,16 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     values.orderBy("run_id", "metric_name").show(args.rows, truncate=False)
 
 
+def _backtest_cutoffs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose each period's alert cut-off by its cost in the earlier ones, and compare it with a fixed one."""
+    scored = labelled_scores(read_at(spark, args.scores, "score_log"))
+    transactions, folder = read_at(spark, args.transactions, "card_transactions"), VersionedFolder(spark, args.output)
+    periods = cutoffs.backtest_cutoffs(scored, transactions, args.period, args.review_cost, args.history)
+    with folder.new_version() as version:
+        periods.write.parquet(f"{version.path}/cutoffs")
+    folder.read_latest("cutoffs").orderBy("model_name", "period_start").show(args.rows)
+
+
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of logged requests."""
     decisions, _ = score.answer_requests(spark, args.requests, args.model, args.output)
@@ -282,6 +294,10 @@ def _parser() -> argparse.ArgumentParser:
     job("cross-validate", _cross_validate, "prepared output", kind)
     job("publish", _publish, "prepared model", kind)
     job("evaluate", _evaluate, "scores record", recorded, shown)
+    costing = job("backtest-cutoffs", _backtest_cutoffs, "scores transactions output", shown)
+    costing.add_argument("--period", choices=cutoffs.PERIODS, default="week")
+    costing.add_argument("--review-cost", type=float, default=cutoffs.REVIEW_COST, help="what one alert costs")
+    costing.add_argument("--history", type=int, help="how many earlier periods count (default: all)")
     job("answer", _answer, "requests model output")
     job("backfill", _backfill, "table model output", table)
     job("run", _run, "table output", table).add_argument("--run-id", required=True)

@@ -58,7 +58,7 @@ def precision_recall_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _last_mark(score: Column, steps: int, strictly: bool) -> Column:
+def last_mark(score: Column, steps: int, strictly: bool) -> Column:
     """The largest k with ``k / steps`` below the score, or at most the score.
 
     Multiplying alone can cross a mark: 0.07 * 100 is more than 7. So it only finds the nearest
@@ -74,7 +74,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Rows are first reduced to one count per percentage, so the sweep itself does not grow with them.
     """
-    passed = _last_mark(F.col("score"), 100, strictly=True).alias("passed")
+    passed = last_mark(F.col("score"), 100, strictly=True).alias("passed")
     histogram = scored.groupBy(*by, passed).agg(*class_aggregates())
     swept = histogram.withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
     flagged = F.col("passed") >= F.col("threshold_pct")
@@ -88,7 +88,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
     """Mean score against observed fraud rate, in equal bands of the score. A score of 1 is in the last band."""
-    band = F.least(_last_mark(F.col("score"), bands, strictly=False), F.lit(bands - 1)).alias("band")
+    band = F.least(last_mark(F.col("score"), bands, strictly=False), F.lit(bands - 1)).alias("band")
     error = F.col("score") - F.col("label")
     return scored.groupBy(*by, band).agg(
         F.count("*").alias("row_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.decisions import decision_columns
-from fraudsieve.operators import curves, estimates, metrics, run_log, score_log, significance
+from fraudsieve.operators import curves, cutoffs, estimates, metrics, run_log, score_log, significance
 from fraudsieve.plans import maintain
 from fraudsieve.runtime import scratch_dir
 from fraudsieve.sources.tables import read_table
@@ -64,6 +64,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_sweep(_scored(spark, data_dir), BY_MODEL)
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model and week the cut-off that was cheapest in the weeks before, and report what it then cost."""
+    return cutoffs.backtest_cutoffs(_scored(spark, data_dir), read_table(spark, data_dir, "card_transactions"))
+
+
 def approx_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut-offs that hold each model to about 1, 10 and 50 false alarms per 1,000, and the recall there."""
     return estimates.alert_thresholds(_scored(spark, data_dir), BY_MODEL)

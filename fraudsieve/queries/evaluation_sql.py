@@ -160,3 +160,24 @@ figures AS (
     FROM placed GROUP BY model_a, model_b)
 SELECT *, abs(auc_a - auc_b) > 1.96 * std_error AS significant FROM figures
 """
+
+WEEKLY_CUTOFFS = f"""
+WITH {COUNTED_SCORES},
+tried AS (
+    SELECT model_name, date_trunc('week', scored_at)::DATE AS period_start, label, pct::INT AS threshold_pct,
+           score > pct / 100 AS flagged, if(isfinite(amount) AND amount > 0, round(amount * 100), 0) AS cents
+    FROM counted LEFT JOIN card_transactions USING (txn_id), range(1, 100) AS cutoffs(pct)),
+outcomes AS (
+    SELECT model_name, period_start, threshold_pct, {CONFUSION},
+           sum(if(label = 1 AND NOT flagged, cents, 0)) AS missed, 500 * (tp + fp) + missed AS spent
+    FROM tried GROUP BY model_name, period_start, threshold_pct),
+with_past AS (
+    SELECT *, sum(spent) OVER past AS spent_before, count(*) OVER past AS past_periods FROM outcomes
+    WINDOW past AS (
+        PARTITION BY model_name, threshold_pct ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT model_name, period_start, past_periods, threshold_pct, tp, fp, fn, tn, missed / 100 AS missed_amount,
+       spent / 100 AS cost, max(spent) FILTER (threshold_pct = 50) OVER own / 100 AS default_cost,
+       min(spent) OVER own / 100 AS hindsight_cost
+FROM with_past WINDOW own AS (PARTITION BY model_name, period_start)
+QUALIFY if(past_periods = 0, threshold_pct = 50, row_number() OVER (own ORDER BY spent_before, threshold_pct DESC) = 1)
+"""

@@ -61,6 +61,7 @@ TWINS = {
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.precision_recall_summary: evaluation_sql.PRECISION_RECALL_SUMMARY,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.threshold_backtest: evaluation_sql.WEEKLY_CUTOFFS,
     evaluation.score_calibration: evaluation_sql.CALIBRATION,
     evaluation.metrics_by_merchant: evaluation_sql.ERRORS_BY_MERCHANT,
     evaluation.model_agreement: evaluation_sql.MODEL_AGREEMENT,
