@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import list_array, list_parts, ranges
 from fraudsieve.llm.components import connected_components, least_connected
-from fraudsieve.llm.frames import add_by_chunk, join_salted, join_stored, map_chunks, map_groups, stored, with_leader
+from fraudsieve.llm.frames import (
+    add_by_chunk,
+    join_salted,
+    join_stored,
+    map_chunks,
+    map_groups,
+    stored,
+    stored_result,
+    with_leader,
+)
 
 KEY_BITS = 62
 SIGNATURE_KEYS = 4
@@ -271,7 +280,7 @@ def _findings(distinct: DataFrame, settings: ProjectionPasses) -> DataFrame:
     schema = "keys array<long>, signature array<long>"
     keyed = add_by_chunk(distinct, lambda chunk: settings.keys(chunk["vector"], passes), schema, "vector")
     keyed = _with_crowded_runs(stored(keyed, "keys"), bits, settings)
-    return stored(_window_findings(keyed, bits, settings).union(_tile_findings(keyed, settings)), "findings")
+    return _window_findings(keyed, bits, settings).union(_tile_findings(keyed, settings))
 
 
 def _linked_nodes(findings: DataFrame) -> DataFrame:
@@ -281,6 +290,23 @@ def _linked_nodes(findings: DataFrame) -> DataFrame:
     return facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("component").alias("component"))
 
 
+def _placed(rows: DataFrame, settings: ProjectionPasses) -> DataFrame:
+    """Each ``id`` and ``row`` with the ``copies`` of its vector, their ``links`` to others, and its ``component``."""
+    # Equal vectors become one node, by a 128-bit digest; an unusable one stays alone.
+    content = "space", "vector", F.when(F.col("vector").isNull(), F.col("row"))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), *content).alias(f"half{seed}") for seed in range(2)))
+
+    def nodes() -> DataFrame:
+        led = with_leader(stored(rows, "vectors").withColumn("digest", digest), ["digest"], F.col("row"), ["row"])
+        return led.drop("digest").withColumnsRenamed({"leader": "node", "members": "copies"})
+
+    merged = stored_result(rows.sparkSession, "nodes", nodes)
+    distinct = merged.where("row = node AND vector IS NOT NULL").select("node", "space", "copies", "vector")
+    linked = _linked_nodes(stored_result(rows.sparkSession, "findings", lambda: _findings(distinct, settings)))
+    placed = join_salted(merged.select("id", "row", "node", "copies"), linked, ["node"], ["row"], "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     settings: ProjectionPasses = ProjectionPasses(),
@@ -305,16 +331,7 @@ def near_duplicate_vectors(
         F.when(is_usable, vector).alias("vector"),
         F.monotonically_increasing_id().alias("row"),
     )
-    # Equal vectors become one node, by a 128-bit digest; an unusable one stays alone.
-    content = "space", "vector", F.when(F.col("vector").isNull(), F.col("row"))
-    digest = F.struct(*(F.xxhash64(F.lit(seed), *content).alias(f"half{seed}") for seed in range(2)))
-    rows = with_leader(stored(rows, "vectors").withColumn("digest", digest), ["digest"], F.col("row"), ["row"])
-    rows = stored(rows.drop("digest").withColumnsRenamed({"leader": "node", "members": "copies"}), "nodes")
-    distinct = rows.where("row = node AND vector IS NOT NULL").select("node", "space", "copies", "vector")
-
-    linked = _linked_nodes(_findings(distinct, settings))
-    placed = join_salted(rows.select("id", "row", "node", "copies"), linked, ["node"], ["row"], "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+    placed = stored_result(vectors.sparkSession, "placed", lambda: _placed(rows, settings))
     return with_leader(placed, ["component"], F.col("id"), ["row"]).select(
         F.col("id").alias(id_col),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

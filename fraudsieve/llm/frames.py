@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudsieve.runtime import scratch_dir, task_slots, write_parquet
+from fraudsieve.runtime import scratch_dir, scratch_scope, task_slots, write_parquet
 
 CHUNK_BYTES = 1 << 20
 MAX_BROADCAST_KEYS = 1 << 19
@@ -69,6 +69,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return stored_at(rows, f"{scratch_dir(rows.sparkSession, name)}/rows")
 
 
+def stored_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and remove the tables that it stored on the way to them."""
+    path = f"{scratch_dir(spark, name)}/rows"
+    with scratch_scope(spark):
+        return stored_at(compute(), path)
+
+
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """Like ``stored``, at a path that does not exist yet."""
     with releasing_shuffles(rows.sparkSession):

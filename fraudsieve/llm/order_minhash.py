@@ -35,7 +35,16 @@ from fraudsieve.llm.arrays import (
     sorted_by_top_bits,
 )
 from fraudsieve.llm.components import connected_components, with_component
-from fraudsieve.llm.frames import Carried, add_by_chunk, join_salted, join_stored, map_groups, stored, with_leader
+from fraudsieve.llm.frames import (
+    Carried,
+    add_by_chunk,
+    join_salted,
+    join_stored,
+    map_groups,
+    stored,
+    stored_result,
+    with_leader,
+)
 from fraudsieve.llm.words import Words
 
 # A member weighs at least this much in its block, which bounds the number of members as well as their size.
@@ -287,8 +296,9 @@ def near_duplicate_classes(
     Only texts that share a sketch are aligned; see ``miss_chance``. Texts of a dozen words may share none
     after a single edit, and then stay apart.
     """
-    classes = _classes(_keyed(Carried(docs), id_col, text_col), settings)
-    return classes.select(F.col("doc_id").alias(id_col), "class_id", "class_size", "kept")
+    texts, columns = _keyed(Carried(docs), id_col, text_col), ["doc_id", "class_id", "class_size", "kept"]
+    classes = stored_result(docs.sparkSession, "classes", lambda: _classes(texts, settings).select(*columns))
+    return classes.toDF(id_col, *columns[1:])
 
 
 def drop_near_duplicates(
@@ -297,5 +307,5 @@ def drop_near_duplicates(
     """The row that each class keeps, with all its columns unchanged."""
     table = Carried(docs)
     texts, key = _keyed(table, id_col, text_col), ["doc", "digest"]
-    kept = stored(_classes(texts, settings).where("kept").select(*key), "kept")
+    kept = stored_result(docs.sparkSession, "kept", lambda: _classes(texts, settings).where("kept").select(*key))
     return table.restore(texts.drop("text", "doc_id").join(kept, key, "semi").dropDuplicates(key))
