@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.llm import decontamination, order_minhash, pieces, substrings
-from fraudsieve.llm.frames import Carried, stored
+from fraudsieve.llm.frames import Carried, stored_result
 from fraudsieve.llm.queries import fit_quality_model, read_table
 from fraudsieve.runtime import spread
 
@@ -76,12 +76,20 @@ STAGES = [
 
 
 def run_with(spark: SparkSession, sf_dir: str, tokenizer_path: str | None) -> DataFrame:
-    """Like ``run``, with the model at a path. That is loaded first, so that a missing one wastes no work."""
+    """Like ``run``, with the model at a path. That is loaded first, so that a missing one wastes no work.
+
+    Once a stage's result is written, its working tables and the result of the stage before it are removed.
+    """
     encode = partial(encode_pieces, codec=pieces.PieceCodec.load(spark, tokenizer_path))
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored((encode if stage is encode_pieces else stage)(spark, docs, sf_dir), name)
-    return docs
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        apply = encode if stage is encode_pieces else stage
+        return stored_result(spark, name, lambda: apply(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
