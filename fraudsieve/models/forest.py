@@ -18,7 +18,7 @@ from fraudsieve.kernels.trees import Trees
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.training import Fit, TrainingSet, for_estimator, in_fixed_order, shard_count
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import cached, collect_if_small, concurrently, scratch_dir
+from fraudsieve.runtime import cached, collect_if_small, concurrently, scratch_dir, scratch_scope
 
 # A forest is sent to every scoring task. 100 full trees of depth 10 have a twentieth of this.
 MAX_NODES = 4_000_000
@@ -181,9 +181,10 @@ def _saved_nodes(spark: SparkSession, fitted: RandomForestRegressionModel, first
 
 def _node_table(spark: SparkSession, groups: dict[int, RandomForestRegressionModel]) -> pa.Table:
     """The nodes of all groups of trees, which are given by the number of their first tree."""
-    folder = scratch_dir(spark, "forest")
-    saves = [partial(_saved_nodes, spark, fitted, first, f"{folder}/{first}") for first, fitted in groups.items()]
-    table = collect_if_small(reduce(DataFrame.union, concurrently(spark, saves)), MAX_NODES)
+    with scratch_scope(spark):
+        folder = scratch_dir(spark, "forest")
+        saves = [partial(_saved_nodes, spark, fitted, first, f"{folder}/{first}") for first, fitted in groups.items()]
+        table = collect_if_small(reduce(DataFrame.union, concurrently(spark, saves)), MAX_NODES)
     if table is None:
         raise ValueError(f"The forest has over {MAX_NODES} nodes; use fewer or shallower trees")
     ordered = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])

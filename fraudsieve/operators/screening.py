@@ -22,7 +22,7 @@ from fraudsieve.models.scorer import per_vector
 from fraudsieve.operators.records import check_records
 from fraudsieve.operators.scaling import Scaling
 from fraudsieve.operators.selection import select_ranks
-from fraudsieve.runtime import pinned
+from fraudsieve.runtime import pinned, scratch_scope
 
 USUAL_SHARE = 0.999
 # Added to each variance, so that constant and collinear features leave the covariance invertible.
@@ -68,9 +68,10 @@ class Profile:
         vectors = rows.select(scaling.vector().alias("features"))
         covariance = _products(vectors, len(identity)) / (count - 1) + RIDGE * identity
         profile = cls(scaling.features, count, np.linalg.inv(np.linalg.cholesky(covariance)).tolist(), None)
-        distances = pinned(vectors.select(profile.distance("features").alias("distance")), "distances")
         rank = math.ceil(Fraction(str(usual_share)) * count)
-        return replace(profile, limit=select_ranks(distances, F.array("distance"), 1, count, [rank])[0][0].value)
+        with scratch_scope(rows.sparkSession):
+            distances = pinned(vectors.select(profile.distance("features").alias("distance")), "distances")
+            return replace(profile, limit=select_ranks(distances, F.array("distance"), 1, count, [rank])[0][0].value)
 
     def distance(self, vectors: str) -> Column:
         return per_vector(vectors, len(self.features), partial(_distances, np.array(self.whitening)))

@@ -19,7 +19,7 @@ from fraudsieve.functions.hashing import draw
 from fraudsieve.layout import Layout
 from fraudsieve.operators.splitting import OUTER_CELLS, count_cells
 from fraudsieve.operators.weights import class_report
-from fraudsieve.runtime import pinned
+from fraudsieve.runtime import pinned, scratch_scope
 from fraudsieve.sources.files import Files
 
 NOT_FINITE = "a feature is null, NaN or infinite"
@@ -63,8 +63,9 @@ class Survey:
         if self._quarantine:
             near = self._count_beside_quarantine(observed.where(cell.isNull() | is_near), drawn, cell_of)
         else:
-            kept = pinned(observed.where(is_near).select(drawn.alias("hash"), label.alias("label")), "near-cut")
-            near = count_cells(kept, cell_of)
+            with scratch_scope(observed.sparkSession):
+                kept = pinned(observed.where(is_near).select(drawn.alias("hash"), label.alias("label")), "near-cut")
+                near = count_cells(kept, cell_of)
 
         found = seen.get
         self.classes, self.sums = class_report(*found["classes"]), list(found.get("sums", []))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.models.calibration import Calibration
 from fraudsieve.models.scorer import Scorer
-from fraudsieve.runtime import concurrently, pinned
+from fraudsieve.runtime import concurrently, pinned, scratch_scope
 from fraudsieve.sources.versions import VersionedFolder
 
 
@@ -25,9 +25,10 @@ def _with_scores(examples: DataFrame, models: Mapping[str, Scorer]) -> tuple[Dat
 def store_calibrations(examples: DataFrame, models: Mapping[str, Scorer], output: str) -> None:
     """Calibrate each named model on the examples. A rerun replaces all the calibrations at once."""
     scored, columns = _with_scores(examples, models)
-    scored = pinned(scored.drop("row_id"), "uncalibrated")
-    fits = [partial(Calibration.fit, scored.selectExpr(f"{column} AS score", "label")) for column in columns.values()]
-    fitted = map(asdict, concurrently(examples.sparkSession, fits))
+    with scratch_scope(examples.sparkSession):
+        scored = pinned(scored.drop("row_id"), "uncalibrated")
+        fits = [partial(Calibration.fit, scored.selectExpr(f"{name} AS score", "label")) for name in columns.values()]
+        fitted = map(asdict, concurrently(examples.sparkSession, fits))
     folder = VersionedFolder(examples.sparkSession, output)
     with folder.new_version() as version:
         folder.files.write_json(f"{version.path}/calibrations.json", dict(zip(models, fitted, strict=True)))
