@@ -52,6 +52,14 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark, mode
     assert sorted(kept) == [(row.doc_id, texts[row.doc_id], *docs.columns[2:]) for row in found if row.predicted]
 
 
+def test_a_score_right_at_the_threshold_is_accepted(spark, model):
+    docs = made_up.documents(spark, [labelled(3)[:2]])
+    score = model.score(docs).first().score
+    for threshold, accepted in ((score, 1), (float(np.nextafter(score, 2)), 0)):
+        assert model.score(docs, threshold=threshold).first().predicted == accepted
+        assert model.keep_accepted(docs, threshold=threshold).count() == accepted
+
+
 def test_a_fit_ignores_layout_repeats_and_unusable_labels(spark, model):
     rows = list(map(labelled, range(280)))
     again = fit(spark, [*reversed(rows), *rows[:50], (None, "no id", 1), (900, "x", None), (901, "y", 2)], partitions=1)
