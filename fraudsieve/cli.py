@@ -15,7 +15,7 @@ from fraudsieve.layout import LOADED_LINES, TRANSACTIONS, Layout
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.logistic import LogisticTrainer
 from fraudsieve.models.network import NetworkTrainer
-from fraudsieve.operators import cutoffs
+from fraudsieve.operators import cutoffs, reliance
 from fraudsieve.operators.drift import BINS, REFIT_INDEX
 from fraudsieve.operators.score_log import labelled_scores
 from fraudsieve.plans import backtest, calibrate, maintain, promote, review, score, train
@@ -125,6 +125,16 @@ def _calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
     calibrate.store_calibrations(splits.train, {model.kind: model}, args.output)
 
 
+def _reliance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank the features by how much worse a model does on the prepared holdout when each is scrambled."""
+    model, splits = load_model(spark, args.model).model, open_prepared(spark, args.prepared).splits()
+    effects = reliance.permutation_importance(splits.test, {model.kind: model}, splits.scaling.features, args.seed)
+    folder = VersionedFolder(spark, args.output)
+    with folder.new_version() as version:
+        effects.write.parquet(f"{version.path}/reliance")
+    folder.read_latest("reliance").orderBy("rank", "feature_pos").show(args.rows)
+
+
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the probability of each record that the forest flags into one contribution per feature."""
     explained = review.explain_flagged(read_at(spark, args.records, "feature_records"), args.model, args.output)
@@ -286,6 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     promoting.add_argument("--min-gain", type=float, default=0.0, help="the lead in ROC-AUC that must be exceeded")
     job("runs", _runs, "record", shown)
     job("calibrate", _calibrate, "prepared model output")
+    job("reliance", _reliance, "prepared model output", shown).add_argument("--seed", type=int, default=reliance.SEED)
     job("explain", _explain, "records model output", shown)
     job("profile", _profile, "table output", table).add_argument("--bins", type=int, default=BINS)
     job("drift", _drift, "records profile output", shown).add_argument("--limit", type=float, default=REFIT_INDEX)

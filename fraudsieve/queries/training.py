@@ -20,6 +20,7 @@ from fraudsieve.models.training import Fit, Trainer
 from fraudsieve.models.validation import Folds, search_regularization
 from fraudsieve.operators.metrics import COUNTS, weighted_losses
 from fraudsieve.operators.preparation import examples
+from fraudsieve.operators.reliance import permutation_importance
 from fraudsieve.operators.run_log import COMPARED_METRICS
 from fraudsieve.plans import calibrate, promote, train
 from fraudsieve.plans.backtest import backtest
@@ -197,6 +198,11 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each saved model does on the holdout when one feature is scrambled, for every feature."""
+    return permutation_importance(prepared(spark, data_dir).splits().test, _saved_models(spark, data_dir), FEATURES)
+
+
 def weekly_backtest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the logistic model and the forest on each week after fitting on the weeks before, recording every run."""
     runs = backtest(transactions(spark, data_dir), TRANSACTIONS, "arrived_at", scratch_dir(spark, "runs"))

@@ -106,6 +106,8 @@ def test_plain_splits_are_prepared_again_published_and_challenged(spark, csv_fil
     main(["publish", f"{folder}/train.csv", model, "--kind", "logistic"])
     assert load_model(spark, model).notes["train_rows"] == 80
     main(["calibrate", folder, model, f"{tmp_path}/calibration"])
+    main(["reliance", folder, model, f"{tmp_path}/reliance"])
+    assert "loss_increase" in capsys.readouterr().out
 
     main(["promote", f"{folder}/train.csv", model, record, "--csv", "--label", "label", "--kind", "logistic"])
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["promoted"] is False
