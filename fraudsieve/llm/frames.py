@@ -5,7 +5,7 @@ from __future__ import annotations
 import pickle
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Generic, TypeVar
 
@@ -23,6 +23,8 @@ from fraudsieve.runtime import scratch_dir, scratch_scope, task_slots, write_par
 CHUNK_BYTES = 1 << 20
 MAX_BROADCAST_KEYS = 1 << 19
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 7 << 20
 
 T = TypeVar("T")
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -83,8 +85,8 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
 
 
 @dataclass
-class _Releasing:
-    """How many blocks in one session have its shuffles released, and the setting as it was before the first."""
+class _Held:
+    """How many blocks in one session hold a setting, and the setting as it was before the first."""
 
     blocks: int = 0
     before: str | None = None
@@ -92,13 +94,13 @@ class _Releasing:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove each query's shuffle files as it ends. Of blocks that overlap, the last one ends that."""
-    state = vars(spark).setdefault("_releasing_shuffles", _Releasing())
+def _holding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a block. Of blocks that overlap, the last one ends that."""
+    state = vars(spark).setdefault("_held_settings", {}).setdefault(setting, _Held())
     with state.lock:
         if not state.blocks:
-            state.before = spark.conf.get(_RELEASE_SHUFFLES, None)
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
+            state.before = spark.conf.get(setting, None)
+            spark.conf.set(setting, value)
         state.blocks += 1
     try:
         yield
@@ -106,9 +108,22 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         with state.lock:
             state.blocks -= 1
             if not state.blocks:
-                spark.conf.unset(_RELEASE_SHUFFLES)
+                spark.conf.unset(setting)
                 if state.before is not None:
-                    spark.conf.set(_RELEASE_SHUFFLES, state.before)
+                    spark.conf.set(setting, state.before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark remove each query's shuffle files as it ends."""
+    return _holding(spark, _RELEASE_SHUFFLES, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run in a block send Python a few MB at a time. A longer row still goes whole.
+
+    Both the JVM and the worker hold a batch outside the heap, and keep the memory of the largest for later tasks.
+    """
+    return _holding(spark, _BATCH_BYTES, str(SMALL_BATCH_BYTES))
 
 
 def text_key(doc_id: Column, text: Column) -> tuple[Column, Column]:

@@ -19,7 +19,7 @@ from fraudsieve.llm import (
     warc,
     wrappers,
 )
-from fraudsieve.llm.frames import stored
+from fraudsieve.llm.frames import small_batches, stored, stored_result
 from fraudsieve.llm.tokenizer_pair import TokenizerPair
 from fraudsieve.runtime import scratch_dir, spread
 from fraudsieve.sources.tables import table_path
@@ -123,9 +123,14 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     details = "groups", "link_a", "link_b"
     aligned = token_alignment.align_texts(_texts(spark, data_dir), TokenizerPair.load(spark), details=details)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    linked = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
-    rated = token_alignment.rate_links(linked, token_alignment.count_links(linked))
-    return rated.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+    def rate() -> DataFrame:
+        linked = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+        rated = token_alignment.rate_links(linked, token_alignment.count_links(linked))
+        return rated.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+    with small_batches(spark):
+        return stored_result(spark, "agreement", rate)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

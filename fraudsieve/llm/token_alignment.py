@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts
-from fraudsieve.llm.frames import Carried, Shared, add_by_chunk, add_by_slice, chunks, join_salted, map_chunks, stored
+from fraudsieve.llm.frames import (
+    Carried,
+    Shared,
+    add_by_chunk,
+    add_by_slice,
+    chunks,
+    join_salted,
+    map_chunks,
+    small_batches,
+    stored,
+)
 from fraudsieve.llm.intervals import Coalesced, coalesce
 from fraudsieve.llm.tokenizer_pair import TokenizerPair, Tokens, segment_starts
 from fraudsieve.llm.words import as_bytes, surrounded
@@ -28,7 +38,7 @@ from fraudsieve.runtime import collect_if_small
 CHUNK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 18
 SEGMENT_BYTES_AT_ONCE = 1 << 16
-LINKS_AT_ONCE = 1 << 20
+LINKS_AT_ONCE = 1 << 18
 
 # Of two tokens that end together one is a suffix of the other, so vocabularies of 100,000 ids stay below this.
 MAX_BROADCAST_PAIRS = 2_000_000
@@ -111,6 +121,8 @@ def _distinct_segments(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
 def align_batch(texts: pa.Array, pair: TokenizerPair, link_rule: str, details: Sequence[str]) -> Iterator[list]:
     """The counts and the named details of the texts, for a slice of them at a time."""
     distinct, numbers = _distinct_segments(texts)
+    # Arrow would keep these working arrays' memory, on top of what the tokenizers and NumPy take next.
+    pa.default_memory_pool().release_unused()
     every = pa.record_batch({"segment": distinct})
     parts = list(chunks([every], "segment", SEGMENT_BYTES_AT_ONCE)) or [every]
     names = [*COUNTS, *details]
@@ -141,6 +153,7 @@ def align_texts(
     A text has no tokens if it is null or empty, or if either tokenizer's bytes differ from it, as for U+2581
     and broken UTF-8. Texts of any length are aligned whole. Each row stands for itself, so repeated rows give
     repeated results and an empty table gives none. Columns named like the results are replaced, others kept.
+    Where executors have little memory beside the heap, compute this and ``rate_links`` within ``small_batches``.
     """
     if link_rule not in LINK_RULES or not set(details) <= set(DETAILS):
         raise ValueError(f"Link rules are {LINK_RULES} and details are {tuple(DETAILS)}")
@@ -149,7 +162,8 @@ def align_texts(
     schema = ", ".join(f"{name} {DETAILS.get(name, 'long')}" for name in names)
 
     def align(chunk: pa.RecordBatch) -> Iterator[list]:
-        return align_batch(chunk[text], shared.value, link_rule, details)
+        yield from align_batch(chunk[text], shared.value, link_rule, details)
+        pa.default_memory_pool().release_unused()
 
     aligned = add_by_slice(table.rows, align, schema, text, CHUNK_BYTES, drop=[text])
     return table.restore(aligned.withColumn(text, F.lit(None)), *names).drop(text_col)
@@ -209,7 +223,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = MAX
     that was not counted adds nothing, and a row without links gets zeros. Columns with those two names are
     replaced, others kept. Up to ``broadcast_pairs`` counts are broadcast; more are joined, with the same result.
     """
-    table, counts = Carried(aligned), stored(counts, "link-counts")
+    with small_batches(aligned.sparkSession):
+        table, counts = Carried(aligned), stored(counts, "link-counts")
     small = collect_if_small(counts, broadcast_pairs)
     rated = _rate_by_join(table, counts) if small is None else _rate_by_broadcast(table, small)
     without_links = rated.withColumns({table.alias(name): F.lit(None) for name in ("link_a", "link_b")})

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fraudsieve.llm import queries
+from fraudsieve.llm import frames, queries
 from fraudsieve.llm.intervals import coalesce
 from fraudsieve.llm.token_alignment import COUNTS, DETAILS, align_batch, align_texts, count_links, rate_links
 from fraudsieve.llm.tokenizer_files import BYTE_LEVEL_FILE, PIECE_FILE
@@ -172,3 +172,28 @@ def test_the_query_matches_brute_force_without_shuffling_documents(spark, data_d
     result = queries.tokenizer_agreement(spark, data_dir)
     assert_plan_scales(result)
     assert not steps(result, "Exchange") and sorted(result.collect()) == expected
+
+
+def test_every_step_of_the_query_gets_small_batches_and_the_setting_is_put_back(spark, tmp_path, monkeypatch):
+    setting, written, write = "spark.sql.execution.arrow.maxBytesPerBatch", [], frames.write_parquet
+
+    def note(rows, path):
+        written.append((rows, spark.conf.get(setting, None)))
+        return write(rows, path)
+
+    monkeypatch.setattr(frames, "write_parquet", note)
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": ["one two", None]}), tmp_path / "documents.parquet")
+    assert queries.tokenizer_agreement(spark, str(tmp_path)).count() == 2
+    assert [limit for _, limit in written] == [str(frames.SMALL_BATCH_BYTES)] * 3
+    assert spark.conf.get(setting, None) is None
+    for rows, _ in written[::2]:
+        assert_plan_scales(rows)
+        assert steps(rows, "MapInArrow") and not steps(rows, "Exchange")
+
+
+def test_small_batches_bound_what_a_worker_gets_at_once(spark):
+    wide = spark.range(0, 3000, 1, 1).selectExpr("array_repeat(int(id), 2000) AS link_a")
+    sizes = frames.map_stream(wide, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+    with frames.small_batches(spark):
+        found = [row.size for row in sizes.collect()]
+    assert sum(found) >= 3000 * 2000 * 4 and max(found) < 1.1 * frames.SMALL_BATCH_BYTES
