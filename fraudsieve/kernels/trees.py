@@ -13,6 +13,11 @@ import numpy as np
 WALKS_PER_BLOCK = 1 << 14
 
 
+def look_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at flat places that are known to exist. NumPy is fastest at that when told to wrap."""
+    return values.take(places, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Trees:
     """The nodes of all trees in flat arrays. A leaf is its own child, so every walk takes ``depth`` steps."""
@@ -34,8 +39,8 @@ class Trees:
         node = np.tile(self.roots, (len(block), 1))
         yield node
         for _ in range(self.depth):
-            goes_right = block.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = children.take(2 * node + goes_right)
+            goes_right = look_up(block, row_starts + look_up(self.feature, node)) > look_up(self.threshold, node)
+            node = look_up(children, 2 * node + goes_right)
             yield node
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:

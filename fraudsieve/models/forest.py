@@ -1,9 +1,9 @@
-"""The class-weighted random forest: fitted by Spark ML, and kept as a table with one row per node."""
+"""The class-weighted random forest, kept as a table with one row per node."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import ClassVar
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.kernels.lists import RowFunction
 from fraudsieve.kernels.trees import Trees
+from fraudsieve.models.growth import Growth
 from fraudsieve.models.scorer import Scorer
 from fraudsieve.models.training import Fit, TrainingSet, for_estimator, in_fixed_order, shard_count
 from fraudsieve.operators.weights import ClassBalance
@@ -22,8 +23,8 @@ from fraudsieve.runtime import cached, collect_if_small, concurrently, scratch_d
 
 # A forest is sent to every scoring task. 100 full trees of depth 10 have a twentieth of this.
 MAX_NODES = 4_000_000
-# Besides the binned features, Spark ML caches eight bytes per row for each tree that it is fitting.
-MAX_PARTITION_ROWS = 2_000_000
+# Spark ML caches some 450 bytes per row and visits every row and tree one at a time, which suits only small sets.
+MAX_ESTIMATOR_ROWS = 200_000
 # Groups of trees are fitted side by side while their caches together take no more than this for each core.
 CACHE_BYTES_PER_CORE = 256 << 20
 # Spark ML adds the partition's number to the seed, so the seeds of two groups must lie further apart than that.
@@ -108,11 +109,14 @@ class Forest(Scorer):
 class ForestTrainer:
     """Bootstrap samples, balanced class weights, Gini splits, and the root of the width as candidates per split.
 
-    It is fitted as a regression on the 0/1 label, whose variance is half the Gini impurity and so
-    ranks splits the same. Spark's classifier would merge sibling leaves of the same class, and lose
-    their different fraud shares. Thresholds are chosen from ``max_bins`` quantiles of each feature.
-    The trees are fitted in groups of ``trees_per_fit``, each on all rows, which bounds the cache per row. As many
-    groups run at once as fit in memory; that changes no tree.
+    Thresholds are chosen from ``max_bins`` quantiles of each feature, and every tree draws from all rows.
+
+    Up to ``MAX_ESTIMATOR_ROWS`` rows, Spark ML fits it as a regression on the 0/1 label, whose variance is half the
+    Gini impurity and so ranks splits the same. Spark's classifier would merge sibling leaves of the same class, and
+    lose their different fraud shares. The trees are fitted in groups of ``trees_per_fit``, which bounds the cache per
+    row. As many groups run at once as fit in memory; that changes no tree.
+
+    On more rows, ``Growth`` grows all trees together by the same rules, with random draws of its own.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -141,10 +145,19 @@ class ForestTrainer:
 
     def fit(self, train: TrainingSet) -> Fit:
         # Single precision hides the last digits of the scaling, which vary with the order of its sums.
-        examples = train.examples.withColumn("features", F.col("features").cast("array<float>"))
-        spark, rows = examples.sparkSession, train.balance.rows
-        ordered = in_fixed_order(examples, max(shard_count(rows), math.ceil(rows / MAX_PARTITION_ROWS)))
-        with cached(ordered.drop("row_id")) as kept:
+        train = replace(train, examples=train.examples.withColumn("features", F.col("features").cast("array<float>")))
+        if train.balance.rows > MAX_ESTIMATOR_ROWS:
+            nodes = Growth(self.trees, self.max_depth, self.max_bins, self.seed).nodes(train, MAX_NODES)
+        else:
+            nodes = self._estimator_nodes(train)
+        if nodes is None:
+            raise ValueError(f"The forest has over {MAX_NODES} nodes; use fewer or shallower trees")
+        ordered = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        return Fit(Forest(ordered.add_column(0, "node_id", pa.array(np.arange(1, len(ordered) + 1))), train.width))
+
+    def _estimator_nodes(self, train: TrainingSet) -> pa.Table | None:
+        spark, rows = train.examples.sparkSession, train.balance.rows
+        with cached(in_fixed_order(train.examples, shard_count(rows)).drop("row_id")) as kept:
             weighted = for_estimator(kept, _exactly_summable_weights(train.balance))
             firsts = range(0, self.trees, self.trees_per_fit)
             at_once = self.groups_at_once(rows, train.width, spark.sparkContext.defaultParallelism)
@@ -152,7 +165,7 @@ class ForestTrainer:
             kept.count()
             fits = [partial(self._estimator(first, train.width).fit, weighted) for first in firsts]
             groups = dict(zip(firsts, concurrently(spark, fits, at_once), strict=True))
-        return Fit(Forest(_node_table(spark, groups), train.width))
+        return _node_table(spark, groups)
 
 
 def _exactly_summable_weights(balance: ClassBalance) -> tuple[float, float]:
@@ -179,13 +192,9 @@ def _saved_nodes(spark: SparkSession, fitted: RandomForestRegressionModel, first
     )
 
 
-def _node_table(spark: SparkSession, groups: dict[int, RandomForestRegressionModel]) -> pa.Table:
-    """The nodes of all groups of trees, which are given by the number of their first tree."""
+def _node_table(spark: SparkSession, groups: dict[int, RandomForestRegressionModel]) -> pa.Table | None:
+    """The nodes of all groups of trees, which are given by the number of their first tree; None if too many."""
     with scratch_scope(spark):
         folder = scratch_dir(spark, "forest")
         saves = [partial(_saved_nodes, spark, fitted, first, f"{folder}/{first}") for first, fitted in groups.items()]
-        table = collect_if_small(reduce(DataFrame.union, concurrently(spark, saves)), MAX_NODES)
-    if table is None:
-        raise ValueError(f"The forest has over {MAX_NODES} nodes; use fewer or shallower trees")
-    ordered = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    return ordered.add_column(0, "node_id", pa.array(np.arange(1, len(ordered) + 1)))
+        return collect_if_small(reduce(DataFrame.union, concurrently(spark, saves)), MAX_NODES)
