@@ -13,6 +13,8 @@ from fraudsieve.kernels.trees import look_up
 TOP_BIN = (1 << 16) - 1
 # The first levels are walked 64 rows at a time, as sets of bits. Deeper ones have too many nodes for that to pay.
 BIT_LEVELS = 8
+# Comparing a column with each of so few cuts is faster than searching them for each value.
+MAX_COMPARED_CUTS = 127
 
 # How often a bootstrap sample holds a row, for each of 65,536 equally likely draws: Poisson with a mean of 1.
 _DRAW_BOUNDS = np.round(np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)]) * (1 << 16))
@@ -33,6 +35,16 @@ def cut_points(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray
     return midpoints[np.unique(np.searchsorted((below[:-1] + below[1:]) / 2, np.arange(1, bins) / bins))]
 
 
+def bin_numbers(cuts: np.ndarray, values: np.ndarray, dtype: type) -> np.ndarray:
+    """How many of the ascending cuts lie below each value."""
+    if len(cuts) > MAX_COMPARED_CUTS:
+        return np.searchsorted(cuts, values).astype(dtype)
+    # Rounded down to the values' precision, a cut has the same values above it.
+    near = cuts.astype(values.dtype)
+    near = np.where(near > cuts, np.nextafter(near, -np.inf), near)
+    return (np.ascontiguousarray(values) > near[:, None]).view(np.uint8).sum(axis=0, dtype=dtype)
+
+
 def bootstrap(key: Sequence[int], rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows that are in the sample with that key, and how often."""
     draws = np.random.PCG64(key).random_raw(-(-rows // 4)).view(np.uint16)[:rows]

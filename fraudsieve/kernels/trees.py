@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,6 +10,8 @@ import numpy as np
 
 # Rows times trees walked together; small enough for the working arrays to stay in the CPU's cache.
 WALKS_PER_BLOCK = 1 << 14
+# Rows that go down a few trees before the next few are taken, so that those trees' nodes stay in the cache too.
+ROWS_PER_TREE = 1 << 12
 
 
 def look_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -46,9 +47,26 @@ class Trees:
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         """The mean, over the trees, of the fraud share of the leaf that each row reaches."""
         shares = np.empty(len(rows))
-        for block in self._blocks(rows):
-            (leaves,) = deque(self._levels(rows[block]), maxlen=1)
-            shares[block] = self.fraud_share.take(leaves).mean(axis=1)
+        for start in range(0, len(rows), ROWS_PER_TREE):
+            block = slice(start, start + ROWS_PER_TREE)
+            shares[block] = self._leaf_shares(rows[block]).mean(axis=1)
+        return shares
+
+    def _leaf_shares(self, block: np.ndarray) -> np.ndarray:
+        """The fraud share that each row reaches in each tree."""
+        values, children = block.ravel(), self.children.ravel()
+        row_starts, step = np.arange(0, block.size, block.shape[1]), max(WALKS_PER_BLOCK // len(block), 1)
+        shares = np.empty((len(block), len(self.roots)))
+        for first in range(0, len(self.roots), step):
+            node = self.roots[first : first + step, None].repeat(len(block), axis=1)
+            for _ in range(self.depth):
+                places = look_up(self.feature, node)
+                places += row_starts
+                goes_right = look_up(values, places) > look_up(self.threshold, node)
+                node += node
+                node += goes_right
+                node = look_up(children, node)
+            shares[:, first : first + step] = look_up(self.fraud_share, node).T
         return shares
 
     def base_probability(self) -> float:

@@ -18,7 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.kernels.histograms import TOP_BIN, Frontier, Tally, best_splits, bin_type, bootstrap, cut_points
+from fraudsieve.kernels.histograms import (
+    TOP_BIN,
+    Frontier,
+    Tally,
+    best_splits,
+    bin_numbers,
+    bin_type,
+    bootstrap,
+    cut_points,
+)
 from fraudsieve.kernels.lists import as_matrix
 from fraudsieve.models.training import TrainingSet, shard_count
 from fraudsieve.runtime import cached
@@ -57,7 +66,7 @@ def _bin(cuts: Sequence[np.ndarray], dtype: type, batches: Iterator[pa.RecordBat
             raise ValueError(f"Every example needs {len(cuts)} finite features")
         binned = np.empty((len(batch), len(cuts) + 1), dtype)
         for index, (own, column) in enumerate(zip(cuts, values.T, strict=True)):
-            binned[:, index] = np.searchsorted(own, column)
+            binned[:, index] = bin_numbers(own, column, dtype)
         binned[:, -1] = batch["label"].to_numpy()
         rows = pa.Array.from_buffers(pa.binary(binned.strides[0]), len(batch), [None, pa.py_buffer(binned)])
         yield pa.record_batch({"row_id": batch["row_id"], "bins": rows.cast(pa.binary())})

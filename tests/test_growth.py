@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fraudsieve.kernels.histograms import TOP_BIN, Frontier, Tally, best_splits, bootstrap, cut_points
+from fraudsieve.kernels.lists import as_lists
 from fraudsieve.models import forest, growth
 from fraudsieve.models.forest import ForestTrainer
 from fraudsieve.models.training import TrainingSet
@@ -84,6 +86,21 @@ def test_cut_points_and_bootstrap_samples():
     assert [len(drawn), times.sum(), (times == 2).sum()] == pytest.approx([632_121, 10**6, 183_940], rel=0.01)
 
 
+@pytest.mark.parametrize(("count", "searches"), [(0, False), (31, False), (127, False), (255, True)])
+def test_few_cuts_are_compared_instead_of_searched_and_give_the_same_bins(count, searches, monkeypatch):
+    cuts = np.sort(np.random.default_rng(count).normal(size=count))
+    near = np.append(cuts, [-9, 0, 9]).astype(np.float32)
+    cuts[::3] = near[:count:3]
+    values = np.concatenate([np.nextafter(near, -np.inf), near, np.nextafter(near, np.inf)])
+    expected = np.searchsorted(cuts, values).tolist()
+    if not searches:
+        monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("A search for each value is too slow"))
+    ids = np.arange(len(values))
+    batch = pa.record_batch({"row_id": ids, "features": as_lists(values[:, None]), "label": ids % 2})
+    (binned,) = growth._bin([cuts], np.uint8, [batch])
+    assert [row[0] for row in binned["bins"].to_pylist()] == expected
+
+
 def test_trees_do_not_depend_on_layout_or_jobs_even_with_null_and_repeated_ids(spark, points, by_levels, monkeypatch):
     examples = examples_of(spark, *points).withColumn("row_id", F.expr("if(row_id < 500, null, row_id div 2)"))
     examples, trainer = examples.union(examples.where("row_id < 400")), ForestTrainer(trees=2, max_depth=3)
