@@ -23,9 +23,11 @@ from fraudsieve.models.training import Trainer, TrainingSet, shard_count
 from fraudsieve.operators.metrics import class_aggregates, roc_auc
 from fraudsieve.operators.records import with_scores
 from fraudsieve.operators.weights import ClassBalance
-from fraudsieve.runtime import cached, local_frame
+from fraudsieve.runtime import cached, concurrently, local_frame
 
 FOLDS = 4
+# One fit's tasks fill the cores while the other waits between its jobs. Each caches working data, so no more run.
+FITS_AT_ONCE = 2
 MAX_NEWTON_PASSES = 100
 # Newton's method converges quadratically, so a step this small leaves an error far below it.
 LAST_STEP = 1e-5
@@ -64,8 +66,8 @@ def out_of_fold_scores(folds: Folds, trainer: Trainer) -> DataFrame:
     numbers = range(len(folds.held_out))
     for fold_no in numbers:
         folds.rest(fold_no).require_both()
-    # In turn, so that only one fit caches its working data at a time.
-    models = [folds.fit_without(fold_no, trainer) for fold_no in numbers]
+    fits = [partial(folds.fit_without, fold_no, trainer) for fold_no in numbers]
+    models = concurrently(folds.examples.sparkSession, fits, FITS_AT_ONCE)
     scored = (with_scores(folds.fold(fold_no), model) for fold_no, model in enumerate(models))
     return reduce(DataFrame.unionByName, scored).drop("features")
 
