@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +21,16 @@ def sigmoid(value: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-value))
 
 
+def kept_units(generator: np.random.Generator, shape: tuple[int, int], dropout: float) -> np.ndarray:
+    """Where ``generator.random(shape, np.float32) >= dropout``, found without turning the random bits into floats."""
+    source, size = generator.bit_generator, shape[0] * shape[1]
+    # A float takes half of a 64-bit draw, and only the generator can keep the other half for the next call.
+    if size % 2 or source.state.get("has_uint32", True):
+        return generator.random(shape, np.float32) >= dropout
+    lowest = math.ceil(np.float32(dropout) * 2**24) << 8
+    return source.random_raw(size // 2).view(np.uint32).reshape(shape) >= lowest
+
+
 @dataclass(frozen=True)
 class Layers:
     """``sizes`` runs from the inputs to the one output. ``values`` holds each layer's weights, then its biases."""
@@ -83,9 +94,11 @@ class Loss:
         boost = 1 / (1 - dropout)
         inputs = [rows]
         for weights, biases in hidden:
-            active = np.maximum(inputs[-1] @ weights + biases, 0)
+            active = inputs[-1] @ weights
+            active += biases
+            np.maximum(active, np.zeros_like(biases), out=active)
             if dropout:
-                active *= generator.random(active.shape, np.float32) >= dropout
+                active *= kept_units(generator, active.shape, dropout)
                 active *= boost
             inputs.append(active)
         loss, slope = self.with_slope((inputs[-1] @ last_weights + last_bias)[:, 0].astype(float), is_fraud)
@@ -94,7 +107,10 @@ class Loss:
         for number in reversed(range(len(parameters))):
             pieces[:0] = [(inputs[number].T @ error).ravel(), error.sum(axis=0)]
             if number:
-                error = (error @ (parameters[number][0].T * boost)) * (inputs[number] > 0)
+                back = parameters[number][0].T * boost
+                # From a single unit, the product needs no sums, and NumPy's matrix product is slow at it.
+                error = error * back if len(back) == 1 else error @ back
+                error *= inputs[number] > 0
         return loss, np.concatenate(pieces)
 
 
