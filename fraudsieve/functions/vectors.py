@@ -43,6 +43,15 @@ def pack(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(as_double, names))})")
 
 
+def computed_apart(vector: Column) -> Column:
+    """The same vector, from a step of its own.
+
+    Spark fuses a scan and the steps after it into one method, and the JVM never compiles one of over 8,000 bytes,
+    which a few terms per feature exceed. A step with a lambda is not fused, and is cut into small methods instead.
+    """
+    return F.concat(vector, F.expr("filter(array(0D), element -> false)"))
+
+
 def unpack(vector: str, names: Sequence[str]) -> list[str]:
     """Expressions for ``selectExpr`` that give each element of an array column its own name."""
     return [f"{quoted(vector)}[{index}] AS {quoted(name)}" for index, name in enumerate(names)]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.hashing import draw
+from fraudsieve.functions.vectors import computed_apart
 from fraudsieve.layout import Layout
 from fraudsieve.operators.splitting import OUTER_CELLS, count_cells
 from fraudsieve.operators.weights import class_report
@@ -81,7 +82,7 @@ class Survey:
             return placed, []
         terms = F.expr(f"if(_cell IS NULL, array_repeat(0D, {len(self._terms)}), array({', '.join(self._terms)}))")
         sums = vector_to_array(Summarizer.sum(F.col("_terms"))).alias("sums")
-        return placed.withColumn("_terms", array_to_vector(terms)), [sums]
+        return placed.withColumn("_terms", array_to_vector(computed_apart(terms))), [sums]
 
     def _count_beside_quarantine(self, kept: DataFrame, drawn: Column, cell_of: Callable[[Column], Column]) -> pa.Table:
         """Both kinds of row are written at once, to a folder each. One becomes the quarantine, the other goes."""

@@ -24,6 +24,13 @@ def steps(rows: DataFrame, name: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", step) for step in found]
 
 
+def longest_method(rows: DataFrame) -> int:
+    """The bytes of the longest method that Spark fuses steps into; 0 while the plan awaits a shuffle's sizes."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())), default=0)
+
+
 def assert_plan_scales(rows: DataFrame) -> None:
     """No step pairs all rows, calls Python per row, or runs a window over the whole table."""
     plan = plan_of(rows)
