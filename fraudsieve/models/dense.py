@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.decisions import sigmoid
 from fraudsieve.functions.sqltext import literal, quoted, total
+from fraudsieve.functions.vectors import computed_apart
 from fraudsieve.kernels.dense import HEADROOM, Layers
 from fraudsieve.kernels.lists import RowFunction
 from fraudsieve.models.scorer import Scorer, per_vector
@@ -67,7 +68,7 @@ class DenseModel(Scorer):
             return per_vector(vectors, self.width, self.layers.margin)
         *weights, bias = self.layers.values / HEADROOM
         terms = [f"{quoted(vectors)}[{index}] * {literal(weight)}" for index, weight in enumerate(weights)]
-        return F.expr(f"({total(terms)} + {literal(bias)}) * {literal(HEADROOM)}")
+        return computed_apart(F.expr(f"array(({total(terms)} + {literal(bias)}) * {literal(HEADROOM)})"))[0]
 
     def probability(self, vectors: str) -> Column:
         return sigmoid(self.margin(vectors))

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrameWriter
 
 from fraudsieve.layout import TRANSACTIONS
 from fraudsieve.operators.preparation import Preparation
-from fraudsieve.sources.tables import read_table
+from fraudsieve.plans import train
+from fraudsieve.plans.backtest import expanding_windows
+from fraudsieve.sources.model_store import load_dense
+from fraudsieve.sources.tables import read_table, table_path
 from tests.plans import longest_method
 
 LONGEST_COMPILED = 8000
@@ -26,3 +29,9 @@ def test_the_first_pass_of_a_preparation_is_compiled(table, tmp_path, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     Preparation.fit(table, TRANSACTIONS, quarantine=f"{tmp_path}/quarantine")
     assert 0 < max(sizes) <= LONGEST_COMPILED
+
+
+def test_scoring_a_period_from_its_raw_rows_is_compiled(spark, data_dir, table):
+    *_, (_, splits, _) = expanding_windows(table, TRANSACTIONS, "arrived_at")
+    model = load_dense(spark, table_path(data_dir, "dense_units"), "logistic")
+    assert 0 < longest_method(train.score_with_each(splits.test, {"logistic": model})) <= LONGEST_COMPILED
