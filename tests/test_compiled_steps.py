@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fraudsieve.layout import TRANSACTIONS
+from fraudsieve.models.forest import ForestTrainer
+from fraudsieve.models.logistic import LogisticTrainer
+from fraudsieve.models.network import NetworkTrainer
 from fraudsieve.operators.preparation import Preparation
 from fraudsieve.plans import train
 from fraudsieve.plans.backtest import expanding_windows
+from fraudsieve.queries import training
 from fraudsieve.sources.model_store import load_dense
 from fraudsieve.sources.tables import read_table, table_path
 from tests.plans import longest_method
@@ -35,3 +39,8 @@ def test_scoring_a_period_from_its_raw_rows_is_compiled(spark, data_dir, table):
     *_, (_, splits, _) = expanding_windows(table, TRANSACTIONS, "arrived_at")
     model = load_dense(spark, table_path(data_dir, "dense_units"), "logistic")
     assert 0 < longest_method(train.score_with_each(splits.test, {"logistic": model})) <= LONGEST_COMPILED
+
+
+def test_scoring_with_fitted_and_reloaded_models_is_compiled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(train, "ALL_TRAINERS", (LogisticTrainer(), ForestTrainer(2, 2), NetworkTrainer(epochs=1)))
+    assert 0 < longest_method(training.models_save_reload(spark, data_dir)) <= LONGEST_COMPILED
